@@ -106,9 +106,14 @@ def _byte_size(value: Column, kind: T.DataType) -> Column:
     return slot + F.coalesce(body, F.lit(0))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The parallelism that the session is set up for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all shuffle partitions, for a next step that costs far more than their bytes suggest."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

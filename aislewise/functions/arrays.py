@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ def sorted_set(value: Column | str) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
+def bit_masks(code: str, n_codes: int) -> dict[str, Column]:
+    """Aggregates: the set of the numbers in column ``code``, as 64-bit words with one bit per number.
+
+    Unlike a collected set these have a fixed width, so Spark builds them in generated code without sorting.
+    """
+    return {
+        f"_word{word}": F.expr(f"bit_or(if({code} >> 6 = {word}, shiftleft(1L, {code} & 63), 0L)) AS _word{word}")
+        for word in range(max(1, math.ceil(n_codes / 64)))
+    }
+
+
 def first_absent(codes: Column, wanted: Column, n_codes: int) -> Column:
     """The ``wanted`` smallest numbers below ``n_codes`` that the array ``codes`` does not hold."""
     wanted = F.least(wanted, F.lit(n_codes)).cast("int")

@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aislewise.functions.text import quoted
+
 
 def any_null(names: Iterable[str]) -> Column:
     """True where at least one of the named columns is null. Parquet scans can skip row groups by it."""
     missing = F.lit(False)
     for name in names:
-        missing |= F.isnull("`" + name.replace("`", "``") + "`")
+        missing |= F.isnull(quoted(name))
     return missing
 
 

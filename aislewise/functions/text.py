@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _ASCII_SPACES = " \t\n\x0b\f\r"
 
 
+def quoted(name: str) -> str:
+    """Any text, dots and backticks included, as a column identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def lower_case(name: Column) -> Column:
     """Unicode lower case. Going through the root collation keeps the machine's locale out of it."""
     return F.lower(F.collate(name, "UNICODE")).cast("string")

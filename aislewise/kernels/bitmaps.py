@@ -1,4 +1,4 @@
-"""Counting itemsets on bitmaps that hold, per item, one bit for each basket of a block."""
+"""Baskets as bits: a mask per basket with one bit per item, or a bitmap per item with one bit per basket."""
 
 from __future__ import annotations
 
@@ -16,10 +16,21 @@ _BLOCK_BASKETS = 1 << 15
 _WORDS_PER_STEP = 1 << 15
 
 
+def list_bits(batches: Batches, n_keys: int) -> Batches:
+    """Replace the 64-bit words that follow the first ``n_keys`` columns by the sorted list of their set bits."""
+    for batch in batches:
+        octets = _words(batch.columns[n_keys:]).view(np.uint8)
+        rows, places = np.nonzero(octets)
+        owner, bits = np.nonzero(np.unpackbits(octets[rows, places][:, None], axis=1, bitorder="little"))
+        offsets = np.searchsorted(rows[owner], np.arange(batch.num_rows + 1)).astype(np.int32)
+        codes = pa.ListArray.from_arrays(offsets, (8 * places[owner] + bits).astype(np.int32))
+        yield pa.record_batch([*batch.columns[:n_keys], codes], [*batch.schema.names[:n_keys], "codes"])
+
+
 def transpose(batches: Batches, n_items: int) -> Batches:
     """Turn baskets (a segment, then 64-bit words with one bit per item) into blocks of item bitmaps."""
     for table in in_blocks(batches, _BLOCK_BASKETS):
-        words = np.column_stack([column.to_numpy() for column in table.columns[1:]]).astype("<i8")
+        words = _words(table.columns[1:])
         segments = table.column(0).combine_chunks().dictionary_encode(null_encoding="encode")
         numbers = segments.indices.to_numpy()
         for number in range(len(segments.dictionary)):
@@ -50,6 +61,10 @@ def count_candidates(batches: Batches, levels: Sequence[np.ndarray]) -> Batches:
         yield pa.record_batch({"segment": labels, "candidate": found, "freq": counts[found]})
 
 
+def _words(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    return np.ascontiguousarray(np.column_stack([column.to_numpy() for column in columns]), "<i8")
+
+
 def _count_level(bitmaps: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(candidates), np.int64)
     step = max(1, _WORDS_PER_STEP // bitmaps.shape[1])

@@ -12,7 +12,7 @@ from aislewise.kernels.batches import Batches, flatten, positions
 SUM_SCHEMA = "code_a int, code_b int, n bigint"
 
 _DENSE_CELLS = 1 << 23
-_PRODUCTS_PER_STEP = 1 << 20
+_PRODUCTS_PER_STEP = 1 << 16
 
 
 def sum_products(batches: Batches, n_codes: int) -> Batches:

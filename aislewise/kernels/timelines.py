@@ -24,19 +24,23 @@ def count_extensions(batches: Batches, prefixes: np.ndarray, n_codes: int) -> Ba
     totals = np.zeros((len(prefixes), n_codes), np.int64)
     for block in in_blocks(batches, _BLOCK_MEMBERS):
         events, lengths = flatten(block["events"])
+        if not len(events):
+            continue
         calendar, days = np.unique(events & ((1 << DAY_BITS) - 1), return_inverse=True)
         shape = (n_codes, len(lengths), len(calendar))
         index = np.sort(np.ravel_multi_index((events >> DAY_BITS, owners(lengths), days), shape))
-        last_day = np.full((len(lengths), n_codes), -1, np.int32)
-        np.maximum.at(last_day, (owners(lengths), events >> DAY_BITS), days.astype(np.int32))
+        last_day = np.full(shape[:2], -1, np.min_scalar_type(-len(calendar) - 1))
+        np.maximum.at(last_day, (events >> DAY_BITS, owners(lengths)), days.astype(last_day.dtype))
+        last_days_of_member = np.ascontiguousarray(last_day.T)
 
+        everyone = np.arange(len(lengths)), np.full(len(lengths), -1, last_day.dtype)
         for number, prefix in enumerate(prefixes):
-            members, reached = np.arange(len(lengths)), np.full(len(lengths), -1, np.int32)
+            members, reached = everyone
             for code in prefix:
-                goes_on = last_day[members, code] > reached
+                goes_on = np.flatnonzero(last_day[code].take(members) > reached)
                 members = members[goes_on]
                 earliest = np.ravel_multi_index((code, members, reached[goes_on] + 1), shape)
-                reached = (index[np.searchsorted(index, earliest)] % len(calendar)).astype(np.int32)
-            totals[number] += np.count_nonzero(last_day[members] > reached[:, None], axis=0)
+                reached = (index[np.searchsorted(index, earliest)] % len(calendar)).astype(last_day.dtype)
+            totals[number] += np.count_nonzero(last_days_of_member[members] > reached[:, None], axis=0)
     numbers, codes = np.nonzero(totals)
     yield pa.record_batch({"prefix": numbers.copy(), "code": codes.copy(), "n_members": totals[numbers, codes]})

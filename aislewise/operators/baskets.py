@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import RECOMMENDATIONS, VISIT
+from aislewise.defaults import MEMBER, RECOMMENDATIONS, VISIT
 from aislewise.execution import measure
 from aislewise.functions.arrays import sorted_set
+from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.ranking import top_k
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -28,7 +29,8 @@ def histories(lines: DataFrame) -> DataFrame:
     """Each member's purchases as a multiset: sorted ``items``, their ``counts``, and ``n_lines`` in all."""
     entry = F.when(F.isnotnull("item"), F.struct("item", "n"))
     return (
-        _units_per_member_and_item(lines)
+        lines.groupBy("member_id", "item")
+        .agg(F.count("item").alias("n"))
         .groupBy("member_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("n").alias("n_lines"))
         .select("member_id", F.col("entries.item").alias("items"), F.col("entries.n").alias("counts"), "n_lines")
@@ -48,28 +50,22 @@ def top_basket_items(lines: DataFrame, keys: Sequence[str] = VISIT, k: int = 20)
 
 def size_percentiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sketched percentiles, exact count and exact maximum of the sizes of visits, baskets and histories."""
-    visits = (
-        lines.select(*VISIT, "item")
-        .distinct()
-        .groupBy(*VISIT)
-        .agg(F.count("item").alias("size"))
-        .select(F.lit("visit_basket").alias("measure"), "size")
-    )
-    members = (
-        _units_per_member_and_item(lines)
-        .groupBy("member_id")
-        .agg(F.count("item").alias("member_basket"), F.sum("n").alias("member_history"))
-        .unpivot([], ["member_basket", "member_history"], "measure", "size")
-    )
-    summary = (
-        visits.unionByName(members)
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("n_groups"),
-            F.max("size").alias("max_size"),
-            F.percentile_approx("size", [p / 100 for p in percentiles]).alias("sizes"),
+    catalogue = Catalogue.of_lines(lines)
+    visits = catalogue.basket_sizes(lines, VISIT).select(F.col("n_items").alias("visit_basket"))
+    members = catalogue.basket_sizes(lines, MEMBER).select("n_items", "n_lines").toDF("member_basket", "member_history")
+
+    def summarise(sizes: DataFrame) -> DataFrame:
+        return (
+            sizes.unpivot([], sizes.columns, "measure", "size")
+            .groupBy("measure")
+            .agg(
+                F.count("*").alias("n_groups"),
+                F.max("size").alias("max_size"),
+                F.percentile_approx("size", [p / 100 for p in percentiles]).alias("sizes"),
+            )
         )
-    )
+
+    summary = summarise(visits).union(summarise(members))
     estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes"))
     return summary.select("*", estimates.alias("percentile", "approx_size")).select(
         "measure", "percentile", "n_groups", "max_size", "approx_size"
@@ -96,7 +92,3 @@ def rows_of_same_visits(table: DataFrame, arrivals: DataFrame) -> DataFrame:
     same_visit = F.col("member_id").eqNullSafe(F.col("_member")) & F.col("purchase_date").eqNullSafe(F.col("_date"))
     on_those_days = table.where(F.col("purchase_date").isin(days) | F.isnull("purchase_date"))
     return on_those_days.join(visits.lookup, same_visit, "left_semi")
-
-
-def _units_per_member_and_item(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("member_id", "item").agg(F.count("item").alias("n"))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aislewise.execution import Measured, checkpoint, measure
+from aislewise.functions.arrays import bit_masks, sorted_set
+from aislewise.kernels import bitmaps
 from aislewise.operators.ranking import Order, with_position
 
+MAX_MASK_BITS = 1024
+
 
 def sold_items(lines: DataFrame) -> DataFrame:
     """``(item, n_lines)`` for every non-null item."""
@@ -46,6 +52,28 @@ class Catalogue:
         """Add the ``code`` of each row's ``item``. An inner join drops unknown and null items."""
         return frame.join(self.table.lookup.select("item", "code"), "item", how)
 
+    def baskets(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key with the sorted, distinct ``codes`` of its known items, possibly none.
+
+        With a small catalogue the baskets cross the shuffle as bit masks, which is about twice as fast.
+        """
+        groups = self.encode(lines, "left").groupBy(*keys)
+        if self.size > MAX_MASK_BITS:
+            return groups.agg(sorted_set("code").alias("codes"))
+        masks = groups.agg(*bit_masks("code", self.size).values())
+        n_keys = len(keys)
+        schema = T.StructType(masks.schema.fields[:n_keys]).add("codes", T.ArrayType(T.IntegerType()))
+        return masks.mapInArrow(lambda batches: bitmaps.list_bits(batches, n_keys), schema)
+
+    def basket_sizes(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per key, the ``n_lines`` with a known item and the distinct ``n_items``; no basket is built."""
+        groups, n_lines = self.encode(lines, "left").groupBy(*keys), F.count("code").alias("n_lines")
+        if self.size > MAX_MASK_BITS:
+            return groups.agg(n_lines, F.count_distinct("code").alias("n_items"))
+        masks = bit_masks("code", self.size)
+        n_items = sum(map(F.bit_count, masks)).cast("long")
+        return groups.agg(n_lines, *masks.values()).select(*keys, "n_lines", n_items.alias("n_items"))
+
     def decode(self, frame: DataFrame, code: str = "code", **fields: str) -> DataFrame:
         """Add catalogue columns for the item whose code is in column ``code``, as ``new_name="column"``."""
         wanted = [F.col(source).alias(name) for name, source in fields.items()]

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.defaults import FEATURE_SLOTS, RECOMMENDATIONS
-from aislewise.execution import checkpoint, concurrently, measure, spread
+from aislewise.defaults import FEATURE_SLOTS, MEMBER, RECOMMENDATIONS
+from aislewise.execution import broadcast_limit, checkpoint, checkpoint_with, concurrently, measure, spread
 from aislewise.functions.arrays import first_absent
+from aislewise.kernels import shortlists
 from aislewise.operators.baskets import requested_carts
 from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.features import ItemVectors
-from aislewise.operators.neighbors import NeighborIndex, best_matches, by_similarity
-from aislewise.sources.tables import local_table
+from aislewise.operators.neighbors import SCORE_DECIMALS, NeighborIndex, best_matches, by_similarity
+from aislewise.sources.tables import request_table
 
-SHORTLIST_ITEMS = 64
+MAX_SHORTLIST_ITEMS = 1024
+_BYTES_PER_ENTRY = 24
 
 
 @dataclass(frozen=True)
@@ -40,19 +43,19 @@ class NameRecommender:
 
     def recommend(self, purchased_items: Sequence[str], top_n: int = RECOMMENDATIONS) -> list[str]:
         """The names of the ``top_n`` best items for one cart."""
-        schema = "request_id bigint, purchased_items array<string>, top_n int"
-        request = local_table(self.catalogue.frame.sparkSession, [(0, list(purchased_items), top_n)], schema)
+        request = request_table(self.catalogue.frame.sparkSession, [purchased_items], top_n)
         return [row.item for row in self.for_requests(request).orderBy("rank").collect()]
 
     def for_requests(self, requests: DataFrame) -> DataFrame:
         """``(request_id, rank, item, similarity)`` for a log of ``request_id, purchased_items, top_n``."""
-        return self._answer(self._holdings(requests), "request_id")
+        carts = self._holdings(requests).groupBy("cart", "wanted").agg(F.collect_set("code").alias("codes"))
+        return self._answer(carts, "request_id")
 
     def for_members(self, lines: DataFrame, wanted: int = RECOMMENDATIONS) -> DataFrame:
         """``(member_id, rank, item, similarity)``, taking all that a member ever bought as the cart."""
-        bought = self.catalogue.encode(lines.where(F.isnotnull("member_id")))
-        holdings = bought.select(F.col("member_id").alias("cart"), F.lit(wanted).alias("wanted"), "code")
-        return self._answer(holdings, "member_id")
+        members = self.catalogue.baskets(lines.where(F.isnotnull("member_id")), MEMBER).where(F.size("codes") > 0)
+        carts = members.select(F.col("member_id").alias("cart"), F.lit(wanted).alias("wanted"), "codes")
+        return self._answer(carts, "member_id")
 
     def for_requests_with_repeats(self, requests: DataFrame) -> DataFrame:
         """Like ``for_requests``, but ranking pairs of purchase *lines*.
@@ -78,28 +81,45 @@ class NameRecommender:
         items = requested_carts(requests).withColumn("item", F.explode("items"))
         return self.catalogue.encode(items).select(F.col("request_id").alias("cart"), "wanted", "code")
 
-    def _answer(self, holdings: DataFrame, key: str) -> DataFrame:
-        """Ordinary carts are answered from per-item shortlists, all others from the full index."""
-        grouped = holdings.groupBy("cart", "wanted").agg(F.collect_set("code").alias("codes"))
-        carts, shortlists = concurrently(
-            holdings.sparkSession, lambda: checkpoint(grouped), lambda: self._shortlists
+    def _answer(self, carts: DataFrame, key: str) -> DataFrame:
+        """Answer ordinary carts where they lie, from broadcast shortlists, and the others from the full index.
+
+        A cart can block at most as many entries of a list as it has items, so a list of ``wanted`` more than
+        that is as good as a complete one.
+        """
+        needed = F.least(F.col("wanted").cast("long") + F.size("codes"), F.lit(self.catalogue.size))
+        is_ordinary = needed <= self._depth
+        (carts, found), lists = concurrently(
+            carts.sparkSession,
+            partial(checkpoint_with, carts, n_large=F.count_if(~is_ordinary)),
+            lambda: self._shortlists,
         )
-        is_ordinary = F.col("wanted") <= SHORTLIST_ITEMS - F.size("codes")
-        held = carts.where(~is_ordinary).select("cart", "wanted", F.explode("codes").alias("code"))
-        own = held.select("cart", F.col("code").alias("other"))
-        matches = (
-            _from_shortlists(carts.where(is_ordinary), shortlists)
-            .unionByName(self.index.matches(spread(held, "code")).join(own.hint("merge"), own.columns, "left_anti"))
-            .unionByName(self._fillers(carts))
+        picks = carts.where(is_ordinary).mapInArrow(
+            lambda batches: shortlists.best_outside_cart(batches, shortlists.Shortlists(*lists.value)),
+            shortlists.PICK_SCHEMA,
         )
-        return self._named(best_matches(matches), key)
+        if found["n_large"]:
+            picks = picks.unionByName(self._from_index(carts.where(~is_ordinary)).drop("wanted"))
+        return self._named(picks, key)
+
+    def _from_index(self, carts: DataFrame) -> DataFrame:
+        held = spread(carts.select("cart", "wanted", F.explode("codes").alias("code")), "cart", "code")
+        own = held.select("cart", F.col("code").alias("other"))
+        outside = self.index.matches(held).join(own.hint("merge"), own.columns, "left_anti")
+        return best_matches(outside.unionByName(self._fillers(carts)))
 
     @cached_property
-    def _shortlists(self) -> DataFrame:
-        nearest = self.index.nearest(self.catalogue.frame.withColumn("wanted", F.lit(SHORTLIST_ITEMS)))
-        ranked = F.sort_array(F.collect_list(F.struct("rank", "other", "similarity")))
-        lists = nearest.groupBy("code").agg(ranked["other"].alias("others"), ranked["similarity"].alias("scores"))
-        return measure(lists).lookup
+    def _depth(self) -> int:
+        """The length of the shortlists, such that all of them together stay within the broadcast limit."""
+        budget = broadcast_limit(self.catalogue.frame.sparkSession) // _BYTES_PER_ENTRY
+        return min(MAX_SHORTLIST_ITEMS, budget // max(self.catalogue.size, 1))
+
+    @cached_property
+    def _shortlists(self) -> Broadcast:
+        nearest = self.index.nearest(self.catalogue.frame, self._depth)
+        entries = nearest.drop("rank").withColumn("rounded", F.round("similarity", SCORE_DECIMALS)).toArrow()
+        packed = shortlists.arrange(entries, self.catalogue.size, self._depth)
+        return nearest.sparkSession.sparkContext.broadcast(tuple(packed))
 
     def _fillers(self, carts: DataFrame) -> DataFrame:
         """The first names outside each cart at similarity zero, for when too few items score more."""
@@ -125,16 +145,3 @@ class NameRecommender:
     def _named(self, ranked: DataFrame, key: str) -> DataFrame:
         named = self.catalogue.decode(ranked, "other", item="item")
         return named.select(F.col("cart").alias(key), "rank", "item", "similarity")
-
-
-def _from_shortlists(carts: DataFrame, shortlists: DataFrame) -> DataFrame:
-    """From each cart item's shortlist, the first ``wanted`` items outside the cart; no later one can win."""
-    front = F.slice("others", 1, F.col("wanted") + F.size("codes"))
-    return (
-        carts.withColumn("code", F.explode("codes"))
-        .join(shortlists, "code")
-        .withColumn("other", F.explode_outer(F.slice(F.array_except(front, "codes"), 1, F.col("wanted"))))
-        .withColumn("similarity", F.get("scores", F.array_position("others", F.col("other")).cast("int") - 1))
-        .where(F.isnotnull("other"))
-        .select("cart", "wanted", "other", "similarity")
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import VISIT
-from aislewise.execution import checkpoint_with, spread
+from aislewise.execution import checkpoint, checkpoint_with, spread
 from aislewise.functions.nulls import or_zero
 from aislewise.kernels import pairs
 from aislewise.operators.catalogue import Catalogue
@@ -31,6 +31,7 @@ def pair_sums(rows: DataFrame, n_codes: int) -> DataFrame:
     lists = [name for name in ("codes", "units") if name in rows.columns]
     rows = rows.select(*lists, "anchors" if "anchors" in rows.columns else F.size("codes").alias("anchors"))
     if n_codes > STRIPE_ITEMS:
+        rows = checkpoint(rows)
         is_large = F.col("anchors") > STRIPE_ITEMS
         starts = F.explode(F.sequence(F.lit(0), F.col("anchors") - 1, F.lit(STRIPE_ITEMS)))
         stripes = (
@@ -71,8 +72,7 @@ class Cooccurrence:
         catalogue = Catalogue.of_lines(lines)
         # Every basket, even an empty one, is given one extra code, whose own count is the number of baskets.
         extra = catalogue.size
-        codes = F.array_append(F.sort_array(F.collect_set("code")), extra)
-        rows = catalogue.encode(lines, "left").groupBy(*keys).agg(codes.alias("codes"))
+        rows = catalogue.baskets(lines, keys).select(F.array_append("codes", extra).alias("codes"))
         sums, totals = checkpoint_with(
             pair_sums(rows, extra + 1), n=or_zero(F.max(F.when(F.col("code_a") == extra, F.col("n"))))
         )

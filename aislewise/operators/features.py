@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import FEATURE_SLOTS
-from aislewise.execution import checkpoint, checkpoint_with
+from aislewise.execution import checkpoint, checkpoint_with, measure
 from aislewise.functions.nulls import or_zero
 from aislewise.functions.text import words
 from aislewise.operators.catalogue import Catalogue
@@ -25,6 +25,12 @@ def with_words(frame: DataFrame) -> DataFrame:
     return frame.where(F.isnotnull("item")).withColumn("words", words(F.col("item")))
 
 
+def tokenised_lines(lines: DataFrame) -> DataFrame:
+    """``with_words`` for a large table. While the catalogue can be broadcast, each name is split only once."""
+    names = measure(with_words(lines.select("item").distinct()))
+    return lines.join(names.lookup, "item").select(*lines.columns, "words") if names.is_small else with_words(lines)
+
+
 def with_term_vector(frame: DataFrame, slots: int = FEATURE_SLOTS) -> DataFrame:
     """Add ``words`` and ``raw_features``, an ML vector of word counts in hashed slots."""
     return HashingTF(inputCol="words", outputCol="raw_features", numFeatures=slots).transform(with_words(frame))
@@ -76,13 +82,10 @@ def dense_item_features(lines: DataFrame, slots: int = FEATURE_SLOTS) -> DataFra
     in_slot_order = F.transform(
         F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: or_zero(F.try_element_at("weights", slot))
     )
-    named = (
-        term_weights(items, slots)
-        .groupBy("item", "n_lines")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"))
-        .select("item", "n_lines", in_slot_order.alias("dense_features"))
-    )
-    return named.unionByName(items.where(F.isnull("item")).withColumn("dense_features", F.array()))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("term", "weight")))
+    weights = term_weights(items, slots).groupBy("item").agg(by_slot.alias("weights"))
+    dense = F.when(F.isnotnull("item"), in_slot_order).otherwise(F.array())
+    return items.join(weights, "item", "left").select("item", "n_lines", dense.alias("dense_features"))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from aislewise.operators.cooccurrence import Cooccurrence, in_both_directions
 from aislewise.operators.itemsets import Itemsets
 
 _STEPS_PER_CHECKPOINT = 4
+_LINKS_PER_ROW = 4096
 
 
 def affinity_groups(itemsets: Itemsets) -> DataFrame:
@@ -68,20 +69,23 @@ def centrality(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     catalogue = counts.catalogue
     strengths = measure(counts.links().groupBy("code").agg(F.sum("n").alias("strength")))
     base = (1 - damping) / (max(catalogue.size, 1) - damping * (catalogue.size - strengths.n_rows))
-    share = (damping * F.col("n") / F.col("strength")).alias("share")
-    flows = counts.links().join(strengths.lookup, "code").select("code", "other", share)
-    flows = checkpoint(flows)
+    flow = F.struct("other", (damping * F.col("n") / F.col("strength")).alias("share"))
+    outflows = checkpoint(
+        counts.links()
+        .join(strengths.lookup, "code")
+        .groupBy("code", F.floor(F.col("other") / _LINKS_PER_ROW).alias("part"))
+        .agg(F.collect_list(flow).alias("flows"))
+    )
     join_hint = "broadcast" if strengths.is_small else "merge"
 
     def step(scores: DataFrame) -> DataFrame:
-        inflow = flows.join(scores.hint(join_hint), "code").groupBy(F.col("other").alias("code"))
-        return inflow.agg(
-            (base + F.sum(F.col("share") * F.col("score"))).alias("score"),
-            (base + F.sum(F.col("share") * F.col("previous"))).alias("previous"),
-        )
+        """Advance ``score`` and, to tell how far it still moves, the score of the step before."""
+        sent = outflows.join(scores.hint(join_hint), "code").select(F.inline("flows"), "score", "previous")
+        received = [(base + F.sum(F.col("share") * F.col(name))).alias(name) for name in ("score", "previous")]
+        return sent.groupBy(F.col("other").alias("code")).agg(*received)
 
     even = F.lit(base / (1 - damping))
-    scores = step(strengths.frame.select("code", even.alias("score"), even.alias("previous"))).withColumn("previous", even)
+    scores = step(strengths.frame.withColumns({"score": even, "previous": even})).withColumn("previous", even)
     movement = math.inf
     while movement > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):

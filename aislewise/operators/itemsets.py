@@ -1,11 +1,11 @@
-"""Exact frequent itemsets, by count distribution.
+"""Exact frequent itemsets, by count distribution (Agrawal and Shafer, 1996).
 
 1. A scan without a large shuffle finds the *leading* items, those with enough lines to be frequent.
 2. The one large shuffle builds the baskets as bit masks over the leading items. A basket takes a few words
    however many lines it has, so house cards and trade accounts cost no more than anyone else.
 3. Each task turns its baskets into blocks of per-item bitmaps, which are checkpointed.
 4. Candidates of growing size are broadcast, every task counts them on its own blocks, and Spark adds up
-   the counts. No basket is shuffled again, and no task holds more than one block.
+   the counts. No basket is shuffled again.
 
 Leading items and candidates depend on the support threshold, not on the number of baskets, and both are
 checked against a limit. Beyond it the same result comes from MLlib's FP-Growth, which spreads the search
@@ -16,40 +16,26 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, combinations, islice
 
-import numpy as np
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import BasketModel
-from aislewise.execution import checkpoint, checkpoint_with, concurrently
-from aislewise.functions.nulls import or_zero
-from aislewise.kernels import bitmaps
+from aislewise.execution import checkpoint, checkpoint_with, concurrently, shuffle_partitions
+from aislewise.operators.basket_bitmaps import BasketBitmaps, Candidate
 from aislewise.operators.baskets import baskets
 from aislewise.operators.containment import contained_sets
 from aislewise.operators.cooccurrence import Cooccurrence
+from aislewise.operators.leading_items import WHOLE, LeadingItems
 from aislewise.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-MAX_LEADING_ITEMS = 1024
-MAX_CANDIDATES = 1_000_000
-
-# Starting a pass costs about as much as testing this many candidates on this many baskets, so on small
-# inputs several sizes of candidates are counted at once.
-_LOOKAHEAD_CANDIDATES = 20_000
-_LOOKAHEAD_BASKETS = 500_000
-# The estimated number of baskets is discounted by four standard errors before it rules an item out.
-_ESTIMATE_MARGIN = 0.8
-_WHOLE = ""
-
-Candidate = tuple[int, ...]
+ITEMSET_DDL = "items array<string>, freq bigint"
 
 
 @dataclass(frozen=True)
@@ -67,193 +53,71 @@ def min_count(min_support: float, n_baskets: int) -> int:
 
 def frequent_itemsets(lines: DataFrame, model: BasketModel) -> Itemsets:
     """Every set of items, of any size, that at least ``model.min_support`` of the baskets hold."""
-    return frequent_itemsets_per_segment(lines, model, F.lit(_WHOLE), [_WHOLE])[_WHOLE]
+    encoded = _encode(lines, model, F.lit(WHOLE))
+    found = _search(encoded, model)
+    return _fp_growth(lines, model) if found is None else _named(found, encoded)
+
+
+def frequent_pairs(lines: DataFrame, model: BasketModel) -> Itemsets:
+    """The frequent sets of one or two items."""
+    encoded = _encode(lines, model, F.lit(WHOLE))
+    found = _search(encoded, model, max_size=2)
+    if found is not None:
+        return _named(found, encoded)
+    counts = Cooccurrence.count(lines, model.keys)
+    sets = counts.itemsets().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets))
+    return Itemsets(checkpoint(sets), counts.n_baskets)
 
 
 def frequent_itemsets_per_segment(
     lines: DataFrame, model: BasketModel, segment: Column, labels: Sequence[str]
 ) -> dict[str, Itemsets]:
-    """Mine each segment on its own, from one shuffle. ``segment`` is text derived from the basket keys."""
-    leaders = _Leaders.find(lines, model, segment, labels)
-    blocks = _Blocks.build(lines, model.keys, leaders.items, segment, labels)
+    """Mine each labelled segment on its own, from one shuffle. ``segment`` is text derived from the basket keys."""
+    items = LeadingItems.find(lines, model.keys, model.min_support, segment, labels)
+    encoded = BasketBitmaps.build(lines, model.keys, items, segment, labels)
 
     def mine(label: str) -> Itemsets:
-        part = blocks.only(label)
-        found = part.search(model.min_support, leaders.most_lines_left_out[label])
-        return _fp_growth(lines.where(segment == label), model) if found is None else part.itemsets(found)
+        part = encoded.only(label)
+        found = _search(part, model, label)
+        return _fp_growth(lines.where(segment == label), model) if found is None else _named(found, part)
 
     return dict(zip(labels, concurrently(lines.sparkSession, *(partial(mine, label) for label in labels))))
 
 
-def frequent_pairs(lines: DataFrame, model: BasketModel) -> Itemsets:
-    """The frequent sets of one or two items."""
-    blocks, found = _search_whole(lines, model, F.lit(_WHOLE), max_size=2)
-    if found is not None:
-        return blocks.itemsets(found)
-    counts = Cooccurrence.count(lines, model.keys)
-    sets = counts.itemsets().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets))
-    return Itemsets(checkpoint(sets), counts.n_baskets)
-
-
 def itemsets_with_breakdown(lines: DataFrame, model: BasketModel, segment: Column) -> tuple[Itemsets, DataFrame]:
     """The frequent sets of all baskets, and ``(segment, items, freq)`` for each segment in which one occurs.
 
     The breakdown includes the empty set, whose ``freq`` is the segment's number of baskets.
     """
-    blocks, found = _search_whole(lines, model, segment)
+    encoded = _encode(lines, model, segment)
+    totals = encoded.blocks.groupBy("segment").agg(F.array().alias("items"), F.sum("n_baskets").alias("freq"))
+    found = _search(encoded, model)
     if found is not None:
-        itemsets, counts, sizes = blocks.itemsets(found), blocks.breakdown(found), blocks.frame
-    else:
-        itemsets = _fp_growth(lines, model)
-        labelled = checkpoint(baskets(lines, model.keys).select(segment.alias("segment"), "items"))
-        counts = (
-            contained_sets(labelled, itemsets.frame.select(F.col("items").alias("subset")), "subset")
-            .groupBy("segment", F.col("subset").alias("items"))
-            .agg(F.count("*").alias("freq"))
-        )
-        sizes = labelled.withColumn("n_baskets", F.lit(1))
-    totals = sizes.groupBy("segment").agg(F.array().alias("items"), F.sum("n_baskets").alias("freq"))
-    return itemsets, counts.unionByName(totals)
-
-
-def _search_whole(
-    lines: DataFrame, model: BasketModel, segment: Column, max_size: float = math.inf
-) -> tuple[_Blocks, dict[Candidate, int] | None]:
-    leaders = _Leaders.find(lines, model, F.lit(_WHOLE), [_WHOLE])
-    blocks = _Blocks.build(lines, model.keys, leaders.items, segment)
-    return blocks, blocks.search(model.min_support, leaders.most_lines_left_out[_WHOLE], max_size)
+        return _named(found, encoded), encoded.count_per_segment(found).union(totals)
+    itemsets = _fp_growth(lines, model)
+    labelled = baskets(lines, model.keys).select(segment.alias("segment"), "items")
+    matches = contained_sets(labelled, itemsets.frame.select(F.col("items").alias("subset")), "subset")
+    return itemsets, totals.union(matches.groupBy("segment", "subset").count())
 
 
-def _fp_growth(lines: DataFrame, model: BasketModel) -> Itemsets:
-    log.info("The %s model has too many candidates to broadcast; using FP-Growth.", model.name)
-    stored, size = checkpoint_with(baskets(lines, model.keys).select("items"), n=F.count("*"))
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fitted = FPGrowth(minSupport=model.min_support, numPartitions=partitions).fit(stored)
-    return Itemsets(checkpoint(fitted.freqItemsets.withColumn("items", F.sort_array("items"))), size["n"])
+def _encode(lines: DataFrame, model: BasketModel, segment: Column) -> BasketBitmaps:
+    return BasketBitmaps.build(lines, model.keys, LeadingItems.find(lines, model.keys, model.min_support), segment)
 
 
-@dataclass(frozen=True)
-class _Leaders:
-    """The items worth a bit, sorted, and per segment the most lines that any other item has."""
-
-    items: list[str]
-    most_lines_left_out: dict[str, int]
-
-    @classmethod
-    def find(cls, lines: DataFrame, model: BasketModel, segment: Column, labels: Sequence[str]) -> _Leaders:
-        labelled = lines.withColumn("segment", segment).where(F.col("segment").isin(*labels))
-        estimates = labelled.groupBy("segment").agg(F.approx_count_distinct(F.xxhash64(*model.keys)))
-        limit = MAX_LEADING_ITEMS * len(labels) + 1
-        sellers = labelled.where(F.isnotnull("item")).groupBy("segment", "item").count()
-        sizes, best = concurrently(
-            lines.sparkSession, estimates.collect, sellers.orderBy(F.desc("count")).limit(limit).collect
-        )
-        floors = {label: n * model.min_support * _ESTIMATE_MARGIN for label, n in sizes}
-        chosen = set()
-        left_out = dict.fromkeys(labels, best[-1]["count"] if len(best) == limit else 0)
-        for label, item, n_lines in best:
-            if n_lines >= floors[label] and len(chosen) < MAX_LEADING_ITEMS:
-                chosen.add(item)
-            elif item not in chosen:
-                left_out[label] = max(left_out[label], n_lines)
-        return cls(sorted(chosen), left_out)
+def _search(
+    encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE, max_size: float = math.inf
+) -> dict[Candidate, int] | None:
+    threshold = min_count(model.min_support, encoded.n_baskets)
+    return encoded.search(threshold, max_size) if encoded.items.are_complete(threshold, label) else None
 
 
-@dataclass(frozen=True)
-class _Blocks:
-    """Checkpointed bitmaps of all baskets over ``items``, which candidates refer to by position."""
+def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:
+    rows = ((encoded.items.decode(codes), freq) for codes, freq in found.items())
+    return Itemsets(local_table(encoded.blocks.sparkSession, rows, ITEMSET_DDL), encoded.n_baskets)
 
-    frame: DataFrame
-    items: list[str]
-    n_baskets: int
-    segment_sizes: dict[str, int]
-
-    @classmethod
-    def build(
-        cls, lines: DataFrame, keys: Sequence[str], items: list[str], segment: Column, labels: Sequence[str] = ()
-    ) -> _Blocks:
-        n_items = len(items)
-        numbers = local_table(lines.sparkSession, enumerate(items), "_bit int, item string")
-        words = {
-            f"_word{word}": F.expr(f"bit_or(if(_bit div 64 = {word}, shiftleft(1L, _bit % 64), 0L))")
-            for word in range(max(1, math.ceil(n_items / 64)))
-        }
-        blocks = (
-            lines.join(F.broadcast(numbers), "item", "left")
-            .groupBy(*keys)
-            .agg(*(mask.alias(name) for name, mask in words.items()))
-            .select(segment.alias("segment"), *words)
-            .mapInArrow(lambda batches: bitmaps.transpose(batches, n_items), bitmaps.BLOCK_SCHEMA)
-        )
-        parts = [F.lit(True), *(F.col("segment") == label for label in labels)]
-        sums = {f"n{i}": or_zero(F.sum(F.when(part, F.col("n_baskets")))) for i, part in enumerate(parts)}
-        stored, sizes = checkpoint_with(blocks, **sums)
-        total, *per_segment = (sizes[name] for name in sums)
-        return cls(stored, items, total, dict(zip(labels, per_segment)))
-
-    def only(self, label: str) -> _Blocks:
-        return replace(self, frame=self.frame.where(F.col("segment") == label), n_baskets=self.segment_sizes[label])
-
-    def search(
-        self, min_support: float, most_lines_left_out: int, max_size: float = math.inf
-    ) -> dict[Candidate, int] | None:
-        """All frequent sets with their counts, or ``None`` if they cannot be found within the limits."""
-        threshold = min_count(min_support, self.n_baskets)
-        if most_lines_left_out >= threshold:
-            return None
-        lookahead = _LOOKAHEAD_CANDIDATES * _LOOKAHEAD_BASKETS // max(self.n_baskets, _LOOKAHEAD_BASKETS)
-        levels = [list(combinations(range(len(self.items)), size)) for size in (1, 2)]
-        found: dict[Candidate, int] = {}
-        while levels[0]:
-            candidates = list(chain(*levels))
-            if len(found) + len(candidates) > MAX_CANDIDATES:
-                return None
-            totals = self._count(levels).groupBy("candidate").agg(F.sum("freq").alias("freq"))
-            frequent = totals.where(F.col("freq") >= threshold).toArrow().to_pydict()
-            found.update((candidates[number], n) for number, n in zip(frequent["candidate"], frequent["freq"]))
-            frontier = [candidate for candidate in levels[-1] if candidate in found and len(candidate) < max_size]
-            levels = _next_levels(frontier, lookahead)
-        return found
-
-    def itemsets(self, found: dict[Candidate, int]) -> Itemsets:
-        rows = ((self._names(candidate), freq) for candidate, freq in found.items())
-        frame = local_table(self.frame.sparkSession, rows, "items array<string>, freq bigint")
-        return Itemsets(frame, self.n_baskets)
-
-    def breakdown(self, found: dict[Candidate, int]) -> DataFrame:
-        sizes = sorted({len(candidate) for candidate in found})
-        levels = [[candidate for candidate in found if len(candidate) == size] for size in sizes] or [[]]
-        rows = enumerate(map(self._names, chain(*levels)))
-        names = local_table(self.frame.sparkSession, rows, "candidate bigint, items array<string>")
-        counts = self._count(levels).groupBy("segment", "candidate").agg(F.sum("freq").alias("freq"))
-        return counts.join(names, "candidate").drop("candidate")
-
-    def _count(self, levels: list[list[Candidate]]) -> DataFrame:
-        shipped = self.frame.sparkSession.sparkContext.broadcast([np.array(level, np.int32) for level in levels])
-        return self.frame.mapInArrow(
-            lambda batches: bitmaps.count_candidates(batches, shipped.value), bitmaps.COUNT_SCHEMA
-        )
-
-    def _names(self, candidate: Candidate) -> list[str]:
-        return [self.items[number] for number in candidate]
-
-
-def _next_levels(frontier: list[Candidate], lookahead: int) -> list[list[Candidate]]:
-    """The candidates one item larger than ``frontier``, and further sizes while all fit in ``lookahead``."""
-    levels = [list(islice(_supersets(frontier), MAX_CANDIDATES + 1))]
-    while (room := lookahead - sum(map(len, levels))) > 0:
-        larger = list(islice(_supersets(levels[-1]), room + 1))
-        if not 0 < len(larger) <= room:
-            break
-        levels.append(larger)
-    return levels
-
-
-def _supersets(level: list[Candidate]) -> Iterator[Candidate]:
-    """The sets with one more item whose subsets all lie in ``level``: no other set can be frequent."""
-    endings = defaultdict(set)
-    for candidate in level:
-        endings[candidate[:-1]].add(candidate[-1])
-    for candidate in level:
-        allowed = set.intersection(*(endings[rest] for rest in combinations(candidate, len(candidate) - 1)))
-        yield from ((*candidate, item) for item in allowed if item > candidate[-1])
+
+def _fp_growth(lines: DataFrame, model: BasketModel) -> Itemsets:
+    log.info("The %s model has too many candidates to broadcast; using FP-Growth.", model.name)
+    stored, size = checkpoint_with(baskets(lines, model.keys).select("items"), n=F.count("*"))
+    miner = FPGrowth(minSupport=model.min_support, numPartitions=shuffle_partitions(lines.sparkSession))
+    return Itemsets(checkpoint(miner.fit(stored).freqItemsets.withColumn("items", F.sort_array("items"))), size["n"])

@@ -69,17 +69,21 @@ class NeighborIndex:
         direct = holdings.join(self.pairs, "code").select("cart", "wanted", "other", "similarity")
         return direct if self.shelves is None else direct.unionByName(self.shelves.matches(holdings))
 
-    def nearest(self, items: DataFrame) -> DataFrame:
-        """For rows of ``(code, wanted)``, the best items above zero: ``(code, rank, other, similarity)``."""
-        matches = self.matches(items.select(F.col("code").alias("cart"), "wanted", "code"))
-        best = best_matches(matches.where(F.col("cart") != F.col("other")))
-        return best.select(F.col("cart").alias("code"), "rank", "other", "similarity")
+    def nearest(self, items: DataFrame, k: int) -> DataFrame:
+        """``(code, other, similarity, rank)``: the ``k`` best partners above zero for each of the ``items``."""
+        matches = self.matches(items.select(F.col("code").alias("cart"), F.lit(k).alias("wanted"), "code"))
+        scores = (
+            matches.where(F.col("cart") != F.col("other"))
+            .groupBy(F.col("cart").alias("code"), "other")
+            .agg(F.max("similarity").alias("similarity"))
+        )
+        return top_k_per_group(scores, ["code"], by_similarity(), k)
 
 
 def nearest_neighbors(vectors: ItemVectors, k: int = 2) -> DataFrame:
     """``(item, rank, neighbor, similarity)``: each item's ``k`` most similar items, if they share a term."""
     catalogue = vectors.catalogue
-    nearest = NeighborIndex.build(vectors).nearest(catalogue.frame.withColumn("wanted", F.lit(k)))
+    nearest = NeighborIndex.build(vectors).nearest(catalogue.frame, k)
     named = catalogue.decode(catalogue.decode(nearest, item="item"), "other", neighbor="item")
     return named.select("item", "rank", "neighbor", "similarity")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import OTHER_CATEGORY
-from aislewise.execution import checkpoint, checkpoint_with, measure
+from aislewise.execution import checkpoint_with, measure
 from aislewise.operators.ranking import top_k, top_k_per_group, with_position
 from aislewise.operators.taxonomy import with_category
 from aislewise.sources.tables import local_table

@@ -14,53 +14,49 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import MEMBER_MODEL, VISIT
-from aislewise.execution import checkpoint, checkpoint_with, concurrently
+from aislewise.defaults import MEMBER, MEMBER_MODEL, VISIT
+from aislewise.execution import checkpoint_with
 from aislewise.kernels import timelines
 from aislewise.operators.baskets import baskets
-from aislewise.operators.catalogue import sold_items
 from aislewise.operators.itemsets import min_count
+from aislewise.operators.leading_items import LeadingItems
 from aislewise.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-MAX_LEADING_ITEMS = 1024
 MAX_CANDIDATES = 2_000_000
 
 
 def frequent_sequences(lines: DataFrame, min_support: float = MEMBER_MODEL.min_support) -> DataFrame:
     """``(items, n_members, support)`` for every list of two or more items that enough members followed."""
     known = lines.dropna(subset=["member_id", "purchase_date", "item"])
-    best_sellers = sold_items(known).orderBy(F.desc("n_lines")).limit(MAX_LEADING_ITEMS + 1)
-    n_members, sellers = concurrently(
-        lines.sparkSession, known.select("member_id").distinct().count, best_sellers.collect
+    items = LeadingItems.find(known, MEMBER, min_support)
+    day = F.unix_date("purchase_date").cast("long") + 2 ** (timelines.DAY_BITS - 1)
+    # A member has at most one event per leading item and day, however many lines the card collects.
+    events = F.collect_set(F.shiftleft(F.col("code").cast("long"), timelines.DAY_BITS) + day)
+    members, size = checkpoint_with(
+        items.encode(known).groupBy(*MEMBER).agg(events.alias("events")).select("events"), n=F.count("*")
     )
-    threshold = min_count(min_support, n_members)
-    leading = [row.item for row in sellers if row.n_lines >= threshold]
-    found = _count_by_length(known, leading, threshold) if len(leading) <= MAX_LEADING_ITEMS else None
+    threshold = min_count(min_support, size["n"])
+    found = _search(members, len(items.names), threshold) if items.are_complete(threshold) else None
     if found is None:
-        found = _prefix_span(known, min_support)
-    return found.withColumn("support", F.col("n_members") / n_members)
-
+        sequences = _prefix_span(known, min_support)
+    else:
+        rows = ((items.decode(codes), n) for codes, n in found.items())
+        sequences = local_table(lines.sparkSession, rows, "items array<string>, n_members bigint")
+    return sequences.withColumn("support", F.col("n_members") / size["n"])
 
-def _count_by_length(lines: DataFrame, items: list[str], threshold: int) -> DataFrame | None:
-    spark = lines.sparkSession
-    codes = local_table(spark, enumerate(items), "code bigint, item string")
-    day = F.unix_date("purchase_date").cast("long") + (1 << timelines.DAY_BITS - 1)
-    # A member has at most one event per leading item and day, however many lines the card collects.
-    events = F.collect_set(F.shiftleft("code", timelines.DAY_BITS) + day).alias("events")
-    members = checkpoint(lines.join(F.broadcast(codes), "item").groupBy("member_id").agg(events).select("events"))
 
+def _search(members: DataFrame, n_codes: int, threshold: int) -> dict[tuple[int, ...], int] | None:
     found: dict[tuple[int, ...], int] = {}
-    prefixes = [(code,) for code in range(len(items))]
+    prefixes = [(code,) for code in range(n_codes)]
     while prefixes:
-        if len(found) + len(prefixes) * len(items) > MAX_CANDIDATES:
+        if len(found) + len(prefixes) * n_codes > MAX_CANDIDATES:
             return None
-        longer = _frequent_extensions(members, prefixes, len(items), threshold)
+        longer = _frequent_extensions(members, prefixes, n_codes, threshold)
         found.update(longer)
         prefixes = list(longer)
-    rows = (([items[code] for code in sequence], n) for sequence, n in found.items())
-    return local_table(spark, rows, "items array<string>, n_members bigint")
+    return found
 
 
 def _frequent_extensions(

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import RECOMMENDATIONS
+from aislewise.defaults import MEMBER, RECOMMENDATIONS
 from aislewise.execution import checkpoint
 from aislewise.kernels import mixture
 from aislewise.operators.catalogue import Catalogue, sold_items
@@ -26,9 +26,9 @@ def taste_recommendations(
     lines: DataFrame, wanted: int = RECOMMENDATIONS, n_tastes: int = 12, passes: int = 8, seed: int = 0
 ) -> DataFrame:
     """``(member_id, rank, item, score)``: the items each member has not bought but most likely would."""
-    known = lines.where(F.isnotnull("member_id"))
+    known = lines.dropna(subset=["member_id", "item"])
     catalogue = Catalogue.of_items(sold_items(known), [F.desc("n_lines"), "item"])
-    members = checkpoint(catalogue.encode(known).groupBy("member_id").agg(F.collect_set("code").alias("codes")))
+    members = checkpoint(catalogue.baskets(known, MEMBER))
 
     sales = catalogue.frame.where(F.col("code") < MODELLED_ITEMS).select("n_lines").toArrow()["n_lines"]
     popularity = np.sort(sales.to_numpy())[::-1, None]

@@ -16,7 +16,7 @@ from aislewise.sources.tables import read_lines, read_table
 
 def item_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the item name of every line into lower-case words."""
-    return features.with_words(read_lines(spark, data_dir).select("member_id", "purchase_date", "item"))
+    return features.tokenised_lines(read_lines(spark, data_dir).select("member_id", "purchase_date", "item"))
 
 
 def item_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

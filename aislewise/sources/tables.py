@@ -65,6 +65,12 @@ def taxonomy_table(spark: SparkSession, taxonomy: Mapping[str, Sequence[str]] =
     return local_table(spark, rows, "rule_order bigint, category string, item_names array<string>")
 
 
+def request_table(spark: SparkSession, carts: Iterable[Sequence[str]] = (), top_n: int | None = None) -> DataFrame:
+    """Lists of purchased items as a table of cart requests, numbered from 1."""
+    rows = [(number, list(cart), top_n) for number, cart in enumerate(carts, 1)]
+    return local_table(spark, rows, "request_id bigint, purchased_items array<string>, top_n int")
+
+
 def floor_plan_table(
     spark: SparkSession, plan: Mapping[str, Sequence[str]] = FLOOR_PLAN, layout_id: int = 1
 ) -> DataFrame:

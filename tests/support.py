@@ -4,17 +4,66 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.execution import concurrently
+from aislewise.session import build_session
 from aislewise.sources.tables import local_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def session_for_tests() -> SparkSession:
+    """A quiet local session."""
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def check_each(spark: SparkSession, names: Iterable[str], check: Callable[[str], None]) -> None:
+    """Run a check for many names side by side, and report all names for which it fails."""
+
+    def attempt(name: str) -> str | None:
+        try:
+            check(name)
+        except Exception as error:
+            return f"{name}: {type(error).__name__}: {str(error)[:1500]}"
+        return None
+
+    failures = [text for text in concurrently(spark, *(partial(attempt, name) for name in names)) if text]
+    assert not failures, "\n".join(failures)
+
+
 def data_folder(scale: str) -> str:
     """The folder of sample tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
