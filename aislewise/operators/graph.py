@@ -40,17 +40,20 @@ def affinity_groups(itemsets: Itemsets) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(item, group_item)`` with the smallest item reachable over symmetric ``(item, other)`` links.
 
-    In each step an item takes the smallest label among its neighbours and the item that its own label names;
-    the second halves the length of chains.
+    Labels form trees. In each step an item takes its label's label, which halves the depth of a tree, and
+    offers that to its neighbours and to their labels, which hooks whole trees onto each other (FastSV; Zhang,
+    Azad and Hu, 2020). A chain of n items so takes about log n steps.
     """
-    labels = links.groupBy("item").agg(F.least("item", F.min("other")).alias("label"))
+    labels = checkpoint(links.groupBy("item").agg(F.least("item", F.min("other")).alias("label")))
     while True:
-        sources = links.union(labels).union(labels.select("item", "item"))
-        own_label = F.min(F.when(F.col("item") == F.col("other"), F.col("label")))
+        nodes = labels.join(labels.toDF("label", "above"), "label").select("item", "label", "above")
+        heard = links.join(nodes.select(F.col("item").alias("other"), "above"), "other").join(labels, "item")
+        offers = heard.select(F.explode(F.array("item", "label")).alias("item"), "above")
         step, outcome = checkpoint_with(
-            sources.join(labels.toDF("other", "label"), "other")
+            nodes.withColumnRenamed("label", "previous")
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy("item")
-            .agg(F.min("label").alias("label"), own_label.alias("previous")),
+            .agg(F.min("above").alias("label"), F.min("previous").alias("previous")),
             changed=F.count_if(F.col("label") != F.col("previous")),
         )
         labels = step.drop("previous")

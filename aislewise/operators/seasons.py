@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from aislewise.execution import checkpoint_with
 from aislewise.functions.dates import SEASONS
 from aislewise.functions.nulls import or_zero
-from aislewise.functions.text import quoted
 from aislewise.operators.enrich import with_season
 from aislewise.operators.ranking import top_k_per_group
 from aislewise.operators.taxonomy import with_category
@@ -102,10 +101,11 @@ def season_item_matrix(lists: DataFrame) -> DataFrame:
     if len(names) > limit:
         raise TooManyColumns(f"More than {limit} items; raise spark.sql.pivotMaxValues or use the list form.")
     labels = _column_labels(names)
-    cells = [f"counts[{position}] AS {quoted(label)}" for position, label in enumerate(labels)]
-    wide = lists.selectExpr("season", *cells, f"n_null_item AS {quoted(NULL_ITEM_COLUMN)}")
-    described = [T.StructField(label, T.LongType(), metadata={"item": name}) for name, label in zip(names, labels)]
-    return wide.to(T.StructType([wide.schema[0], *described, wide.schema[-1]]))
+    fields = [T.StructField(label, T.LongType(), metadata={"item": name}) for name, label in zip(names, labels)]
+    cells = F.expr(f"struct({', '.join(f'counts[{position}]' for position in range(len(names)))})")
+    return lists.withColumn("cells", cells.cast(T.StructType(fields))).select(
+        "season", "cells.*", F.col("n_null_item").alias(NULL_ITEM_COLUMN)
+    )
 
 
 class TooManyColumns(ValueError):

@@ -19,6 +19,11 @@ def sample_dir():
     return data_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir():
+    return data_folder("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -16,7 +16,7 @@ from aislewise.execution import concurrently
 from aislewise.session import build_session
 from aislewise.sources.tables import local_table
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def session_for_tests() -> SparkSession:
