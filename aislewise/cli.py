@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.defaults import RECOMMENDATIONS
 from aislewise.jobs import JOBS, keeps_tables, summary
 from aislewise.operators.content import NameRecommender
+from aislewise.operators.quality import inferred_schema
 from aislewise.plans.full_analysis import run_full_analysis
 from aislewise.plans.loading import load_purchases
 from aislewise.session import build_session
-from aislewise.sources.csv_files import stream_purchase_csv
+from aislewise.sources.csv_files import read_raw_lines, stream_purchase_csv
 from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import floor_plan_table, read_lines, request_table, taxonomy_table
 from aislewise.streaming.labelling import PromotionStream
@@ -48,6 +49,11 @@ def _run(args: argparse.Namespace) -> None:
     result.show(_PREVIEW_ROWS, _PREVIEW_WIDTH)
 
 
+def _inspect(args: argparse.Namespace) -> None:
+    """Show the names and types of the fields in CSV exports."""
+    inferred_schema(read_raw_lines(build_session(args.master), args.csv)).orderBy("field_no").show()
+
+
 def _load(args: argparse.Namespace) -> None:
     """Load CSV exports into a typed, categorised purchase table."""
     spark = build_session(args.master)
@@ -93,14 +99,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list)
-    run, recommend = add("run", _run), add("recommend", _recommend)
+    run, recommend, inspect = add("run", _run), add("recommend", _recommend), add("inspect", _inspect)
     load, analyse, promote = add("load", _load), add("analyse", _analyse), add("promote", _promote)
 
     for reader in (run, recommend):
         reader.add_argument("--data", required=True, help="folder with purchase_lines.parquet and the other tables")
-    for loader in (load, analyse, promote):
+    for loader in (inspect, load, analyse, promote):
         loader.add_argument("--csv", required=True, help="folder of CSV files with a header")
-        loader.add_argument("--output", required=True, help="folder to write to")
+    for writer in (load, analyse, promote):
+        writer.add_argument("--output", required=True, help="folder to write to")
     for categoriser in (load, analyse):
         categoriser.add_argument("--taxonomy", help="Parquet table of category rules; default: the grocery taxonomy")
 

@@ -51,6 +51,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: far smaller, read column by column, and sized anew by the planner."""
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``frame`` and evaluate aggregate ``metrics`` over its rows in the same pass."""
     observation = Observation()

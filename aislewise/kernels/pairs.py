@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from aislewise.kernels.batches import Batches, flatten, positions
+from aislewise.kernels.batches import Batches, flatten, in_blocks, positions
 
 SUM_SCHEMA = "code_a int, code_b int, n bigint"
 
 _DENSE_CELLS = 1 << 23
-_PRODUCTS_PER_STEP = 1 << 16
+_BLOCK_ROWS = 1 << 17
+_PRODUCTS_PER_DENSE_STEP = 1 << 16
+_PRODUCTS_PER_SPARSE_STEP = 1 << 21
+
+Step = tuple[np.ndarray, np.ndarray | int]
 
 
 def sum_products(batches: Batches, n_codes: int) -> Batches:
@@ -22,8 +26,10 @@ def sum_products(batches: Batches, n_codes: int) -> Batches:
     with ``units``, as often as two different lines can be drawn. Only sums leave the task: one matrix for
     the whole partition if it fits in memory, else the non-zero cells of each step.
     """
-    steps = (step for batch in batches for step in _products(batch, n_codes))
-    if n_codes**2 <= _DENSE_CELLS:
+    is_dense = n_codes**2 <= _DENSE_CELLS
+    step_size = _PRODUCTS_PER_DENSE_STEP if is_dense else _PRODUCTS_PER_SPARSE_STEP
+    steps = (step for block in in_blocks(batches, _BLOCK_ROWS) for step in _products(block, n_codes, step_size))
+    if is_dense:
         sums = _add_up(steps, n_codes**2)
         cells = np.flatnonzero(sums)
         yield _as_batch(cells, sums[cells], n_codes)
@@ -33,13 +39,14 @@ def sum_products(batches: Batches, n_codes: int) -> Batches:
         yield _as_batch(distinct, _add_up([(slots, values)], len(distinct)), n_codes)
 
 
-def _products(batch: pa.RecordBatch, n_codes: int) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
-    codes, lengths = flatten(batch["codes"])
-    units = flatten(batch["units"])[0] if "units" in batch.schema.names else None
+def _products(block: pa.Table, n_codes: int, step_size: int) -> Iterator[Step]:
+    """Matrix cells and what to add to them, about ``step_size`` at a time."""
+    codes, lengths = flatten(block["codes"])
+    units = flatten(block["units"])[0] if "units" in block.schema.names else None
     offsets = positions(lengths)
-    anchors = np.flatnonzero(offsets < np.repeat(batch["anchors"].to_numpy(), lengths))
+    anchors = np.flatnonzero(offsets < np.repeat(block["anchors"].to_numpy(), lengths))
     reach = np.repeat(lengths, lengths) - offsets
-    step_of = np.cumsum(reach[anchors]) // _PRODUCTS_PER_STEP
+    step_of = np.cumsum(reach[anchors]) // step_size
     for step in np.split(anchors, np.flatnonzero(np.diff(step_of)) + 1):
         left = np.repeat(step, reach[step])
         right = left + positions(reach[step])
@@ -57,7 +64,7 @@ def _line_pairs(left: np.ndarray, right: np.ndarray, same_item: np.ndarray) -> n
     return left * right
 
 
-def _add_up(steps, n_slots: int) -> np.ndarray:
+def _add_up(steps: Iterable[Step], n_slots: int) -> np.ndarray:
     sums, magnitudes = np.zeros(n_slots, np.int64), np.zeros(n_slots)
     for slots, values in steps:
         np.add.at(sums, slots, values)

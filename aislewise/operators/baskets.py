@@ -88,7 +88,7 @@ def rows_of_same_visits(table: DataFrame, arrivals: DataFrame) -> DataFrame:
     The arrivals' dates, at most one per calendar day, are passed to the scan, which can then skip files.
     """
     visits = measure(arrivals.select(*VISIT).distinct().toDF("_member", "_date"))
-    days = [row[0] for row in visits.frame.select("_date").dropna().distinct().collect()]
-    same_visit = F.col("member_id").eqNullSafe(F.col("_member")) & F.col("purchase_date").eqNullSafe(F.col("_date"))
-    on_those_days = table.where(F.col("purchase_date").isin(days) | F.isnull("purchase_date"))
-    return on_those_days.join(visits.lookup, same_visit, "left_semi")
+    days = visits.frame.select(F.col("_date").cast("string")).dropna().distinct().collect()
+    listed = ", ".join(f"DATE '{day}'" for (day,) in days) or "NULL"
+    on_those_days = table.where(f"purchase_date IN ({listed}) OR purchase_date IS NULL")
+    return on_those_days.join(visits.lookup, F.expr("member_id <=> _member AND purchase_date <=> _date"), "left_semi")

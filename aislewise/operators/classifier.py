@@ -28,7 +28,8 @@ def predict_categories(labelled: DataFrame, names: DataFrame) -> DataFrame:
     seen = _word_rows(labelled).groupBy("word", "category").count()
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
     votes = seen.select("word", "category", F.pow(share, _SHARPNESS).cast("decimal(18, 12)").alias("vote"))
-    tallies = _word_rows(names.select("item")).join(votes, "word").groupBy("item", "category").agg(F.sum("vote").alias("votes"))
+    ballots = _word_rows(names.select("item")).join(votes, "word")
+    tallies = ballots.groupBy("item", "category").agg(F.sum("vote").alias("votes"))
     winners = top_k_per_group(tallies, ["item"], [F.desc("votes"), "category"], 1)
     most_common = labelled.select(F.mode("category", deterministic=True)).scalar()
     return names.join(winners.select("item", F.col("category").alias("_winner")), "item", "left").select(

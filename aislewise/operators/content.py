@@ -38,18 +38,22 @@ class NameRecommender:
     @classmethod
     def fit(cls, lines: DataFrame, slots: int | None = FEATURE_SLOTS) -> NameRecommender:
         """Weigh the words of the items sold in ``lines`` and index them."""
-        vectors = ItemVectors.of_names(lines, slots)
+        return cls.of_vectors(ItemVectors.of_names(lines, slots))
+
+    @classmethod
+    def of_vectors(cls, vectors: ItemVectors) -> NameRecommender:
+        """Index item vectors that are at hand."""
         return cls(vectors.catalogue, NeighborIndex.build(vectors))
 
     def recommend(self, purchased_items: Sequence[str], top_n: int = RECOMMENDATIONS) -> list[str]:
         """The names of the ``top_n`` best items for one cart."""
         request = request_table(self.catalogue.frame.sparkSession, [purchased_items], top_n)
-        return [row.item for row in self.for_requests(request).orderBy("rank").collect()]
+        picks = self._named(self._from_index(self._carts(request)), "request_id")
+        return [row.item for row in picks.orderBy("rank").collect()]
 
     def for_requests(self, requests: DataFrame) -> DataFrame:
         """``(request_id, rank, item, similarity)`` for a log of ``request_id, purchased_items, top_n``."""
-        carts = self._holdings(requests).groupBy("cart", "wanted").agg(F.collect_set("code").alias("codes"))
-        return self._answer(carts, "request_id")
+        return self._answer(self._carts(requests), "request_id")
 
     def for_members(self, lines: DataFrame, wanted: int = RECOMMENDATIONS) -> DataFrame:
         """``(member_id, rank, item, similarity)``, taking all that a member ever bought as the cart."""
@@ -81,6 +85,9 @@ class NameRecommender:
         items = requested_carts(requests).withColumn("item", F.explode("items"))
         return self.catalogue.encode(items).select(F.col("request_id").alias("cart"), "wanted", "code")
 
+    def _carts(self, requests: DataFrame) -> DataFrame:
+        return self._holdings(requests).groupBy("cart", "wanted").agg(F.collect_set("code").alias("codes"))
+
     def _answer(self, carts: DataFrame, key: str) -> DataFrame:
         """Answer ordinary carts where they lie, from broadcast shortlists, and the others from the full index.
 

@@ -6,7 +6,7 @@ the same words, so each name is tokenised once and weighted by its number of lin
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -105,3 +105,7 @@ class ItemVectors:
             weights.select("code", "term", "weight", "holders"), most=or_zero(F.max("holders"))
         )
         return cls(catalogue, postings, found["most"])
+
+    def only(self, term: int | str) -> ItemVectors:
+        """The same items with all weights but those of one term set to zero."""
+        return replace(self, postings=self.postings.where(F.col("term") == term))

@@ -21,7 +21,10 @@ _FACTORS = (
     (("category", "month"), 300),
     (("category", "weekday"), 2000),
 )
+_LEVEL = (("category",), 0)
 _LEVEL_HALF_LIFE_DAYS = 120
+# A day with this many times the lines of the median day is a bulk load or a wrong date, not demand.
+_FREAK_DAY_FACTOR = 8
 
 
 def forecast_month(lines: DataFrame, taxonomy: DataFrame, start: date = FORECAST_START) -> DataFrame:
@@ -33,39 +36,44 @@ def forecast_month(lines: DataFrame, taxonomy: DataFrame, start: date = FORECAST
     """
     daily = checkpoint(daily_category_counts(lines.where(F.isnotnull("purchase_date")), taxonomy))
     is_past = F.col("purchase_date") < start
-    past = daily.where(is_past)
-    days = F.concat(past.select(F.collect_set("purchase_date")).scalar(), F.sequence(F.lit(start), F.last_day(F.lit(start))))
-    grid = (
-        past.select("category")
-        .distinct()
-        .withColumn("days", days)
-        .select("category", F.explode("days").alias("purchase_date"))
-        .join(daily, ["category", "purchase_date"], "left")
-        .withColumns(
-            {
-                "n_lines": or_zero("n_lines"),
-                "weekday": F.dayofweek("purchase_date"),
-                "month": F.month("purchase_date"),
-                "is_first": F.dayofmonth("purchase_date") == 1,
-                "weight": is_past.cast("double"),
-                "expected": F.lit(1.0),
-            }
-        )
+    grid = _category_days(daily, start).withColumns(
+        {
+            "weekday": F.dayofweek("purchase_date"),
+            "month": F.month("purchase_date"),
+            "is_first": F.dayofmonth("purchase_date") == 1,
+            "weight": is_past.cast("double"),
+            "expected": F.lit(1.0),
+        }
     )
-    for group, prior in ((("category",), 0), *_FACTORS):
+    for group, prior in (_LEVEL, *_FACTORS):
         grid = grid.withColumn("expected", _refitted(group, prior))
     latest = F.max(F.when(is_past, F.col("purchase_date"))).over(Window.partitionBy("category"))
     recency = F.when(is_past, F.pow(0.5, F.datediff(latest, "purchase_date") / _LEVEL_HALF_LIFE_DAYS))
     return (
         grid.withColumn("weight", recency)
-        .withColumn("forecast_lines", _refitted(("category",), 0))
+        .select("category", "purchase_date", "n_lines", _refitted(*_LEVEL))
         .where(~is_past)
-        .select(
-            "category",
-            F.col("purchase_date").alias("forecast_date"),
-            F.col("n_lines").alias("actual_lines"),
-            "forecast_lines",
-        )
+        .toDF("category", "forecast_date", "actual_lines", "forecast_lines")
+    )
+
+
+def _category_days(daily: DataFrame, start: date) -> DataFrame:
+    """Lines, zeros included, of each known category on each ordinary trading day and each day to forecast."""
+    past = daily.where(F.col("purchase_date") < start)
+    trading_days = (
+        past.groupBy("purchase_date")
+        .agg(F.sum("n_lines").alias("total"))
+        .withColumn("usual", F.median("total").over(Window.partitionBy()))
+        .where(F.col("total") <= _FREAK_DAY_FACTOR * F.col("usual"))
+        .select(F.collect_list("purchase_date"))
+    )
+    return (
+        past.select("category")
+        .distinct()
+        .withColumn("days", F.concat(trading_days.scalar(), F.sequence(F.lit(start), F.last_day(F.lit(start)))))
+        .select("category", F.explode("days").alias("purchase_date"))
+        .join(daily, ["category", "purchase_date"], "left")
+        .fillna({"n_lines": 0})
     )
 
 
@@ -75,4 +83,4 @@ def _refitted(group: tuple[str, ...], prior: float) -> Column:
         F.sum(F.col("weight") * F.col(name)).over(Window.partitionBy(*group)) + prior
         for name in ("n_lines", "expected")
     )
-    return F.col("expected") * actual / expected
+    return or_zero(F.try_divide(F.col("expected") * actual, expected))

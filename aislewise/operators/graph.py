@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint, checkpoint_with, measure
+from aislewise.execution import checkpoint, checkpoint_with, measure, scratch_table
 from aislewise.functions.nulls import or_zero
 from aislewise.operators.cooccurrence import Cooccurrence, in_both_directions
 from aislewise.operators.itemsets import Itemsets
@@ -49,15 +49,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = labels.join(labels.toDF("label", "above"), "label").select("item", "label", "above")
         heard = links.join(nodes.select(F.col("item").alias("other"), "above"), "other").join(labels, "item")
         offers = heard.select(F.explode(F.array("item", "label")).alias("item"), "above")
-        step, outcome = checkpoint_with(
+        # A checkpoint would carry the planner's size estimate along, which the self-joins cube in every step.
+        step = scratch_table(
             nodes.withColumnRenamed("label", "previous")
             .unionByName(offers, allowMissingColumns=True)
             .groupBy("item")
-            .agg(F.min("above").alias("label"), F.min("previous").alias("previous")),
-            changed=F.count_if(F.col("label") != F.col("previous")),
+            .agg(F.min("above").alias("label"), F.min("previous").alias("previous"))
         )
         labels = step.drop("previous")
-        if not outcome["changed"]:
+        if step.where(F.col("label") != F.col("previous")).isEmpty():
             return labels.toDF("item", "group_item")
 
 

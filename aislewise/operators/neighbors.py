@@ -51,9 +51,8 @@ class NeighborIndex:
         if vectors.most_holders <= COMMON_TERM_HOLDERS:
             return cls(measure(dot_products(vectors.postings)).lookup, None)
         is_common = F.col("holders") > COMMON_TERM_HOLDERS
-        profiles = checkpoint(
-            vectors.postings.where(is_common).groupBy("code").agg(sorted_set(F.struct("term", "weight")).alias("common"))
-        )
+        common = sorted_set(F.struct("term", "weight")).alias("common")
+        profiles = checkpoint(vectors.postings.where(is_common).groupBy("code").agg(common))
         is_wordy = F.size("common") > MAX_COMMON_TERMS
         flagged = vectors.postings.join(profiles.select("code", is_wordy.alias("wordy")), "code", "left")
         shelved = profiles.where(~is_wordy)

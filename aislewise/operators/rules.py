@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL, BasketModel
@@ -20,6 +20,7 @@ from aislewise.functions import dates
 from aislewise.functions.nulls import or_zero
 from aislewise.operators.baskets import top_basket_items
 from aislewise.operators.itemsets import (
+    ITEMSET_DDL,
     Itemsets,
     frequent_itemsets,
     frequent_itemsets_per_segment,
@@ -27,6 +28,7 @@ from aislewise.operators.itemsets import (
     min_count,
 )
 from aislewise.operators.ranking import top_k
+from aislewise.sources.tables import local_table
 
 RULE_KEY = ("antecedent", "consequent")
 SWEEP_SUPPORTS = (0.003, 0.005, 0.01, 0.02)
@@ -148,16 +150,49 @@ def threshold_sweep(
     return findings.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
-def seasonal_rules(lines: DataFrame, model: BasketModel = VISIT_MODEL) -> DataFrame:
-    """The rules of each season's visits, mined against that season's own number of visits."""
-    seasons = frequent_itemsets_per_segment(lines, model, dates.season("purchase_date"), dates.SEASONS)
+def rules_per_segment(
+    lines: DataFrame, name: str, segment: Column, labels: Sequence[str], model: BasketModel = VISIT_MODEL
+) -> DataFrame:
+    """The rules of each labelled segment, mined against its own number of baskets; ``name`` holds the label."""
     tables = [
-        association_rules(itemsets, model.min_confidence).select(F.lit(season).alias("season"), "*")
-        for season, itemsets in seasons.items()
+        association_rules(itemsets, model.min_confidence).select(F.lit(label).alias(name), "*")
+        for label, itemsets in frequent_itemsets_per_segment(lines, model, segment, labels).items()
     ]
     return reduce(DataFrame.unionByName, tables)
 
 
+def seasonal_rules(lines: DataFrame, model: BasketModel = VISIT_MODEL) -> DataFrame:
+    """The rules of each season's visits."""
+    return rules_per_segment(lines, "season", dates.season("purchase_date"), dates.SEASONS, model)
+
+
+def significant_rules(itemsets: Itemsets, min_confidence: float, min_z: float = 4.0) -> DataFrame:
+    """``(antecedent, consequent, confidence, z_score)`` for the rules in which every condition matters.
+
+    Among the baskets that meet a rule's other conditions, those that also meet this one must hold the
+    consequent more often than those that do not (Webb, 2007). ``z_score`` is that of the weakest condition, in
+    a test of two proportions. This removes rules that only restate a best seller or a simpler rule.
+    """
+    nothing = local_table(itemsets.frame.sparkSession, [([], itemsets.n_baskets)], ITEMSET_DDL)
+    counts = itemsets.frame.union(nothing)
+    with_it, without_it = F.col("antecedent_freq"), F.col("rest_freq") - F.col("antecedent_freq")
+    pooled = F.col("rest_hits") / F.col("rest_freq")
+    gap = F.col("confidence") - F.try_divide(F.col("rest_hits") - F.col("freq"), without_it)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / with_it + F.try_divide(F.lit(1), without_it)))
+    return (
+        _splits(itemsets)
+        .where(F.col("confidence") >= min_confidence)
+        .withColumn("condition", F.explode("antecedent"))
+        .withColumn("rest", F.array_remove("antecedent", F.col("condition")))
+        .withColumn("rest_hit", F.sort_array(F.array_append("rest", F.col("consequent"))))
+        .join(counts.toDF("rest", "rest_freq"), "rest")
+        .join(counts.toDF("rest_hit", "rest_hits"), "rest_hit")
+        .groupBy(*RULE_KEY, "confidence")
+        .agg(F.min(or_zero(F.try_divide(gap, error))).alias("z_score"))
+        .where(F.col("z_score") >= min_z)
+    )
+
+
 def monthly_rule_strength(lines: DataFrame, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """The confidence of every overall rule within each month in which its antecedent was bought."""
     itemsets, breakdown = itemsets_with_breakdown(lines, model, dates.month_start("purchase_date").cast("string"))

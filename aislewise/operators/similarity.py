@@ -64,7 +64,7 @@ def similar_pairs(vectors: ItemVectors, include_zero: bool = False) -> DataFrame
 
 def single_slot_similarity(vectors: ItemVectors, slot: int = 0) -> DataFrame:
     """Like ``similar_pairs`` with zeros included, but scored on the weights of one slot alone, unordered."""
-    weights = vectors.postings.where(F.col("term") == slot).select("code", "weight")
+    weights = vectors.only(slot).postings.select("code", "weight")
     items = vectors.catalogue.frame.join(weights, "code", "left").withColumn("weight", or_zero("weight"))
     return _similarity_table(_ordered_pairs(items, vectors.catalogue.size), F.col("weight_a") * F.col("weight_b"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER, VISIT
-from aislewise.operators import baskets, cooccurrence
+from aislewise.operators import baskets, cooccurrence, habits
 from aislewise.sources.tables import read_lines
 
 
@@ -44,6 +44,16 @@ def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.top_history_pairs(read_lines(spark, data_dir))
 
 
+def shared_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cards too busy to be one household, and how much of the pair counts is due to each."""
+    return habits.shared_cards(read_lines(spark, data_dir))
+
+
+def item_repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure after how many days members typically buy each item again, to time reminders and offers."""
+    return habits.repurchase_intervals(read_lines(spark, data_dir))
+
+
 def item_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every item's ten most common partners in a visit, even for items too rare to have a rule."""
     return cooccurrence.companions(read_lines(spark, data_dir))

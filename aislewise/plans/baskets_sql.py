@@ -26,6 +26,20 @@ TOP_ITEM_PAIRS = f"""
 SELECT row_number() OVER (ORDER BY n_pairs DESC, item_pair, item_a) AS rank, * FROM ({ITEM_PAIR_COUNTS})
 QUALIFY rank <= 10"""
 
+SHARED_CARDS = """
+SELECT member_id, n_lines, n_lines / sum(n_lines) OVER () AS line_share,
+    n_lines * (n_lines - 1) / sum(n_lines * (n_lines - 1)) OVER () AS pair_share
+FROM (SELECT member_id, count(*) AS n_lines FROM purchase_lines WHERE item IS NOT NULL GROUP BY member_id)
+QUALIFY n_lines > 20 * median(n_lines) OVER ()"""
+
+REPURCHASE_INTERVALS = """
+WITH gaps AS (
+    SELECT *, purchase_date - lag(purchase_date) OVER (PARTITION BY member_id, item ORDER BY purchase_date) AS gap
+    FROM (SELECT DISTINCT member_id, purchase_date, item FROM purchase_lines) WHERE COLUMNS(*) IS NOT NULL),
+members AS (SELECT item, count(*) AS n, sum(gap) // n AS days FROM gaps WHERE gap NOTNULL GROUP BY member_id, item)
+SELECT item, count(*) AS n_members, sum(n)::BIGINT AS n_repurchases, median(days) AS median_days
+FROM members GROUP BY item"""
+
 ITEM_COMPANIONS = f"""
 WITH {shared_visits()}
 SELECT s.a AS item, row_number() OVER (PARTITION BY s.a ORDER BY s.n DESC, s.b) AS rank, s.b AS companion,

@@ -63,6 +63,12 @@ def recommend_items_with_repeats(spark: SparkSession, data_dir: str) -> DataFram
     return recommender.for_requests_with_repeats(read_table(spark, data_dir, "cart_requests"))
 
 
+def recommend_items_first_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank pairs of lines on slot 0 alone, to check lists that were served that way before a migration."""
+    recommender = NameRecommender.of_vectors(ItemVectors.of_names(read_lines(spark, data_dir)).only(0))
+    return recommender.for_requests_with_repeats(read_table(spark, data_dir, "cart_requests"))
+
+
 def member_content_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every member the two unbought items whose names are closest to something they bought."""
     lines = read_lines(spark, data_dir)

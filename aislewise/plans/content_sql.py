@@ -67,6 +67,18 @@ SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY round(similarity, 6
 FROM candidates ANTI JOIN held USING ({key}, item) QUALIFY rank <= wanted"""
 
 
+def _best_line_pairs(scores: str) -> str:
+    """Lists each scored pair once per pair of lines, and ranks those that start in a cart."""
+    return f"""
+WITH {CARTS},
+entries AS (
+    SELECT request_id, wanted, item_b AS item, similarity, unnest(range(least(line_pairs, wanted)))
+    FROM (SELECT request_id, wanted, unnest(items) AS item_a FROM carts) JOIN ({scores}) USING (item_a))
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 6) DESC, item) AS rank,
+    item, similarity
+FROM entries QUALIFY rank <= wanted"""
+
+
 ITEM_TOKENS = f"SELECT member_id, purchase_date, item, {_WORDS} AS words FROM purchase_lines WHERE item NOTNULL"
 
 TERM_FREQUENCIES = f"WITH {_HASHED} SELECT item, term AS slot, tf, n_lines FROM weights"
@@ -101,11 +113,6 @@ MEMBER_RECOMMENDATIONS = f"""
 WITH {_HASHED}, held AS (SELECT DISTINCT member_id, 2 AS wanted, item FROM purchase_lines WHERE member_id NOTNULL),
 {_best_unheld("member_id")}"""
 
-CART_RECOMMENDATIONS_WITH_REPEATS = f"""
-WITH {_HASHED}, {CARTS},
-entries AS (
-    SELECT request_id, wanted, item_b AS item, similarity, unnest(range(least(line_pairs, wanted)))
-    FROM (SELECT request_id, wanted, unnest(items) AS item_a FROM carts) JOIN scores USING (item_a))
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 6) DESC, item) AS rank,
-    item, similarity
-FROM entries QUALIFY rank <= wanted"""
+CART_RECOMMENDATIONS_WITH_REPEATS = _best_line_pairs(f"WITH {_HASHED} FROM scores")
+
+FIRST_SLOT_RECOMMENDATIONS = _best_line_pairs(FIRST_SLOT_SIMILARITY)

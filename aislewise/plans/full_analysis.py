@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL
-from aislewise.execution import concurrently, scratch_folder
+from aislewise.execution import concurrently, scratch_table
 from aislewise.operators import cooccurrence, floor_plans, layout, quality, rules, sales, seasons
 from aislewise.operators.content import NameRecommender
 from aislewise.operators.itemsets import frequent_itemsets
@@ -27,7 +27,7 @@ def run_full_analysis(
     The CSV text is parsed once and each model is mined once. Tables of an earlier run are replaced. Returns
     ``(output_name, n_rows)``, counted on the tables as written.
     """
-    lines = publish_table(read_purchase_csv(spark, csv_path), scratch_folder(spark, "analysis"), "lines")
+    lines = scratch_table(read_purchase_csv(spark, csv_path))
     steps = [
         lambda: {"recommend_items": NameRecommender.fit(lines).for_requests(requests)},
         partial(_member_model_tables, lines),

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL
-from aislewise.execution import checkpoint, concurrently
+from aislewise.execution import concurrently, scratch_table
 from aislewise.operators import rules
 from aislewise.operators.itemset_samples import sampled_itemsets
 from aislewise.operators.itemsets import frequent_itemsets
@@ -78,10 +78,16 @@ def seasonal_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.seasonal_rules(read_lines(spark, data_dir))
 
 
+def significant_visit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shorten the visit rules to those that neither chance nor a simpler rule explains."""
+    itemsets = frequent_itemsets(read_lines(spark, data_dir), VISIT_MODEL)
+    return rules.significant_rules(itemsets, VISIT_MODEL.min_confidence)
+
+
 def order_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what a customer orders on the same day, straight from order, order line and product tables."""
     tables = [read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part")]
-    return rules.mine_rules(checkpoint(lines_from_orders(*tables)), VISIT_MODEL)
+    return rules.mine_rules(scratch_table(lines_from_orders(*tables)), VISIT_MODEL)
 
 
 def rule_monthly_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

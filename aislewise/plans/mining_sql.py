@@ -1,5 +1,7 @@
 """DuckDB statements of the itemset, rule and sequence jobs."""
 
+from collections.abc import Iterable
+
 from aislewise.plans.baskets_sql import VISIT_BASKETS
 from aislewise.plans.shared_sql import SEASON, categorised, member_mining, visit_mining
 
@@ -16,9 +18,11 @@ def visit_rules_of(source: str) -> str:
     return f"WITH RECURSIVE {visit_mining(source)} SELECT * FROM visit_rules"
 
 
-def _season_rules(season: str) -> str:
-    lines = f"(FROM purchase_lines WHERE {SEASON} = '{season}')"
-    return f"SELECT '{season}' AS season, * FROM ({visit_rules_of(lines)})"
+def _rules_per_segment(name: str, segment: str, labels: Iterable[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{label}' AS {name}, * FROM ({visit_rules_of(f'(FROM purchase_lines WHERE {segment} = {label!r})')})"
+        for label in labels
+    )
 
 
 VISIT_RULES = visit_rules_of("purchase_lines")
@@ -27,7 +31,20 @@ CATEGORY_RULES = visit_rules_of(_CATEGORY_LINES)
 
 ORDER_RULES = visit_rules_of(_ORDER_LINES)
 
-SEASONAL_RULES = " UNION ALL ".join(map(_season_rules, _SEASONS))
+SEASONAL_RULES = _rules_per_segment("season", SEASON, _SEASONS)
+
+SIGNIFICANT_RULES = f"""
+WITH RECURSIVE {visit_mining()},
+outcomes AS (
+    SELECT antecedent, consequent, confidence, x, list_contains(items, x) AS met,
+        list_contains(items, consequent)::INT AS hit
+    FROM (SELECT *, unnest(antecedent) AS x FROM visit_rules)
+    JOIN ({VISIT_BASKETS}) ON list_has_all(list_append(items, x), antecedent)),
+tests AS (
+    SELECT antecedent, consequent, confidence, (avg(hit) FILTER (met) - avg(hit) FILTER (NOT met))
+        / nullif(sqrt(var_pop(hit) * (1 / count_if(met) + 1 / nullif(count_if(NOT met), 0))), 0) AS z
+    FROM outcomes GROUP BY antecedent, consequent, confidence, x)
+SELECT antecedent, consequent, confidence, min(coalesce(z, 0)) AS z_score FROM tests GROUP BY ALL HAVING z_score >= 4"""
 
 VISIT_ITEMSETS = f"WITH RECURSIVE {visit_mining()} SELECT * FROM visit_sets"
 

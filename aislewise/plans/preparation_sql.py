@@ -5,12 +5,14 @@ from aislewise.plans.shared_sql import ANY_NULL, CALENDAR_PARTS, PROMOTED_COLUMN
 # Table ``fields``: one row per raw line and field, with the field's text and its value as integer and as date.
 CSV_FIELDS = r"""
 texts AS (
-    SELECT file_id, line_no, field_no, regexp_extract_all(line_text || ',', '((?:"[^"]*")+|[^,]*),', 1)[field_no] AS raw,
+    SELECT file_id, line_no, field_no,
+        regexp_extract_all(line_text || ',', '((?:"[^"]*")+|[^,]*),', 1)[field_no] AS raw,
         nullif(if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw), '') AS text
     FROM purchase_csv, range(1, 8) AS positions(field_no) WHERE trim(line_text) <> ''),
 fields AS (
     SELECT *, if(regexp_full_match(text, '[+-]?[0-9]+'), try_cast(text AS BIGINT), NULL) AS number,
-        if(regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND text >= '0001', try_cast(text AS DATE), NULL) AS day,
+        if(regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND text >= '0001',
+            try_cast(text AS DATE), NULL) AS day,
         coalesce(regexp_full_match(text, '[+-]?[0-9]+\.[0-9]+'), false) AS is_decimal
     FROM texts)"""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.execution import scratch_folder
-from aislewise.sources.sinks import append_once
+from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import read_lines, read_taxonomy, stream_table
 from aislewise.streaming.baskets import MemberBaskets, VisitBaskets, VisitPairCounts
 from aislewise.streaming.counts import DailyPromotionCounts, FeedAudit, ItemMonthCounts, TrendingItems
@@ -20,9 +20,10 @@ from aislewise.streaming.rule_refresh import RuleRefresh
 def promotion_sink_schema_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Continue a copy of the history with labelled feed lines, without rewriting its unlabelled rows."""
     folder = _folder(spark, work_dir)
-    table = f"{folder}/purchases"
-    append_once(read_lines(spark, data_dir), table, "history")
-    return PromotionAppender(spark, folder, table).catch_up(_feed(spark, data_dir))
+    job = PromotionAppender(spark, folder, f"{folder}/purchases")
+    if not job.table.exists():
+        publish_table(read_lines(spark, data_dir), folder, job.table.name)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_feed_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

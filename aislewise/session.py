@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Lets Spark drop its own checkpoints once nothing refers to them; a long-running stream makes some per batch.
+STARTUP_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 SQL_DEFAULTS = {
     # Purchase lines compress to a few bytes each, so a megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": str(512 << 10),
@@ -16,7 +19,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``SQL_DEFAULTS`` apply only where neither caller nor cluster sets a value."""
-    builder = SparkSession.builder.appName("aislewise").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("aislewise").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

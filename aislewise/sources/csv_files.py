@@ -6,9 +6,10 @@ padded number, and schema inference would cost an extra pass and turn a column i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislewise.execution import measure, scratch_table
 from aislewise.functions.parsing import strict_cast
 from aislewise.sources.tables import LINE_COLUMNS, LINE_SCHEMA
 
@@ -29,6 +30,26 @@ def stream_purchase_csv(spark: SparkSession, folder: str, files_per_batch: int |
     return _typed(reader.csv(folder))
 
 
+def read_raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files as the raw table that the audits read: ``file_id``, ``line_no``, ``line_text`` and ``file_path``.
+
+    A large file is read in splits. Their lines are numbered where they are, and shifted by the lengths of the
+    splits before them, so no file has to pass through one task.
+    """
+    split = ["file_path", "file_block_start"]
+    text = spark.read.text(path).select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line_text"))
+    lines = scratch_table(text.withColumn("serial", F.monotonically_increasing_id()))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
+        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    )
+    return lines.join(measure(shifts).lookup, split).select(
+        F.xxhash64("file_path").alias("file_id"), F.expr("serial + shift AS line_no"), "line_text", "file_path"
+    )
+
+
 def split_fields(line: Column | str) -> Column:
     """A raw line as a struct of seven text fields, named like the columns of a purchase line."""
     return F.from_csv(line, _TEXT_SCHEMA, _DIALECT)

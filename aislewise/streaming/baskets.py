@@ -49,8 +49,8 @@ class VisitBaskets(StreamJob):
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         on_time = days_late("purchase_date", "arrived_at").between(0, self.open_days).eqNullSafe(True)
         append_batch(rows.where(~on_time), self.aside_table, batch_id)
-        pieces = rows.where(on_time).groupBy(*VISIT).agg(sorted_set("item").alias("items"), F.count("*").alias("n_lines"))
-        self.table.add(pieces, batch_id)
+        visits = rows.where(on_time).groupBy(*VISIT)
+        self.table.add(visits.agg(sorted_set("item").alias("items"), F.count("*").alias("n_lines")), batch_id)
 
     @staticmethod
     def _combine(pieces: DataFrame) -> DataFrame:

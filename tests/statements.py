@@ -43,6 +43,8 @@ STATEMENTS = {
     "top_basket_items": baskets_sql.TOP_BASKET_ITEMS,
     "item_pair_counts": baskets_sql.ITEM_PAIR_COUNTS,
     "top_item_pairs": baskets_sql.TOP_ITEM_PAIRS,
+    "shared_cards": baskets_sql.SHARED_CARDS,
+    "item_repurchase_intervals": baskets_sql.REPURCHASE_INTERVALS,
     "item_companions": baskets_sql.ITEM_COMPANIONS,
     "visit_association_rules": mining_sql.VISIT_RULES,
     "visit_frequent_itemsets": mining_sql.VISIT_ITEMSETS,
@@ -53,6 +55,7 @@ STATEMENTS = {
     "rule_threshold_sweep": mining_sql.THRESHOLD_SWEEP,
     "category_association_rules": mining_sql.CATEGORY_RULES,
     "seasonal_association_rules": mining_sql.SEASONAL_RULES,
+    "significant_visit_rules": mining_sql.SIGNIFICANT_RULES,
     "order_association_rules": mining_sql.ORDER_RULES,
     "rule_monthly_tracking": mining_sql.MONTHLY_RULE_STRENGTH,
     "rule_drift": mining_sql.RULE_DRIFT,
@@ -66,6 +69,7 @@ STATEMENTS = {
     "item_nearest_neighbors": content_sql.NEAREST_NEIGHBORS,
     "recommend_items": content_sql.CART_RECOMMENDATIONS,
     "recommend_items_with_repeats": content_sql.CART_RECOMMENDATIONS_WITH_REPEATS,
+    "recommend_items_first_slot": content_sql.FIRST_SLOT_RECOMMENDATIONS,
     "member_content_recommendations": content_sql.MEMBER_RECOMMENDATIONS,
     "member_rule_predictions": offers_sql.MEMBER_PREDICTIONS,
     "cart_rule_recommendations": offers_sql.CART_OFFERS,

@@ -173,6 +173,7 @@ def test_command_line(csv_dir, tmp_path, capsys):
 
     data = tmp_path / "data"
     assert "visit_association_rules" in run("list")
+    assert "|2|date|date|" in run("inspect", "--csv", csv_dir).replace(" ", "")
     assert run("load", "--csv", csv_dir, "--output", data).startswith("Loaded 14 lines, 0 of them")
     assert "whole milk" in run("run", "top_items", "--data", data, "--output", tmp_path)
     assert (tmp_path / "top_items" / "_SUCCESS").exists()

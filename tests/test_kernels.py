@@ -36,7 +36,8 @@ def rows(output):
 
 def mask_columns(baskets):
     masks = [sum(1 << code for code in basket) for basket in baskets]
-    return {f"w{n}": np.array([mask >> 64 * n & 2**64 - 1 for mask in masks], np.uint64).view(np.int64) for n in range(3)}
+    words = np.array([[(mask >> 64 * n) % 2**64 for mask in masks] for n in range(3)], np.uint64)
+    return {f"w{n}": word for n, word in enumerate(words.view(np.int64))}
 
 
 def summed(output):
@@ -104,7 +105,8 @@ def test_extensions_count_the_members_who_follow_a_list(members, length):
 def test_merged_shortlists_equal_scoring_every_item(carts, wanted, seed):
     scores = np.random.default_rng(seed).integers(0, 3, (6, 6)) * (1.0 - np.eye(6))
     code, other = np.nonzero(scores)
-    entries = {"code": list(code), "other": list(other), "similarity": scores[code, other], "rounded": scores[code, other]}
+    values = scores[code, other]
+    entries = {"code": list(code), "other": list(other), "similarity": values, "rounded": values}
     given_rows = batches(cart=range(len(carts)), wanted=[wanted] * len(carts), codes=lists(carts))
 
     picks = rows(shortlists.best_outside_cart(given_rows, shortlists.arrange(pa.table(entries), 6, 6)))

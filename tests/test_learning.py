@@ -76,7 +76,8 @@ def test_items_beyond_the_taste_model_still_fill_the_ranks(spark, awkward_dir, m
 
 
 def test_a_member_gets_fewer_items_only_if_fewer_are_left(spark):
-    lines = lines_frame(spark, [(member, DAY, item) for member, items in enumerate(["abc", "ab", "a"]) for item in items])
+    baskets = enumerate(["abc", "ab", "a"])
+    lines = lines_frame(spark, [(member, DAY, item) for member, items in baskets for item in items])
     assert Counter(row.member_id for row in tastes.taste_recommendations(lines, passes=1).collect()) == {1: 1, 2: 2}
 
 
@@ -125,8 +126,8 @@ def test_classifier_predicts_held_out_names(spark, sample_dir):
 
 
 def test_one_telling_word_decides_and_unknown_names_get_the_commonest_category(spark):
-    labelled = [("big acme kefir", "Dairy"), ("big acme bun", "Bakery"), ("big acme roll", "Bakery"), ("acme tea", "Tea")]
-    labelled += [("big tea", "Tea")]
+    labelled = [("big acme kefir", "Dairy"), ("big acme bun", "Bakery"), ("big acme roll", "Bakery")]
+    labelled += [("acme tea", "Tea"), ("big tea", "Tea")]
     names = local_table(spark, [("Big ACME kefir, 1l",), ("",), ("???",)], "item string")
     predicted = predict_categories(local_table(spark, labelled, "item string, category string"), names)
     assert dict(rows_of(predicted)) == {"Big ACME kefir, 1l": "Dairy", "": "Bakery", "???": "Bakery"}
@@ -135,7 +136,8 @@ def test_one_telling_word_decides_and_unknown_names_get_the_commonest_category(s
 @pytest.mark.parametrize("scale, bound", [("sf0.01", 0.9), ("sf0.1", 0.5)])
 def test_forecast_beats_the_yearly_average(spark, scale, bound):
     # With a dozen lines per category and day, as at the smaller scale, most of any forecast's error is noise.
-    sold = Counter(fetch(data_folder(scale), f"SELECT category, purchase_date AS d FROM {categorised()} WHERE d NOTNULL"))
+    dated_lines = f"SELECT category, purchase_date FROM {categorised()} WHERE purchase_date IS NOT NULL"
+    sold = Counter(fetch(data_folder(scale), dated_lines))
     december = [date(2025, 12, day) for day in range(1, 32)]
     categories = {category for category, day in sold if day < december[0]}
     average = {name: sum(sold[name, december[0] - timedelta(n)] for n in range(1, 366)) / 365 for name in categories}
@@ -147,8 +149,9 @@ def test_forecast_beats_the_yearly_average(spark, scale, bound):
     assert error <= bound * sum(abs(average[category] - actual) for category, _, actual, _ in rows)
 
 
-def test_forecast_ignores_the_held_out_month_and_survives_stray_dates(spark):
+def test_forecast_ignores_the_held_out_month_and_survives_stray_dates_and_a_bulk_load(spark):
     past = [(1, date(1900, 1, 1), "old"), (1, None, "a")] + [(1, DAY + timedelta(n), "a") for n in range(300)]
+    past += [(1, date(2025, 3, 3), "a")] * 150
     held_out = [(1, date(2025, 12, 24), item) for item in ["a"] * 500 + ["new"]]
     taxonomy = taxonomy_table(spark, {"Old": ["old"], "New": ["new"]})
 

@@ -79,9 +79,9 @@ def test_words_that_a_third_of_the_catalogue_shares_give_linear_work(spark):
 def test_checkpoints_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     own = Location(spark, spark.sparkContext.getCheckpointDir())
-    before = len(own.children())
-    checkpoint(spark.range(5))
-    assert folder in own.path and len(own.children()) == before + 1
+    before = set(own.children())
+    stored = checkpoint(spark.range(5))
+    assert folder in own.path and len(set(own.children()) - before) == 1 and stored.count() == 5
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,16 +1,17 @@
 """Reading CSV files and writing tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from aislewise.plans.loading import load_purchases
-from aislewise.sources.csv_files import read_purchase_csv, stream_purchase_csv
+from aislewise.sources.csv_files import read_purchase_csv, read_raw_lines, stream_purchase_csv
 from aislewise.sources.folders import Location
 from aislewise.sources.sinks import append_once, publish_table
 from aislewise.sources.tables import read_lines, read_table, taxonomy_table
 from aislewise.streaming.labelling import PromotionStream
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 DAY = date(2025, 7, 21)
 # Deliberately corrupted export lines, made up for the test, and what each should be read as.
@@ -40,6 +41,13 @@ def test_a_bad_field_becomes_null_and_leaves_its_line_alone(spark, csv_dir):
     assert rows_of(read_purchase_csv(spark, csv_dir)) == list(EXPORT.values())
 
 
+def test_raw_lines_are_numbered_across_the_splits_of_a_file(spark, csv_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"}):
+        raw = read_raw_lines(spark, csv_dir).collect()
+    expected = [(f.name, *line) for f in Path(csv_dir).iterdir() for line in enumerate(f.read_text().splitlines(), 1)]
+    assert_same_rows([(Path(row.file_path).name, row.line_no, row.line_text) for row in raw], expected)
+
+
 @pytest.mark.parametrize("sink_format", ["parquet", "orc"])
 def test_the_stream_reads_files_as_the_batch_does(spark, csv_dir, tmp_path, sink_format):
     job = PromotionStream(spark, str(tmp_path / "job"), sink_format=sink_format)
@@ -52,7 +60,8 @@ def test_loading_keeps_all_lines_and_lists_the_incomplete_ones(spark, csv_dir, t
     output = str(tmp_path / "tables")
     loaded = load_purchases(spark, csv_dir, output, taxonomy_table(spark))
     lines = list(EXPORT.values())
-    assert_same_rows(rows_of(loaded), [(*row, "Beverages" if row[2] == "soda" else "Other", None in row) for row in lines])
+    categorised = [(*line, "Beverages" if line[2] == "soda" else "Other", None in line) for line in lines]
+    assert_same_rows(rows_of(loaded), categorised)
     assert_same_rows(rows_of(read_lines(spark, output)), lines)
     assert_same_rows(rows_of(read_table(spark, output, "rows_with_nulls")), lines[2:])
 

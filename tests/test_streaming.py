@@ -135,7 +135,8 @@ def test_a_baseline_is_corrected_exactly_or_declared_too_old(spark):
         return updated_itemsets(baseline, 0.05, lines_frame(spark, old), lines_frame(spark, lines), model)
 
     visits = {line[:2]: {other[2] for other in old + new if other[:2] == line[:2]} - {None} for line in old + new}
-    expected = {items: n for items, n in all_subset_counts(visits.values()).items() if n >= math.ceil(0.1 * len(visits))}
+    threshold = math.ceil(0.1 * len(visits))
+    expected = {items: n for items, n in all_subset_counts(visits.values()).items() if n >= threshold}
     updated = update(new)
     assert ({tuple(items): n for items, n in rows_of(updated.frame)}, updated.n_baskets) == (expected, len(visits))
     assert update([(member, day, "sudden hit") for member in range(60)]) is None
