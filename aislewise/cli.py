@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import RECOMMENDATIONS
@@ -29,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("aislewise").setLevel(logging.INFO)
-    args.command(args)
+    try:
+        args.command(args)
+    except AnalysisException as error:
+        sys.exit(f"aislewise: {error.getMessage().splitlines()[0]}")
 
 
 def _list(_: argparse.Namespace) -> None:

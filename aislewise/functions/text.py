@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_SPACES = " \t\n\x0b\f\r"
+_TRAILING_SPACE = r"(?<!\s)\s++\z"
 
 
 def quoted(name: str) -> str:
@@ -24,7 +24,7 @@ def words(name: Column) -> Column:
     These are the tokens of MLlib's ``Tokenizer``: empty tokens are kept unless they trail, so a blank name
     has no words, while the empty name has one.
     """
-    kept = F.rtrim(name, F.lit(_ASCII_SPACES))
+    kept = F.regexp_replace(name, _TRAILING_SPACE, "")
     is_blank = (kept == "") & (name != "")
     return F.when(is_blank, F.array().cast("array<string>")).otherwise(F.split(lower_case(kept), r"\s"))
 

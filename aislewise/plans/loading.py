@@ -14,10 +14,12 @@ from aislewise.sources.tables import LINE_COLUMNS
 def load_purchases(spark: SparkSession, csv_path: str, output_dir: str, taxonomy: DataFrame) -> DataFrame:
     """Type and categorise all CSV lines, store them, and return the stored table.
 
-    ``output_dir`` receives ``purchase_lines.parquet``, and can then serve as the data folder of other jobs.
-    Lines with a null are kept, marked by ``has_null``, and also listed in ``rows_with_nulls.parquet``.
+    ``output_dir`` receives ``purchase_lines.parquet`` and the ``category_rules.parquet`` that were applied, and
+    can then serve as the data folder of other jobs. Lines with a null are kept, marked by ``has_null``, and
+    also listed in ``rows_with_nulls.parquet``.
     """
     lines = with_category(read_purchase_csv(spark, csv_path), taxonomy).withColumn("has_null", any_null(LINE_COLUMNS))
     stored = publish_table(lines, output_dir, "purchase_lines.parquet")
     publish_table(stored.where("has_null").select(*LINE_COLUMNS), output_dir, "rows_with_nulls.parquet")
+    publish_table(taxonomy, output_dir, "category_rules.parquet")
     return stored

@@ -13,18 +13,20 @@ from aislewise.execution import measure, scratch_table
 from aislewise.functions.parsing import strict_cast
 from aislewise.sources.tables import LINE_COLUMNS, LINE_SCHEMA
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in LINE_COLUMNS)
+# The field names in an export's header. Spark logs a warning for a file whose header says otherwise.
+HEADER = ("Member_number", "Date", "itemDescription", "year", "month", "day", "day_of_week")
+
 _DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 
 
 def read_purchase_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Typed purchase lines from CSV files. An empty, missing or invalid field is null; no line is lost."""
-    return _typed(spark.read.options(header=True, **_DIALECT).schema(_TEXT_SCHEMA).csv(path))
+    return _typed(spark.read.options(header=True, **_DIALECT).schema(_as_text(HEADER)).csv(path))
 
 
 def stream_purchase_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_purchase_csv``, for files that keep arriving in ``folder``."""
-    reader = spark.readStream.options(header=True, **_DIALECT).schema(_TEXT_SCHEMA)
+    reader = spark.readStream.options(header=True, **_DIALECT).schema(_as_text(HEADER))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _typed(reader.csv(folder))
@@ -52,7 +54,7 @@ def read_raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def split_fields(line: Column | str) -> Column:
     """A raw line as a struct of seven text fields, named like the columns of a purchase line."""
-    return F.from_csv(line, _TEXT_SCHEMA, _DIALECT)
+    return F.from_csv(line, _as_text(LINE_COLUMNS), _DIALECT)
 
 
 def data_lines(raw: DataFrame) -> DataFrame:
@@ -60,5 +62,10 @@ def data_lines(raw: DataFrame) -> DataFrame:
     return raw.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
 
 
+def _as_text(names: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
 def _typed(text: DataFrame) -> DataFrame:
-    return text.select(*(strict_cast(text[f.name], f.dataType).alias(f.name) for f in LINE_SCHEMA))
+    fields = zip(HEADER, LINE_SCHEMA)
+    return text.select(*(strict_cast(text[name], field.dataType).alias(field.name) for name, field in fields))
