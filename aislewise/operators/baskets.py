@@ -25,6 +25,14 @@ def baskets(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.groupBy(*keys).agg(sorted_set("item").alias("items"))
 
 
+def as_lines(baskets: DataFrame) -> DataFrame:
+    """Stored baskets as input for the operators that take lines. An empty basket keeps one null item.
+
+    A basket's lines stay side by side, so grouping them again shuffles one row per basket.
+    """
+    return baskets.withColumn("item", F.explode_outer("items")).drop("items")
+
+
 def histories(lines: DataFrame) -> DataFrame:
     """Each member's purchases as a multiset: sorted ``items``, their ``counts``, and ``n_lines`` in all."""
     entry = F.when(F.isnotnull("item"), F.struct("item", "n"))
@@ -37,15 +45,10 @@ def histories(lines: DataFrame) -> DataFrame:
     )
 
 
-def basket_counts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(item, n_baskets)``: in how many baskets each item is found."""
-    held = lines.where(F.isnotnull("item")).select(*keys, "item").distinct()
-    return held.groupBy("item").agg(F.count("*").alias("n_baskets"))
-
-
 def top_basket_items(lines: DataFrame, keys: Sequence[str] = VISIT, k: int = 20) -> DataFrame:
     """The ``k`` items found in the most baskets."""
-    return top_k(basket_counts(lines, keys), [F.desc("n_baskets"), "item"], k)
+    held = lines.where(F.isnotnull("item")).select(*keys, "item").distinct()
+    return top_k(held.groupBy("item").agg(F.count("*").alias("n_baskets")), [F.desc("n_baskets"), "item"], k)
 
 
 def size_percentiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

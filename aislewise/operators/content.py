@@ -94,6 +94,8 @@ class NameRecommender:
         A cart can block at most as many entries of a list as it has items, so a list of ``wanted`` more than
         that is as good as a complete one.
         """
+        if self._depth == 0:
+            return self._named(self._from_index(checkpoint(carts)), key)
         needed = F.least(F.col("wanted").cast("long") + F.size("codes"), F.lit(self.catalogue.size))
         is_ordinary = needed <= self._depth
         (carts, found), lists = concurrently(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from aislewise.defaults import HOLDOUT_START, MEMBER_MODEL, RECOMMENDATIONS, BasketModel
 from aislewise.execution import checkpoint, concurrently
 from aislewise.functions.arrays import first_absent, sorted_set
-from aislewise.operators.baskets import basket_counts
-from aislewise.operators.catalogue import Catalogue
+from aislewise.operators.baskets import as_lines
+from aislewise.operators.catalogue import Catalogue, sold_items
 from aislewise.operators.containment import contained_sets
 from aislewise.operators.ranking import top_k_per_group
 from aislewise.operators.rules import RULE_KEY, mine_rules
@@ -40,34 +39,36 @@ def single_item_offers(rules: DataFrame) -> DataFrame:
     return top_k_per_group(simple, ["item"], [F.desc("confidence"), "offer_item"], 1).drop("rank")
 
 
+def best_seller_offers(carts: DataFrame, key: str, wanted: int = RECOMMENDATIONS) -> DataFrame:
+    """For stored carts of ``(key, items)``, the ``wanted`` missing items that the most carts hold."""
+    held = as_lines(carts.select(key, "items"))
+    catalogue = Catalogue.of_items(sold_items(held), [F.desc("n_lines"), "item"])
+    missing = F.posexplode(first_absent(F.col("codes"), F.lit(wanted), catalogue.size))
+    picks = catalogue.baskets(held, [key]).select(key, missing.alias("place", "code"))
+    return catalogue.decode(picks, item="item").select(key, (F.col("place") + 1).cast("long").alias("rank"), "item")
+
+
 def backtest(
     lines: DataFrame, split: date = HOLDOUT_START, model: BasketModel = MEMBER_MODEL, wanted: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """Recommend from purchases before ``split``, by rules and by best sellers, and count the later hits."""
-    known = lines.dropna(subset=["member_id", "purchase_date", "item"])
+    """Recommend from purchases before ``split``, by member rules and by best sellers, and count later hits."""
     is_early = F.col("purchase_date") < split
-
-    def member_baskets() -> tuple[Catalogue, DataFrame]:
-        buyers = basket_counts(known.where(is_early), ["member_id"])
-        catalogue = Catalogue.of_items(buyers, [F.desc("n_baskets"), "item"])
-        members = (
-            catalogue.encode(known)
-            .groupBy("member_id")
-            .agg(
-                F.collect_set(F.when(is_early, F.col("item"))).alias("items"),
-                F.collect_set(F.when(is_early, F.col("code"))).alias("codes"),
-                F.collect_set(F.when(~is_early, F.col("code"))).alias("later"),
-            )
+    members = checkpoint(
+        lines.dropna(subset=["member_id", "purchase_date", "item"])
+        .groupBy("member_id")
+        .agg(
+            F.collect_set(F.when(is_early, F.col("item"))).alias("items"),
+            F.collect_set(F.when(~is_early, F.col("item"))).alias("later"),
         )
-        return catalogue, checkpoint(members.where(F.size("items") > 0).withColumn("wanted", F.lit(wanted)))
-
-    rules, (catalogue, members) = concurrently(
-        lines.sparkSession, partial(mine_rules, known.where(is_early), model), member_baskets
+        .where(F.size("items") > 0)
+    )
+    carts = members.select("member_id", F.lit(wanted).alias("wanted"), "items")
+    by_rules, by_sales = concurrently(
+        lines.sparkSession,
+        lambda: best_offers(carts, mine_rules(as_lines(carts), model), "member_id"),
+        lambda: best_seller_offers(carts, "member_id", wanted),
     )
-    by_rules = catalogue.encode(best_offers(members, rules, "member_id")).join(members, "member_id")
-    best_sellers = F.posexplode(first_absent(F.col("codes"), F.col("wanted"), catalogue.size))
-    by_sales = members.select("later", best_sellers.alias("place", "code")).withColumn("rank", F.col("place") + 1)
-    return _hits("rules", by_rules).unionByName(_hits("popular", by_sales))
+    return _hits("rules", by_rules, members).unionByName(_hits("popular", by_sales, members))
 
 
 def _offers(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -90,9 +91,9 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return rules.join(redundant.select(*RULE_KEY), list(RULE_KEY), "left_anti")
 
 
-def _hits(method: str, picks: DataFrame) -> DataFrame:
-    n_hits = F.count_if(F.array_contains("later", F.col("code")))
-    return picks.select(
+def _hits(method: str, picks: DataFrame, members: DataFrame) -> DataFrame:
+    n_hits = F.count_if(F.array_contains("later", F.col("item")))
+    return picks.join(members.hint("merge"), "member_id").select(
         F.lit(method).alias("method"),
         F.count_if(F.col("rank") == 1).alias("n_members"),
         F.count("*").alias("n_recommended"),

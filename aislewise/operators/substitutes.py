@@ -7,47 +7,55 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import checkpoint, measure
 from aislewise.operators.cooccurrence import Cooccurrence
+from aislewise.operators.features import ItemVectors
+from aislewise.operators.neighbors import MAX_COMMON_TERMS, NeighborIndex, best_matches
 from aislewise.operators.ranking import top_k_per_group
-from aislewise.operators.similarity import dot_products
 
-# A companion is context only if it exceeds its expected count by this many standard deviations.
+# Two items attract each other if their shared visits exceed chance by this many standard deviations.
 _SIGNIFICANCE = 2.0
-# Added to each squared vector length, so that two items seen with one companion each are not called equal.
+# Added to each squared vector length, so that two items with one weak companion each are not called equal.
 _DOUBT = 0.5
+# Weights are rounded to this many steps. Items with equal weights share a shelf in the neighbour index.
+_WEIGHT_STEPS = 8
 
 
 def item_substitutes(lines: DataFrame, k: int = 5) -> DataFrame:
-    """``(item, rank, substitute, score, context_similarity, together_ratio)`` for each item's ``k`` best.
+    """``(item, rank, substitute, similarity)`` for each item's ``k`` best replacements.
 
-    An item's context is the log of how much more often than by chance it shares a visit with each companion.
-    ``context_similarity`` is the cosine of two contexts. Complements, such as pasta and sauce, have similar
-    contexts too, but are bought together more often than by chance: ``together_ratio`` is then above 1, and
-    ``score`` is the similarity divided by its square.
+    An item is described by the few companions that it attracts most, weighted by the log of their lift, and
+    ``similarity`` is about the cosine of two such descriptions. Complements, such as pasta and sauce, have
+    similar descriptions too, but they attract each other and are ruled out by that.
     """
     counts = Cooccurrence.count(lines)
-    strengths = measure(counts.links().groupBy("code").agg(F.sum("n").cast("double").alias("strength")))
-    total = strengths.frame.select(F.sum("strength")).scalar()
+    catalogue = counts.catalogue
+    attractions = checkpoint(_attractions(counts))
+    index = NeighborIndex.build(ItemVectors.of_weights(catalogue, _descriptions(attractions)))
+
+    # Asking for one more match per complement leaves the true best k once the complements are removed.
+    seekers = attractions.groupBy("code").agg((F.count("*") + k).alias("wanted")).withColumn("cart", F.col("code"))
+    complements = attractions.select(F.col("code").alias("cart"), "other")
+    matches = index.matches(seekers).where(F.col("cart") != F.col("other"))
+    best = best_matches(matches.join(complements, complements.columns, "left_anti").withColumn("wanted", F.lit(k)))
+    named = catalogue.decode(catalogue.decode(best, "cart", item="item"), "other", substitute="item")
+    return named.select("item", "rank", "substitute", "similarity")
 
-    def with_chance(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(strengths.lookup, "code").join(strengths.lookup.toDF("other", "other_strength"), "other")
-        return both.withColumn("chance", F.col("strength") * F.col("other_strength") / total)
 
-    ratio = (F.coalesce("n", F.lit(0)) + 1) / (F.col("chance") + 1)
-    length = F.sqrt(F.sum(F.pow("surprise", 2)).over(Window.partitionBy("code")) + _DOUBT)
-    contexts = checkpoint(
-        with_chance(counts.links())
+def _attractions(counts: Cooccurrence) -> DataFrame:
+    """``(code, other, log_lift)`` for the items that meet clearly more often than their totals predict."""
+    strengths = measure(counts.links().groupBy("code").agg(F.sum("n").cast("double").alias("strength")))
+    total = strengths.frame.select(F.sum("strength")).scalar()
+    return (
+        counts.links()
+        .join(strengths.lookup, "code")
+        .join(strengths.lookup.toDF("other", "other_strength"), "other")
+        .withColumn("chance", F.col("strength") * F.col("other_strength") / total)
         .where(F.col("n") - F.col("chance") > _SIGNIFICANCE * F.sqrt(F.col("chance") + 1))
-        .withColumn("surprise", F.log(ratio))
-        .select("code", F.col("other").alias("term"), (F.col("surprise") / length).alias("weight"))
-    )
-    postings = contexts.join(contexts.groupBy("term").agg(F.count("*").alias("holders")), "term")
-    scored = (
-        with_chance(dot_products(postings).join(counts.links().hint("merge"), ["code", "other"], "left"))
-        .withColumn("together_ratio", ratio)
-        .withColumn("score", F.col("similarity") / F.pow(F.greatest("together_ratio", F.lit(1.0)), 2))
-    )
-    best = top_k_per_group(scored, ["code"], [F.round("score", 9).desc(), "other"], k)
-    named = counts.catalogue.decode(counts.catalogue.decode(best, item="item"), "other", substitute="item")
-    return named.select(
-        "item", "rank", "substitute", "score", F.col("similarity").alias("context_similarity"), "together_ratio"
+        .select("code", "other", F.log((F.col("n") + 1) / (F.col("chance") + 1)).alias("log_lift"))
     )
+
+
+def _descriptions(attractions: DataFrame) -> DataFrame:
+    strongest = top_k_per_group(attractions, ["code"], [F.desc("log_lift"), "other"], MAX_COMMON_TERMS)
+    length = F.sqrt(F.sum(F.pow("log_lift", 2)).over(Window.partitionBy("code")) + _DOUBT)
+    weight = F.round(F.col("log_lift") / length * _WEIGHT_STEPS) / _WEIGHT_STEPS
+    return strongest.select("code", F.col("other").alias("term"), weight.alias("weight"))

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER, MEMBER_MODEL, VISIT_MODEL
-from aislewise.execution import checkpoint, concurrently
+from aislewise.execution import checkpoint
 from aislewise.operators import rule_offers
-from aislewise.operators.baskets import baskets, requested_carts
+from aislewise.operators.baskets import as_lines, baskets, requested_carts
 from aislewise.operators.rules import mine_rules
 from aislewise.sources.tables import read_lines, read_table
 
 
 def member_rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every member the unbought items that the member rules point to."""
-    lines = read_lines(spark, data_dir)
-    members, rules = concurrently(
-        spark, lambda: checkpoint(baskets(lines, MEMBER)), lambda: mine_rules(lines, MEMBER_MODEL)
-    )
-    return rule_offers.predicted_items(members, rules)
+    members = checkpoint(baskets(read_lines(spark, data_dir), MEMBER))
+    return rule_offers.predicted_items(members, mine_rules(as_lines(members), MEMBER_MODEL))
 
 
 def cart_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

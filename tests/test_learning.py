@@ -174,5 +174,4 @@ def test_substitutes_are_found_by_company_and_complements_are_not(spark):
 
     rows = item_substitutes(lines_frame(spark, lines), k=2).collect()
 
-    assert {row.item: row.substitute for row in rows if row.rank == 1} == rivals
-    assert max(row.score for row in rows if row.rank == 2) < 0.1 < min(row.score for row in rows if row.rank == 1)
+    assert sorted(row[:3] for row in rows) == [(item, 1, rival) for item, rival in sorted(rivals.items())]
