@@ -85,7 +85,11 @@ class Measured:
     @property
     def lookup(self) -> DataFrame:
         """The table as a join side: broadcast if small, else sort-merged, where Spark splits hot keys."""
-        return self.frame.hint("broadcast" if self.is_small else "merge")
+        return self.as_lookup(self.frame)
+
+    def as_lookup(self, frame: DataFrame) -> DataFrame:
+        """Another table that is known to be about as large, as a join side of the same kind."""
+        return frame.hint("broadcast" if self.is_small else "merge")
 
 
 def measure(frame: DataFrame) -> Measured:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -16,7 +15,7 @@ from aislewise.execution import checkpoint_with
 from aislewise.functions.arrays import bit_masks
 from aislewise.functions.nulls import or_zero
 from aislewise.kernels import bitmaps
-from aislewise.operators.leading_items import LeadingItems
+from aislewise.operators.leading_items import LeadingItems, SearchTooLarge
 from aislewise.sources.tables import local_table
 
 MAX_CANDIDATES = 1_000_000
@@ -62,30 +61,32 @@ class BasketBitmaps:
         """The baskets of one of the counted segments."""
         return replace(self, blocks=self.blocks.where(F.col("segment") == label), n_baskets=self.segment_sizes[label])
 
-    def search(self, threshold: int, max_size: float = math.inf) -> dict[Candidate, int] | None:
-        """The sets in at least ``threshold`` baskets, with counts; ``None`` if there are too many candidates."""
+    def search(self, threshold: int, pairs_only: bool = False) -> dict[Candidate, int]:
+        """The sets in at least ``threshold`` baskets, with their counts; ``pairs_only`` stops at two items."""
         lookahead = _LOOKAHEAD_CANDIDATES * _LOOKAHEAD_BASKETS // max(self.n_baskets, _LOOKAHEAD_BASKETS)
         levels = [list(combinations(range(len(self.items.names)), size)) for size in (1, 2)]
         found: dict[Candidate, int] = {}
         while levels[0]:
             candidates = list(chain(*levels))
             if len(found) + len(candidates) > MAX_CANDIDATES:
-                return None
+                raise SearchTooLarge(f"more than {MAX_CANDIDATES} candidate sets")
             totals = self._count(levels).groupBy("candidate").agg(F.sum("freq").alias("freq"))
             frequent = totals.where(F.col("freq") >= threshold).toArrow().to_pydict()
             found.update((candidates[number], n) for number, n in zip(frequent["candidate"], frequent["freq"]))
-            frontier = [candidate for candidate in levels[-1] if candidate in found and len(candidate) < max_size]
-            levels = _next_levels(frontier, lookahead)
+            if pairs_only:
+                break
+            levels = _next_levels([candidate for candidate in levels[-1] if candidate in found], lookahead)
         return found
 
     def count_per_segment(self, sets: Iterable[Candidate]) -> DataFrame:
-        """``(segment, items, freq)`` for each of the sets and each segment in which it occurs."""
+        """``(segment, items, freq)`` for the sets, and the empty one, in each segment in which they occur."""
         by_size = sorted(sets, key=len)
         levels = [list(level) for _, level in groupby(by_size, len)] or [[]]
         rows = enumerate(map(self.items.decode, by_size))
         names = local_table(self.blocks.sparkSession, rows, "candidate bigint, items array<string>")
         counts = self._count(levels).groupBy("segment", "candidate").agg(F.sum("freq").alias("freq"))
-        return counts.join(names, "candidate").select("segment", "items", "freq")
+        totals = self.blocks.groupBy("segment").agg(F.array(), F.sum("n_baskets"))
+        return counts.join(names, "candidate").select("segment", "items", "freq").union(totals)
 
     def _count(self, levels: list[list[Candidate]]) -> DataFrame:
         shipped = self.blocks.sparkSession.sparkContext.broadcast([np.array(level, np.int32) for level in levels])

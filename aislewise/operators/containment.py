@@ -29,9 +29,8 @@ def contained_sets(baskets: DataFrame, sets: DataFrame, column: str) -> DataFram
     holds_rest = (F.size(rest) <= _DIRECT_CHECKS) | (F.size(F.array_except(rest, items)) == 0)
     for position in range(_DIRECT_CHECKS):
         holds_rest = ((F.size(rest) <= position) | F.array_contains(items, F.get(rest, position))) & holds_rest
-    return (
-        baskets.withColumn("_anchor", F.explode(items))
-        .join(measure(filed).lookup, "_anchor")
-        .where(holds_rest)
-        .drop("_anchor", "_rest")
-    )
+    index, held = measure(filed), baskets.withColumn("_anchor", F.explode(items))
+    if not index.is_small:
+        # A basket is shuffled once per item that stays, so first drop the items that anchor nothing.
+        held = held.join(measure(index.frame.select("_anchor").distinct()).lookup, "_anchor", "left_semi")
+    return held.join(index.lookup, "_anchor").where(holds_rest).drop("_anchor", "_rest")

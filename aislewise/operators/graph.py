@@ -68,6 +68,8 @@ def centrality(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     that every item gets regardless of links is known beforehand and needs no sum in each step. Steps are
     repeated until the scores move by less than ``tolerance`` in all.
     """
+    if not 0 <= damping < 1 or tolerance < 1e-14:
+        raise ValueError("The scores converge only for a damping in [0, 1) and a tolerance of at least 1e-14")
     counts = Cooccurrence.count(lines)
     catalogue = counts.catalogue
     strengths = measure(counts.links().groupBy("code").agg(F.sum("n").alias("strength")))
@@ -79,11 +81,10 @@ def centrality(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         .groupBy("code", F.floor(F.col("other") / _LINKS_PER_ROW).alias("part"))
         .agg(F.collect_list(flow).alias("flows"))
     )
-    join_hint = "broadcast" if strengths.is_small else "merge"
 
     def step(scores: DataFrame) -> DataFrame:
         """Advance ``score`` and, to tell how far it still moves, the score of the step before."""
-        sent = outflows.join(scores.hint(join_hint), "code").select(F.inline("flows"), "score", "previous")
+        sent = outflows.join(strengths.as_lookup(scores), "code").select(F.inline("flows"), "score", "previous")
         received = [(base + F.sum(F.col("share") * F.col(name))).alias(name) for name in ("score", "previous")]
         return sent.groupBy(F.col("other").alias("code")).agg(*received)
 
@@ -97,6 +98,6 @@ def centrality(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         movement = outcome["moved"]
     return (
         catalogue.frame.join(strengths.lookup, "code", "left")
-        .join(scores.hint(join_hint), "code", "left")
+        .join(strengths.as_lookup(scores), "code", "left")
         .select("item", or_zero("strength").alias("strength"), F.coalesce("score", F.lit(base)).alias("score"))
     )

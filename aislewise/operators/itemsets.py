@@ -30,7 +30,7 @@ from aislewise.operators.basket_bitmaps import BasketBitmaps, Candidate
 from aislewise.operators.baskets import baskets
 from aislewise.operators.containment import contained_sets
 from aislewise.operators.cooccurrence import Cooccurrence
-from aislewise.operators.leading_items import WHOLE, LeadingItems
+from aislewise.operators.leading_items import WHOLE, LeadingItems, SearchTooLarge
 from aislewise.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -53,35 +53,39 @@ def min_count(min_support: float, n_baskets: int) -> int:
 
 def frequent_itemsets(lines: DataFrame, model: BasketModel) -> Itemsets:
     """Every set of items, of any size, that at least ``model.min_support`` of the baskets hold."""
-    encoded = _encode(lines, model, F.lit(WHOLE))
-    found = _search(encoded, model)
-    return _fp_growth(lines, model) if found is None else _named(found, encoded)
+    try:
+        encoded = _encode(lines, model, F.lit(WHOLE))
+        return _named(_search(encoded, model), encoded)
+    except SearchTooLarge:
+        return _fp_growth(lines, model)
 
 
 def frequent_pairs(lines: DataFrame, model: BasketModel) -> Itemsets:
     """The frequent sets of one or two items."""
-    encoded = _encode(lines, model, F.lit(WHOLE))
-    found = _search(encoded, model, max_size=2)
-    if found is not None:
-        return _named(found, encoded)
-    counts = Cooccurrence.count(lines, model.keys)
-    sets = counts.itemsets().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets))
-    return Itemsets(checkpoint(sets), counts.n_baskets)
+    try:
+        encoded = _encode(lines, model, F.lit(WHOLE))
+        return _named(_search(encoded, model, pairs_only=True), encoded)
+    except SearchTooLarge:
+        counts = Cooccurrence.count(lines, model.keys)
+        sets = counts.itemsets().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets))
+        return Itemsets(checkpoint(sets), counts.n_baskets)
 
 
 def frequent_itemsets_per_segment(
     lines: DataFrame, model: BasketModel, segment: Column, labels: Sequence[str]
 ) -> dict[str, Itemsets]:
     """Mine each labelled segment on its own, from one shuffle. ``segment`` is text derived from the basket keys."""
-    items = LeadingItems.find(lines, model.keys, model.min_support, segment, labels)
-    encoded = BasketBitmaps.build(lines, model.keys, items, segment, labels)
 
-    def mine(label: str) -> Itemsets:
-        part = encoded.only(label)
-        found = _search(part, model, label)
-        return _fp_growth(lines.where(segment == label), model) if found is None else _named(found, part)
+    def mine(part: BasketBitmaps, label: str) -> Itemsets:
+        return _named(_search(part, model, label), part)
 
-    return dict(zip(labels, concurrently(lines.sparkSession, *(partial(mine, label) for label in labels))))
+    try:
+        items = LeadingItems.find(lines, model.keys, model.min_support, segment, labels)
+        encoded = BasketBitmaps.build(lines, model.keys, items, segment, labels)
+        found = concurrently(lines.sparkSession, *(partial(mine, encoded.only(label), label) for label in labels))
+    except SearchTooLarge:
+        found = [frequent_itemsets(lines.where(segment == label), model) for label in labels]
+    return dict(zip(labels, found))
 
 
 def itemsets_with_breakdown(lines: DataFrame, model: BasketModel, segment: Column) -> tuple[Itemsets, DataFrame]:
@@ -89,15 +93,16 @@ def itemsets_with_breakdown(lines: DataFrame, model: BasketModel, segment: Colum
 
     The breakdown includes the empty set, whose ``freq`` is the segment's number of baskets.
     """
-    encoded = _encode(lines, model, segment)
-    totals = encoded.blocks.groupBy("segment").agg(F.array().alias("items"), F.sum("n_baskets").alias("freq"))
-    found = _search(encoded, model)
-    if found is not None:
-        return _named(found, encoded), encoded.count_per_segment(found).union(totals)
-    itemsets = _fp_growth(lines, model)
-    labelled = baskets(lines, model.keys).select(segment.alias("segment"), "items")
-    matches = contained_sets(labelled, itemsets.frame.select(F.col("items").alias("subset")), "subset")
-    return itemsets, totals.union(matches.groupBy("segment", "subset").count())
+    try:
+        encoded = _encode(lines, model, segment)
+        found = _search(encoded, model)
+        return _named(found, encoded), encoded.count_per_segment(found)
+    except SearchTooLarge:
+        itemsets = _fp_growth(lines, model)
+        labelled = checkpoint(baskets(lines, model.keys).select(segment.alias("segment"), "items"))
+        matches = contained_sets(labelled, itemsets.frame.select(F.col("items").alias("subset")), "subset")
+        held = matches.select("segment", F.col("subset").alias("items")).union(labelled.select("segment", F.array()))
+        return itemsets, held.groupBy("segment", "items").agg(F.count("*").alias("freq"))
 
 
 def _encode(lines: DataFrame, model: BasketModel, segment: Column) -> BasketBitmaps:
@@ -105,10 +110,11 @@ def _encode(lines: DataFrame, model: BasketModel, segment: Column) -> BasketBitm
 
 
 def _search(
-    encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE, max_size: float = math.inf
-) -> dict[Candidate, int] | None:
+    encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE, pairs_only: bool = False
+) -> dict[Candidate, int]:
     threshold = min_count(model.min_support, encoded.n_baskets)
-    return encoded.search(threshold, max_size) if encoded.items.are_complete(threshold, label) else None
+    encoded.items.require_complete(threshold, label)
+    return encoded.search(threshold, pairs_only)
 
 
 def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:

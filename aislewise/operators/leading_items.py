@@ -1,15 +1,17 @@
-"""The items that have enough lines to be frequent, found without building a single basket.
+"""The items that are common enough to be frequent, found without building a single basket.
 
-An item is in no more baskets than it has lines, so at most ``lines per basket / min_support`` items qualify.
-That number does not grow with the length of the history.
+At most ``mean basket size / min_support`` items can be frequent, a number that does not grow with the baskets.
+An item is in no more baskets than it has lines, so counting lines, which needs no large shuffle, usually
+narrows the catalogue down enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aislewise.execution import concurrently
@@ -22,12 +24,16 @@ WHOLE = ""
 _ESTIMATE_MARGIN = 0.8
 
 
+class SearchTooLarge(Exception):
+    """A search has more items or candidates than may be broadcast, and has to be done another way."""
+
+
 @dataclass(frozen=True)
 class LeadingItems:
-    """At most ``MAX_LEADING_ITEMS`` sorted ``names``, and per segment the most lines that any other item has."""
+    """At most ``MAX_LEADING_ITEMS`` sorted ``names``, and per segment a ceiling on the baskets of all others."""
 
     names: list[str]
-    most_lines_left_out: dict[str, int]
+    ceilings: dict[str, int]
 
     @classmethod
     def find(
@@ -40,27 +46,36 @@ class LeadingItems:
     ) -> LeadingItems:
         """Choose the items that may be frequent among all baskets, or within one of the labelled segments."""
         labelled = lines.withColumn("segment", F.lit(WHOLE) if segment is None else segment)
-        labelled = labelled.where(F.col("segment").isin(*labels))
+        labelled = labelled.where(F.col("segment").isin(*labels)).select("segment", "item", *keys)
         estimates = labelled.groupBy("segment").agg(F.approx_count_distinct(F.xxhash64(*keys)))
-        sales = labelled.where(F.isnotnull("item")).groupBy("segment", "item").count()
         limit = MAX_LEADING_ITEMS * len(labels) + 1
-        sizes, best_sellers = concurrently(
-            lines.sparkSession, estimates.collect, sales.orderBy(F.desc("count")).limit(limit).collect
-        )
 
+        def commonest(rows: DataFrame) -> list[Row]:
+            counts = rows.where(F.isnotnull("item")).groupBy("segment", "item").count()
+            return counts.orderBy(F.desc("count")).limit(limit).collect()
+
+        sizes, by_lines = concurrently(lines.sparkSession, estimates.collect, partial(commonest, labelled))
         floors = {label: n_baskets * min_support * _ESTIMATE_MARGIN for label, n_baskets in sizes}
-        chosen = set()
-        left_out = dict.fromkeys(labels, best_sellers[-1]["count"] if len(best_sellers) == limit else 0)
-        for label, item, n_lines in best_sellers:
-            if n_lines >= floors[label] and len(chosen) < MAX_LEADING_ITEMS:
-                chosen.add(item)
-            elif item not in chosen:
-                left_out[label] = max(left_out[label], n_lines)
-        return cls(sorted(chosen), left_out)
-
-    def are_complete(self, threshold: int, label: str = WHOLE) -> bool:
-        """Whether no other item can reach the exact ``threshold``. Results must not rest on the estimate."""
-        return self.most_lines_left_out[label] < threshold
+        items = cls._above(floors, by_lines, limit)
+        if len(items.names) > MAX_LEADING_ITEMS:
+            items = cls._above(floors, commonest(labelled.distinct()), limit)
+        if len(items.names) > MAX_LEADING_ITEMS:
+            raise SearchTooLarge(f"more than {MAX_LEADING_ITEMS} items may be frequent")
+        return items
+
+    @classmethod
+    def _above(cls, floors: dict[str, float], commonest: list[Row], limit: int) -> LeadingItems:
+        chosen = {item for label, item, count in commonest if count >= floors[label]}
+        ceilings = dict.fromkeys(floors, commonest[-1]["count"] if len(commonest) == limit else 0)
+        for label, item, count in commonest:
+            if item not in chosen:
+                ceilings[label] = max(ceilings[label], count)
+        return cls(sorted(chosen), ceilings)
+
+    def require_complete(self, threshold: int, label: str = WHOLE) -> None:
+        """Make sure that no other item can reach the exact ``threshold``: results must not rest on an estimate."""
+        if self.ceilings.get(label, 0) >= threshold:
+            raise SearchTooLarge("an item that was left out may be frequent")
 
     def encode(self, lines: DataFrame) -> DataFrame:
         """Add ``code``, the position of each line's item in ``names``, or null."""

@@ -7,6 +7,7 @@ confidence divided by the share of all baskets that hold ``y``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -30,6 +31,8 @@ from aislewise.operators.itemsets import (
 from aislewise.operators.ranking import top_k
 from aislewise.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
 RULE_KEY = ("antecedent", "consequent")
 SWEEP_SUPPORTS = (0.003, 0.005, 0.01, 0.02)
 SWEEP_CONFIDENCES = (0.05, 0.1, 0.3, 0.5)
@@ -71,6 +74,12 @@ class RuleReport:
         heading = f"Items in the most {self.model.name} baskets:"
         return "\n".join([heading, *listed, f"Association rules: {self.n_rules:,}"])
 
+    def write_to_log(self) -> None:
+        """Log the description, and any advice as a warning."""
+        log.info("%s", self.describe())
+        if self.advice:
+            log.warning("%s", self.advice)
+
     @property
     def advice(self) -> str | None:
         """What to try next if no rule was found."""

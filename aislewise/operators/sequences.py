@@ -19,7 +19,7 @@ from aislewise.execution import checkpoint_with
 from aislewise.kernels import timelines
 from aislewise.operators.baskets import baskets
 from aislewise.operators.itemsets import min_count
-from aislewise.operators.leading_items import LeadingItems
+from aislewise.operators.leading_items import LeadingItems, SearchTooLarge
 from aislewise.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -30,33 +30,34 @@ MAX_CANDIDATES = 2_000_000
 def frequent_sequences(lines: DataFrame, min_support: float = MEMBER_MODEL.min_support) -> DataFrame:
     """``(items, n_members, support)`` for every list of two or more items that enough members followed."""
     known = lines.dropna(subset=["member_id", "purchase_date", "item"])
-    items = LeadingItems.find(known, MEMBER, min_support)
+    try:
+        sequences, n_members = _count_by_length(known, min_support)
+    except SearchTooLarge:
+        sequences, n_members = _prefix_span(known, min_support)
+    return sequences.withColumn("support", F.col("n_members") / n_members)
+
+
+def _count_by_length(lines: DataFrame, min_support: float) -> tuple[DataFrame, int]:
+    items = LeadingItems.find(lines, MEMBER, min_support)
     day = F.unix_date("purchase_date").cast("long") + 2 ** (timelines.DAY_BITS - 1)
     # A member has at most one event per leading item and day, however many lines the card collects.
     events = F.collect_set(F.shiftleft(F.col("code").cast("long"), timelines.DAY_BITS) + day)
     members, size = checkpoint_with(
-        items.encode(known).groupBy(*MEMBER).agg(events.alias("events")).select("events"), n=F.count("*")
+        items.encode(lines).groupBy(*MEMBER).agg(events.alias("events")).select("events"), n=F.count("*")
     )
-    threshold = min_count(min_support, size["n"])
-    found = _search(members, len(items.names), threshold) if items.are_complete(threshold) else None
-    if found is None:
-        sequences = _prefix_span(known, min_support)
-    else:
-        rows = ((items.decode(codes), n) for codes, n in found.items())
-        sequences = local_table(lines.sparkSession, rows, "items array<string>, n_members bigint")
-    return sequences.withColumn("support", F.col("n_members") / size["n"])
-
+    threshold, n_codes = min_count(min_support, size["n"]), len(items.names)
+    items.require_complete(threshold)
 
-def _search(members: DataFrame, n_codes: int, threshold: int) -> dict[tuple[int, ...], int] | None:
     found: dict[tuple[int, ...], int] = {}
     prefixes = [(code,) for code in range(n_codes)]
     while prefixes:
         if len(found) + len(prefixes) * n_codes > MAX_CANDIDATES:
-            return None
+            raise SearchTooLarge(f"more than {MAX_CANDIDATES} candidate sequences")
         longer = _frequent_extensions(members, prefixes, n_codes, threshold)
         found.update(longer)
         prefixes = list(longer)
-    return found
+    rows = ((items.decode(codes), n) for codes, n in found.items())
+    return local_table(lines.sparkSession, rows, "items array<string>, n_members bigint"), size["n"]
 
 
 def _frequent_extensions(
@@ -70,17 +71,19 @@ def _frequent_extensions(
     return {(*prefixes[row.prefix], row.code): row.n for row in totals.where(F.col("n") >= threshold).collect()}
 
 
-def _prefix_span(lines: DataFrame, min_support: float) -> DataFrame:
+def _prefix_span(lines: DataFrame, min_support: float) -> tuple[DataFrame, int]:
     log.info("Too many candidate sequences to broadcast; using PrefixSpan.")
     visits = F.sort_array(F.collect_list(F.struct("purchase_date", "items")))
     histories, size = checkpoint_with(
         baskets(lines, VISIT).groupBy("member_id").agg(visits["items"].alias("sequence")),
+        n=F.count("*"),
         longest=F.max(F.size("sequence")),
     )
     search = PrefixSpan(minSupport=min_support, maxPatternLength=size["longest"])
-    return (
+    sequences = (
         search.findFrequentSequentialPatterns(histories)
         .withColumn("items", F.flatten("sequence"))
         .where((F.size("items") > 1) & (F.size("items") == F.size("sequence")))
         .select("items", F.col("freq").alias("n_members"))
     )
+    return sequences, size["n"]

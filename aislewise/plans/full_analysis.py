@@ -47,6 +47,7 @@ def run_full_analysis(
 
 def _visit_model_tables(lines: DataFrame) -> Tables:
     report = rules.rule_report(lines, VISIT_MODEL)
+    report.write_to_log()
     return {"top_basket_items": report.top_items, "visit_association_rules": report.rules}
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from aislewise.operators.taxonomy import as_category_lines
 from aislewise.sources.orders import lines_from_orders
 from aislewise.sources.tables import read_lines, read_table, read_taxonomy
 
-log = logging.getLogger(__name__)
-
 
 def visit_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what is bought together in one visit.
@@ -26,9 +23,7 @@ def visit_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     The most common items and the number of rules are logged, with advice on the thresholds if there is none.
     """
     report = rules.rule_report(read_lines(spark, data_dir))
-    log.info("%s", report.describe())
-    if report.advice:
-        log.warning("%s", report.advice)
+    report.write_to_log()
     return report.rules
 
 

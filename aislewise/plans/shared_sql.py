@@ -1,4 +1,4 @@
-"""DuckDB fragments from which the reference statements of the jobs are put together.
+"""DuckDB fragments from which the jobs' SQL statements are put together.
 
 The statements restate labels and thresholds instead of importing them, so a change to either side is noticed.
 """

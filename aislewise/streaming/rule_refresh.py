@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aislewise.defaults import VISIT, VISIT_MODEL
 from aislewise.operators.itemset_updates import updated_itemsets
-from aislewise.operators.itemsets import Itemsets, frequent_itemsets, min_count
+from aislewise.operators.itemsets import ITEMSET_DDL, Itemsets, frequent_itemsets, min_count
 from aislewise.operators.rules import association_rules
 from aislewise.sources.tables import local_table
 from aislewise.streaming.job import StreamJob
@@ -48,7 +48,7 @@ class RuleRefresh(StreamJob):
             lambda rows: rows.groupBy(*VISIT, "item").agg(F.min("batch").alias("batch")),
         )
         # The count of the empty set is the number of visits.
-        self.baseline = MergedTable(self.folder / "baseline", "items array<string>, freq bigint")
+        self.baseline = MergedTable(self.folder / "baseline", ITEMSET_DDL)
         self.history = history.select(*VISIT, "item", F.lit(SEED_BATCH).alias("batch"))
         self.model = replace(VISIT_MODEL, min_support=min_support, min_confidence=min_confidence)
         self.baseline_model = replace(self.model, min_support=min_support * BASELINE_SLACK)
@@ -77,7 +77,7 @@ class RuleRefresh(StreamJob):
 
     def _mine_everything(self, batch_id: int) -> Itemsets:
         baseline = frequent_itemsets(self.history.unionByName(self.arrived.read()), self.baseline_model)
-        total = local_table(self.spark, [([], baseline.n_baskets)], self.baseline.schema)
+        total = local_table(self.spark, [([], baseline.n_baskets)], ITEMSET_DDL)
         self.baseline.replace(baseline.frame.unionByName(total), batch_id)
         threshold = min_count(self.model.min_support, baseline.n_baskets)
         return replace(baseline, frame=baseline.frame.where(F.col("freq") >= threshold))

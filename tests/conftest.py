@@ -1,4 +1,4 @@
-"""One Spark session and three data folders for all tests."""
+"""The Spark session and the data folders that all tests share."""
 
 import pytest
 

@@ -1,21 +1,28 @@
 """Every job against its DuckDB statement: on sample data, on dirty data, on no data, and on the large-data routes."""
 
+import logging
+
 import pytest
 
+from aislewise.execution import BROADCAST_LIMIT_SETTING
 from aislewise.jobs import JOBS
+from aislewise.operators import basket_bitmaps, leading_items, sequences
 from tests.awkward_tables import write_tables
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, check_each, rows_of
+from tests.support import assert_matches_sql, check_each, lines_frame, rows_of, settings
 
 AREAS = sorted({JOBS[name].__module__.rpartition(".")[2] for name in STATEMENTS})
 INEXACT_JOBS = sorted(JOBS.keys() - STATEMENTS.keys())
 
 
-def check_area(spark, area, data_dir):
-    names = [name for name in STATEMENTS if JOBS[name].__module__.endswith(area)]
+def check_jobs(spark, names, data_dir):
     check_each(spark, names, lambda name: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name]))
 
 
+def check_area(spark, area, data_dir):
+    check_jobs(spark, [name for name in STATEMENTS if JOBS[name].__module__.endswith(area)], data_dir)
+
+
 @pytest.mark.parametrize("area", AREAS)
 def test_sample_tables(spark, sample_dir, area):
     check_area(spark, area, sample_dir)
@@ -37,6 +44,30 @@ def test_routes_beyond_the_size_limits(spark, awkward_dir, area):
     check_area(spark, area, awkward_dir)
 
 
+def test_too_many_candidates_hand_over_to_mllib(spark, awkward_dir, monkeypatch, caplog):
+    monkeypatch.setattr(basket_bitmaps, "MAX_CANDIDATES", 100)
+    monkeypatch.setattr(sequences, "MAX_CANDIDATES", 100)
+    with caplog.at_level(logging.INFO, "aislewise"):
+        check_jobs(spark, ["member_frequent_itemsets", "purchase_sequences"], awkward_dir)
+    assert "FP-Growth" in caplog.text and "PrefixSpan" in caplog.text
+
+
+def test_a_wrong_estimate_of_the_baskets_loses_no_item(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(leading_items, "_ESTIMATE_MARGIN", 30)
+    check_jobs(spark, ["visit_frequent_itemsets", "seasonal_association_rules", "purchase_sequences"], awkward_dir)
+
+
+def test_bulk_purchases_of_rare_items_do_not_crowd_out_the_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(leading_items, "MAX_LEADING_ITEMS", 2)
+    lines = [(member, None, "a") for member in range(50)] + [(0, None, item) for item in "bcde" * 60]
+    assert leading_items.LeadingItems.find(lines_frame(spark, lines), ["member_id"], 0.5).names == ["a"]
+
+
+def test_short_shortlists_serve_small_carts_and_the_index_the_rest(spark, awkward_dir):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "2400"}):
+        check_jobs(spark, ["recommend_items", "member_content_recommendations"], awkward_dir)
+
+
 @pytest.mark.parametrize("lines", [[], [(None,) * 7]], ids=["no lines", "one line of nulls"])
 def test_inexact_jobs_find_nothing_in_nothing(spark, tmp_path, lines):
     data_dir = write_tables(tmp_path, {"purchase_lines": lines})
