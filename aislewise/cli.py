@@ -62,7 +62,7 @@ def _inspect(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load CSV exports into a typed, categorised purchase table."""
     spark = build_session(args.master)
-    lines = load_purchases(spark, args.csv, args.output, _table_or(spark, args.taxonomy, taxonomy_table))
+    lines = load_purchases(spark, args.csv, args.output, _table_or(spark, args.taxonomy, taxonomy_table), args.cluster)
     print(f"Loaded {lines.count():,} lines, {lines.where('has_null').count():,} of them with a missing value.")
 
 
@@ -121,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--work-dir", help="folder for a stream's checkpoint and tables; give the same one to resume")
     recommend.add_argument("items", nargs="+", metavar="ITEM", help="exact name of a purchased item")
     recommend.add_argument("--top-n", type=int, default=RECOMMENDATIONS, help="items wanted (default: %(default)s)")
+    load.add_argument("--cluster", action="store_true", help="sort by member and date, to speed up basket jobs")
     analyse.add_argument("--requests", help="Parquet table of cart requests; default: none")
     analyse.add_argument("--sections", help="Parquet table of store sections; default: the standard floor plan")
     promote.add_argument("--format", default="parquet", help="format of the table (default: %(default)s)")

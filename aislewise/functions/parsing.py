@@ -37,14 +37,12 @@ def strict_cast(text: Column, kind: T.DataType) -> Column:
 
 def narrowest_type(text: Column) -> Column:
     """``int``, ``bigint``, ``double``, ``date`` or ``string``; ``empty`` for empty or missing text."""
-    integer_type = (
-        F.when(text.try_cast("int").isNotNull(), "int")
-        .when(text.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("string")
-    )
+    # A cast that fails costs an exception, so card numbers are compared with the range of int, not cast to it.
+    number = text.try_cast("bigint")
+    integer_type = F.when(number.between(-(2**31), 2**31 - 1), "int").when(number.isNotNull(), "bigint")
     return (
         F.when(non_empty(text).isNull(), "empty")
-        .when(text.rlike(_INTEGER), integer_type)
+        .when(text.rlike(_INTEGER), F.coalesce(integer_type, F.lit("string")))
         .when(text.rlike(_DECIMAL), "double")
         .when(strict_date(text).isNotNull(), "date")
         .otherwise("string")

@@ -1,4 +1,4 @@
-"""Top-k lists and row numbering that never gather a large table in one task."""
+"""Top-k lists, sorts and row numbering that never gather a large table in one task."""
 
 from __future__ import annotations
 
@@ -24,6 +24,15 @@ def top_k_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 
 
+def sorted_evenly(frame: DataFrame, order: Order) -> DataFrame:
+    """A total sort that splits runs of equal keys, even of identical rows, among tasks.
+
+    A plain sort keeps equal keys in one task. Breaking ties by input partition avoids that, and unlike a
+    random salt it comes out the same when a task is retried.
+    """
+    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def with_position(table: Measured, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each (non-null) group from 0.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import checkpoint
 from aislewise.functions import dates
-from aislewise.operators.ranking import top_k
+from aislewise.operators.ranking import sorted_evenly, top_k
 from aislewise.operators.taxonomy import with_category
 
 
@@ -38,13 +38,8 @@ def monthly_counts(lines: DataFrame) -> DataFrame:
 
 
 def in_stored_month_order(lines: DataFrame) -> DataFrame:
-    """All lines, ordered by the stored year and month.
-
-    A sort keeps equal keys in one task, which would give each month a single task. Breaking ties by input
-    partition splits any month, even one made of identical rows, and comes out the same on a retry.
-    """
-    tagged = lines.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy("cal_year", "cal_month", "_origin").drop("_origin")
+    """All lines, ordered by the stored year and month, nulls first."""
+    return sorted_evenly(lines, ["cal_year", "cal_month"])
 
 
 def item_month_counts(lines: DataFrame) -> DataFrame:

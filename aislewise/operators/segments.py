@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import OTHER_CATEGORY
-from aislewise.execution import checkpoint_with, measure
+from aislewise.execution import checkpoint, checkpoint_with, measure
 from aislewise.operators.ranking import top_k, top_k_per_group, with_position
 from aislewise.operators.taxonomy import with_category
 from aislewise.sources.tables import local_table
@@ -29,27 +29,34 @@ def category_profiles(lines: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def member_segments(lines: DataFrame, taxonomy: DataFrame, n_segments: int = 6, seed: int = 0) -> DataFrame:
-    """``(member_id, n_lines, segment)`` by k-means on category profiles. Equal profiles share a segment."""
-    profiles, size = checkpoint_with(category_profiles(lines, taxonomy), n=F.count("*"))
+    """``(member_id, n_lines, segment)`` by k-means on category profiles. Equal profiles share a segment.
+
+    The model iterates over distinct profiles, weighted by their members; there are far fewer of those.
+    """
+    members = checkpoint(category_profiles(lines, taxonomy))
+    profiles, size = checkpoint_with(members.groupBy("profile").count(), n=F.count("*"))
     if not size["n"]:
-        return profiles.select("member_id", "n_lines", F.lit(0).alias("segment"))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(predictionCol="segment", k=n_segments, seed=seed, maxIter=100, tol=2e-3).fit(points)
-    segmented, sizes = checkpoint_with(
-        model.transform(points).drop("features"),
-        **{f"n{segment}": F.count_if(F.col("segment") == segment) for segment in range(n_segments)},
+        return members.select("member_id", "n_lines", F.lit(0).alias("segment"))
+    # The block solver fails when it starts from fewer than k different centres.
+    kmeans = KMeans(
+        k=n_segments, predictionCol="segment", weightCol="count", solver="row", seed=seed, maxIter=100, tol=2e-3
     )
-    unused = [segment for segment in range(n_segments) if not sizes[f"n{segment}"]]
-    return _fill_unused(segmented, unused).select("member_id", "n_lines", "segment")
-
-
-def _fill_unused(segmented: DataFrame, unused: list[int]) -> DataFrame:
-    """Give each segment that k-means left empty one profile from a segment that has several."""
-    if not unused:
-        return segmented
-    kinds = segmented.groupBy("segment", "profile").count()
-    spare = top_k_per_group(kinds, ["segment"], [F.desc("count"), "profile"], len(unused) + 1)
-    chosen = top_k(spare.where(F.col("rank") > 1).drop("rank"), [F.desc("count"), "profile"], len(unused))
-    moves = chosen.select("profile", F.element_at(F.lit(unused), F.col("rank").cast("int")).alias("moved_to"))
-    moved = segmented.join(F.broadcast(moves), "profile", "left")
-    return moved.withColumn("segment", F.coalesce("moved_to", "segment"))
+    model = kmeans.fit(_with_features(profiles))
+    segmented = model.transform(_with_features(members))
+    if unused := [segment for segment, n_profiles in enumerate(model.summary.clusterSizes) if not n_profiles]:
+        moves = _spare_profiles(model.transform(_with_features(profiles)), unused)
+        segmented = segmented.join(F.broadcast(moves), "profile", "left")
+        segmented = segmented.withColumn("segment", F.coalesce("moved_to", "segment"))
+    return segmented.select("member_id", "n_lines", "segment")
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("features", array_to_vector(F.col("profile")))
+
+
+def _spare_profiles(segmented: DataFrame, unused: list[int]) -> DataFrame:
+    """``(profile, moved_to)``: for each segment that k-means left empty, a profile from one that has several."""
+    order = [F.desc("count"), "profile"]
+    leading = top_k_per_group(segmented, ["segment"], order, len(unused) + 1)
+    chosen = top_k(leading.where(F.col("rank") > 1).drop("rank"), order, len(unused))
+    return chosen.select("profile", F.element_at(F.lit(unused), F.col("rank").cast("int")).alias("moved_to"))

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.defaults import VISIT
 from aislewise.functions.nulls import any_null
+from aislewise.operators.ranking import sorted_evenly
 from aislewise.operators.taxonomy import with_category
 from aislewise.sources.csv_files import read_purchase_csv
 from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import LINE_COLUMNS
 
 
-def load_purchases(spark: SparkSession, csv_path: str, output_dir: str, taxonomy: DataFrame) -> DataFrame:
+def load_purchases(
+    spark: SparkSession, csv_path: str, output_dir: str, taxonomy: DataFrame, cluster: bool = False
+) -> DataFrame:
     """Type and categorise all CSV lines, store them, and return the stored table.
 
     ``output_dir`` receives ``purchase_lines.parquet`` and the ``category_rules.parquet`` that were applied, and
     can then serve as the data folder of other jobs. Lines with a null are kept, marked by ``has_null``, and
     also listed in ``rows_with_nulls.parquet``.
+
+    ``cluster`` stores the lines sorted by member and date. That costs one sort, after which basket jobs
+    shuffle about one row per basket instead of one per line.
     """
     lines = with_category(read_purchase_csv(spark, csv_path), taxonomy).withColumn("has_null", any_null(LINE_COLUMNS))
-    stored = publish_table(lines, output_dir, "purchase_lines.parquet")
+    stored = publish_table(sorted_evenly(lines, VISIT) if cluster else lines, output_dir, "purchase_lines.parquet")
     publish_table(stored.where("has_null").select(*LINE_COLUMNS), output_dir, "rows_with_nulls.parquet")
     publish_table(taxonomy, output_dir, "category_rules.parquet")
     return stored

@@ -6,6 +6,8 @@ tables that each batch adds to, not in executor memory.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,6 +41,10 @@ class VisitBaskets(StreamJob):
         """All visits, closed or still open."""
         return self.table.read()
 
+    def closed_visits(self, arrived_through: date) -> DataFrame:
+        """The visits that can no longer change once the files of all days up to the given one are processed."""
+        return self.result().where(F.col("purchase_date") <= arrived_through - timedelta(self.open_days))
+
     def set_aside(self) -> DataFrame:
         """The lines that entered no basket."""
         return read_appended(self.aside_table, FEED_DDL)

@@ -7,7 +7,7 @@ import pytest
 from aislewise.execution import BROADCAST_LIMIT_SETTING
 from aislewise.jobs import JOBS
 from aislewise.operators import basket_bitmaps, leading_items, sequences
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, check_each, lines_frame, rows_of, settings
 
@@ -38,6 +38,12 @@ def test_empty_tables(spark, empty_dir, area):
     check_area(spark, area, empty_dir)
 
 
+@pytest.mark.parametrize("item", ["a", "  ", None])
+def test_a_history_of_one_line(spark, tmp_path, item):
+    tables = {**awkward_tables(), "purchase_lines": [(1, None, item, 1, 1, 1, 1)]}
+    check_area(spark, "content", write_tables(tmp_path, tables))
+
+
 @pytest.mark.usefixtures("tight_limits")
 @pytest.mark.parametrize("area", AREAS)
 def test_routes_beyond_the_size_limits(spark, awkward_dir, area):

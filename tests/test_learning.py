@@ -109,6 +109,10 @@ def test_rare_profiles_get_their_own_segment_beside_a_dominant_one(spark, n_prof
     assert segments.count() == n_profiles
 
 
+def test_a_single_member_forms_a_single_segment(spark):
+    assert rows_of(member_segments(lines_frame(spark, [(1, DAY, "soda")]), taxonomy_table(spark))) == [(1, 1, 0)]
+
+
 def test_classifier_predicts_held_out_names(spark, sample_dir):
     listed = "SELECT rule_order, category, unnest(item_names) AS item FROM category_rules"
     labels = dict(fetch(sample_dir, f"SELECT item, arg_min(category, rule_order) FROM ({listed}) GROUP BY item"))

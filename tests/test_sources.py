@@ -56,9 +56,10 @@ def test_the_stream_reads_files_as_the_batch_does(spark, csv_dir, tmp_path, sink
     assert_same_rows(rows_of(written), [(*line[:3], *(dated if line[1] else undated)) for line in EXPORT.values()])
 
 
-def test_loading_keeps_all_lines_and_lists_the_incomplete_ones(spark, csv_dir, tmp_path):
+@pytest.mark.parametrize("cluster", [False, True])
+def test_loading_keeps_all_lines_and_lists_the_incomplete_ones(spark, csv_dir, tmp_path, cluster):
     output = str(tmp_path / "tables")
-    loaded = load_purchases(spark, csv_dir, output, taxonomy_table(spark))
+    loaded = load_purchases(spark, csv_dir, output, taxonomy_table(spark), cluster)
     lines = list(EXPORT.values())
     categorised = [(*line, "Beverages" if line[2] == "soda" else "Other", None in line) for line in lines]
     assert_same_rows(rows_of(loaded), categorised)

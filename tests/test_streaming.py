@@ -88,6 +88,8 @@ def test_streams_resume_after_stops_and_crashes(spark, inbox, tmp_path, monkeypa
     visits = VisitBaskets(spark, str(tmp_path / "stream_visit_baskets"))
     not_on_time = "FROM purchase_feed WHERE (arrived_at::DATE - purchase_date BETWEEN 0 AND 7) IS NOT TRUE"
     assert_matches_sql(visits.set_aside(), inbox.data_dir, not_on_time)
+    closed = f"FROM ({streams_sql.ON_TIME_VISIT_BASKETS}) WHERE purchase_date <= '2026-01-03'"
+    assert_matches_sql(visits.closed_visits(date(2026, 1, 10)), inbox.data_dir, closed)
 
 
 def test_promotion_stream_runs_in_the_background_and_writes_each_line_once(spark, inbox, tmp_path):
