@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -61,7 +62,7 @@ class BasketBitmaps:
         """The baskets of one of the counted segments."""
         return replace(self, blocks=self.blocks.where(F.col("segment") == label), n_baskets=self.segment_sizes[label])
 
-    def search(self, threshold: int, pairs_only: bool = False) -> dict[Candidate, int]:
+    def search(self, threshold: int, pairs_only: bool = False, max_sets: float = math.inf) -> dict[Candidate, int]:
         """The sets in at least ``threshold`` baskets, with their counts; ``pairs_only`` stops at two items."""
         lookahead = _LOOKAHEAD_CANDIDATES * _LOOKAHEAD_BASKETS // max(self.n_baskets, _LOOKAHEAD_BASKETS)
         levels = [list(combinations(range(len(self.items.names)), size)) for size in (1, 2)]
@@ -73,6 +74,8 @@ class BasketBitmaps:
             totals = self._count(levels).groupBy("candidate").agg(F.sum("freq").alias("freq"))
             frequent = totals.where(F.col("freq") >= threshold).toArrow().to_pydict()
             found.update((candidates[number], n) for number, n in zip(frequent["candidate"], frequent["freq"]))
+            if len(found) > max_sets:
+                raise SearchTooLarge(f"more than {max_sets} frequent sets")
             if pairs_only:
                 break
             levels = _next_levels([candidate for candidate in levels[-1] if candidate in found], lookahead)

@@ -1,4 +1,4 @@
-"""Bringing frequent itemsets up to date without mining the whole history again.
+"""Bringing frequent visit itemsets up to date without mining the whole history again.
 
 A *baseline* is mined at a lower support than the one wanted. Its counts are corrected by looking only at the
 visits that new lines touch. A set outside the baseline had fewer baskets than the baseline's threshold, so it
@@ -7,48 +7,100 @@ can be frequent now only if the touched visits alone make up the difference, whi
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import VISIT, BasketModel
 from aislewise.execution import checkpoint, checkpoint_with
-from aislewise.operators.baskets import rows_of_same_visits
+from aislewise.operators.baskets import as_lines, rows_of_same_visits
 from aislewise.operators.containment import contained_sets
-from aislewise.operators.itemsets import Itemsets, frequent_itemsets, min_count
+from aislewise.operators.itemsets import ITEMSET_DDL, Itemsets, bounded_itemsets, frequent_itemsets, min_count
+from aislewise.operators.leading_items import SearchTooLarge
+from aislewise.sources.tables import local_table
 
+# The baseline is mined at this fraction of the wanted support, so that it knows the sets about to qualify.
+BASELINE_SLACK = 0.8
+# Just below a workable support the sets can multiply, for instance once a house card's visits suffice by
+# themselves. The searches here only save time, so they are given up beyond this many sets.
+MAX_OPTIONAL_SETS = 50_000
 
-def updated_itemsets(
-    baseline: Itemsets, baseline_support: float, old_lines: DataFrame, new_lines: DataFrame, model: BasketModel
-) -> Itemsets | None:
-    """The exact frequent visit sets of old and new lines together, or ``None`` if the baseline cannot tell."""
+BASELINE_DDL = f"{ITEMSET_DDL}, threshold bigint"
+
+
+@dataclass(frozen=True)
+class Baseline:
+    """All the sets that at least ``threshold`` visits held at some point in time."""
+
+    itemsets: Itemsets
+    threshold: int
+
+    @classmethod
+    def mine(cls, lines: DataFrame, model: BasketModel) -> Baseline:
+        """Mine with slack if that stays affordable, else at the model's own support."""
+        support = model.min_support * BASELINE_SLACK
+        try:
+            itemsets = bounded_itemsets(lines, replace(model, min_support=support), MAX_OPTIONAL_SETS)
+        except SearchTooLarge:
+            itemsets, support = frequent_itemsets(lines, model), model.min_support
+        return cls(itemsets, min_count(support, itemsets.n_baskets))
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> Baseline:
+        """Read what ``to_rows`` gave."""
+        total = rows.where(F.size("items") == 0).first()
+        return cls(Itemsets(rows.where(F.size("items") > 0).drop("threshold"), total.freq), total.threshold)
+
+    def to_rows(self) -> DataFrame:
+        """The baseline as one table. The row of the empty set has the number of visits and the threshold."""
+        sets = self.itemsets.frame
+        total = local_table(sets.sparkSession, [([], self.itemsets.n_baskets, self.threshold)], BASELINE_DDL)
+        return total.unionByName(sets, allowMissingColumns=True)
+
+    def frequent(self, model: BasketModel) -> Itemsets:
+        """The frequent sets at the baseline's own point in time."""
+        enough = min_count(model.min_support, self.itemsets.n_baskets)
+        return replace(self.itemsets, frame=self.itemsets.frame.where(F.col("freq") >= enough))
+
+    def updated(self, old_lines: DataFrame, new_lines: DataFrame, model: BasketModel) -> Itemsets | None:
+        """The exact frequent sets of old and new lines together, or ``None`` if the baseline cannot tell."""
+        visits, size = checkpoint_with(
+            _touched_visits(old_lines, new_lines), touched=F.count("*"), added=F.count_if(~F.col("is_old"))
+        )
+        known, n_baskets = self.itemsets.frame, self.itemsets.n_baskets + size["added"]
+        enough = min_count(model.min_support, n_baskets)
+
+        needed = enough - (self.threshold - 1)
+        if needed < 1:
+            return None
+        if needed <= size["touched"]:
+            local = replace(model, min_support=(needed - 0.5) / size["touched"])
+            try:
+                risers = bounded_itemsets(as_lines(visits), local, MAX_OPTIONAL_SETS)
+            except SearchTooLarge:
+                return None
+            if not risers.frame.join(known, "items", "left_anti").isEmpty():
+                return None
+
+        gains = (
+            contained_sets(visits, known.select(F.col("items").alias("subset")), "subset")
+            .where(F.size(F.array_except("subset", "old_items")) > 0)
+            .select("subset", F.lit(1))
+        )
+        counts = known.union(gains).groupBy("items").agg(F.sum("freq").alias("freq"))
+        return Itemsets(checkpoint(counts.where(F.col("freq") >= enough)), n_baskets)
+
+
+def _touched_visits(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Each visit with a new line: all its ``items``, its ``old_items``, and whether it ``is_old`` itself."""
     earlier = rows_of_same_visits(old_lines, new_lines).select(*VISIT, "item", F.lit(True).alias("is_old"))
-    visits, size = checkpoint_with(
+    return (
         earlier.union(new_lines.select(*VISIT, "item", F.lit(False)))
         .groupBy(*VISIT)
         .agg(
             F.collect_set("item").alias("items"),
             F.collect_set(F.when(F.col("is_old"), F.col("item"))).alias("old_items"),
             F.max("is_old").alias("is_old"),
-        ),
-        touched=F.count("*"),
-        added=F.count_if(~F.col("is_old")),
-    )
-    n_baskets = baseline.n_baskets + size["added"]
-    threshold = min_count(model.min_support, n_baskets)
-
-    needed = threshold - (min_count(baseline_support, baseline.n_baskets) - 1)
-    if needed <= size["touched"]:
-        local = replace(model, min_support=(needed - 0.5) / size["touched"])
-        risers = frequent_itemsets(visits.withColumn("item", F.explode_outer("items")), local)
-        if not risers.frame.join(baseline.frame, "items", "left_anti").isEmpty():
-            return None
-
-    gains = (
-        contained_sets(visits, baseline.frame.select(F.col("items").alias("subset")), "subset")
-        .where(F.size(F.array_except("subset", "old_items")) > 0)
-        .select("subset", F.lit(1))
+        )
     )
-    counts = baseline.frame.union(gains).groupBy("items").agg(F.sum("freq").alias("freq"))
-    return Itemsets(checkpoint(counts.where(F.col("freq") >= threshold)), n_baskets)

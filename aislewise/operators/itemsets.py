@@ -54,17 +54,22 @@ def min_count(min_support: float, n_baskets: int) -> int:
 def frequent_itemsets(lines: DataFrame, model: BasketModel) -> Itemsets:
     """Every set of items, of any size, that at least ``model.min_support`` of the baskets hold."""
     try:
-        encoded = _encode(lines, model, F.lit(WHOLE))
-        return _named(_search(encoded, model), encoded)
+        return bounded_itemsets(lines, model)
     except SearchTooLarge:
         return _fp_growth(lines, model)
 
 
+def bounded_itemsets(lines: DataFrame, model: BasketModel, max_sets: float = math.inf) -> Itemsets:
+    """Like ``frequent_itemsets``, but raises ``SearchTooLarge`` beyond the limits or beyond ``max_sets`` sets."""
+    encoded = _encode(lines, model, F.lit(WHOLE))
+    return _named(encoded.search(_threshold(encoded, model), max_sets=max_sets), encoded)
+
+
 def frequent_pairs(lines: DataFrame, model: BasketModel) -> Itemsets:
     """The frequent sets of one or two items."""
     try:
         encoded = _encode(lines, model, F.lit(WHOLE))
-        return _named(_search(encoded, model, pairs_only=True), encoded)
+        return _named(encoded.search(_threshold(encoded, model), pairs_only=True), encoded)
     except SearchTooLarge:
         counts = Cooccurrence.count(lines, model.keys)
         sets = counts.itemsets().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets))
@@ -77,7 +82,7 @@ def frequent_itemsets_per_segment(
     """Mine each labelled segment on its own, from one shuffle. ``segment`` is text derived from the basket keys."""
 
     def mine(part: BasketBitmaps, label: str) -> Itemsets:
-        return _named(_search(part, model, label), part)
+        return _named(part.search(_threshold(part, model, label)), part)
 
     try:
         items = LeadingItems.find(lines, model.keys, model.min_support, segment, labels)
@@ -95,7 +100,7 @@ def itemsets_with_breakdown(lines: DataFrame, model: BasketModel, segment: Colum
     """
     try:
         encoded = _encode(lines, model, segment)
-        found = _search(encoded, model)
+        found = encoded.search(_threshold(encoded, model))
         return _named(found, encoded), encoded.count_per_segment(found)
     except SearchTooLarge:
         itemsets = _fp_growth(lines, model)
@@ -109,12 +114,11 @@ def _encode(lines: DataFrame, model: BasketModel, segment: Column) -> BasketBitm
     return BasketBitmaps.build(lines, model.keys, LeadingItems.find(lines, model.keys, model.min_support), segment)
 
 
-def _search(
-    encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE, pairs_only: bool = False
-) -> dict[Candidate, int]:
+def _threshold(encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE) -> int:
+    """The exact threshold, once it is sure that only the encoded items can reach it."""
     threshold = min_count(model.min_support, encoded.n_baskets)
     encoded.items.require_complete(threshold, label)
-    return encoded.search(threshold, pairs_only)
+    return threshold
 
 
 def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.execution import checkpoint
 from aislewise.functions.dates import calendar_parts
 from aislewise.functions.nulls import any_null, or_zero
 from aislewise.functions.parsing import narrowest_type, non_empty, strict_date
@@ -42,6 +43,27 @@ def quality_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(feed: DataFrame) -> DataFrame:
+    """``(file_id, first_file_id, n_lines)`` for each file that has the same lines as one that arrived before it.
+
+    Files are compared by the sums of two hashes over their lines. Sums ignore the order of the lines and are
+    added up in parts, so no file is ever gathered. The lines are hashed as JSON, which tells nulls apart.
+    """
+    content = F.to_json(F.struct(*LINE_COLUMNS))
+    sums = [F.sum(F.xxhash64(F.lit(seed), "content").cast("decimal(20)")) for seed in (1, 2)]
+    files = checkpoint(
+        feed.withColumn("content", content)
+        .groupBy("file_id")
+        .agg(F.min("arrived_at").alias("arrived_at"), F.count("*").alias("n_lines"), F.array(*sums).alias("sums"))
+    )
+    first = F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("first_file_id")
+    return (
+        files.join(files.groupBy("n_lines", "sums").agg(first), ["n_lines", "sums"])
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .select("file_id", "first_file_id", "n_lines")
+    )
+
+
 def checked_dates(raw: DataFrame) -> DataFrame:
     """The date field of every raw data line: its text, its value, and whether the text was unusable."""
     date_text = non_empty(split_fields("line_text")["purchase_date"])

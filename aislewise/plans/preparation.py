@@ -28,6 +28,11 @@ def purchase_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_profile(read_lines(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the feed files that repeat an earlier file under a new id, and so inflate every line count."""
+    return quality.resent_files(read_table(spark, data_dir, "purchase_feed"))
+
+
 def categorized_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every line the category of the first taxonomy rule that lists its item, else ``Other``."""
     return taxonomy.with_category(read_lines(spark, data_dir), read_taxonomy(spark, data_dir))

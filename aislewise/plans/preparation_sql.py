@@ -48,6 +48,14 @@ UNPIVOT (
     FROM purchase_lines
 ) ON COLUMNS(*) INTO NAME check_name VALUE n_rows"""
 
+RESENT_FILES = """
+SELECT file_id, first(file_id) OVER (PARTITION BY content ORDER BY arrival, file_id) AS first_file_id, n_lines
+FROM (
+    SELECT file_id, min(arrived_at) AS arrival, count(*) AS n_lines,
+        list_sort(list((member_id, purchase_date, item, cal_year, cal_month, cal_day, day_of_week))) AS content
+    FROM purchase_feed GROUP BY file_id)
+QUALIFY file_id <> first_file_id"""
+
 CATEGORIZED_PURCHASES = f"SELECT * FROM {categorised()}"
 
 UNCATEGORIZED_ITEMS = r"""

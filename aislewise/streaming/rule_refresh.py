@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aislewise.defaults import VISIT, VISIT_MODEL
-from aislewise.operators.itemset_updates import updated_itemsets
-from aislewise.operators.itemsets import ITEMSET_DDL, Itemsets, frequent_itemsets, min_count
+from aislewise.operators.itemset_updates import BASELINE_DDL, Baseline
+from aislewise.operators.itemsets import Itemsets
 from aislewise.operators.rules import association_rules
-from aislewise.sources.tables import local_table
 from aislewise.streaming.job import StreamJob
 from aislewise.streaming.merged_table import SEED_BATCH, MergedTable
 
-# The baseline is mined at this fraction of the wanted support, so that it knows the sets about to qualify.
-BASELINE_SLACK = 0.8
 # Updating stops being cheaper than mining once this many lines per baseline visit have arrived.
 MAX_BACKLOG_SHARE = 0.25
 
@@ -47,11 +44,9 @@ class RuleRefresh(StreamJob):
             "member_id bigint, purchase_date date, item string, batch bigint",
             lambda rows: rows.groupBy(*VISIT, "item").agg(F.min("batch").alias("batch")),
         )
-        # The count of the empty set is the number of visits.
-        self.baseline = MergedTable(self.folder / "baseline", ITEMSET_DDL)
+        self.baseline = MergedTable(self.folder / "baseline", BASELINE_DDL)
         self.history = history.select(*VISIT, "item", F.lit(SEED_BATCH).alias("batch"))
         self.model = replace(VISIT_MODEL, min_support=min_support, min_confidence=min_confidence)
-        self.baseline_model = replace(self.model, min_support=min_support * BASELINE_SLACK)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -67,20 +62,16 @@ class RuleRefresh(StreamJob):
         self.table.replace(self._rules(self._update_baseline() or self._mine_everything(batch_id)), batch_id)
 
     def _update_baseline(self) -> Itemsets | None:
-        stored, is_total = self.baseline.read(), F.size("items") == 0
-        baseline = Itemsets(stored.where(~is_total), stored.where(is_total).first().freq)
+        baseline = Baseline.from_rows(self.baseline.read())
         arrived, is_new = self.arrived.read(), F.col("batch") > self.baseline.last_batch()
-        if arrived.where(is_new).count() > MAX_BACKLOG_SHARE * baseline.n_baskets:
+        if arrived.where(is_new).count() > MAX_BACKLOG_SHARE * baseline.itemsets.n_baskets:
             return None
-        old_lines = self.history.unionByName(arrived.where(~is_new))
-        return updated_itemsets(baseline, self.baseline_model.min_support, old_lines, arrived.where(is_new), self.model)
+        return baseline.updated(self.history.unionByName(arrived.where(~is_new)), arrived.where(is_new), self.model)
 
     def _mine_everything(self, batch_id: int) -> Itemsets:
-        baseline = frequent_itemsets(self.history.unionByName(self.arrived.read()), self.baseline_model)
-        total = local_table(self.spark, [([], baseline.n_baskets)], ITEMSET_DDL)
-        self.baseline.replace(baseline.frame.unionByName(total), batch_id)
-        threshold = min_count(self.model.min_support, baseline.n_baskets)
-        return replace(baseline, frame=baseline.frame.where(F.col("freq") >= threshold))
+        baseline = Baseline.mine(self.history.unionByName(self.arrived.read()), self.model)
+        self.baseline.replace(baseline.to_rows(), batch_id)
+        return baseline.frequent(self.model)
 
     def _rules(self, itemsets: Itemsets) -> DataFrame:
         return association_rules(itemsets, self.model.min_confidence)

@@ -73,6 +73,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         delay = timedelta(rng.choice([0, 0, 0, 1, 7, 8, 400, -1]))
         arrival = datetime.combine((line[1] or date(2026, 1, 1)) + delay, rng.choice([time.min, time.max]))
         feed.append((rng.randrange(6), arrival, *line))
+    feed += [(-3, datetime(2026, 2, 1), *row[2:]) for row in reversed(feed) if row[0] == 2]
     history = _lines(rng, 160, date(2024, 1, 1), 731) + [(1, date(1969, 12, 31), "a", 69, 31, 12, 0), (None,) * 7]
     history += [(*row[2:4], "c", *row[5:]) for row in feed[:12]] + [(77, date(2025, 3, 3), None, 2025, 3, 3, 2)]
     # Enough occasional shoppers that one card alone cannot make all subsequences of its history frequent.

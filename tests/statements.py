@@ -16,6 +16,7 @@ STATEMENTS = {
     "parse_purchase_dates": preparation_sql.PARSED_DATES,
     "rows_with_nulls": preparation_sql.ROWS_WITH_NULLS,
     "purchase_quality_profile": preparation_sql.QUALITY_PROFILE,
+    "resent_files": preparation_sql.RESENT_FILES,
     "categorized_purchases": preparation_sql.CATEGORIZED_PURCHASES,
     "uncategorized_items": preparation_sql.UNCATEGORIZED_ITEMS,
     "purchase_calendar": preparation_sql.PURCHASE_CALENDAR,

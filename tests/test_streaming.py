@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from aislewise.defaults import VISIT, BasketModel
 from aislewise.jobs import JOBS
-from aislewise.operators.itemset_updates import updated_itemsets
-from aislewise.operators.itemsets import frequent_itemsets
+from aislewise.operators import itemset_updates
+from aislewise.operators.itemset_updates import Baseline
 from aislewise.plans import streams, streams_sql
 from aislewise.plans.shared_sql import ANY_NULL, PROMOTION
 from aislewise.sources.folders import Location
@@ -126,15 +126,16 @@ def test_a_small_batch_refreshes_the_rules_without_mining_again(spark, tmp_path,
     assert (job.baseline.last_batch(), job.table.last_batch()) == (SEED_BATCH, 0)
 
 
-def test_a_baseline_is_corrected_exactly_or_declared_too_old(spark):
+def test_a_baseline_is_corrected_exactly_or_declared_too_old(spark, monkeypatch):
+    monkeypatch.setattr(itemset_updates, "BASELINE_SLACK", 0.5)
     rng, day = random.Random(0), date(2025, 1, 1)
     old = [(rng.choice([None, *range(150)]), rng.choice([None, day]), rng.choice("aaabbcde")) for _ in range(900)]
     new = [(rng.choice([None, *range(170)]), rng.choice([None, day]), rng.choice([None, *"abcde"])) for _ in range(60)]
     model = BasketModel("visit", VISIT, 0.1, 0.0)
-    baseline = frequent_itemsets(lines_frame(spark, old), BasketModel("visit", VISIT, 0.05, 0.0))
+    baseline = Baseline.from_rows(Baseline.mine(lines_frame(spark, old), model).to_rows())
 
     def update(lines):
-        return updated_itemsets(baseline, 0.05, lines_frame(spark, old), lines_frame(spark, lines), model)
+        return baseline.updated(lines_frame(spark, old), lines_frame(spark, lines), model)
 
     visits = {line[:2]: {other[2] for other in old + new if other[:2] == line[:2]} - {None} for line in old + new}
     threshold = math.ceil(0.1 * len(visits))
@@ -144,6 +145,13 @@ def test_a_baseline_is_corrected_exactly_or_declared_too_old(spark):
     assert update([(member, day, "sudden hit") for member in range(60)]) is None
 
 
+def test_the_slack_is_given_up_where_it_would_admit_every_subset_of_a_house_card(spark):
+    house = [(0, date(2025, 1, day), f"item {n}") for day in range(1, 10) for n in range(40)]
+    lines = lines_frame(spark, house + [(member, None, "item 0") for member in range(1, 92)])
+    baseline = Baseline.mine(lines, BasketModel("visit", VISIT, 0.1, 0.0))
+    assert (baseline.threshold, rows_of(baseline.itemsets.frame)) == (10, [(["item 0"], 100)])
+
+
 def test_a_large_table_collects_changes_and_folds_them_in_later(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merged_table, "ALWAYS_REWRITE_BYTES", 0)
     monkeypatch.setattr(merged_table, "MAX_PENDING_BATCHES", 2)
