@@ -54,12 +54,14 @@ def best_unbought(batches: Batches, mass: np.ndarray, n_codes: int, wanted: int)
             if not len(open_members):
                 break
             offered = np.arange(start, min(start + _CODES_PER_STEP, n_codes))
-            fresh = np.zeros((len(lengths), len(offered)))
             known = odds[start : start + _CODES_PER_STEP]
-            fresh[open_members, : len(known)] = shares[open_members] @ known.T
-            bought = (codes >= start) & (codes <= offered[-1])
-            fresh[buyers[bought], codes[bought] - start] = -1
-            pool = np.hstack([scores[open_members], fresh[open_members]])
+            fresh = np.pad(shares[open_members] @ known.T, ((0, 0), (0, len(offered) - len(known))))
+            ahead = (codes >= start) & np.isin(buyers, open_members)
+            codes, buyers = codes[ahead], buyers[ahead]
+            bought = codes <= offered[-1]
+            fresh[np.searchsorted(open_members, buyers[bought]), codes[bought] - start] = -1
+
+            pool = np.hstack([scores[open_members], fresh])
             pool_codes = np.hstack([picks[open_members], np.tile(offered, (len(open_members), 1))])
             order = np.argsort(-pool, axis=1, kind="stable")[:, :wanted]
             scores[open_members] = np.take_along_axis(pool, order, axis=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import measure
+from aislewise.execution import checkpoint, measure
 
 # This many items of a set are looked up one by one, which is cheap and rejects nearly all false leads.
 _DIRECT_CHECKS = 3
@@ -17,7 +17,7 @@ def contained_sets(baskets: DataFrame, sets: DataFrame, column: str) -> DataFram
     Each set is filed under one anchor, the item of it that the fewest sets share, and meets only baskets
     that hold the anchor. That makes this an equi-join, which finds each match exactly once.
     """
-    members = sets.withColumn("_anchor", F.explode(column))
+    members = checkpoint(sets).withColumn("_anchor", F.explode(column))
     usage = members.groupBy("_anchor").agg(F.count("*").alias("_uses"))
     filed = (
         members.join(usage, "_anchor")

@@ -128,6 +128,7 @@ class NameRecommender:
         nearest = self.index.nearest(self.catalogue.frame, self._depth)
         entries = nearest.drop("rank").withColumn("rounded", F.round("similarity", SCORE_DECIMALS)).toArrow()
         packed = shortlists.arrange(entries, self.catalogue.size, self._depth)
+        # A plain tuple can be unpickled on executors that do not have this library.
         return nearest.sparkSession.sparkContext.broadcast(tuple(packed))
 
     def _fillers(self, carts: DataFrame) -> DataFrame:

@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 
 ITEMSET_DDL = "items array<string>, freq bigint"
 
+# The planner sizes an array as one element and would broadcast the many rules of a large result unasked.
+_MAX_BROADCAST_SETS = 10_000
+
 
 @dataclass(frozen=True)
 class Itemsets:
@@ -123,7 +126,8 @@ def _threshold(encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE) -
 
 def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:
     rows = ((encoded.items.decode(codes), freq) for codes, freq in found.items())
-    return Itemsets(local_table(encoded.blocks.sparkSession, rows, ITEMSET_DDL), encoded.n_baskets)
+    frame = local_table(encoded.blocks.sparkSession, rows, ITEMSET_DDL)
+    return Itemsets(frame if len(found) <= _MAX_BROADCAST_SETS else frame.hint("merge"), encoded.n_baskets)
 
 
 def _fp_growth(lines: DataFrame, model: BasketModel) -> Itemsets:

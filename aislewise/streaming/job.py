@@ -18,10 +18,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.checkpoint = self.folder / "checkpoint"
 
     def start(self, feed: DataFrame, available_now: bool = False) -> StreamingQuery:
         """Start or resume on ``feed`` without blocking. With ``available_now``, stop when it is used up."""
-        writer = self._writer(feed).option("checkpointLocation", (self.folder / "checkpoint").path)
+        writer = self._writer(feed).option("checkpointLocation", self.checkpoint.path)
         return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
@@ -29,6 +30,10 @@ class StreamJob(ABC):
         self.start(feed, available_now=True).awaitTermination()
         return self.result()
 
+    def has_run(self) -> bool:
+        """Whether any batch has been completed."""
+        return bool((self.checkpoint / "commits").children())
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table, as stored."""

@@ -46,7 +46,7 @@ class PromotionStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The table, with any columns that the feed has beyond those of a purchase line."""
-        if not self.table.children():
+        if not self.has_run():
             return local_table(self.spark, [], PROMOTED_DDL)
         return self.spark.read.load(self.table.path, self.sink_format, **self.sink_options)
 

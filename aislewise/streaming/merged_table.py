@@ -62,8 +62,11 @@ class MergedTable:
             self._write(rows, batch_id, "whole")
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch is already part of the table."""
-        return self.last_batch() >= batch_id
+        """Whether the batch is already part of the table. A stream only ever replays its last batch."""
+        last = self.last_batch()
+        if last > batch_id:
+            raise RuntimeError(f"{self.location.path} is at batch {last}, not {batch_id}; was its checkpoint lost?")
+        return last == batch_id
 
     def last_batch(self) -> float:
         """The latest batch that is part of the table; minus infinity for a new table."""

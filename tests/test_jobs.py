@@ -9,7 +9,7 @@ from aislewise.jobs import JOBS
 from aislewise.operators import basket_bitmaps, leading_items, sequences
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, check_each, lines_frame, rows_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, check_each, lines_frame, rows_of, settings
 
 AREAS = sorted({JOBS[name].__module__.rpartition(".")[2] for name in STATEMENTS})
 INEXACT_JOBS = sorted(JOBS.keys() - STATEMENTS.keys())
@@ -50,6 +50,14 @@ def test_routes_beyond_the_size_limits(spark, awkward_dir, area):
     check_area(spark, area, awkward_dir)
 
 
+def test_inexact_jobs_do_not_depend_on_the_route_either(spark, awkward_dir, request):
+    names = ["item_substitutes", "item_category_classifier", "optimized_section_assignment", "item_centrality"]
+    usual = {}
+    check_each(spark, names, lambda name: usual.update({name: rows_of(JOBS[name](spark, awkward_dir))}))
+    request.getfixturevalue("tight_limits")
+    check_each(spark, names, lambda name: assert_same_rows(rows_of(JOBS[name](spark, awkward_dir)), usual[name]))
+
+
 def test_too_many_candidates_hand_over_to_mllib(spark, awkward_dir, monkeypatch, caplog):
     monkeypatch.setattr(basket_bitmaps, "MAX_CANDIDATES", 100)
     monkeypatch.setattr(sequences, "MAX_CANDIDATES", 100)

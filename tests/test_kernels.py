@@ -1,5 +1,7 @@
 """Property tests of the in-task routines. They need no Spark session."""
 
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations, product
 
@@ -8,8 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from aislewise.kernels import bitmaps, mixture, pairs, shortlists, timelines
+from aislewise.kernels import bitmaps, mixture, overlap, pairs, shortlists, swaps, timelines
 from tests.brute_force import all_subset_counts, follows
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
@@ -47,6 +50,12 @@ def summed(output):
     return +totals
 
 
+def test_kernels_can_be_loaded_where_the_library_is_not_installed(tmp_path):
+    payload = cloudpickle.dumps([bitmaps, mixture, overlap, pairs, shortlists, swaps, timelines])
+    program = "import pickle, sys; sys.modules['aislewise'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", program], input=payload, cwd=tmp_path, check=True, timeout=120)
+
+
 @given(some_baskets(WORD_EDGES))
 def test_masks_turn_back_into_their_baskets(baskets):
     output = bitmaps.list_bits(batches(key=range(len(baskets)), **mask_columns(baskets)), 1)

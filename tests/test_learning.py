@@ -1,5 +1,6 @@
 """The learnt models, judged on held-out data or against brute force."""
 
+import logging
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -7,9 +8,11 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from aislewise.kernels import overlap
 from aislewise.operators import tastes
 from aislewise.operators.classifier import predict_categories
 from aislewise.operators.forecast import forecast_month
+from aislewise.operators.peers import similar_members
 from aislewise.operators.segments import member_segments
 from aislewise.operators.substitutes import item_substitutes
 from aislewise.plans import learning
@@ -43,6 +46,16 @@ def test_similar_members_are_nearly_the_most_similar(spark, data_dir):
     assert sum(value >= best[place[member]] - 0.1 for member, _, value in rows) >= 0.93 * (best >= 0.5).sum()
 
 
+def test_passes_are_added_until_the_audit_is_met(spark, monkeypatch, caplog):
+    monkeypatch.setattr(overlap, "_BLOCK_BASKETS", 2)
+    baskets = {2 * pair + side: [f"{pair} a", f"{pair} b", f"{pair} {side}"] for pair in range(60) for side in (0, 1)}
+    lines = lines_frame(spark, [(member, None, item) for member, items in baskets.items() for item in items])
+    with caplog.at_level(logging.INFO, "aislewise"):
+        rows = rows_of(similar_members(lines, recall=1.0))
+    assert sorted(rows) == [(member, member ^ 1, 0.5) for member in baskets]
+    assert "After 2 passes" in caplog.text
+
+
 def checked_taste_picks(spark, data_dir):
     bought = baskets_of(data_dir, "member_id", f"{KNOWN} AND purchase_date < '2025-07-01'")
     items = set().union(*bought.values())

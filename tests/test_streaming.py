@@ -169,3 +169,5 @@ def test_a_large_table_collects_changes_and_folds_them_in_later(spark, tmp_path,
     kinds = [version.name.split("-")[1] for version in table.location.children() if version.is_complete()]
     assert kinds == ["whole", "changes", "changes", "whole", "changes"]
     assert table.superseded() == table.location.children()[:-2]
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.add(local_table(spark, [], schema), 0)
