@@ -25,9 +25,11 @@ class BasketModel:
             raise ValueError(f"min_confidence must be between 0 and 1, got {self.min_confidence}")
 
 
+# The standard thresholds for baskets of one visit and for all that a member ever bought.
 VISIT_MODEL = BasketModel("visit", VISIT, min_support=0.003, min_confidence=0.05)
 MEMBER_MODEL = BasketModel("member", MEMBER, min_support=0.01, min_confidence=0.3)
 
+# The hashed slots for the words of item names, and the items recommended when a request does not say.
 FEATURE_SLOTS = 100
 RECOMMENDATIONS = 2
 

@@ -31,6 +31,7 @@ def pair_sums(rows: DataFrame, n_codes: int) -> DataFrame:
     lists = [name for name in ("codes", "units") if name in rows.columns]
     rows = rows.select(*lists, "anchors" if "anchors" in rows.columns else F.size("codes").alias("anchors"))
     if n_codes > STRIPE_ITEMS:
+        # The checkpoint also fixes the order within each list, so a retried task cuts the same stripes.
         rows = checkpoint(rows)
         is_large = F.col("anchors") > STRIPE_ITEMS
         starts = F.explode(F.sequence(F.lit(0), F.col("anchors") - 1, F.lit(STRIPE_ITEMS)))
@@ -122,8 +123,8 @@ def added_pair_counts(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         catalogue.encode(lines)
         .groupBy(*VISIT)
         .agg(F.collect_set("code").alias("held"), F.collect_set(F.when(F.col("is_old"), F.col("code"))).alias("old"))
-        .withColumn("new", F.sort_array(F.array_except("held", "old")))
-        .select(F.concat("new", F.sort_array("old")).alias("codes"), F.size("new").alias("anchors"))
+        .withColumn("new", F.array_except("held", "old"))
+        .select(F.concat("new", "old").alias("codes"), F.size("new").alias("anchors"))
     )
     sums = pair_sums(visits, catalogue.size).where(F.col("code_a") < F.col("code_b"))
     return with_item_names(sums, catalogue).select("item_a", "item_b", F.col("n").alias("n_visits"))
@@ -141,8 +142,7 @@ def history_pair_counts(lines: DataFrame) -> DataFrame:
         .groupBy("member_id", "code")
         .agg(F.count("*").alias("units"))
         .groupBy("member_id")
-        .agg(F.sort_array(F.collect_list(F.struct("code", "units"))).alias("entries"))
-        .select(F.col("entries.code").alias("codes"), F.col("entries.units").alias("units"))
+        .agg(F.collect_list("code").alias("codes"), F.collect_list("units").alias("units"))
     )
     return with_item_names(pair_sums(histories, catalogue.size), catalogue).select(
         "item_a", "item_b", F.concat_ws(",", "item_a", "item_b").alias("item_pair"), F.col("n").alias("n_pairs")

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from aislewise.operators.itemsets import Itemsets
 from aislewise.operators.ranking import top_k
 
+# The sections of a suggested layout.
+CENTRE = "Central Placement"
+CHECKOUTS = "Near Checkouts"
+ADJACENT = "Near Each Other"
+CORNERS = "Low Priority Corners"
+
 
 def priority_lists(itemsets: Itemsets, k: int = 10) -> DataFrame:
     """``(priority, rank, items, freq)``: the ``k`` sets of ``high`` and of ``low`` frequency. They may overlap."""
@@ -34,12 +40,12 @@ def suggested_layout(itemsets: Itemsets, k: int = 10, central: int = 5) -> DataF
     def placed(sets: DataFrame, section: Column, next_items: Column) -> DataFrame:
         return sets.select(section.alias("section"), "rank", "items", next_items.alias("next_items"))
 
-    prominent = F.when(F.col("rank") <= central, "Central Placement").otherwise("Near Checkouts")
+    prominent = F.when(F.col("rank") <= central, CENTRE).otherwise(CHECKOUTS)
     successor = F.lead("items").over(Window.orderBy("rank"))
     return (
         placed(high, prominent, F.lit(None))
-        .union(placed(high, F.lit("Near Each Other"), successor).where(F.isnotnull("next_items")))
-        .union(placed(low, F.lit("Low Priority Corners"), F.lit(None)))
+        .union(placed(high, F.lit(ADJACENT), successor).where(F.isnotnull("next_items")))
+        .union(placed(low, F.lit(CORNERS), F.lit(None)))
     )
 
 

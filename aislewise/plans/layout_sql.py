@@ -32,7 +32,7 @@ SELECT layout_id, section_name, count(item) AS n_items, count(item) FILTER (n IS
 FROM placed LEFT JOIN (SELECT item, count(*) AS n FROM purchase_lines GROUP BY item) USING (item) GROUP BY ALL"""
 
 PAIR_COVERAGE = f"""
-WITH {_FREQUENT}, placed AS ({SECTION_ITEMS}),
+WITH {_FREQUENT}, placed AS (SELECT DISTINCT * FROM ({SECTION_ITEMS})),
 found AS (
     SELECT x.layout_id, a, b, n, bool_or(x.section_name IS NOT DISTINCT FROM y.section_name) AS together
     FROM frequent JOIN placed x ON x.item = a JOIN placed y ON y.item = b AND y.layout_id = x.layout_id
