@@ -1,11 +1,11 @@
-"""Running kernels as column functions in bounded memory, and drawing bounded samples."""
+"""Running kernels as column functions in bounded memory."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -41,11 +41,3 @@ def apply_kernel(kernel: Kernel, values: Column | str, result_type: str, block_s
 def whole_text(text: str = "text") -> Column:
     """A text column as kernels read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
-
-
-def bounded_sample(frame: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
-    """At most ``size`` rows, chosen and ordered by a hash of their unique ``key``, so that reruns agree."""
-    n_rows = frame.count() if n_rows is None else n_rows
-    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 52)) / (1 << 52)
-    # Thinning first keeps every task from sending its own ``size`` rows to one place.
-    return frame.where(draw < (1.25 * size + 64) / max(n_rows, 1)).orderBy(draw, key).limit(size)

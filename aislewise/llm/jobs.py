@@ -6,15 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.batching import limit_batches
+from aislewise.llm.embedding_dedup import similar_embeddings
+from aislewise.llm.jaccard_join import near_duplicates
 from aislewise.llm.language_model import HiddenMarkovModel
+from aislewise.llm.mixing import mix_sources, tempered_targets
+from aislewise.llm.nearest_neighbors import ProjectionIndex
+from aislewise.llm.personal_data import PATTERN_KINDS, PersonalDataFinder
 from aislewise.llm.repeats import remove_repeats
+from aislewise.llm.starter_spans import starter_spans
+from aislewise.llm.starter_urls import starter_urls
 from aislewise.llm.tokenizer import BytePairTokenizer
+from aislewise.llm.toxicity import REJECT_FROM, ToxicityModel
+from aislewise.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
 from aislewise.sources.tables import read_table
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    search = ProjectionIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+    return search.neighbors.withColumn("audited_recall", F.lit(search.recall))
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a hidden Markov model learnt from four fifths of them."""
-    docs = _documents(spark, data_dir)
+    docs = _table(spark, data_dir, "documents")
     model = HiddenMarkovModel.fit(docs.where(~_held_out(5)))
     return model.score(docs).select(
         "doc_id",
@@ -27,10 +51,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document. The counts and the digest cover the spans that patterns prove."""
+    finder = PersonalDataFinder.fit(starter_spans(spark))
+    proven = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return finder.find(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(_span_list(proven), 256).alias("base_sha256"),
+        _span_list(F.col("spans")).alias("spans"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of both results."""
     tokenizer = BytePairTokenizer.from_file()
-    encoded = tokenizer.encode(_documents(spark, data_dir).select("doc_id", "text"), packed=True)
+    encoded = tokenizer.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), packed=True)
     return tokenizer.decode(encoded.drop("text")).select(
         "doc_id",
         "n_tokens",
@@ -41,14 +81,59 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has, and report what is left of every document."""
-    cleaned = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links, by five-word shingles."""
+    return near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of two thirds of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~_held_out(3)))
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(3).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= REJECT_FROM).cast("int").alias("predicted"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by the longest fitting rule, or else by the model."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), UrlModel.fit(starter_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its slot in a mixture that holds back oversized sources."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_targets(docs))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.95 or more, and keep one of each connected group."""
+    return similar_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     limit_batches(spark)
-    return read_table(spark, data_dir, "documents")
+    return read_table(spark, data_dir, name)
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` joined by commas: first the kinds that have a pattern, in their order, then by start."""
+
+    def entry(span: Column) -> Column:
+        place = F.nullif(F.array_position(F.lit(list(PATTERN_KINDS)), span["kind"]), F.lit(0))
+        text = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        return F.struct(F.coalesce(place, F.lit(len(PATTERN_KINDS) + 1)), span["kind"], span["start"], text.alias("text"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
 
 def _held_out(n_folds: int) -> Column:

@@ -27,17 +27,18 @@ def forward(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, belief
 
 def forward_backward(
     chains: Lockstep, start: np.ndarray, transitions: np.ndarray, likelihoods: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each state given the whole chain, and the expected number of each transition."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The probability of each state given the whole chain, the expected number of each transition, and the scales."""
     posteriors = likelihoods.copy()
-    ahead = likelihoods / forward(chains, start, transitions, posteriors)[:, None]
+    scales = forward(chains, start, transitions, posteriors)
+    ahead = likelihoods / scales[:, None]
     flows = np.zeros(transitions.shape)
     for before, now in reversed(chains.moves()):
         flows += posteriors[before].T @ ahead[now]
         backward = ahead[now] @ transitions.T
         ahead[before] *= backward
         posteriors[before] *= backward
-    return posteriors, flows * transitions
+    return posteriors, flows * transitions, scales
 
 
 def viterbi(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, scores: np.ndarray) -> np.ndarray:

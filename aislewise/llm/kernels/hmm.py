@@ -136,7 +136,7 @@ def expected_counts(batches: Batches, model: Parameters) -> Batches:
             remaining = np.repeat(lengths, n_spans) - TRAINING_SPAN * positions(n_spans)
             chains = Lockstep(np.minimum(remaining, TRAINING_SPAN))
             symbols = data.view("<u2")[chains.index].astype(np.intp)
-            posteriors, flows = forward_backward(chains, start, transitions, emissions.take(symbols, axis=0))
+            posteriors, flows, _ = forward_backward(chains, start, transitions, emissions.take(symbols, axis=0))
             counts[0] += posteriors[chains.steps[0]].sum(axis=0)
             counts[1 : n_states + 1] += flows
             for state in range(n_states):
