@@ -81,7 +81,8 @@ def _example(random: Random) -> tuple[str, list[dict]]:
     before, after = _filler(random), _filler(random)
     if random.random() < 0.4:
         return " ".join([*before, _filled(random.choice(HARMLESS), random), *after]), []
-    kind = random.choice(list(KINDS))
+    # Keys and passwords differ far more from each other than the values of any other kind.
+    kind = random.choice([*KINDS, "secret", "secret"])
     cues, free_forms, cued_forms = KINDS[kind]
     form = random.choice(free_forms + cued_forms)
     cue = random.choice(cues) if form in cued_forms or random.random() < 0.3 else ""

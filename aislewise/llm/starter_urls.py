@@ -28,6 +28,8 @@ ORDINARY_WORDS = (
 # Words that both kinds of site use.
 NEUTRAL_WORDS = "best top my the free cheap win club hub zone now 24 shop farm".split()
 
+_DOMAINS = ["example.com", "example.org", "example.net", "example", "test", "invalid"]
+
 
 def starter_urls(spark: SparkSession, n_examples: int = 3000, seed: int = 0) -> DataFrame:
     """``(url, blocked)``. The two classes differ only in an unwanted word in the host or in the path."""
@@ -50,4 +52,4 @@ def _url(random: Random, blocked: bool) -> str:
     site = random.choice(["", "", "www.", "m.", "blog."]) + random.choice(["-", "-", ""]).join(name)
     language = random.choice([[], ["en"], ["de"], ["fr"], ["es"]])
     page = random.choice(["", "{}", "{}/", "{}.html", "index.php"]).format(random.randrange(10 ** random.randint(1, 5)))
-    return "/".join([f"https://{site}.example.{random.choice(['com', 'org', 'net'])}", *language, *folders, page])
+    return "/".join([f"https://{site}.{random.choice(_DOMAINS)}", *language, *folders, page])

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import checkpoint_with
-from aislewise.llm.rows import packed, unpacked
 
 ALLOW, BLOCK = "allow", "block"
 N_SLOTS = 1 << 15
-GRAM_LENGTHS = (3, 4, 5)
+GRAM_LENGTHS = (4, 5)
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -30,6 +29,13 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
+    def fits(self, host: Column, path: Column) -> Column:
+        return F.concat(F.lit("."), host).endswith(f".{self.host.lower()}") & path.startswith(self.path)
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -67,7 +73,7 @@ class UrlModel:
 
         def chance(slots: Column) -> Column:
             total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + F.get(weights, slot))
-            return 1 / (1 + F.exp(-self.intercept - total / F.sqrt(F.size(slots))))
+            return 1 / (1 + F.exp(-self.intercept - total / F.sqrt(F.greatest(F.size(slots), F.lit(1)))))
 
         return F.transform(F.array(_slots(host, path)), chance)[0]
 
@@ -80,34 +86,32 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), bl
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict is either {ALLOW} or {BLOCK}")
-    located = packed(pages, *host_and_path(F.col("url")))
     host, path = F.col("host"), F.col("path")
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    winner = F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-    judged = located.withColumns({"winner": winner, "chance": model.block_chance(host, path)})
-    verdict = F.coalesce("winner.verdict", F.when(F.col("chance") >= block_from, BLOCK).otherwise(ALLOW))
-    return unpacked(
-        judged, host=host, path=path, rule=F.col("winner.name"), verdict=verdict, block_chance=F.col("chance")
+    by_length = sorted(rules, key=lambda rule: -len(rule.name))
+
+    def of_winner(field: str) -> Column:
+        values = (F.when(rule.fits(host, path), getattr(rule, field)) for rule in by_length)
+        return F.coalesce(*values, F.lit(None).cast("string"))
+
+    by_model = F.when(F.col("block_chance") >= block_from, BLOCK).otherwise(ALLOW)
+    return (
+        pages.withColumns(dict(zip(["host", "path"], host_and_path(F.col("url")))))
+        .withColumns({"rule": of_winner("name"), "block_chance": model.block_chance(host, path)})
+        .withColumn("verdict", F.coalesce(of_winner("verdict"), by_model))
     )
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://``, with the host's A-Z in lower case. Both are empty for null or without it."""
     host, path = (F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _PARTS, group) for group in (1, 2))
-    return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
+    return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
 def _slots(host: Column, path: Column) -> Column:
     """The different slots of the n-grams. Signs become spaces, so a word looks the same wherever it stands."""
 
     def hashed(part: Column, name: str, length: int) -> Column:
-        spaced = F.concat(F.lit("  "), F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+        spaced = F.regexp_replace(F.concat(F.lit(" "), F.lower(part), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
         grams = F.regexp_extract_all(spaced, F.lit(f"(?=(.{{{length}}}))"), 1)
         return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(name), gram), F.lit(N_SLOTS)))
 
