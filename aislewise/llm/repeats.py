@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import measure, scratch_table
+from aislewise.execution import scratch_table
 from aislewise.llm.batching import apply_kernel, whole_text
+from aislewise.llm.joins import split_by_ids, with_group_facts
 from aislewise.llm.kernels import recompression
+from aislewise.llm.rows import packed, text_key, unpacked
 
 WINDOW = 50
 
 _DOCUMENT = ["doc_id", "text_key"]
+_STRETCH = [*_DOCUMENT, "first", "n_windows"]
 _FINGERPRINT = ["high", "low"]
 
 
@@ -26,73 +28,51 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     null and has no words. Rows with the same id never cut each other, and a row without an id neither cuts nor
     is cut.
     """
-    found = _per_document(repeated_stretches(docs, window)).alias("found")
-    rows = docs.alias("docs")
-    matches = (F.col("docs.doc_id") == F.col("found.doc_id")) & (_text_key("docs.text") == F.col("found.text_key"))
-    listed = F.struct(whole_text("docs.text").alias("text"), F.col("found.stretches"))
+    found = _per_document(repeated_stretches(docs, window))
+    affected, others = split_by_ids(packed(docs, F.col("doc_id").cast("long"), text_key()), found, "doc_id")
+    rows = affected.join(found, _DOCUMENT, "left").unionByName(others, allowMissingColumns=True)
+    listed = F.struct(whole_text("doc.text").alias("text"), "stretches")
     kind = "struct<text: string, n_words: bigint, n_removed: bigint>"
-    result = apply_kernel(partial(recompression.cut, window=window), listed, kind)
-    both = rows.join(found, matches, "left").select(F.struct("docs.*").alias("doc"), result.alias("cut"))
-    doc = F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), F.col("cut.text")))
-    for count in ("n_words", "n_removed"):
-        doc = doc.withField(count, F.col("cut")[count])
-    return both.select(doc.alias("doc")).select("doc.*")
+    cut = rows.withColumn("cut", apply_kernel(partial(recompression.cut, window=window), listed, kind))
+    text = F.when(F.col("doc.text").isNotNull(), F.col("cut.text"))
+    return unpacked(cut, text=text, n_words=F.col("cut.n_words"), n_removed=F.col("cut.n_removed"))
 
 
 def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, text_key, first, n_windows)``: consecutive windows, from word ``first`` on, that are repeats.
 
     Recompression gives equal windows the same high-level symbol as their anchor, and a *stretch* of consecutive
-    windows mostly shares one. So only stretches are shuffled, some fifteen times fewer than windows, and only
+    windows mostly shares one. So only stretches are shuffled, some ten times fewer than windows, and only
     those whose anchor is in two documents are candidates. They are verified by 128-bit fingerprints of their
     words: first whole, which settles all copies, and then window by window where an anchor has different
-    surroundings. ``text_key`` is a hash that tells texts with one id apart.
+    surroundings.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), _text_key("text").alias("text_key"), whole_text().alias("text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(), whole_text().alias("text")).dropna(subset="doc_id")
     stretches = scratch_table(
         texts.mapInArrow(partial(recompression.stretches, window=window), recompression.STRETCH_SCHEMA)
     )
+    earliest, is_repeat = F.min("doc_id"), F.col("earliest") < F.col("doc_id")
     candidates = scratch_table(
-        _shared(stretches, ["anchor"], varied=F.min("low") != F.max("low")).drop("anchor", "earliest")
-    )
-    compared = scratch_table(
-        _shared(candidates, _FINGERPRINT, "left").select(
-            *_DOCUMENT, "first", "n_windows", "varied", _is_repeat().alias("is_repeat")
+        with_group_facts(
+            stretches, ["anchor"], earliest=earliest, latest=F.max("doc_id"), least=F.min("low"), most=F.max("low")
         )
+        .where(F.col("earliest") < F.col("latest"))
+        .select(*_STRETCH, *_FINGERPRINT, (F.col("least") != F.col("most")).alias("varied"))
     )
-    undecided = _per_document(compared.where(F.col("varied") & ~F.col("is_repeat")))
+    compared = scratch_table(with_group_facts(candidates, _FINGERPRINT, earliest=earliest).drop(*_FINGERPRINT))
+
+    undecided = _per_document(compared.where(F.col("varied") & ~is_repeat))
+    listed = split_by_ids(texts, undecided, "doc_id")[0].join(undecided, _DOCUMENT)
     windows = scratch_table(
-        texts.join(undecided, _DOCUMENT).mapInArrow(
-            partial(recompression.windows, window=window), recompression.WINDOW_SCHEMA
-        )
+        listed.mapInArrow(partial(recompression.windows, window=window), recompression.WINDOW_SCHEMA)
     )
-    single = _shared(windows, _FINGERPRINT).where(_is_repeat()).select(*_DOCUMENT, "first", F.lit(1))
-    return compared.where("is_repeat").select(*_DOCUMENT, "first", "n_windows").union(single)
-
-
-def _shared(rows: DataFrame, key: Sequence[str], how: str = "inner", **more: Column) -> DataFrame:
-    """Join rows with the ``earliest`` document of each key that several documents have.
-
-    A key in a third of all documents is reduced before the shuffle, and its rows are never gathered.
-    """
-    facts = {"earliest": F.min("doc_id"), "latest": F.max("doc_id"), **more}
-    keys = rows.groupBy(*key).agg(*(value.alias(name) for name, value in facts.items()))
-    return rows.join(measure(keys.where(F.col("earliest") < F.col("latest")).drop("latest")).lookup, list(key), how)
-
-
-def _is_repeat() -> Column:
-    return F.coalesce(F.col("earliest") < F.col("doc_id"), F.lit(False))
+    single = with_group_facts(windows, _FINGERPRINT, earliest=earliest).withColumn("n_windows", F.lit(1))
+    return compared.where(is_repeat).select(*_STRETCH).union(single.where(is_repeat).select(*_STRETCH))
 
 
 def _per_document(stretches: DataFrame) -> DataFrame:
-    """Each document's stretches as one list, which is never longer than its text; ready to be joined."""
-    listed = F.collect_list(F.struct("first", "n_windows")).alias("stretches")
-    return measure(stretches.groupBy(*_DOCUMENT).agg(listed)).lookup
-
-
-def _text_key(text: str) -> Column:
-    return F.xxhash64(F.col(text).cast("string"))
+    """Each document's stretches as one list, which is never longer than its text."""
+    listed = F.collect_set(F.struct("first", "n_windows")).alias("stretches")
+    return scratch_table(stretches.groupBy(*_DOCUMENT).agg(listed))
