@@ -1,4 +1,4 @@
-"""Daily demand per category, as a level times factors for month, weekday and first of the month."""
+"""Daily demand per category, as a moving level times factors for month, weekday and first of the month."""
 
 from __future__ import annotations
 
@@ -21,66 +21,78 @@ _FACTORS = (
     (("category", "month"), 300),
     (("category", "weekday"), 2000),
 )
-_LEVEL = (("category",), 0)
-_LEVEL_HALF_LIFE_DAYS = 120
-# A day with this many times the lines of the median day is a bulk load or a wrong date, not demand.
-_FREAK_DAY_FACTOR = 8
+_SHARE = (("category",), 0)
+_LEVEL_REACH_MONTHS = 6
+_RECENCY_HALF_LIFE_DAYS = 60
+# A day this many times above or below what is usual counts half, and one further off ever less.
+_DOUBTFUL_RATIO = 4
 
 
 def forecast_month(lines: DataFrame, taxonomy: DataFrame, start: date = FORECAST_START) -> DataFrame:
     """``(category, forecast_date, actual_lines, forecast_lines)`` from ``start`` to the end of its month.
 
-    Only earlier lines are learnt from. Each factor is the ratio of the actual to the so far expected lines
-    on the trading days it applies to, and the level is set last, with recent days weighing most. All of this
-    works on one row per category and day, so only the first count depends on the number of lines.
+    Every earlier trading day is learnt from, and nothing later. The store's level is a moving median over months,
+    which follows growth and sudden steps but not seasons. Each factor is the ratio of the actual lines to those
+    expected so far, so thinly traded periods have little say. The level to go on from is set last, by recent and
+    busy days most. All of this works on one row per category and day.
     """
     daily = checkpoint(daily_category_counts(lines.where(F.isnotnull("purchase_date")), taxonomy))
-    is_past = F.col("purchase_date") < start
     grid = _category_days(daily, start).withColumns(
         {
             "weekday": F.dayofweek("purchase_date"),
             "month": F.month("purchase_date"),
             "is_first": F.dayofmonth("purchase_date") == 1,
-            "weight": is_past.cast("double"),
-            "expected": F.lit(1.0),
+            "expected": F.coalesce("level", F.lit(1.0)),
         }
     )
-    for group, prior in (_LEVEL, *_FACTORS):
-        grid = grid.withColumn("expected", _refitted(group, prior))
-    latest = F.max(F.when(is_past, F.col("purchase_date"))).over(Window.partitionBy("category"))
-    recency = F.when(is_past, F.pow(0.5, F.datediff(latest, "purchase_date") / _LEVEL_HALF_LIFE_DAYS))
+    for group, prior in (_SHARE, *_FACTORS):
+        grid = grid.withColumn("expected", _refitted(group, prior, "trust"))
     return (
-        grid.withColumn("weight", recency)
-        .select("category", "purchase_date", "n_lines", _refitted(*_LEVEL))
-        .where(~is_past)
+        grid.withColumn("expected", F.col("expected") / F.coalesce("level", F.lit(1.0)))
+        .select("category", "purchase_date", "n_lines", _refitted(*_SHARE, "relevance"))
+        .where(F.col("purchase_date") >= start)
         .toDF("category", "forecast_date", "actual_lines", "forecast_lines")
     )
 
 
 def _category_days(daily: DataFrame, start: date) -> DataFrame:
-    """Lines, zeros included, of each known category on each ordinary trading day and each day to forecast."""
+    """Lines, zeros included, of each known category on each trading day and each day to forecast."""
     past = daily.where(F.col("purchase_date") < start)
-    trading_days = (
-        past.groupBy("purchase_date")
-        .agg(F.sum("n_lines").alias("total"))
-        .withColumn("usual", F.median("total").over(Window.partitionBy()))
-        .where(F.col("total") <= _FREAK_DAY_FACTOR * F.col("usual"))
-        .select(F.collect_list("purchase_date"))
-    )
+    coming = F.explode(F.sequence(F.lit(start), F.last_day(F.lit(start)))).alias("purchase_date")
+    days = _trading_days(past).unionByName(daily.sparkSession.range(1).select(coming), allowMissingColumns=True)
     return (
         past.select("category")
         .distinct()
-        .withColumn("days", F.concat(trading_days.scalar(), F.sequence(F.lit(start), F.last_day(F.lit(start)))))
-        .select("category", F.explode("days").alias("purchase_date"))
+        .withColumn("days", days.select(F.collect_list(F.struct("*"))).scalar())
+        .select("category", F.inline("days"))
         .join(daily, ["category", "purchase_date"], "left")
         .fillna({"n_lines": 0})
     )
 
 
-def _refitted(group: tuple[str, ...], prior: float) -> Column:
+def _trading_days(past: DataFrame) -> DataFrame:
+    """Each day's ``level``, its weight for the factors (``trust``) and for the latest level (``relevance``)."""
+    month_no = (12 * F.year("purchase_date") + F.month("purchase_date")).alias("month_no")
+    totals = past.groupBy("purchase_date", month_no).agg(F.sum("n_lines").alias("total"))
+    around = Window.orderBy("month_no").rangeBetween(-_LEVEL_REACH_MONTHS, _LEVEL_REACH_MONTHS)
+    months = totals.groupBy("month_no").agg(F.median("total").alias("usual"))
+    age = F.datediff(F.max("purchase_date").over(Window.partitionBy()), "purchase_date")
+    relevance = _plausibility("usual") * F.col("usual") * F.pow(0.5, age / _RECENCY_HALF_LIFE_DAYS)
+    return totals.join(months.withColumn("level", F.percentile("usual", 0.5).over(around)), "month_no").select(
+        "purchase_date", "level", _plausibility("level").alias("trust"), relevance.alias("relevance")
+    )
+
+
+def _plausibility(yardstick: str) -> Column:
+    """Nearly 1 for an ordinary day; it falls smoothly for bulk loads and for days made of a few wrong dates."""
+    ratio = F.col("total") / F.col(yardstick)
+    return 1 / (1 + F.pow(F.greatest(ratio, 1 / ratio) / _DOUBTFUL_RATIO, 4))
+
+
+def _refitted(group: tuple[str, ...], prior: float, weight: str) -> Column:
     """``expected``, scaled so that its weighted sum over the group matches that of ``n_lines``."""
     actual, expected = (
-        F.sum(F.col("weight") * F.col(name)).over(Window.partitionBy(*group)) + prior
+        or_zero(F.sum(F.col(weight) * F.col(name)).over(Window.partitionBy(*group))) + prior
         for name in ("n_lines", "expected")
     )
     return or_zero(F.try_divide(F.col("expected") * actual, expected))
