@@ -100,17 +100,8 @@ class ItemVectors:
     def of_names(cls, lines: DataFrame, slots: int | None = FEATURE_SLOTS) -> ItemVectors:
         """The TF-IDF vectors of the items sold in ``lines``. They are not normalised."""
         catalogue = Catalogue.of_lines(lines)
-        return cls._stored(catalogue, term_weights(catalogue.frame, slots))
-
-    @classmethod
-    def of_weights(cls, catalogue: Catalogue, weights: DataFrame) -> ItemVectors:
-        """Vectors from any rows of ``(code, term, weight)``."""
-        weights = checkpoint(weights)
-        return cls._stored(catalogue, weights.join(weights.groupBy("term").agg(F.count("*").alias("holders")), "term"))
-
-    @classmethod
-    def _stored(cls, catalogue: Catalogue, postings: DataFrame) -> ItemVectors:
-        postings = postings.where(F.col("weight") > 0).select("code", "term", "weight", "holders")
+        weights = term_weights(catalogue.frame, slots)
+        postings = weights.where(F.col("weight") > 0).select("code", "term", "weight", "holders")
         stored, found = checkpoint_with(postings, most=or_zero(F.max("holders")))
         return cls(catalogue, stored, found["most"])
 

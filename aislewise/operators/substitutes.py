@@ -7,36 +7,29 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import checkpoint, measure
 from aislewise.operators.cooccurrence import Cooccurrence
-from aislewise.operators.features import ItemVectors
-from aislewise.operators.neighbors import MAX_COMMON_TERMS, NeighborIndex, best_matches
+from aislewise.operators.neighbors import by_similarity
 from aislewise.operators.ranking import top_k_per_group
+from aislewise.operators.similarity import dot_products
 
 # Two items attract each other if their shared visits exceed chance by this many standard deviations.
 _SIGNIFICANCE = 2.0
 # Added to each squared vector length, so that two items with one weak companion each are not called equal.
 _DOUBT = 0.5
-# Weights are rounded to this many steps. Items with equal weights share a shelf in the neighbour index.
-_WEIGHT_STEPS = 8
 
 
 def item_substitutes(lines: DataFrame, k: int = 5) -> DataFrame:
     """``(item, rank, substitute, similarity)`` for each item's ``k`` best replacements.
 
-    An item is described by the few companions that it attracts most, weighted by the log of their lift, and
+    An item is described by all the companions that it attracts, weighted by the log of their lift, and
     ``similarity`` is about the cosine of two such descriptions. Complements, such as pasta and sauce, have
     similar descriptions too, but they attract each other and are ruled out by that.
     """
     counts = Cooccurrence.count(lines)
     catalogue = counts.catalogue
     attractions = checkpoint(_attractions(counts))
-    index = NeighborIndex.build(ItemVectors.of_weights(catalogue, _descriptions(attractions)))
-
-    # Asking for one more match per complement leaves the true best k once the complements are removed.
-    seekers = attractions.groupBy("code").agg((F.count("*") + k).alias("wanted")).withColumn("cart", F.col("code"))
-    complements = attractions.select(F.col("code").alias("cart"), "other")
-    matches = index.matches(seekers).where(F.col("cart") != F.col("other"))
-    best = best_matches(matches.join(complements, complements.columns, "left_anti").withColumn("wanted", F.lit(k)))
-    named = catalogue.decode(catalogue.decode(best, "cart", item="item"), "other", substitute="item")
+    alike = dot_products(checkpoint(_descriptions(attractions)))
+    best = top_k_per_group(alike.join(attractions, ["code", "other"], "left_anti"), ["code"], by_similarity(), k)
+    named = catalogue.decode(catalogue.decode(best, item="item"), "other", substitute="item")
     return named.select("item", "rank", "substitute", "similarity")
 
 
@@ -55,7 +48,8 @@ def _attractions(counts: Cooccurrence) -> DataFrame:
 
 
 def _descriptions(attractions: DataFrame) -> DataFrame:
-    strongest = top_k_per_group(attractions, ["code"], [F.desc("log_lift"), "other"], MAX_COMMON_TERMS)
+    """One posting per item and companion, with the number of ``holders`` that have the companion."""
     length = F.sqrt(F.sum(F.pow("log_lift", 2)).over(Window.partitionBy("code")) + _DOUBT)
-    weight = F.round(F.col("log_lift") / length * _WEIGHT_STEPS) / _WEIGHT_STEPS
-    return strongest.select("code", F.col("other").alias("term"), weight.alias("weight"))
+    holders = measure(attractions.groupBy(F.col("other").alias("term")).agg(F.count("*").alias("holders")))
+    weighted = attractions.select("code", F.col("other").alias("term"), (F.col("log_lift") / length).alias("weight"))
+    return weighted.join(holders.lookup, "term")
