@@ -1,6 +1,7 @@
 """Sufficient statistics and recommendations for a mixture of tastes over member baskets.
 
-``mass`` has one row per item code and one column per taste: the expected buyers of the item with that taste.
+A batch has ``member_id``, ``codes``, and then the log-likelihood of each taste. A page of the model, ``odds``, has
+one row for each item code from ``first`` on, with the item's probability under each taste.
 """
 
 from __future__ import annotations
@@ -10,52 +11,55 @@ import pyarrow as pa
 
 from aislewise.kernels.batches import Batches, flatten, in_blocks, owners
 
-MASS_SCHEMA = "code bigint, taste bigint, mass double"
-PICK_SCHEMA = "member_id bigint, rank bigint, code int, score double"
+PICK_SCHEMA = "member_id bigint, code int, score double"
 
-# Larger baskets are scaled down to this many items, so that a house card cannot claim a taste of its own.
-_FULL_BASKET = 30
+# Every basket's items weigh 1 / (1 + size / this), so that a house card cannot claim a taste of its own.
+_HALF_WEIGHT_SIZE = 30
 _BLOCK_MEMBERS = 1 << 13
 _CODES_PER_STEP = 64
 
 
-def expected_mass(batches: Batches, mass: np.ndarray) -> Batches:
+def taste_names(n_tastes: int) -> list[str]:
+    return [f"taste_{number}" for number in range(n_tastes)]
+
+
+def add_evidence(batches: Batches, first: int, odds: np.ndarray) -> Batches:
+    """Add to each taste's log-likelihood that of the basket's items on this page."""
+    log_odds = np.log(odds).T
+    for batch in batches:
+        codes, buyers = _on_page(batch, first, len(odds))
+        sums = (np.bincount(buyers, column[codes], len(batch)) for column in log_odds)
+        fits = [so_far.to_numpy() + added for so_far, added in zip(batch.columns[2:], sums)]
+        yield pa.record_batch([*batch.columns[:2], *fits], batch.schema.names)
+
+
+def expected_mass(batches: Batches) -> Batches:
     """The expectation step: share every basket among the tastes by how well each explains it."""
-    totals = np.zeros_like(mass)
-    log_odds = np.log(mass / mass.sum(axis=0))
-    for block in in_blocks(batches, _BLOCK_MEMBERS):
+    for block in in_blocks(batches, 8 * _BLOCK_MEMBERS):
         codes, lengths = flatten(block["codes"])
-        shares = _taste_shares(codes, lengths, mass, log_odds) * np.minimum(1, _FULL_BASKET / lengths)[:, None]
-        modelled = codes < len(mass)
-        codes, members = codes[modelled], owners(lengths)[modelled]
-        for taste, share in enumerate(shares.T):
-            totals[:, taste] += np.bincount(codes, share[members], len(mass))
-    code, taste = np.nonzero(totals)
-    yield pa.record_batch({"code": code.copy(), "taste": taste.copy(), "mass": totals[code, taste]})
+        shares, buyers = _taste_shares(block) / (1 + lengths / _HALF_WEIGHT_SIZE)[:, None], owners(lengths)
+        distinct, slots = np.unique(codes, return_inverse=True)
+        sums = [np.bincount(slots, share[buyers]) for share in shares.T]
+        yield pa.record_batch([distinct.astype(np.int32), *sums], ["code", *taste_names(len(sums))])
 
 
-def best_unbought(batches: Batches, mass: np.ndarray, n_codes: int, wanted: int) -> Batches:
-    """Each member's ``wanted`` likeliest items outside their basket. Codes beyond the model score zero.
+def best_unbought(batches: Batches, first: int, odds: np.ndarray, wanted: int) -> Batches:
+    """Each member's ``wanted`` likeliest items on this page that are outside their basket.
 
     Codes run from the most to the least popular item. They are scored a slice at a time, and a member is
     done as soon as no later item can beat their picks under any taste.
     """
-    odds = mass / mass.sum(axis=0)
-    log_odds = np.log(odds)
     best_from = np.maximum.accumulate(odds[::-1])[::-1]
     for block in in_blocks(batches, _BLOCK_MEMBERS):
-        codes, lengths = flatten(block["codes"])
-        shares, buyers = _taste_shares(codes, lengths, mass, log_odds), owners(lengths)
-        picks, scores = np.zeros((len(lengths), wanted), np.int32), np.full((len(lengths), wanted), -1.0)
-        open_members = np.arange(len(lengths))
-        for start in range(0, n_codes, _CODES_PER_STEP):
-            bound = shares[open_members] @ best_from[start] if start < len(odds) else 0
-            open_members = open_members[scores[open_members, -1] < bound]
+        shares, (codes, buyers) = _taste_shares(block), _on_page(block, first, len(odds))
+        picks, scores = np.zeros((len(block), wanted), np.int32), np.full((len(block), wanted), -1.0)
+        open_members = np.arange(len(block))
+        for start in range(0, len(odds), _CODES_PER_STEP):
+            open_members = open_members[scores[open_members, -1] < shares[open_members] @ best_from[start]]
             if not len(open_members):
                 break
-            offered = np.arange(start, min(start + _CODES_PER_STEP, n_codes))
-            known = odds[start : start + _CODES_PER_STEP]
-            fresh = np.pad(shares[open_members] @ known.T, ((0, 0), (0, len(offered) - len(known))))
+            offered = np.arange(start, min(start + _CODES_PER_STEP, len(odds)))
+            fresh = shares[open_members] @ odds[offered].T
             ahead = (codes >= start) & np.isin(buyers, open_members)
             codes, buyers = codes[ahead], buyers[ahead]
             bought = codes <= offered[-1]
@@ -68,16 +72,18 @@ def best_unbought(batches: Batches, mass: np.ndarray, n_codes: int, wanted: int)
             picks[open_members] = np.take_along_axis(pool_codes, order, axis=1)
         rows, ranks = np.nonzero(scores >= 0)
         member_ids = block["member_id"].to_numpy()[rows]
-        yield pa.record_batch(
-            {"member_id": member_ids, "rank": ranks + 1, "code": picks[rows, ranks], "score": scores[rows, ranks]}
-        )
+        yield pa.record_batch({"member_id": member_ids, "code": first + picks[rows, ranks], "score": scores[rows, ranks]})
+
+
+def _on_page(members: pa.RecordBatch | pa.Table, first: int, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bought codes that lie on a page, counted from its start, and the row of each one's buyer."""
+    codes, lengths = flatten(members["codes"])
+    inside = (codes >= first) & (codes < first + n_codes)
+    return codes[inside] - first, owners(lengths)[inside]
 
 
-def _taste_shares(codes: np.ndarray, lengths: np.ndarray, mass: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+def _taste_shares(members: pa.Table) -> np.ndarray:
     """The posterior probability of each taste for each basket."""
-    modelled = codes < len(mass)
-    codes, members = codes[modelled], owners(lengths)[modelled]
-    fit = np.column_stack([np.bincount(members, column[codes], len(lengths)) for column in log_odds.T])
-    fit = fit + np.log(mass.sum(axis=0))
+    fit = np.column_stack([column.to_numpy() for column in members.columns[2:]])
     shares = np.exp(fit - fit.max(axis=1, keepdims=True))
     return shares / shares.sum(axis=1, keepdims=True)

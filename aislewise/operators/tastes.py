@@ -1,23 +1,27 @@
 """Collaborative recommendations from a mixture of tastes.
 
-A taste is a probability distribution over items, and a member's basket tells how likely they are to have each
-taste. The model is fitted by expectation-maximisation: every pass broadcasts it and adds up expected counts,
-so the baskets are shuffled only once, and the model's size does not depend on the number of members.
+A taste is a probability distribution over all items, and a member's basket tells how likely they are to have each
+taste. The model is a table with one row per item, fitted by expectation-maximisation. It is brought to the baskets
+a page at a time, each within the broadcast limit, so the baskets are shuffled only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import MEMBER, RECOMMENDATIONS
-from aislewise.execution import checkpoint
+from aislewise.execution import broadcast_limit, checkpoint, checkpoint_with
+from aislewise.functions.nulls import or_zero
 from aislewise.kernels import mixture
 from aislewise.operators.catalogue import Catalogue, sold_items
+from aislewise.operators.ranking import top_k_per_group
 
-# The model's vocabulary of best sellers. Rarer items remain candidates, in order of sales, at score zero.
-MODELLED_ITEMS = 1 << 18
 # Each taste starts from this many imagined buyers of the overall best sellers, which steadies small tastes.
 _PRIOR_BUYERS = 200
 
@@ -30,25 +34,49 @@ def taste_recommendations(
     catalogue = Catalogue.of_items(sold_items(known), [F.desc("n_lines"), "item"])
     members = checkpoint(catalogue.baskets(known, MEMBER))
 
-    sales = catalogue.frame.where(F.col("code") < MODELLED_ITEMS).select("n_lines").toArrow()["n_lines"]
-    popularity = np.sort(sales.to_numpy())[::-1, None]
-    prior = _PRIOR_BUYERS * popularity / max(popularity.sum(), 1)
-    mass = prior * np.random.default_rng(seed).lognormal(size=(len(prior), n_tastes))
+    tastes = mixture.taste_names(n_tastes)
+    columns = ", ".join(f"{taste} double" for taste in tastes)
+    buyers = _PRIOR_BUYERS * F.col("n_lines") / catalogue.frame.agg(F.sum("n_lines")).first()[0]
+    prior = catalogue.frame.select("code", *(buyers.alias(taste) for taste in tastes))
+    tilted = {taste: F.col(taste) * F.exp(F.hash("code", F.lit(f"{taste} {seed}")) / 2**30) for taste in tastes}
+    model = _Model.of(prior.withColumns(tilted))
     for _ in range(passes):
-        mass = prior + _expected_mass(members, mass)
+        expected = model.fitted(members).mapInArrow(mixture.expected_mass, f"code int, {columns}")
+        model = _Model.of(prior.union(expected).groupBy("code").agg(*(F.sum(taste).alias(taste) for taste in tastes)))
 
-    model, n_codes = lines.sparkSession.sparkContext.broadcast(mass), catalogue.size
-    picks = members.mapInArrow(
-        lambda batches: mixture.best_unbought(batches, model.value, n_codes, wanted), mixture.PICK_SCHEMA
-    )
+    fitted = model.fitted(members)
+    by_page = [model.apply(mixture.best_unbought, fitted, page, mixture.PICK_SCHEMA, wanted) for page in model.pages]
+    picks = top_k_per_group(reduce(DataFrame.union, by_page), MEMBER, [F.desc("score"), "code"], wanted)
     return catalogue.decode(picks, item="item").select("member_id", "rank", "item", "score")
 
 
-def _expected_mass(members: DataFrame, mass: np.ndarray) -> np.ndarray:
-    model = members.sparkSession.sparkContext.broadcast(mass)
-    shares = members.mapInArrow(lambda batches: mixture.expected_mass(batches, model.value), mixture.MASS_SCHEMA)
-    sums = shares.groupBy("code", "taste").agg(F.sum("mass").alias("mass")).toArrow()
-    model.unpersist()
-    expected = np.zeros_like(mass)
-    expected[sums["code"].to_numpy(), sums["taste"].to_numpy()] = sums["mass"].to_numpy()
-    return expected
+@dataclass(frozen=True)
+class _Model:
+    """A ``code`` and one column per taste, with the expected buyers of that item who have that taste."""
+
+    table: DataFrame
+    totals: dict[str, float]
+    pages: list[range]
+
+    @classmethod
+    def of(cls, mass: DataFrame) -> _Model:
+        sums = {taste: or_zero(F.sum(taste)) for taste in mass.columns[1:]}
+        table, totals = checkpoint_with(mass, n_codes=F.count("*"), **sums)
+        size = max(1, broadcast_limit(mass.sparkSession) // (8 * len(sums)))
+        pages = [range(first, first + size) for first in range(0, max(totals["n_codes"], 1), size)]
+        return cls(table, {taste: totals[taste] for taste in sums}, pages)
+
+    def fitted(self, members: DataFrame) -> DataFrame:
+        """Add one column per taste: the log of the chance of having that taste and buying that basket."""
+        shares = (F.log(F.lit(float(total))).alias(taste) for taste, total in self.totals.items())
+        fitted = members.select("member_id", "codes", *shares)
+        for page in self.pages:
+            fitted = self.apply(mixture.add_evidence, checkpoint(fitted) if page.start else fitted, page, fitted.schema)
+        return fitted
+
+    def apply(self, kernel: Callable, members: DataFrame, codes: range, schema, *arguments) -> DataFrame:
+        """Run a kernel over the members with one page of the model."""
+        rows = self.table.where(F.col("code").between(codes.start, codes.stop - 1)).toArrow().sort_by("code")
+        odds = np.column_stack([rows[taste].to_numpy() / total for taste, total in self.totals.items()])
+        page = members.sparkSession.sparkContext.broadcast(odds)
+        return members.mapInArrow(lambda batches: kernel(batches, codes.start, page.value, *arguments), schema)

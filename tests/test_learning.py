@@ -6,20 +6,24 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from aislewise.execution import BROADCAST_LIMIT_SETTING
 from aislewise.kernels import overlap
-from aislewise.operators import tastes
+from aislewise.operators import peers, tastes
 from aislewise.operators.classifier import predict_categories
 from aislewise.operators.forecast import forecast_month
 from aislewise.operators.peers import similar_members
+from aislewise.operators.sales import category_counts
 from aislewise.operators.segments import member_segments
 from aislewise.operators.substitutes import item_substitutes
 from aislewise.plans import learning
 from aislewise.plans.shared_sql import categorised
-from aislewise.sources.tables import local_table, taxonomy_table
+from aislewise.sources.tables import local_table, read_lines, read_taxonomy, taxonomy_table
 from tests.brute_force import baskets_of, incidence
-from tests.support import data_folder, fetch, lines_frame, rows_of
+from tests.support import assert_same_rows, data_folder, fetch, lines_frame, rows_of, settings
 
 KNOWN = "member_id IS NOT NULL AND item IS NOT NULL"
 DAY = date(2025, 1, 1)
@@ -47,15 +51,35 @@ def test_similar_members_are_nearly_the_most_similar(spark, data_dir):
 
 
 def test_passes_are_added_until_the_audit_is_met(spark, monkeypatch, caplog):
-    monkeypatch.setattr(overlap, "_BLOCK_BASKETS", 2)
+    monkeypatch.setattr(overlap, "BLOCK_BASKETS", 2)
+    monkeypatch.setattr(peers, "_least_passes", lambda *_: 1)
     baskets = {2 * pair + side: [f"{pair} a", f"{pair} b", f"{pair} {side}"] for pair in range(60) for side in (0, 1)}
     lines = lines_frame(spark, [(member, None, item) for member, items in baskets.items() for item in items])
     with caplog.at_level(logging.INFO, "aislewise"):
-        rows = rows_of(similar_members(lines, recall=1.0))
+        rows = rows_of(similar_members(lines, recall=0.999))
     assert sorted(rows) == [(member, member ^ 1, 0.5) for member in baskets]
     assert "After 2 passes" in caplog.text
 
 
+def test_rare_neighbours_are_found_although_the_audit_has_no_case(spark, monkeypatch, caplog):
+    monkeypatch.setattr(overlap, "BLOCK_BASKETS", 16)
+    monkeypatch.setattr(peers, "MAX_AUDIT_BASKETS", 0)
+    rng = random.Random(0)
+    baskets = [rng.sample(range(200), 24) for _ in range(12_000)]
+    baskets += [items[side : side + 24] for items in (rng.sample(range(200), 32) for _ in range(50)) for side in (0, 8)]
+    lines = pa.table({"member_id": np.repeat(np.arange(len(baskets)), 24), "item": np.ravel(baskets).astype(str)})
+    with caplog.at_level(logging.INFO, "aislewise"):
+        rows = rows_of(similar_members(spark.createDataFrame(lines)))
+    assert "0 of 0 audited" in caplog.text and sum(member >= 12_000 for member, _, _ in rows) >= 90
+
+
+def test_the_audit_covers_baskets_of_any_size_slice_by_slice(spark, caplog):
+    lines = lines_frame(spark, [(member, None, str(item)) for member in (0, 1, 2) for item in range(member, 5000)])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "40000"}), caplog.at_level(logging.INFO, "aislewise"):
+        assert similar_members(lines).count() == 3
+    assert "3 of 3 audited" in caplog.text
+
+
 def checked_taste_picks(spark, data_dir):
     bought = baskets_of(data_dir, "member_id", f"{KNOWN} AND purchase_date < '2025-07-01'")
     items = set().union(*bought.values())
@@ -83,9 +107,12 @@ def test_tastes_beat_best_sellers_on_later_purchases(spark, larger_dir):
     assert hits(picks) >= 1.5 * hits(baseline)
 
 
-def test_items_beyond_the_taste_model_still_fill_the_ranks(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(tastes, "MODELLED_ITEMS", 2)
+def test_a_taste_model_beyond_the_broadcast_limit_gives_the_same_picks_page_by_page(spark, awkward_dir):
     checked_taste_picks(spark, awkward_dir)
+    whole = rows_of(tastes.taste_recommendations(read_lines(spark, awkward_dir), wanted=30, passes=2))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        assert_same_rows(rows_of(tastes.taste_recommendations(read_lines(spark, awkward_dir), 30, passes=2)), whole)
+    assert all(score > 0 for *_, score in whole)
 
 
 def test_a_member_gets_fewer_items_only_if_fewer_are_left(spark):
@@ -166,6 +193,28 @@ def test_forecast_beats_the_yearly_average(spark, scale, bound):
     assert error <= bound * sum(abs(average[category] - actual) for category, _, actual, _ in rows)
 
 
+@pytest.mark.parametrize("case", ["800 stray days", "sudden growth", "a stray line in an unseen month"])
+def test_forecast_keeps_its_lead_on_a_distorted_history(spark, case):
+    lines, start = read_lines(spark, data_folder("sf0.1")).select("member_id", "purchase_date", "item"), date(2025, 12, 1)
+    lines, bound = {
+        "800 stray days": (lines.union(lines_frame(spark, [(1, DAY - timedelta(367 + n), "a") for n in range(800)])), 0.5),
+        "sudden growth": (lines.where("purchase_date >= '2025-03-01' OR xxhash64(member_id) % 20 = 0"), 0.9),
+        # With no earlier December there is no season to learn, but the level must survive.
+        "a stray line in an unseen month": (
+            lines.where(F.col("purchase_date") >= DAY).union(lines_frame(spark, [(1, date(2024, 12, 15), "a")])),
+            1.0,
+        ),
+    }[case]
+    taxonomy = read_taxonomy(spark, data_folder("sf0.1"))
+    last_year = lines.where(F.col("purchase_date").between(start - timedelta(365), start - timedelta(1)))
+    sold = dict(rows_of(category_counts(last_year, taxonomy)))
+
+    rows = rows_of(forecast_month(lines, taxonomy))
+
+    error = sum(abs(forecast - actual) for _, _, actual, forecast in rows)
+    assert error <= bound * sum(abs(sold[category] / 365 - actual) for category, _, actual, _ in rows)
+
+
 def test_forecast_ignores_the_held_out_month_and_survives_stray_dates_and_a_bulk_load(spark):
     past = [(1, date(1900, 1, 1), "old"), (1, None, "a")] + [(1, DAY + timedelta(n), "a") for n in range(300)]
     past += [(1, date(2025, 3, 3), "a")] * 150
@@ -192,3 +241,20 @@ def test_substitutes_are_found_by_company_and_complements_are_not(spark):
     rows = item_substitutes(lines_frame(spark, lines), k=2).collect()
 
     assert sorted(row[:3] for row in rows) == [(item, 1, rival) for item, rival in sorted(rivals.items())]
+
+
+def test_substitutes_with_dozens_of_companions_are_found_amid_noise_and_a_house_card(spark):
+    rng = random.Random(0)
+    sides = [f"side {n}" for n in range(400)]
+    company = [rng.sample(sides, 40) for _ in range(20)]
+    lines = [(-1, DAY + timedelta(n), item) for n in range(20) for item in rng.sample(sides, 200)]
+    for visit in range(20_000):
+        want, brand = rng.randrange(20), rng.choice("xy")
+        # The strongest companions are the accessories of a maker of four products, which say nothing about rivals.
+        accessories = [f"accessory {brand}{want % 5} {n}" for n in rng.sample(range(8), 2)]
+        basket = [f"{want} {brand}", *accessories, *rng.sample(company[want], 5)]
+        lines += [(visit, DAY, item) for item in basket + rng.sample(sides, 2)]
+
+    best = {row.item: row.substitute for row in item_substitutes(lines_frame(spark, lines), k=1).collect()}
+
+    assert all(best[f"{want} {own}"] == f"{want} {rival}" for want in range(20) for own, rival in ("xy", "yx"))
