@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint, measure
+from aislewise.execution import Measured, checkpoint, measure, shuffle_partitions
 from aislewise.functions.arrays import dot, sorted_set, subsets
 from aislewise.functions.nulls import or_zero
 from aislewise.operators.features import ItemVectors
@@ -25,6 +25,7 @@ from aislewise.operators.similarity import dot_products
 COMMON_TERM_HOLDERS = 256
 MAX_COMMON_TERMS = 7
 SCORE_DECIMALS = 6
+CARTS_PER_SALT = 256
 
 
 def by_similarity() -> list[Column]:
@@ -103,20 +104,20 @@ def _add_common_terms(pairs: DataFrame, shelved: DataFrame) -> DataFrame:
 class _Shelves:
     """``places`` has ``(terms, weights, place, code)``; ``sizes`` has ``(terms, weights, size)`` per shelf."""
 
-    places: DataFrame
-    sizes: DataFrame
+    places: Measured
+    sizes: Measured
 
     @classmethod
     def build(cls, profiles: DataFrame) -> _Shelves:
         entries = profiles.select("code", F.explode(subsets(F.col("common"))).alias("part")).select(
             F.col("part.term").alias("terms"), F.col("part.weight").alias("weights"), "code"
         )
-        places = checkpoint(with_position(measure(entries), "place", ["code"], ["terms", "weights"]))
-        return cls(places, checkpoint(places.groupBy("terms", "weights").agg(F.count("*").alias("size"))))
+        places = measure(with_position(measure(entries), "place", ["code"], ["terms", "weights"]))
+        return cls(places, measure(places.frame.groupBy("terms", "weights").agg(F.count("*").alias("size"))))
 
     def matches(self, holdings: DataFrame) -> DataFrame:
         touched = (
-            holdings.join(self.places.hint("merge"), "code")
+            holdings.join(self.places.lookup, "code")
             .groupBy("cart", "wanted", "terms", F.col("weights").alias("own_weights"))
             .agg(F.count("*").alias("n_own"))
         )
@@ -124,10 +125,25 @@ class _Shelves:
         own_on_shelf = F.sum(F.when(F.col("own_weights") == F.col("weights"), F.col("n_own")).otherwise(0))
         depth = F.least(F.col("size"), F.col("wanted") + F.col("n_own")).cast("int")
         return (
-            touched.join(self.sizes.hint("merge"), "terms")
+            self.with_same_terms(touched)
             .groupBy("cart", "wanted", "terms", "weights", "size")
             .agg(F.max(dot(F.col("own_weights"), F.col("weights"))).alias("similarity"), own_on_shelf.alias("n_own"))
             .withColumn("place", F.explode(F.sequence(F.lit(0), depth - 1)))
-            .join(self.places.hint("merge"), ["terms", "weights", "place"])
+            .join(self.places.lookup, ["terms", "weights", "place"])
             .select("cart", "wanted", F.col("code").alias("other"), "similarity")
         )
+
+    def with_same_terms(self, touched: DataFrame) -> DataFrame:
+        """Pair rows of a ``cart`` and some ``terms`` with every shelf for those terms.
+
+        A few very common words make up most of these rows. If the shelves cannot be broadcast, the carts of such
+        terms are dealt over several salts, and their shelves are repeated for each.
+        """
+        if self.sizes.is_small:
+            return touched.join(self.sizes.lookup, "terms")
+        touched = checkpoint(touched)
+        n_salts = F.least(F.ceil(F.count("*") / CARTS_PER_SALT), F.lit(4 * shuffle_partitions(touched.sparkSession)))
+        salts = measure(touched.groupBy("terms").agg(n_salts.alias("n_salts"))).lookup
+        carts = touched.join(salts, "terms").withColumn("salt", F.pmod(F.xxhash64("cart"), "n_salts"))
+        shelves = self.sizes.frame.join(salts, "terms").withColumn("salt", F.expr("explode(sequence(0, n_salts - 1))"))
+        return carts.drop("n_salts").join(shelves.drop("n_salts").hint("merge"), ["terms", "salt"]).drop("salt")
