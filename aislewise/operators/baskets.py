@@ -86,12 +86,6 @@ def requested_carts(requests: DataFrame, default: int = RECOMMENDATIONS) -> Data
 
 
 def rows_of_same_visits(table: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows of a large ``table`` that belong to a visit with a row in ``arrivals``.
-
-    The arrivals' dates, at most one per calendar day, are passed to the scan, which can then skip files.
-    """
+    """The rows of a large ``table`` that belong to a visit with a row in ``arrivals``."""
     visits = measure(arrivals.select(*VISIT).distinct().toDF("_member", "_date"))
-    days = visits.frame.select(F.col("_date").cast("string")).dropna().distinct().collect()
-    listed = ", ".join(f"DATE '{day}'" for (day,) in days) or "NULL"
-    on_those_days = table.where(f"purchase_date IN ({listed}) OR purchase_date IS NULL")
-    return on_those_days.join(visits.lookup, F.expr("member_id <=> _member AND purchase_date <=> _date"), "left_semi")
+    return table.join(visits.lookup, F.expr("member_id <=> _member AND purchase_date <=> _date"), "left_semi")

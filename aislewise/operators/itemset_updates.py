@@ -2,11 +2,13 @@
 
 A *baseline* is mined at a lower support than the one wanted. Its counts are corrected by looking only at the
 visits that new lines touch. A set outside the baseline had fewer baskets than the baseline's threshold, so it
-can be frequent now only if the touched visits alone make up the difference, which is cheap to check.
+can be frequent now only if the touched visits alone make up the difference, which is cheap to check. The threshold
+then rises by the most that such a set can have gained, and the next update goes on from there.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -25,13 +27,16 @@ BASELINE_SLACK = 0.8
 # Just below a workable support the sets can multiply, for instance once a house card's visits suffice by
 # themselves. The searches here only save time, so they are given up beyond this many sets.
 MAX_OPTIONAL_SETS = 50_000
+# An update tries to use up no more than this share of the gap between the threshold and the wanted support.
+GAP_SHARE = 1 / 16
+_LEAST_SEARCHED_COUNT = 16
 
 BASELINE_DDL = f"{ITEMSET_DDL}, threshold bigint"
 
 
 @dataclass(frozen=True)
 class Baseline:
-    """All the sets that at least ``threshold`` visits held at some point in time."""
+    """Sets with their exact counts at some point in time, when every other set had fewer than ``threshold``."""
 
     itemsets: Itemsets
     threshold: int
@@ -63,25 +68,19 @@ class Baseline:
         enough = min_count(model.min_support, self.itemsets.n_baskets)
         return replace(self.itemsets, frame=self.itemsets.frame.where(F.col("freq") >= enough))
 
-    def updated(self, old_lines: DataFrame, new_lines: DataFrame, model: BasketModel) -> Itemsets | None:
-        """The exact frequent sets of old and new lines together, or ``None`` if the baseline cannot tell."""
+    def updated(self, old_lines: DataFrame, new_lines: DataFrame, model: BasketModel) -> Baseline | None:
+        """The baseline of old and new lines together, or ``None`` if it might lack a frequent set.
+
+        Of the old lines, only those of the visits that the new ones touch are needed.
+        """
         visits, size = checkpoint_with(
             _touched_visits(old_lines, new_lines), touched=F.count("*"), added=F.count_if(~F.col("is_old"))
         )
         known, n_baskets = self.itemsets.frame, self.itemsets.n_baskets + size["added"]
-        enough = min_count(model.min_support, n_baskets)
-
-        needed = enough - (self.threshold - 1)
-        if needed < 1:
+        room = min_count(model.min_support, n_baskets) - self.threshold
+        unseen_gain = _greatest_gain(visits, size["touched"], known, room, model) if room >= 0 else math.inf
+        if unseen_gain > room:
             return None
-        if needed <= size["touched"]:
-            local = replace(model, min_support=(needed - 0.5) / size["touched"])
-            try:
-                risers = bounded_itemsets(as_lines(visits), local, MAX_OPTIONAL_SETS)
-            except SearchTooLarge:
-                return None
-            if not risers.frame.join(known, "items", "left_anti").isEmpty():
-                return None
 
         gains = (
             contained_sets(visits, known.select(F.col("items").alias("subset")), "subset")
@@ -89,7 +88,22 @@ class Baseline:
             .select("subset", F.lit(1))
         )
         counts = known.union(gains).groupBy("items").agg(F.sum("freq").alias("freq"))
-        return Itemsets(checkpoint(counts.where(F.col("freq") >= enough)), n_baskets)
+        return Baseline(Itemsets(checkpoint(counts), n_baskets), self.threshold + unseen_gain)
+
+
+def _greatest_gain(visits: DataFrame, n_visits: int, known: DataFrame, room: int, model: BasketModel) -> int:
+    """A ceiling on how many of the ``visits`` hold any one set that is not ``known``; if possible within ``room``."""
+    modest = max(math.ceil(GAP_SHARE * room), min_count(model.min_support, n_visits), _LEAST_SEARCHED_COUNT)
+    for count in sorted({min(modest, room + 1), room + 1}):
+        if count > n_visits:
+            break
+        try:
+            local = replace(model, min_support=(count - 0.5) / n_visits)
+            risers = bounded_itemsets(as_lines(visits), local, MAX_OPTIONAL_SETS).frame
+        except SearchTooLarge:
+            continue
+        return risers.join(known, "items", "left_anti").agg(F.max("freq")).first()[0] or count - 1
+    return n_visits
 
 
 def _touched_visits(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:

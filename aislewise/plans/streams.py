@@ -1,7 +1,7 @@
 """The streaming jobs, run over ``purchase_feed`` until they have caught up.
 
 Called again with the same ``work_dir``, a job resumes and reads only new files. Without one it starts afresh
-in the shared checkpoint folder.
+in the shared checkpoint folder. ``files_per_batch`` cuts a backlog into smaller batches.
 """
 
 from __future__ import annotations
@@ -17,67 +17,87 @@ from aislewise.streaming.labelling import PromotionAppender, RuleOffers
 from aislewise.streaming.rule_refresh import RuleRefresh
 
 
-def promotion_sink_schema_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def promotion_sink_schema_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Continue a copy of the history with labelled feed lines, without rewriting its unlabelled rows."""
     folder = _folder(spark, work_dir)
     job = PromotionAppender(spark, folder, f"{folder}/purchases")
     if not job.table.exists():
         publish_table(read_lines(spark, data_dir), folder, job.table.name)
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_feed_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_feed_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Report each arriving file's nulls, late lines and future dates, and keep the lines with nulls."""
-    return FeedAudit(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir))
+    return FeedAudit(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_item_month_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_item_month_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep a stored table of monthly item sales current, starting from the history."""
     job = ItemMonthCounts(spark, _folder(spark, work_dir), read_lines(spark, data_dir))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_daily_promotion_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_promotion_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep a live count of the lines that each day's promotion reached in each category."""
     job = DailyPromotionCounts(spark, _folder(spark, work_dir), read_taxonomy(spark, data_dir))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_trending_items(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_trending_items(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the ten best sellers of every four-week period, sliding by a week."""
-    return TrendingItems(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir))
+    return TrendingItems(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_visit_baskets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_visit_baskets(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Piece visits together from the lines that arrive within a week, and set the other lines aside."""
-    return VisitBaskets(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir))
+    return VisitBaskets(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_member_basket_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_member_basket_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep every member's stored basket current, starting from the history."""
     job = MemberBaskets(spark, _folder(spark, work_dir), read_lines(spark, data_dir))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_visit_pair_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_visit_pair_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep a live count of the visits that each pair of items shares."""
-    return VisitPairCounts(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir))
+    return VisitPairCounts(spark, _folder(spark, work_dir)).catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_rule_offers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_rule_offers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Attach to each arriving line the cross-sell that the history supports best."""
     job = RuleOffers(spark, _folder(spark, work_dir), read_lines(spark, data_dir))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def stream_rule_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_rule_refresh(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the published visit rules exact for history and feed together."""
     job = RuleRefresh(spark, _folder(spark, work_dir), read_lines(spark, data_dir))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir, files_per_batch))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "purchase_feed")
+def _feed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    return stream_table(spark, data_dir, "purchase_feed", files_per_batch)
 
 
 def _folder(spark: SparkSession, work_dir: str | None) -> str:

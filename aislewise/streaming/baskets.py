@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aislewise.defaults import MEMBER, VISIT
-from aislewise.execution import concurrently
 from aislewise.functions.arrays import sorted_set
 from aislewise.functions.dates import days_late
 from aislewise.operators.baskets import baskets, rows_of_same_visits
@@ -21,6 +20,7 @@ from aislewise.operators.cooccurrence import added_pair_counts
 from aislewise.sources.tables import FEED_DDL
 from aislewise.streaming.job import StreamJob, append_batch, read_appended
 from aislewise.streaming.merged_table import MergedTable
+from aislewise.streaming.visit_store import VisitStore
 
 
 class VisitBaskets(StreamJob):
@@ -95,7 +95,7 @@ class VisitPairCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = MergedTable(self.folder / "pairs", "item_a string, item_b string, n_visits bigint", self._add_up)
-        self.seen = MergedTable(self.folder / "seen", "member_id bigint, purchase_date date, item string")
+        self.seen = VisitStore(self.folder / "visits")
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -104,11 +104,11 @@ class VisitPairCounts(StreamJob):
         return feed.where(F.isnotnull("item")).select(*VISIT, "item").writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        def count_pairs() -> None:
-            earlier = rows_of_same_visits(self.seen.read(before=batch_id), rows)
-            self.table.add(added_pair_counts(earlier, rows), batch_id)
-
-        concurrently(self.spark, count_pairs, lambda: self.seen.add(rows, batch_id))
+        if self.table.has(batch_id):
+            return
+        earlier = rows_of_same_visits(self.seen.days_of(rows, before=batch_id), rows)
+        self.seen.add(rows, batch_id)
+        self.table.add(added_pair_counts(earlier, rows), batch_id)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:

@@ -5,25 +5,24 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aislewise.defaults import VISIT, VISIT_MODEL
 from aislewise.operators.itemset_updates import BASELINE_DDL, Baseline
-from aislewise.operators.itemsets import Itemsets
 from aislewise.operators.rules import association_rules
 from aislewise.streaming.job import StreamJob
 from aislewise.streaming.merged_table import SEED_BATCH, MergedTable
+from aislewise.streaming.visit_store import VisitStore
 
-# Updating stops being cheaper than mining once this many lines per baseline visit have arrived.
-MAX_BACKLOG_SHARE = 0.25
+# Updating stops being cheaper than mining once a batch has this many lines per known visit.
+MAX_BATCH_SHARE = 0.25
 
 
 class RuleRefresh(StreamJob):
     """Publishes the exact rules of history and feed together after every batch.
 
-    Most batches only correct a stored baseline by the visits that changed since. Everything is mined again
-    only if a set outside the baseline might have become frequent, or the changes have piled up.
+    Most batches only move a stored baseline on by the visits that they touch, and read no other day's lines.
+    Everything is mined again only if a set outside the baseline might have become frequent, or the batch is large.
     """
 
     def __init__(
@@ -39,39 +38,39 @@ class RuleRefresh(StreamJob):
             self.folder / "rules",
             "antecedent array<string>, consequent string, confidence double, lift double, support double",
         )
-        self.arrived = MergedTable(
-            self.folder / "arrived",
-            "member_id bigint, purchase_date date, item string, batch bigint",
-            lambda rows: rows.groupBy(*VISIT, "item").agg(F.min("batch").alias("batch")),
-        )
+        self.arrived = VisitStore(self.folder / "arrived_visits")
+        self.filed_history = VisitStore(self.folder / "history_visits")
         self.baseline = MergedTable(self.folder / "baseline", BASELINE_DDL)
-        self.history = history.select(*VISIT, "item", F.lit(SEED_BATCH).alias("batch"))
+        self.history = history.select(*VISIT, "item")
         self.model = replace(VISIT_MODEL, min_support=min_support, min_confidence=min_confidence)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        self.table.seed(lambda: self._rules(self._mine_everything(SEED_BATCH)))
+        self.baseline.seed(lambda: self._mine_everything().to_rows())
+        self.table.seed(self._rules)
         return feed.select(*VISIT, "item").writeStream.foreachBatch(self._apply)
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            return
-        self.arrived.add(rows.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        self.table.replace(self._rules(self._update_baseline() or self._mine_everything(batch_id)), batch_id)
+        if not self.baseline.has(batch_id):
+            updated = self._update_baseline(rows, batch_id)
+            self.arrived.add(rows, batch_id)
+            self.baseline.replace((updated or self._mine_everything()).to_rows(), batch_id)
+        self.table.replace(self._rules(), batch_id)
 
-    def _update_baseline(self) -> Itemsets | None:
+    def _update_baseline(self, rows: DataFrame, batch_id: int) -> Baseline | None:
         baseline = Baseline.from_rows(self.baseline.read())
-        arrived, is_new = self.arrived.read(), F.col("batch") > self.baseline.last_batch()
-        if arrived.where(is_new).count() > MAX_BACKLOG_SHARE * baseline.itemsets.n_baskets:
+        if rows.count() > MAX_BATCH_SHARE * baseline.itemsets.n_baskets:
             return None
-        return baseline.updated(self.history.unionByName(arrived.where(~is_new)), arrived.where(is_new), self.model)
+        if not self.filed_history.location.is_complete():
+            self.filed_history.add(self.history, SEED_BATCH)
+        earlier = self.filed_history.days_of(rows, batch_id).union(self.arrived.days_of(rows, batch_id))
+        return baseline.updated(earlier, rows, self.model)
 
-    def _mine_everything(self, batch_id: int) -> Itemsets:
-        baseline = Baseline.mine(self.history.unionByName(self.arrived.read()), self.model)
-        self.baseline.replace(baseline.to_rows(), batch_id)
-        return baseline.frequent(self.model)
+    def _mine_everything(self) -> Baseline:
+        return Baseline.mine(self.history.unionByName(self.arrived.read()), self.model)
 
-    def _rules(self, itemsets: Itemsets) -> DataFrame:
-        return association_rules(itemsets, self.model.min_confidence)
+    def _rules(self) -> DataFrame:
+        frequent = Baseline.from_rows(self.baseline.read()).frequent(self.model)
+        return association_rules(frequent, self.model.min_confidence)

@@ -3,7 +3,7 @@
 import math
 import random
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -19,10 +19,10 @@ from aislewise.plans.shared_sql import ANY_NULL, PROMOTION
 from aislewise.sources.folders import Location
 from aislewise.sources.tables import local_table, read_lines, stream_table
 from aislewise.streaming import merged_table
-from aislewise.streaming.baskets import VisitBaskets
+from aislewise.streaming.baskets import VisitBaskets, VisitPairCounts
 from aislewise.streaming.counts import FeedAudit
 from aislewise.streaming.labelling import PromotionStream, lines_per_file
-from aislewise.streaming.merged_table import SEED_BATCH, MergedTable
+from aislewise.streaming.merged_table import MergedTable
 from aislewise.streaming.rule_refresh import RuleRefresh
 from tests.awkward_tables import awkward_tables, write_table
 from tests.brute_force import all_subset_counts
@@ -54,6 +54,14 @@ def inbox(tmp_path, awkward_dir):
     return Inbox(tmp_path, awkward_dir)
 
 
+@pytest.fixture
+def minings(monkeypatch):
+    """One entry for each time that all lines are mined."""
+    calls, mine = [], Baseline.mine
+    monkeypatch.setattr(Baseline, "mine", lambda *arguments: calls.append(arguments) or mine(*arguments))
+    return calls
+
+
 def test_streams_resume_after_stops_and_crashes(spark, inbox, tmp_path, monkeypatch):
     monkeypatch.setattr(merged_table, "ALWAYS_REWRITE_BYTES", 0)
     write, crashed = Location.write, set()
@@ -112,7 +120,7 @@ def test_promotion_stream_runs_in_the_background_and_writes_each_line_once(spark
         assert_matches_sql(lines_per_file(job.catch_up(feed)), inbox.data_dir, expected)
 
 
-def test_a_small_batch_refreshes_the_rules_without_mining_again(spark, tmp_path, sample_dir):
+def test_a_small_batch_refreshes_the_rules_without_mining_again(spark, tmp_path, sample_dir, minings):
     shutil.copy(f"{sample_dir}/purchase_lines.parquet", tmp_path)
     history = read_lines(spark, str(tmp_path))
     some = rows_of(history.orderBy(F.xxhash64(*history.columns)).limit(40))
@@ -123,7 +131,47 @@ def test_a_small_batch_refreshes_the_rules_without_mining_again(spark, tmp_path,
     rules = job.catch_up(stream_table(spark, str(tmp_path), "purchase_feed"))
 
     assert_matches_sql(rules, str(tmp_path), streams_sql.REFRESHED_RULES)
-    assert (job.baseline.last_batch(), job.table.last_batch()) == (SEED_BATCH, 0)
+    assert (len(minings), job.table.last_batch()) == (1, 0)
+
+
+@pytest.mark.parametrize("kind", ["pairs", "rules"])
+def test_a_batch_of_one_day_reads_no_file_of_another_day(spark, tmp_path, minings, kind):
+    rng, days = random.Random(0), [None, *(date(2026, 1, 1) + timedelta(n) for n in range(4))]
+
+    def lines(n_lines, dates):
+        return [(rng.randrange(400), rng.choice(dates), rng.choice("aabbcde"), 1, 1, 1, 1) for _ in range(n_lines)]
+
+    def deliver(name, rows):
+        write_table(tmp_path / "purchase_feed.parquet" / f"{name}.parquet", "purchase_feed", [(1, None, *r) for r in rows])
+        return job.catch_up(stream_table(spark, str(tmp_path), "purchase_feed"))
+
+    (tmp_path / "purchase_feed.parquet").mkdir()
+    write_table(tmp_path / "purchase_lines.parquet", "purchase_lines", lines(6000, days))
+    own_history = Path(shutil.copy(tmp_path / "purchase_lines.parquet", tmp_path / "history"))
+    job, sql = {
+        "pairs": (VisitPairCounts(spark, str(tmp_path / "job")), streams_sql.FEED_PAIR_COUNTS),
+        "rules": (
+            RuleRefresh(spark, str(tmp_path / "job"), spark.read.parquet(str(own_history))),
+            streams_sql.REFRESHED_RULES,
+        ),
+    }[kind]
+    deliver("all days", lines(400, days))
+
+    # Deliberately corrupted for the test: any read of these files fails.
+    others = [file for file in (tmp_path / "job").glob("*/day=*/*.parquet") if file.parent.name != f"day={days[1]}"]
+    for file in [*others, own_history]:
+        file.write_bytes(b"not Parquet")
+
+    assert_matches_sql(deliver("one day", lines(300, days[1:2])), str(tmp_path), sql)
+    assert len(others) >= 4 and len(minings) == (kind == "rules")
+
+
+def test_a_backlog_can_be_worked_off_file_by_file(spark, inbox, tmp_path):
+    inbox.deliver(100)
+    inbox.deliver()
+    pairs = streams.stream_visit_pair_counts(spark, inbox.data_dir, str(tmp_path / "job"), files_per_batch=1)
+    assert_matches_sql(pairs, inbox.data_dir, streams_sql.FEED_PAIR_COUNTS)
+    assert VisitPairCounts(spark, str(tmp_path / "job")).table.last_batch() == 1
 
 
 def test_a_baseline_is_corrected_exactly_or_declared_too_old(spark, monkeypatch):
@@ -140,10 +188,14 @@ def test_a_baseline_is_corrected_exactly_or_declared_too_old(spark, monkeypatch)
     visits = {line[:2]: {other[2] for other in old + new if other[:2] == line[:2]} - {None} for line in old + new}
     threshold = math.ceil(0.1 * len(visits))
     expected = {items: n for items, n in all_subset_counts(visits.values()).items() if n >= threshold}
-    updated = update(new)
+    updated = update(new).frequent(model)
     assert ({tuple(items): n for items, n in rows_of(updated.frame)}, updated.n_baskets) == (expected, len(visits))
     assert update([(member, day, "sudden hit") for member in range(60)]) is None
 
+    # No single step makes the newcomer frequent, so the baseline has to remember what it may have gained.
+    steps = [[(member, day, "slow hit") for member in range(first, first + 12)] for first in (0, 12)]
+    assert update(steps[0]).updated(lines_frame(spark, old + steps[0]), lines_frame(spark, steps[1]), model) is None
+
 
 def test_the_slack_is_given_up_where_it_would_admit_every_subset_of_a_house_card(spark):
     house = [(0, date(2025, 1, day), f"item {n}") for day in range(1, 10) for n in range(40)]
