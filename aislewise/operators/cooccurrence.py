@@ -7,17 +7,18 @@ cut into stripes, which are spread over the cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import VISIT
+from aislewise.defaults import VISIT, BasketModel
 from aislewise.execution import checkpoint, checkpoint_with, spread
 from aislewise.functions.nulls import or_zero
 from aislewise.kernels import pairs
-from aislewise.operators.catalogue import Catalogue
+from aislewise.operators.catalogue import Catalogue, sold_items
 from aislewise.operators.ranking import top_k, top_k_per_group
 
 STRIPE_ITEMS = 1024
@@ -68,9 +69,9 @@ class Cooccurrence:
     n_baskets: int
 
     @classmethod
-    def count(cls, lines: DataFrame, keys: Sequence[str] = VISIT) -> Cooccurrence:
-        """Count over the baskets that ``keys`` define."""
-        catalogue = Catalogue.of_lines(lines)
+    def count(cls, lines: DataFrame, keys: Sequence[str] = VISIT, catalogue: Catalogue | None = None) -> Cooccurrence:
+        """Count over the baskets that ``keys`` define. Items outside a given ``catalogue`` are never paired."""
+        catalogue = catalogue or Catalogue.of_lines(lines)
         # Every basket, even an empty one, is given one extra code, whose own count is the number of baskets.
         extra = catalogue.size
         rows = catalogue.baskets(lines, keys).select(F.array_append("codes", extra).alias("codes"))
@@ -79,6 +80,14 @@ class Cooccurrence:
         )
         return cls(catalogue, sums.where(F.col("code_b") < extra), totals["n"])
 
+    @classmethod
+    def of_frequent_items(cls, lines: DataFrame, model: BasketModel) -> Cooccurrence:
+        """Count only the items that reach the model's support, so that a huge basket of rare items costs little."""
+        held = checkpoint(lines.select(*model.keys, "item").distinct())
+        enough = math.ceil(model.min_support * held.select(*model.keys).distinct().count())
+        frequent = sold_items(held).where(F.col("n_lines") >= enough).select("item")
+        return cls.count(held, model.keys, Catalogue.of_items(frequent))
+
     def items(self) -> DataFrame:
         """``(code, freq)``: the baskets that hold each item."""
         diagonal = self.sums.where(F.col("code_a") == F.col("code_b"))
@@ -130,13 +139,13 @@ def added_pair_counts(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     return with_item_names(sums, catalogue).select("item_a", "item_b", F.col("n").alias("n_visits"))
 
 
-def history_pair_counts(lines: DataFrame) -> DataFrame:
+def history_pair_counts(lines: DataFrame, catalogue: Catalogue | None = None) -> DataFrame:
     """Pairs of lines within each member's whole history, counted by their two items.
 
     Repeats count, so the history ``[a, a, b]`` gives ``(a, a)`` once and ``(a, b)`` twice. Lines are first
     reduced to units per member and item, so the cost follows distinct items and not the history's length.
     """
-    catalogue = Catalogue.of_lines(lines)
+    catalogue = catalogue or Catalogue.of_lines(lines)
     histories = (
         catalogue.encode(lines)
         .groupBy("member_id", "code")
@@ -149,6 +158,6 @@ def history_pair_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_history_pairs(lines: DataFrame, k: int = 10) -> DataFrame:
+def top_history_pairs(lines: DataFrame, k: int = 10, catalogue: Catalogue | None = None) -> DataFrame:
     """The ``k`` most frequent pairs of ``history_pair_counts``."""
-    return top_k(history_pair_counts(lines), [F.desc("n_pairs"), "item_pair", "item_a"], k)
+    return top_k(history_pair_counts(lines, catalogue), [F.desc("n_pairs"), "item_pair", "item_a"], k)

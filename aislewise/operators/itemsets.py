@@ -74,7 +74,7 @@ def frequent_pairs(lines: DataFrame, model: BasketModel) -> Itemsets:
         encoded = _encode(lines, model, F.lit(WHOLE))
         return _named(encoded.search(_threshold(encoded, model), pairs_only=True), encoded)
     except SearchTooLarge:
-        counts = Cooccurrence.count(lines, model.keys)
+        counts = Cooccurrence.of_frequent_items(lines, model)
         sets = counts.itemsets().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets))
         return Itemsets(checkpoint(sets), counts.n_baskets)
 

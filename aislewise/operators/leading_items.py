@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from aislewise.execution import concurrently
 from aislewise.sources.tables import local_table
 
 MAX_LEADING_ITEMS = 1024
@@ -47,15 +45,21 @@ class LeadingItems:
         """Choose the items that may be frequent among all baskets, or within one of the labelled segments."""
         labelled = lines.withColumn("segment", F.lit(WHOLE) if segment is None else segment)
         labelled = labelled.where(F.col("segment").isin(*labels)).select("segment", "item", *keys)
-        estimates = labelled.groupBy("segment").agg(F.approx_count_distinct(F.xxhash64(*keys)))
+        estimates = [
+            F.approx_count_distinct(F.when(F.col("segment") == label, F.xxhash64(*keys))).alias(f"n{number}")
+            for number, label in enumerate(labels)
+        ]
         limit = MAX_LEADING_ITEMS * len(labels) + 1
 
         def commonest(rows: DataFrame) -> list[Row]:
             counts = rows.where(F.isnotnull("item")).groupBy("segment", "item").count()
             return counts.orderBy(F.desc("count")).limit(limit).collect()
 
-        sizes, by_lines = concurrently(lines.sparkSession, estimates.collect, partial(commonest, labelled))
-        floors = {label: n_baskets * min_support * _ESTIMATE_MARGIN for label, n_baskets in sizes}
+        sizes = Observation()
+        by_lines = commonest(labelled.observe(sizes, *estimates))
+        if not by_lines:
+            return cls([], {})
+        floors = {label: sizes.get[f"n{n}"] * min_support * _ESTIMATE_MARGIN for n, label in enumerate(labels)}
         items = cls._above(floors, by_lines, limit)
         if len(items.names) > MAX_LEADING_ITEMS:
             items = cls._above(floors, commonest(labelled.distinct()), limit)

@@ -13,7 +13,6 @@ from aislewise.execution import checkpoint, checkpoint_with, measure, spread
 from aislewise.functions.nulls import or_zero
 from aislewise.kernels import swaps
 from aislewise.operators.cooccurrence import Cooccurrence
-from aislewise.operators.itemsets import min_count
 from aislewise.operators.ranking import with_position
 
 BLOCK_ITEMS = 512
@@ -29,12 +28,11 @@ def assign_sections(
     sees a bounded matrix. ``starts`` tasks try from different shuffles, and the best one is kept. The search
     ends when no two blocks can be improved. It is deterministic.
     """
-    counts = Cooccurrence.count(lines, model.keys)
-    frequent = measure(counts.items().where(F.col("freq") >= min_count(model.min_support, counts.n_baskets)))
-    codes = frequent.lookup.select("code")
+    counts = Cooccurrence.of_frequent_items(lines, model)
+    frequent = measure(counts.items())
     # A link from each item to itself keeps items without any partner in the search.
     loops = frequent.frame.select("code", F.col("code").alias("other"), F.lit(0).alias("n"))
-    links = checkpoint(counts.links().join(codes, "code").join(codes.toDF("other"), "other").unionByName(loops))
+    links = checkpoint(counts.links().unionByName(loops))
     layout = with_position(frequent, "position", ["code"]).select(
         "code",
         F.floor(F.col("position") / BLOCK_ITEMS).alias("block"),

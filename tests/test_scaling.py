@@ -7,11 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.defaults import VISIT, BasketModel
 from aislewise.execution import BROADCAST_LIMIT_SETTING, checkpoint, measure, shared_folder
 from aislewise.jobs import JOBS
-from aislewise.operators import neighbors, sales
+from aislewise.operators import cooccurrence, leading_items, neighbors, sales
 from aislewise.operators.features import ItemVectors
+from aislewise.operators.itemsets import frequent_pairs
 from aislewise.operators.ranking import with_position
+from aislewise.operators.section_search import assign_sections
 from aislewise.sources.folders import Location
 from tests.support import check_each, lines_frame, rows_of, settings
 
@@ -76,6 +79,34 @@ def test_words_that_a_third_of_the_catalogue_shares_give_linear_work(spark):
     assert [row.neighbor for row in last.collect()] == ["organic milk 00000", "organic milk 00003"]
 
 
+def test_the_carts_of_a_very_common_word_are_shared_among_tasks_without_help_from_spark(spark):
+    plain = spark.newSession()
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    names = [f"organic thing{n}" if n % 3 == 0 else f"thing{n}" for n in range(1800)]
+    with settings(plain, {**unaided, BROADCAST_LIMIT_SETTING: "0"}):
+        vectors = ItemVectors.of_names(lines_frame(plain, [(1, None, name) for name in names]), slots=None)
+        carts = plain.range(20_000).select(F.col("id").alias("cart"), F.array(F.lit("organic")).alias("terms"))
+        paired = neighbors.NeighborIndex.build(vectors).shelves.with_same_terms(carts)
+        per_task = [size for _, size in rows_of(paired.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 20_000 and max(per_task) < 20_000 / 3
+
+
+def test_rare_items_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(leading_items, "MAX_LEADING_ITEMS", 1)
+    longest, pair_sums = [], cooccurrence.pair_sums
+
+    def watched(rows, n_codes):
+        longest.append(rows.agg(F.max(F.size("codes"))).first()[0])
+        return pair_sums(rows, n_codes)
+
+    monkeypatch.setattr(cooccurrence, "pair_sums", watched)
+    common = [(member, None, item) for member in range(10) for item in "ab"]
+    lines, model = lines_frame(spark, common + [(0, None, str(n)) for n in range(500)]), BasketModel("visit", VISIT, 0.5, 0)
+    assert frequent_pairs(lines, model).frame.count() == 3 and assign_sections(lines, model=model).count() == 2
+    # Two items, and the code that counts the baskets.
+    assert longest == [3, 3]
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     own = Location(spark, spark.sparkContext.getCheckpointDir())
