@@ -6,18 +6,21 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.defaults import RECOMMENDATIONS
-from aislewise.jobs import JOBS, keeps_tables, summary
+from aislewise.defaults import EXPORT_DATE_FORMATS, MEMBER_MODEL, RECOMMENDATIONS, VISIT_MODEL, BasketModel
+from aislewise.functions.parsing import ISO_FORMAT
+from aislewise.jobs import JOBS, options_of, summary
 from aislewise.operators.content import NameRecommender
 from aislewise.operators.quality import inferred_schema
 from aislewise.plans.full_analysis import run_full_analysis
-from aislewise.plans.loading import load_purchases
+from aislewise.plans.loading import import_exports, load_purchases
 from aislewise.session import build_session
-from aislewise.sources.csv_files import read_raw_lines, stream_purchase_csv
+from aislewise.sources.csv_files import CsvLayout, read_raw_lines, stream_purchase_csv
 from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import floor_plan_table, read_lines, request_table, taxonomy_table
 from aislewise.streaming.labelling import PromotionStream
@@ -35,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except AnalysisException as error:
         sys.exit(f"aislewise: {error.getMessage().splitlines()[0]}")
+    except ValueError as error:
+        sys.exit(f"aislewise: {error}")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -47,7 +52,14 @@ def _list(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of Parquet tables."""
     job = JOBS[args.job]
-    options = {"work_dir": args.work_dir} if keeps_tables(job) else {}
+    accepted = options_of(job)
+    options = _given(args, "work_dir", "files_per_batch", "date_formats", "n_rules")
+    if "model" in accepted:
+        options["model"] = _with_thresholds(accepted["model"], args)
+    else:
+        options |= _given(args, "min_support", "min_confidence")
+    if unknown := sorted(options.keys() - accepted.keys()):
+        raise ValueError(f"{args.job} has no setting {', '.join(unknown)}")
     result = job(build_session(args.master), args.data, **options)
     if args.output:
         result = publish_table(result, args.output, args.job)
@@ -62,17 +74,30 @@ def _inspect(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load CSV exports into a typed, categorised purchase table."""
     spark = build_session(args.master)
-    lines = load_purchases(spark, args.csv, args.output, _table_or(spark, args.taxonomy, taxonomy_table), args.cluster)
+    taxonomy = _table_or(spark, args.taxonomy, taxonomy_table)
+    lines = load_purchases(spark, args.csv, args.output, taxonomy, args.cluster, _csv_layout(args))
     print(f"Loaded {lines.count():,} lines, {lines.where('has_null').count():,} of them with a missing value.")
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Import CSV exports by their header names, and quarantine the unusable lines."""
+    raw = read_raw_lines(build_session(args.master), args.csv)
+    lines = import_exports(raw, args.output, **_given(args, "date_formats"))
+    for problem, n_lines in lines.groupBy("problem").count().orderBy("problem").collect():
+        print(f"{problem or 'imported'}: {n_lines:,}")
+
+
 def _analyse(args: argparse.Namespace) -> None:
     """Run the whole batch analysis on CSV exports."""
     spark = build_session(args.master)
     taxonomy = _table_or(spark, args.taxonomy, taxonomy_table)
     requests = _table_or(spark, args.requests, request_table)
     sections = _table_or(spark, args.sections, floor_plan_table)
-    run_full_analysis(spark, args.csv, args.output, taxonomy, requests, sections).show(_PREVIEW_ROWS, _PREVIEW_WIDTH)
+    models = _with_thresholds(VISIT_MODEL, args), _with_thresholds(MEMBER_MODEL, args, "member_")
+    written = run_full_analysis(
+        spark, args.csv, args.output, taxonomy, requests, sections, *models, _csv_layout(args), args.wide_matrix
+    )
+    written.show(_PREVIEW_ROWS, _PREVIEW_WIDTH)
 
 
 def _recommend(args: argparse.Namespace) -> None:
@@ -86,7 +111,20 @@ def _promote(args: argparse.Namespace) -> None:
     """Watch a folder of CSV files and append their lines, with promotions, to a table."""
     spark = build_session(args.master)
     job = PromotionStream(spark, args.output, sink_format=args.format, sink_options={"mergeSchema": "true"})
-    job.start(stream_purchase_csv(spark, args.csv), available_now=args.once).awaitTermination()
+    feed = stream_purchase_csv(spark, args.csv, **_given(args, "date_formats"))
+    job.start(feed, available_now=args.once).awaitTermination()
+
+
+def _given(args: argparse.Namespace, *names: str, prefix: str = "") -> dict[str, Any]:
+    return {name: value for name in names if (value := getattr(args, prefix + name)) is not None}
+
+
+def _with_thresholds(model: BasketModel, args: argparse.Namespace, prefix: str = "") -> BasketModel:
+    return replace(model, **_given(args, "min_support", "min_confidence", prefix=prefix))
+
+
+def _csv_layout(args: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(**_given(args, "by_header", "date_formats"))
 
 
 def _table_or(spark: SparkSession, path: str | None, default: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -106,19 +144,31 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     run, recommend, inspect = add("run", _run), add("recommend", _recommend), add("inspect", _inspect)
     load, analyse, promote = add("load", _load), add("analyse", _analyse), add("promote", _promote)
+    importer = add("import", _import)
 
     for reader in (run, recommend):
         reader.add_argument("--data", required=True, help="folder with purchase_lines.parquet and the other tables")
-    for loader in (inspect, load, analyse, promote):
+    for loader in (inspect, load, importer, analyse, promote):
         loader.add_argument("--csv", required=True, help="folder of CSV files with a header")
-    for writer in (load, analyse, promote):
+    for writer in (load, importer, analyse, promote):
         writer.add_argument("--output", required=True, help="folder to write to")
     for categoriser in (load, analyse):
         categoriser.add_argument("--taxonomy", help="Parquet table of category rules; default: the grocery taxonomy")
+        categoriser.add_argument("--by-header", action="store_true", help="locate fields by name, not by position")
+    for dated in (run, load, importer, analyse, promote):
+        usual = ", ".join(EXPORT_DATE_FORMATS) if dated in (run, importer) else ISO_FORMAT
+        hint = f"an accepted way to write a date; may be repeated (default: {usual})"
+        dated.add_argument("--date-format", action="append", dest="date_formats", metavar="FORMAT", help=hint)
+    for miner, prefix, rule in ((run, "", "rule"), (analyse, "", "visit rule"), (analyse, "member-", "member rule")):
+        miner.add_argument(f"--{prefix}min-support", type=float, help=f"least share of baskets that a {rule} needs")
+        miner.add_argument(f"--{prefix}min-confidence", type=float, help=f"least confidence of a {rule}")
 
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name shown by `list`")
     run.add_argument("--output", help="folder in which to store the result as a table named after the job")
-    run.add_argument("--work-dir", help="folder for a stream's checkpoint and tables; give the same one to resume")
+    run.add_argument("--work-dir", help="folder for a job's own tables; give a stream the same one to resume")
+    run.add_argument("--files-per-batch", type=int, help="most files that a stream takes at once; default: all")
+    run.add_argument("--n-rules", type=int, help="number of rules that rule_support_search looks for")
+    analyse.add_argument("--wide-matrix", action="store_true", help="also write the seasons with one column per item")
     recommend.add_argument("items", nargs="+", metavar="ITEM", help="exact name of a purchased item")
     recommend.add_argument("--top-n", type=int, default=RECOMMENDATIONS, help="items wanted (default: %(default)s)")
     load.add_argument("--cluster", action="store_true", help="sort by member and date, to speed up basket jobs")

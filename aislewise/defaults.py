@@ -29,6 +29,9 @@ class BasketModel:
 VISIT_MODEL = BasketModel("visit", VISIT, min_support=0.003, min_confidence=0.05)
 MEMBER_MODEL = BasketModel("member", MEMBER, min_support=0.01, min_confidence=0.3)
 
+# The ways to write a date that an import accepts unless told otherwise.
+EXPORT_DATE_FORMATS = ("yyyy-MM-dd", "dd-MM-yyyy", "yyyy/MM/dd")
+
 # The hashed slots for the words of item names, and the items recommended when a request does not say.
 FEATURE_SLOTS = 100
 RECOMMENDATIONS = 2

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ISO_FORMAT = "yyyy-MM-dd"
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+\.[0-9]+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -26,10 +31,26 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def strict_cast(text: Column, kind: T.DataType) -> Column:
+def formatted_date(text: Column, formats: Sequence[str]) -> Column:
+    """A real calendar day written exactly in one of the Spark date ``formats``; the first that fits decides."""
+
+    def parsed(pattern: str) -> Column:
+        if pattern == ISO_FORMAT:
+            return strict_date(text)
+        day = F.try_to_date(text, pattern)
+        exact = F.when((F.date_format(day, pattern) == text) & (F.year(day) > 0), day)
+        if not re.fullmatch(r"(?:(?:yyyy|MM(?!M)|dd)[-/. ]?)+", pattern):
+            return exact
+        # A failed parse costs an exception, so text of another shape is turned away first.
+        return F.when(text.rlike(r"\A" + re.sub("[yMd]", "[0-9]", re.escape(pattern)) + r"\z"), exact)
+
+    return F.coalesce(*map(parsed, formats))
+
+
+def strict_cast(text: Column, kind: T.DataType, date_formats: Sequence[str] = (ISO_FORMAT,)) -> Column:
     """Convert a CSV field to a date, an integer type or non-empty text."""
     if isinstance(kind, T.DateType):
-        return strict_date(text)
+        return formatted_date(text, date_formats)
     if isinstance(kind, T.IntegralType):
         return strict_integer(text, kind)
     return non_empty(text)

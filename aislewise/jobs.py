@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,6 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def keeps_tables(job: Job) -> bool:
-    """Whether the job stores tables or a checkpoint of its own, and so takes a ``work_dir``."""
-    return "work_dir" in inspect.signature(job).parameters
+def options_of(job: Job) -> dict[str, Any]:
+    """What the job accepts besides the session and the data folder, with the defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from aislewise.execution import Measured, checkpoint, measure
 from aislewise.functions.arrays import bit_masks, sorted_set
+from aislewise.functions.tallies import line_count
 from aislewise.kernels import bitmaps
 from aislewise.operators.ranking import Order, with_position
 
@@ -19,7 +20,7 @@ MAX_MASK_BITS = 1024
 
 def sold_items(lines: DataFrame) -> DataFrame:
     """``(item, n_lines)`` for every non-null item."""
-    return lines.where(F.isnotnull("item")).groupBy("item").agg(F.count("*").alias("n_lines"))
+    return lines.where(F.isnotnull("item")).groupBy("item").agg(line_count(lines).alias("n_lines"))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
     """``(item, n_members, n_repurchases, median_days)`` for the items that some member bought on several days.
 
     A member's interval is the mean gap between their days with the item. The median is taken over members,
-    so a card that is used daily counts once. It is exact, and computed from a histogram of whole days.
+    so a card that is used daily counts once. It is exact, and computed from a histogram of the intervals.
     """
     days = lines.dropna(subset=[*VISIT, "item"]).select(*VISIT, "item").distinct()
     span = F.datediff(F.max("purchase_date"), F.min("purchase_date"))
@@ -22,7 +22,7 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
         days.groupBy("member_id", "item")
         .agg(span.alias("span"), (F.count("*") - 1).alias("n_gaps"))
         .where(F.col("n_gaps") > 0)
-        .groupBy("item", F.expr("span div n_gaps").alias("days"))
+        .groupBy("item", (F.col("span") / F.col("n_gaps")).alias("days"))
         .agg(F.count("*").alias("n_members"), F.sum("n_gaps").alias("n_repurchases"))
     )
     return histogram.groupBy("item").agg(
@@ -36,11 +36,11 @@ def shared_cards(lines: DataFrame, factor: int = 20) -> DataFrame:
     """The cards with over ``factor`` times the lines of the median card, such as house cards and trade accounts.
 
     ``pair_share`` is the card's part of all pairs of lines within a history. Pairs grow with the square of the
-    lines, so one such card can decide a report on history pairs by itself.
+    lines, so one such card can decide a report on history pairs by itself. Lines without a card are left out.
     """
     n_pairs = F.col("n_lines").cast("double") * (F.col("n_lines") - 1) / 2
     cards, totals = checkpoint_with(
-        lines.where(F.isnotnull("item")).groupBy("member_id").agg(F.count("*").alias("n_lines")),
+        lines.dropna(subset=["member_id", "item"]).groupBy("member_id").agg(F.count("*").alias("n_lines")),
         median=or_zero(F.median("n_lines")),
         lines=or_zero(F.sum("n_lines")),
         pairs=or_zero(F.sum(n_pairs)),
@@ -48,3 +48,33 @@ def shared_cards(lines: DataFrame, factor: int = 20) -> DataFrame:
     return cards.where(F.col("n_lines") > factor * totals["median"]).withColumns(
         {"line_share": F.col("n_lines") / totals["lines"], "pair_share": n_pairs / totals["pairs"]}
     )
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """``(cohort_month, months_since, cohort_size, n_active, retention)``, without gaps up to the latest month.
+
+    A cohort is the members whose first dated line lies in one month. One shuffle reduces each member, a house card
+    too, to the set of months with a purchase.
+    """
+    month_no = 12 * F.year("purchase_date") + F.month("purchase_date") - 1
+    active, span = checkpoint_with(
+        lines.dropna(subset=list(VISIT))
+        .groupBy("member_id")
+        .agg(F.collect_set(month_no).alias("months"), F.min(month_no).alias("cohort"))
+        .select("cohort", F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("n_active")),
+        latest=or_zero(F.max("month")),
+    )
+    cohorts = active.where(F.col("month") == F.col("cohort")).select("cohort", F.col("n_active").alias("cohort_size"))
+    return (
+        cohorts.withColumn("month", F.explode(F.sequence("cohort", F.lit(span["latest"]))))
+        .join(active, ["cohort", "month"], "left")
+        .select(
+            F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), "cohort").alias("cohort_month"),
+            (F.col("month") - F.col("cohort")).alias("months_since"),
+            "cohort_size",
+            or_zero("n_active").alias("n_active"),
+            (or_zero("n_active") / F.col("cohort_size")).alias("retention"),
+        )
+    )

@@ -74,6 +74,12 @@ class RuleReport:
         heading = f"Items in the most {self.model.name} baskets:"
         return "\n".join([heading, *listed, f"Association rules: {self.n_rules:,}"])
 
+    def summary(self) -> DataFrame:
+        """One row with the thresholds, the number of rules and any advice."""
+        row = (self.model.min_support, self.model.min_confidence, self.n_rules, self.advice)
+        schema = "min_support double, min_confidence double, n_rules bigint, advice string"
+        return local_table(self.rules.sparkSession, [row], schema)
+
     def write_to_log(self) -> None:
         """Log the description, and any advice as a warning."""
         log.info("%s", self.describe())

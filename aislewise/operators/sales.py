@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from aislewise.execution import checkpoint
 from aislewise.functions import dates
+from aislewise.functions.tallies import TALLY, line_count
 from aislewise.operators.ranking import sorted_evenly, top_k
 from aislewise.operators.taxonomy import with_category
 
 
+def monthly_tally(lines: DataFrame) -> DataFrame:
+    """One row per month and item, which every report by item, category, month or season takes in place of lines."""
+    month = dates.month_start("purchase_date").alias("purchase_date")
+    return lines.groupBy(month, "item").agg(line_count(lines).alias(TALLY))
+
+
 def item_counts(lines: DataFrame) -> DataFrame:
     """Lines per item, the null item included, most frequent first."""
     return _lines_per_item(lines).orderBy(F.desc("n_lines"), "item")
@@ -34,7 +41,7 @@ def category_counts(lines: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def monthly_counts(lines: DataFrame) -> DataFrame:
     """Lines that name an item per month of the year, all years pooled, in month order."""
     by_month = lines.groupBy(F.month("purchase_date").alias("month"))
-    return by_month.agg(F.count("item").alias("total_transactions")).orderBy("month")
+    return by_month.agg(line_count(lines, F.isnotnull("item")).alias("total_transactions")).orderBy("month")
 
 
 def in_stored_month_order(lines: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ def item_month_counts(lines: DataFrame) -> DataFrame:
     """``(year_month, item, total_sales)`` for the combinations that occur."""
     return (
         lines.groupBy(dates.month_start("purchase_date").alias("month"), "item")
-        .agg(F.count("*").alias("total_sales"))
+        .agg(line_count(lines).alias("total_sales"))
         .select(dates.year_month("month").alias("year_month"), "item", "total_sales")
     )
 
@@ -97,4 +104,4 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 
 
 def _lines_per_item(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("item").agg(F.count("*").alias("n_lines"))
+    return lines.groupBy("item").agg(line_count(lines).alias("n_lines"))

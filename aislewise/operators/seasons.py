@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,26 +12,25 @@ from pyspark.sql import types as T
 from aislewise.execution import checkpoint_with
 from aislewise.functions.dates import SEASONS
 from aislewise.functions.nulls import or_zero
+from aislewise.functions.tallies import line_count
+from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.enrich import with_season
 from aislewise.operators.ranking import top_k_per_group
 from aislewise.operators.taxonomy import with_category
 
 ALL_SEASONS = "All"
 NULL_ITEM_COLUMN = "(no item)"
-
-
-class TooManyColumns(ValueError):
-    """The catalogue is too large for a table with one column per item."""
+ITEMS_PER_TABLE = 2000
 
 
 def season_item_counts(lines: DataFrame) -> DataFrame:
     """``(season, item, n_lines)``, the null item included."""
-    return with_season(lines).groupBy("season", "item").agg(F.count("*").alias("n_lines"))
+    return with_season(lines).groupBy("season", "item").agg(line_count(lines).alias("n_lines"))
 
 
 def season_share(lines: DataFrame) -> DataFrame:
     """Lines per season and their percentage of all lines, rounded half up to one decimal."""
-    counts = with_season(lines).groupBy("season").agg(F.count("*").alias("n_lines"))
+    counts = with_season(lines).groupBy("season").agg(line_count(lines).alias("n_lines"))
     # Whole numbers keep an exact half from being rounded down by floating point.
     tenths = F.expr("(2000 * n_lines + total) div (2 * total)")
     return counts.withColumn("total", F.sum("n_lines").over(Window.partitionBy())).select(
@@ -92,24 +92,31 @@ def season_item_lists(lines: DataFrame) -> DataFrame:
     return matrix.select(F.inline(F.array(*rows))).where(F.greatest(F.array_max("counts"), "n_null_item") > 0)
 
 
-def season_item_matrix(lists: DataFrame) -> DataFrame:
-    """Widen ``season_item_lists`` to one count column per item, and one for lines without an item.
+def season_item_matrices(lines: DataFrame) -> Iterator[DataFrame]:
+    """The matrix with one row per season and one count column per item, as tables of ``ITEMS_PER_TABLE`` items.
 
-    Spark ignores case in column names, so a name that is empty or already taken gets a numbered suffix; the
-    exact name is in the column's ``item`` metadata. As with any pivot, the names must become a schema, and
-    more than ``spark.sql.pivotMaxValues`` of them are refused.
+    Items are in name order, and the first table ends with a column for the lines without an item. Spark ignores
+    case in column names, so a name that is empty or already taken gets a numbered suffix; the exact name is in
+    the column's ``item`` metadata. Names must become a schema, so each table is fetched when its turn comes.
     """
-    limit = int(lists.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    header = lists.select(F.slice("item_names", 1, limit + 1).alias("names")).first()
-    names = header.names if header else []
-    if len(names) > limit:
-        raise TooManyColumns(f"More than {limit} items; raise spark.sql.pivotMaxValues or use the list form.")
-    labels = _column_labels(names)
-    fields = [T.StructField(label, T.LongType(), metadata={"item": name}) for name, label in zip(names, labels)]
-    cells = F.expr(f"struct({', '.join(f'counts[{position}]' for position in range(len(names)))})")
-    return lists.withColumn("cells", cells.cast(T.StructType(fields))).select(
-        "season", "cells.*", F.col("n_null_item").alias(NULL_ITEM_COLUMN)
+    counts, totals = checkpoint_with(
+        _seasons_side_by_side(lines),
+        **{name: F.sum(name) for name in SEASONS},
+        **{f"{name}_unnamed": or_zero(F.sum(F.when(F.isnull("item"), F.col(name)))) for name in SEASONS},
     )
+    found = [name for name in SEASONS if totals[name]]
+    catalogue = Catalogue.of_items(counts.where(F.isnotnull("item")))
+    for first in range(0, max(catalogue.size, 1), ITEMS_PER_TABLE):
+        items = catalogue.frame.where(F.col("code").between(first, first + ITEMS_PER_TABLE - 1)).collect()
+        items.sort(key=lambda row: row.code)
+        schema, columns = T.StructType().add("season", T.StringType()), [[row[name] for name in found] for row in items]
+        for row, label in zip(items, _column_labels([row.item for row in items])):
+            schema.add(label, T.LongType(), metadata={"item": row.item})
+        if first == 0:
+            schema.add(NULL_ITEM_COLUMN, T.LongType())
+            columns.append([totals[f"{name}_unnamed"] for name in found])
+        table = pa.table([pa.array(found, pa.string()), *(pa.array(cells, pa.int64()) for cells in columns)], schema.names)
+        yield lines.sparkSession.createDataFrame(table, schema).coalesce(1)
 
 
 def item_reach(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:
@@ -129,7 +136,7 @@ def item_reach(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:
 
 
 def _seasons_side_by_side(lines: DataFrame) -> DataFrame:
-    counts = with_season(lines).groupBy("item").pivot("season", list(SEASONS)).count()
+    counts = with_season(lines).groupBy("item").pivot("season", list(SEASONS)).agg(line_count(lines))
     return counts.fillna(0, list(SEASONS))
 
 

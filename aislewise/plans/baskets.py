@@ -57,3 +57,8 @@ def item_repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every item's ten most common partners in a visit, even for items too rare to have a rule."""
     return cooccurrence.companions(read_lines(spark, data_dir))
+
+
+def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group members by their first month, and count how many of each group buy in every later month."""
+    return habits.cohort_retention(read_lines(spark, data_dir))

@@ -29,14 +29,14 @@ QUALIFY rank <= 10"""
 SHARED_CARDS = """
 SELECT member_id, n_lines, n_lines / sum(n_lines) OVER () AS line_share,
     n_lines * (n_lines - 1) / sum(n_lines * (n_lines - 1)) OVER () AS pair_share
-FROM (SELECT member_id, count(*) AS n_lines FROM purchase_lines WHERE item IS NOT NULL GROUP BY member_id)
+FROM (SELECT member_id, count(*) AS n_lines FROM purchase_lines WHERE member_id NOTNULL AND item NOTNULL GROUP BY ALL)
 QUALIFY n_lines > 20 * median(n_lines) OVER ()"""
 
 REPURCHASE_INTERVALS = """
 WITH gaps AS (
     SELECT *, purchase_date - lag(purchase_date) OVER (PARTITION BY member_id, item ORDER BY purchase_date) AS gap
     FROM (SELECT DISTINCT member_id, purchase_date, item FROM purchase_lines) WHERE COLUMNS(*) IS NOT NULL),
-members AS (SELECT item, count(*) AS n, sum(gap) // n AS days FROM gaps WHERE gap NOTNULL GROUP BY member_id, item)
+members AS (SELECT item, count(*) AS n, sum(gap) / n AS days FROM gaps WHERE gap NOTNULL GROUP BY member_id, item)
 SELECT item, count(*) AS n_members, sum(n)::BIGINT AS n_repurchases, median(days) AS median_days
 FROM members GROUP BY item"""
 
@@ -46,3 +46,16 @@ SELECT s.a AS item, row_number() OVER (PARTITION BY s.a ORDER BY s.n DESC, s.b)
     s.n AS n_visits, s.n / x.n AS confidence, s.n / x.n / (y.n / (SELECT max(visit) FROM held)) AS lift
 FROM shared s JOIN shared x ON x.a = s.a AND x.b = s.a JOIN shared y ON y.a = s.b AND y.b = s.b
 WHERE s.a <> s.b QUALIFY rank <= 10"""
+
+COHORT_RETENTION = """
+WITH active AS (
+    SELECT DISTINCT member_id, date_trunc('month', purchase_date)::DATE AS month FROM purchase_lines
+    WHERE member_id NOTNULL AND purchase_date NOTNULL),
+joined AS (SELECT *, min(month) OVER (PARTITION BY member_id) AS cohort_month FROM active),
+grid AS (
+    SELECT cohort_month, count(DISTINCT member_id) AS cohort_size,
+        unnest(generate_series(cohort_month, (SELECT max(month) FROM active), INTERVAL 1 MONTH))::DATE AS month
+    FROM joined GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size,
+    count(member_id) AS n_active, count(member_id) / cohort_size AS retention
+FROM grid LEFT JOIN joined USING (cohort_month, month) GROUP BY cohort_month, month, cohort_size"""

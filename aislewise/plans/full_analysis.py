@@ -7,34 +7,48 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL
-from aislewise.execution import concurrently, scratch_table
+from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL, BasketModel
+from aislewise.execution import checkpoint, concurrently, scratch_table
 from aislewise.operators import cooccurrence, floor_plans, layout, quality, rules, sales, seasons
+from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.content import NameRecommender
 from aislewise.operators.itemsets import frequent_itemsets
-from aislewise.sources.csv_files import read_purchase_csv
-from aislewise.sources.sinks import publish_table
+from aislewise.sources.csv_files import CsvLayout, read_purchase_csv
+from aislewise.sources.sinks import publish_numbered, publish_table
 from aislewise.sources.tables import local_table
 
 Tables = dict[str, DataFrame]
 
 
 def run_full_analysis(
-    spark: SparkSession, csv_path: str, output_dir: str, taxonomy: DataFrame, requests: DataFrame, sections: DataFrame
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    taxonomy: DataFrame,
+    requests: DataFrame,
+    sections: DataFrame,
+    visit_model: BasketModel = VISIT_MODEL,
+    member_model: BasketModel = MEMBER_MODEL,
+    csv_layout: CsvLayout = CsvLayout(),
+    wide_matrix: bool = False,
 ) -> DataFrame:
     """Write the 18 audit, report, rule, recommendation and layout tables to ``<output_dir>/<name>``.
 
-    The CSV text is parsed once and each model is mined once. Tables of an earlier run are replaced. Returns
-    ``(output_name, n_rows)``, counted on the tables as written.
+    The CSV text is parsed once, each model is mined once, and all sales reports share one count of the lines.
+    Tables of an earlier run are replaced. Returns ``(output_name, n_rows)``, counted on the tables as written.
+    ``wide_matrix`` also writes the seasons with one column per item, as ``season_item_matrix``.
     """
-    lines = scratch_table(read_purchase_csv(spark, csv_path))
+    lines = scratch_table(read_purchase_csv(spark, csv_path, csv_layout))
+    tally = checkpoint(sales.monthly_tally(lines))
+    if wide_matrix:
+        publish_numbered(seasons.season_item_matrices(tally), output_dir, "season_item_matrix")
     steps = [
-        lambda: {"recommend_items": NameRecommender.fit(lines).for_requests(requests)},
-        partial(_member_model_tables, lines),
-        partial(_visit_model_tables, lines),
-        lambda: {"top_item_pairs": cooccurrence.top_history_pairs(lines)},
-        partial(_sales_tables, lines, taxonomy),
-        partial(_season_tables, lines, taxonomy),
+        lambda: {"recommend_items": NameRecommender.fit(tally).for_requests(requests)},
+        partial(_member_model_tables, lines, member_model),
+        partial(_visit_model_tables, lines, visit_model),
+        lambda: {"top_item_pairs": cooccurrence.top_history_pairs(lines, catalogue=Catalogue.of_lines(tally))},
+        partial(_sales_tables, tally, taxonomy),
+        partial(_season_tables, tally, taxonomy),
         partial(_listings, lines, sections),
     ]
 
@@ -45,15 +59,15 @@ def run_full_analysis(
     return local_table(spark, sorted(sum(written, [])), "output_name string, n_rows bigint")
 
 
-def _visit_model_tables(lines: DataFrame) -> Tables:
-    report = rules.rule_report(lines, VISIT_MODEL)
+def _visit_model_tables(lines: DataFrame, model: BasketModel) -> Tables:
+    report = rules.rule_report(lines, model)
     report.write_to_log()
     return {"top_basket_items": report.top_items, "visit_association_rules": report.rules}
 
 
-def _member_model_tables(lines: DataFrame) -> Tables:
-    itemsets = frequent_itemsets(lines, MEMBER_MODEL)
-    member_rules = rules.association_rules(itemsets, MEMBER_MODEL.min_confidence)
+def _member_model_tables(lines: DataFrame, model: BasketModel) -> Tables:
+    itemsets = frequent_itemsets(lines, model)
+    member_rules = rules.association_rules(itemsets, model.min_confidence)
     return {
         "priority_placement": layout.shelf_pairings(itemsets),
         "layout_suggestions": layout.suggested_layout(itemsets),
@@ -61,21 +75,21 @@ def _member_model_tables(lines: DataFrame) -> Tables:
     }
 
 
-def _sales_tables(lines: DataFrame, taxonomy: DataFrame) -> Tables:
+def _sales_tables(tally: DataFrame, taxonomy: DataFrame) -> Tables:
     return {
-        "top_items": sales.top_items(lines),
-        "item_counts": sales.item_counts(lines),
-        "category_counts": sales.category_counts(lines, taxonomy),
-        "top_item_trend": sales.top_item_trend(lines),
+        "top_items": sales.top_items(tally),
+        "item_counts": sales.item_counts(tally),
+        "category_counts": sales.category_counts(tally, taxonomy),
+        "top_item_trend": sales.top_item_trend(tally),
     }
 
 
-def _season_tables(lines: DataFrame, taxonomy: DataFrame) -> Tables:
+def _season_tables(tally: DataFrame, taxonomy: DataFrame) -> Tables:
     return {
-        "monthly_counts": sales.monthly_counts(lines),
-        "season_item_pivot": seasons.season_item_lists(lines),
-        "season_share": seasons.season_share(lines),
-        "season_category_counts": seasons.season_category_counts(lines, taxonomy),
+        "monthly_counts": sales.monthly_counts(tally),
+        "season_item_pivot": seasons.season_item_lists(tally),
+        "season_share": seasons.season_share(tally),
+        "season_category_counts": seasons.season_category_counts(tally, taxonomy),
     }
 
 

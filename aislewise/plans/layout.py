@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL
+from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL, BasketModel
 from aislewise.operators import floor_plans, graph, layout
 from aislewise.operators.itemsets import frequent_itemsets, frequent_pairs
 from aislewise.operators.section_search import assign_sections
 from aislewise.sources.tables import read_lines, read_table
 
 
-def priority_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_itemsets(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """Rank the ten most and the ten least common of the frequent member sets."""
-    return layout.priority_lists(frequent_itemsets(read_lines(spark, data_dir), MEMBER_MODEL))
+    return layout.priority_lists(frequent_itemsets(read_lines(spark, data_dir), model))
 
 
-def priority_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_placement(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """Pair each of the most common member sets with one of the least common, to be shelved together."""
-    return layout.shelf_pairings(frequent_itemsets(read_lines(spark, data_dir), MEMBER_MODEL))
+    return layout.shelf_pairings(frequent_itemsets(read_lines(spark, data_dir), model))
 
 
-def layout_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_suggestions(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """Assign the ranked member sets to the centre, the checkouts, adjacent shelves and the corners."""
-    return layout.suggested_layout(frequent_itemsets(read_lines(spark, data_dir), MEMBER_MODEL))
+    return layout.suggested_layout(frequent_itemsets(read_lines(spark, data_dir), model))
 
 
 def section_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +37,20 @@ def section_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return floor_plans.demand_per_section(sections, read_lines(spark, data_dir))
 
 
-def layout_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_pair_coverage(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Score each floor plan by how many frequent visit pairs it keeps within one section."""
-    pairs = frequent_pairs(read_lines(spark, data_dir), VISIT_MODEL)
+    pairs = frequent_pairs(read_lines(spark, data_dir), model)
     return floor_plans.pair_coverage(read_table(spark, data_dir, "store_sections"), pairs)
 
 
-def optimized_section_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def optimized_section_assignment(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Derive seven equally large sections that keep the frequent items with their companions."""
-    return assign_sections(read_lines(spark, data_dir))
+    return assign_sections(read_lines(spark, data_dir), model=model)
 
 
-def item_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_affinity_groups(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Group the items that attract each other, directly or through others, as shelf neighbourhoods."""
-    return graph.affinity_groups(frequent_pairs(read_lines(spark, data_dir), VISIT_MODEL))
+    return graph.affinity_groups(frequent_pairs(read_lines(spark, data_dir), model))
 
 
 def item_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,30 @@
-"""From CSV exports to the typed table that the other jobs read."""
+"""From CSV exports and raw history to the typed table that the other jobs read."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.defaults import VISIT
+from aislewise.defaults import EXPORT_DATE_FORMATS, VISIT
+from aislewise.execution import scratch_table
 from aislewise.functions.nulls import any_null
+from aislewise.operators.cleaning import checked_export_lines, clean_lines
+from aislewise.operators.enrich import with_calendar
 from aislewise.operators.ranking import sorted_evenly
 from aislewise.operators.taxonomy import with_category
-from aislewise.sources.csv_files import read_purchase_csv
+from aislewise.sources.csv_files import CsvLayout, read_purchase_csv
 from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import LINE_COLUMNS
 
 
 def load_purchases(
-    spark: SparkSession, csv_path: str, output_dir: str, taxonomy: DataFrame, cluster: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str,
+    taxonomy: DataFrame,
+    cluster: bool = False,
+    csv_layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Type and categorise all CSV lines, store them, and return the stored table.
 
@@ -25,8 +35,33 @@ def load_purchases(
     ``cluster`` stores the lines sorted by member and date. That costs one sort, after which basket jobs
     shuffle about one row per basket instead of one per line.
     """
-    lines = with_category(read_purchase_csv(spark, csv_path), taxonomy).withColumn("has_null", any_null(LINE_COLUMNS))
+    typed = read_purchase_csv(spark, csv_path, csv_layout)
+    lines = with_category(typed, taxonomy).withColumn("has_null", any_null(LINE_COLUMNS))
     stored = publish_table(sorted_evenly(lines, VISIT) if cluster else lines, output_dir, "purchase_lines.parquet")
     publish_table(stored.where("has_null").select(*LINE_COLUMNS), output_dir, "rows_with_nulls.parquet")
     publish_table(taxonomy, output_dir, "category_rules.parquet")
     return stored
+
+
+def import_exports(raw: DataFrame, output_dir: str, date_formats: Sequence[str] = EXPORT_DATE_FORMATS) -> DataFrame:
+    """Read each file of ``read_raw_lines`` by its own header, and return every data line with its ``problem``.
+
+    ``output_dir`` receives the lines without a problem as ``purchase_lines.parquet``, and the others with their
+    file, position and raw text as ``quarantine.parquet``.
+    """
+    checked = scratch_table(checked_export_lines(raw, date_formats))
+    usable = checked.where("problem IS NULL").select(*VISIT, "item")
+    publish_table(with_calendar(usable), output_dir, "purchase_lines.parquet")
+    publish_table(checked.select(*raw.columns, "problem").dropna(subset="problem"), output_dir, "quarantine.parquet")
+    return checked.select("file_id", "line_no", *VISIT, "item", "problem")
+
+
+def store_clean_history(history: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
+    """Write ``purchase_lines.parquet`` and ``set_aside.parquet``, check that they add up, and return the first."""
+    n_lines = history.count() + feed.count()
+    clean, others = clean_lines(history, feed)
+    n_aside = publish_table(others, output_dir, "set_aside.parquet").count()
+    stored = publish_table(clean, output_dir, "purchase_lines.parquet")
+    if (n_clean := stored.count()) + n_aside != n_lines:
+        raise RuntimeError(f"{n_clean} clean lines and {n_aside} set aside do not add up to the {n_lines} read")
+    return stored

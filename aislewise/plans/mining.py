@@ -2,54 +2,65 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL
+from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL, BasketModel
 from aislewise.execution import concurrently, scratch_table
 from aislewise.operators import rules
 from aislewise.operators.itemset_samples import sampled_itemsets
 from aislewise.operators.itemsets import frequent_itemsets
+from aislewise.operators.rule_search import best_supported_rules
 from aislewise.operators.sequences import frequent_sequences
 from aislewise.operators.taxonomy import as_category_lines
 from aislewise.sources.orders import lines_from_orders
+from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import read_lines, read_table, read_taxonomy
 
+log = logging.getLogger(__name__)
 
-def visit_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def visit_association_rules(
+    spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL, work_dir: str | None = None
+) -> DataFrame:
     """Find what is bought together in one visit.
 
     The most common items and the number of rules are logged, with advice on the thresholds if there is none.
+    With a ``work_dir`` they are also written there, as ``top_basket_items`` and ``rule_count``.
     """
-    report = rules.rule_report(read_lines(spark, data_dir))
+    report = rules.rule_report(read_lines(spark, data_dir), model)
     report.write_to_log()
+    if work_dir:
+        publish_table(report.top_items, work_dir, "top_basket_items")
+        publish_table(report.summary(), work_dir, "rule_count")
     return report.rules
 
 
-def visit_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every set of items that at least 0.3% of the visits hold."""
-    return frequent_itemsets(read_lines(spark, data_dir), VISIT_MODEL).frame
+def visit_frequent_itemsets(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
+    """Find every set of items that enough visits hold, by default 0.3%."""
+    return frequent_itemsets(read_lines(spark, data_dir), model).frame
 
 
-def member_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every set of items that at least 1% of the members have bought over time."""
-    return frequent_itemsets(read_lines(spark, data_dir), MEMBER_MODEL).frame
+def member_frequent_itemsets(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
+    """Find every set of items that enough members have bought over time, by default 1%."""
+    return frequent_itemsets(read_lines(spark, data_dir), model).frame
 
 
-def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def maximal_itemsets(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """Keep only the frequent member sets that cannot be extended: the candidates for bundles."""
-    return rules.maximal_sets(frequent_itemsets(read_lines(spark, data_dir), MEMBER_MODEL))
+    return rules.maximal_sets(frequent_itemsets(read_lines(spark, data_dir), model))
 
 
-def approx_visit_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_visit_itemsets(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Estimate the frequent visit sets from a repeatable sample of visits, for a quick first look."""
-    return sampled_itemsets(read_lines(spark, data_dir), VISIT_MODEL)
+    return sampled_itemsets(read_lines(spark, data_dir), model)
 
 
-def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_recommendations(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """Tabulate "bought this, recommend that" from rules over members' whole baskets."""
-    return rules.recommendation_table(rules.mine_rules(read_lines(spark, data_dir), MEMBER_MODEL))
+    return rules.recommendation_table(rules.mine_rules(read_lines(spark, data_dir), model))
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,38 +73,54 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.threshold_sweep(read_lines(spark, data_dir))
 
 
-def category_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_support_search(
+    spark: SparkSession,
+    data_dir: str,
+    n_rules: int = 1000,
+    min_confidence: float = VISIT_MODEL.min_confidence,
+    min_support: float | None = None,
+) -> DataFrame:
+    """Rank the web shop's best-supported visit rules, so that nobody has to find a support threshold by trial.
+
+    The support at which they are reached is that of the last rule. It is also logged.
+    """
+    found = best_supported_rules(read_table(spark, data_dir, "web_purchase_lines"), n_rules, min_confidence, min_support)
+    log.info("%d of the %d rules wanted are reached at a support of %s.", found.n_rules, n_rules, found.least_support)
+    return found.rules
+
+
+def category_association_rules(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Find which categories are bought in the same visit, to decide which departments should adjoin."""
     lines = as_category_lines(read_lines(spark, data_dir), read_taxonomy(spark, data_dir))
-    return rules.mine_rules(lines, VISIT_MODEL)
+    return rules.mine_rules(lines, model)
 
 
-def seasonal_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_association_rules(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Find the visit rules of each season on its own, for seasonal displays."""
-    return rules.seasonal_rules(read_lines(spark, data_dir))
+    return rules.seasonal_rules(read_lines(spark, data_dir), model=model)
 
 
-def significant_visit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def significant_visit_rules(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Shorten the visit rules to those that neither chance nor a simpler rule explains."""
-    itemsets = frequent_itemsets(read_lines(spark, data_dir), VISIT_MODEL)
-    return rules.significant_rules(itemsets, VISIT_MODEL.min_confidence)
+    itemsets = frequent_itemsets(read_lines(spark, data_dir), model)
+    return rules.significant_rules(itemsets, model.min_confidence)
 
 
-def order_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_association_rules(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Find what a customer orders on the same day, straight from order, order line and product tables."""
     tables = [read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part")]
-    return rules.mine_rules(scratch_table(lines_from_orders(*tables)), VISIT_MODEL)
+    return rules.mine_rules(scratch_table(lines_from_orders(*tables)), model)
 
 
-def rule_monthly_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_monthly_tracking(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Measure every visit rule again within each month, to see it grow, fade or follow the seasons."""
-    return rules.monthly_rule_strength(read_lines(spark, data_dir))
+    return rules.monthly_rule_strength(read_lines(spark, data_dir), model=model)
 
 
-def rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_drift(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Compare the visit rules of the feed with those of the history."""
     periods = [read_table(spark, data_dir, name) for name in ("purchase_lines", "purchase_feed")]
-    before, after = concurrently(spark, *(partial(rules.mine_rules, lines, VISIT_MODEL) for lines in periods))
+    before, after = concurrently(spark, *(partial(rules.mine_rules, lines, model) for lines in periods))
     return rules.compare_rules(before, after)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.defaults import MEMBER, MEMBER_MODEL, VISIT_MODEL
+from aislewise.defaults import MEMBER, MEMBER_MODEL, VISIT_MODEL, BasketModel
 from aislewise.execution import checkpoint
 from aislewise.operators import rule_offers
 from aislewise.operators.baskets import as_lines, baskets, requested_carts
@@ -12,16 +12,16 @@ from aislewise.operators.rules import mine_rules
 from aislewise.sources.tables import read_lines, read_table
 
 
-def member_rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_rule_predictions(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """List for every member the unbought items that the member rules point to."""
     members = checkpoint(baskets(read_lines(spark, data_dir), MEMBER))
-    return rule_offers.predicted_items(members, mine_rules(as_lines(members), MEMBER_MODEL))
+    return rule_offers.predicted_items(members, mine_rules(as_lines(members), model))
 
 
-def cart_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_rule_recommendations(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Answer every cart request with the missing items that the visit rules are most sure of."""
     carts = requested_carts(read_table(spark, data_dir, "cart_requests"))
-    return rule_offers.best_offers(carts, mine_rules(read_lines(spark, data_dir), VISIT_MODEL), "request_id")
+    return rule_offers.best_offers(carts, mine_rules(read_lines(spark, data_dir), model), "request_id")
 
 
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.defaults import EXPORT_DATE_FORMATS
+from aislewise.execution import scratch_folder
 from aislewise.operators import enrich, quality, taxonomy
+from aislewise.plans import loading
 from aislewise.sources.tables import read_lines, read_table, read_taxonomy
 
 
@@ -18,6 +23,20 @@ def parse_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.checked_dates(read_table(spark, data_dir, "purchase_csv"))
 
 
+def import_purchase_exports(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, date_formats: Sequence[str] = EXPORT_DATE_FORMATS
+) -> DataFrame:
+    """Read the raw exports by their header names, store the usable lines and quarantine the rest with a reason."""
+    raw = read_table(spark, data_dir, "purchase_csv")
+    return loading.import_exports(raw, work_dir or scratch_folder(spark, "import"), date_formats)
+
+
+def clean_purchase_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge history and feed into one table with one spelling per product, and without resent or incomplete lines."""
+    feed = read_table(spark, data_dir, "purchase_feed")
+    return loading.store_clean_history(read_lines(spark, data_dir), feed, work_dir or scratch_folder(spark, "clean"))
+
+
 def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the purchase lines that miss a value."""
     return quality.incomplete_rows(read_lines(spark, data_dir))

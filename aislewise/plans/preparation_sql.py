@@ -83,3 +83,24 @@ WITH matched AS (
     FROM purchase_lines)
 SELECT matched.*, coalesce(promotion, 'No Special Discount') AS promotion
 FROM matched LEFT JOIN promotion_rules USING (rule_order)"""
+
+IMPORTED_EXPORTS = r"""
+WITH lines AS (
+    SELECT *, [nullif(if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw), '')
+        FOR raw IN regexp_extract_all(line_text || ',', '((?:"[^"]*")+|[^,]*),', 1)] AS fields
+    FROM purchase_csv),
+headers AS (SELECT file_id, [lower(title) FOR title IN fields] AS titles FROM lines WHERE line_no = 1),
+located AS (
+    SELECT file_id, line_no, list_has_all(titles, ['member_number', 'date', 'itemdescription']) AS complete,
+        fields[list_position(titles, 'member_number')] AS member, fields[list_position(titles, 'date')] AS day,
+        fields[list_position(titles, 'itemdescription')] AS item,
+        if(regexp_full_match(member, '[+-]?[0-9]+'), try_cast(member AS BIGINT), NULL) AS member_id,
+        regexp_replace(regexp_replace(day, '^(\d\d)-(\d\d)-(\d{4})$', '\3-\2-\1'),
+            '^(\d{4})/(\d\d)/(\d\d)$', '\1-\2-\3') AS iso,
+        if(regexp_full_match(iso, '\d{4}-\d\d-\d\d') AND iso >= '0001', try_cast(iso AS DATE), NULL) AS purchase_date
+    FROM lines LEFT JOIN headers USING (file_id) WHERE line_no <> 1 AND trim(line_text) <> '')
+SELECT file_id, line_no, member_id, purchase_date, item,
+    CASE WHEN complete IS NOT TRUE THEN 'bad_header' WHEN member NOTNULL AND member_id ISNULL THEN 'bad_member'
+        WHEN day NOTNULL AND purchase_date ISNULL THEN 'bad_date'
+        WHEN member ISNULL OR day ISNULL OR item ISNULL THEN 'missing_value' END AS problem
+FROM located"""

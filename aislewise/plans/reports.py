@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.execution import checkpoint, scratch_folder
 from aislewise.operators import promotions, sales, seasons
-from aislewise.sources.sinks import publish_table
+from aislewise.sources.sinks import publish_numbered
 from aislewise.sources.tables import read_lines, read_taxonomy
 
 log = logging.getLogger(__name__)
@@ -60,15 +60,15 @@ def season_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_item_pivot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build the season-by-item matrix. It is returned as lists, and written wide to ``season_item_matrix``."""
-    lists = checkpoint(seasons.season_item_lists(read_lines(spark, data_dir)))
-    try:
-        wide = seasons.season_item_matrix(lists)
-    except seasons.TooManyColumns as refusal:
-        log.warning("The wide table was not written. %s", refusal)
-    else:
-        publish_table(wide, work_dir or scratch_folder(spark, "pivot"), "season_item_matrix")
-    return lists
+    """Build the season-by-item matrix. It is returned as lists, and also written with one column per item.
+
+    The paths of the wide tables are logged, and listed under ``wide_tables`` in the metadata of column ``counts``.
+    """
+    tally = checkpoint(sales.monthly_tally(read_lines(spark, data_dir)))
+    folder = work_dir or scratch_folder(spark, "pivot")
+    paths = publish_numbered(seasons.season_item_matrices(tally), folder, "season_item_matrix")
+    log.log(logging.INFO if work_dir else logging.WARNING, "The wide matrix is in %s.", ", ".join(paths))
+    return seasons.season_item_lists(tally).withMetadata("counts", {"wide_tables": paths})
 
 
 def season_share(spark: SparkSession, data_dir: str) -> DataFrame:

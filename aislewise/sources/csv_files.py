@@ -1,4 +1,4 @@
-"""Purchase exports in CSV: a header line, then seven fields per line, bound by position.
+"""Purchase exports in CSV: a header line, then seven fields per line, bound by position or by name.
 
 Fields are read as text and converted one by one. Spark's typed CSV reader would accept ``2025-7-1`` or a
 padded number, and schema inference would cost an extra pass and turn a column into text for one bad value.
@@ -6,30 +6,47 @@ padded number, and schema inference would cost an extra pass and turn a column i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import measure, scratch_table
-from aislewise.functions.parsing import strict_cast
+from aislewise.functions.parsing import ISO_FORMAT, non_empty, strict_cast
+from aislewise.functions.text import lower_case
 from aislewise.sources.tables import LINE_COLUMNS, LINE_SCHEMA
 
 # The field names in an export's header. Spark logs a warning for a file whose header says otherwise.
 HEADER = ("Member_number", "Date", "itemDescription", "year", "month", "day", "day_of_week")
 
 _DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """Whether each file's own header locates the fields, whatever their order, and how dates may be written."""
 
+    by_header: bool = False
+    date_formats: Sequence[str] = (ISO_FORMAT,)
 
-def read_purchase_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+
+def read_purchase_csv(spark: SparkSession, path: str | list[str], layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Typed purchase lines from CSV files. An empty, missing or invalid field is null; no line is lost."""
-    return _typed(spark.read.options(header=True, **_DIALECT).schema(_as_text(HEADER)).csv(path))
+    if layout.by_header:
+        return _typed(named_fields(read_raw_lines(spark, path), HEADER), layout.date_formats)
+    return _typed(spark.read.options(header=True, **_DIALECT).schema(_as_text(HEADER)).csv(path), layout.date_formats)
 
 
-def stream_purchase_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_purchase_csv``, for files that keep arriving in ``folder``."""
+def stream_purchase_csv(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, date_formats: Sequence[str] = (ISO_FORMAT,)
+) -> DataFrame:
+    """Like ``read_purchase_csv`` by position, for files that keep arriving in ``folder``."""
     reader = spark.readStream.options(header=True, **_DIALECT).schema(_as_text(HEADER))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(folder))
+    return _typed(reader.csv(folder), date_formats)
 
 
 def read_raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -57,6 +74,20 @@ def split_fields(line: Column | str) -> Column:
     return F.from_csv(line, _as_text(LINE_COLUMNS), _DIALECT)
 
 
+def named_fields(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The data lines of a raw table, with one text column for each of the ``names``, and ``has_all_names``.
+
+    Each file's header locates the names, ignoring case; of repeated names the first counts. A field that is not
+    located, missing or empty is null.
+    """
+    titles = F.transform(_fields(lower_case(F.col("line_text"))), _unquoted)
+    places = F.array(*(F.array_position(titles, name.lower()).cast("int") for name in names)).alias("places")
+    headers = measure(raw.where(F.col("line_no") == 1).select("file_id", places).distinct())
+    lines = data_lines(raw).join(headers.lookup, "file_id", "left").withColumn("fields", _fields(F.col("line_text")))
+    fields = (non_empty(_unquoted(F.get("fields", F.get("places", n) - 1))).alias(name) for n, name in enumerate(names))
+    return lines.select(*raw.columns, *fields, (F.array_min("places") > 0).eqNullSafe(True).alias("has_all_names"))
+
+
 def data_lines(raw: DataFrame) -> DataFrame:
     """The rows of a raw ``(file_id, line_no, line_text)`` table that are neither headers nor blank."""
     return raw.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
@@ -66,6 +97,16 @@ def _as_text(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
-def _typed(text: DataFrame) -> DataFrame:
-    fields = zip(HEADER, LINE_SCHEMA)
-    return text.select(*(strict_cast(text[name], field.dataType).alias(field.name) for name, field in fields))
+def _fields(line: Column) -> Column:
+    """Any number of fields, still in their quotes."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def _typed(text: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    typed = (strict_cast(text[name], field.dataType, date_formats) for name, field in zip(HEADER, LINE_SCHEMA))
+    return text.select(*typed).toDF(*LINE_COLUMNS)

@@ -1,8 +1,9 @@
-"""Writers for plain Parquet tables. Neither ever deletes a file."""
+"""Writers for plain Parquet tables. None ever deletes a file."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,16 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def publish_numbered(tables: Iterable[DataFrame], folder: str, name: str) -> list[str]:
+    """Publish tables as ``<name>``, ``<name>_2``, ``<name>_3`` and so on, and return their paths."""
+    paths = []
+    for number, rows in enumerate(tables, 1):
+        own_name = name if number == 1 else f"{name}_{number}"
+        publish_table(rows, folder, own_name)
+        paths.append(f"{folder}/{own_name}")
+    return paths
+
+
 def append_once(rows: DataFrame, table: str, token: str) -> None:
     """Append ``rows`` to a Parquet folder exactly once per ``token``, however often the call is repeated.
 

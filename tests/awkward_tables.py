@@ -18,6 +18,7 @@ _LINE = {
 }
 SCHEMAS = {
     "purchase_lines": _LINE,
+    "web_purchase_lines": _LINE,
     "purchase_feed": {"file_id": pa.int64(), "arrived_at": pa.timestamp("us"), **_LINE},
     "purchase_csv": {"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()},
     "cart_requests": {"request_id": pa.int64(), "purchased_items": _NAMES, "top_n": pa.int32()},
@@ -87,6 +88,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     sections = [(rng.randrange(4), rng.choice(["Front", "front", "Back", None]), cart) for cart in carts]
     return {
         "purchase_lines": history,
+        "web_purchase_lines": history,
         "purchase_feed": feed,
         "purchase_csv": [(5, no, text) for no, text in enumerate(exports, 1)] + [(2, 4, "3,,b"), (9, 1, "Only,Head")],
         "cart_requests": requests + requests[4:12],

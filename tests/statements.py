@@ -14,6 +14,7 @@ from aislewise.plans import (
 STATEMENTS = {
     "infer_purchase_schema": preparation_sql.INFERRED_SCHEMA,
     "parse_purchase_dates": preparation_sql.PARSED_DATES,
+    "import_purchase_exports": preparation_sql.IMPORTED_EXPORTS,
     "rows_with_nulls": preparation_sql.ROWS_WITH_NULLS,
     "purchase_quality_profile": preparation_sql.QUALITY_PROFILE,
     "resent_files": preparation_sql.RESENT_FILES,
@@ -46,6 +47,7 @@ STATEMENTS = {
     "top_item_pairs": baskets_sql.TOP_ITEM_PAIRS,
     "shared_cards": baskets_sql.SHARED_CARDS,
     "item_repurchase_intervals": baskets_sql.REPURCHASE_INTERVALS,
+    "member_cohort_retention": baskets_sql.COHORT_RETENTION,
     "item_companions": baskets_sql.ITEM_COMPANIONS,
     "visit_association_rules": mining_sql.VISIT_RULES,
     "visit_frequent_itemsets": mining_sql.VISIT_ITEMSETS,

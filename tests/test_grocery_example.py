@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from aislewise.operators.itemsets import frequent_itemsets
 from aislewise.plans import mining, reports
 from aislewise.sources.csv_files import read_purchase_csv
 from aislewise.sources.tables import floor_plan_table, local_table, read_lines, request_table, taxonomy_table
-from tests.support import assert_same_rows, rows_of, settings
+from tests.awkward_tables import write_tables
+from tests.support import assert_same_rows, rows_of
 
 EXPORT = """member,date,item,year,month,day,day_of_week
 1,2015-03-06,whole milk,2015,3,6,0
@@ -159,10 +161,16 @@ def test_the_wide_matrix_keeps_look_alike_names_apart(spark, awkward_dir, tmp_pa
     assert_same_rows(rows_of(wide), [(row.season, *row.counts, row.n_null_item) for row in lists])
 
 
-def test_too_many_items_for_columns_still_give_the_lists(spark, awkward_dir, caplog):
-    with settings(spark, {"spark.sql.pivotMaxValues": "5"}):
-        assert reports.season_item_pivot(spark, awkward_dir).count() == 4
-    assert "pivotMaxValues" in caplog.text
+def test_a_large_catalogue_gets_all_its_columns_in_numbered_tables(spark, tmp_path, caplog):
+    names = [f"item {n:05}" for n in range(10_001)]
+    data_dir = write_tables(tmp_path, {"purchase_lines": [(1, date(2025, 7, 1), name) for name in [*names, None]]})
+
+    paths = reports.season_item_pivot(spark, data_dir).schema["counts"].metadata["wide_tables"]
+
+    rows = [row for path in paths for row in pq.read_table(path).to_pylist()]
+    assert [row.pop("season") for row in rows] == ["Summer"] * 6 and rows[0].pop(seasons.NULL_ITEM_COLUMN) == 1
+    assert [cell for row in rows for cell in row.items()] == [(name, 1) for name in names]
+    assert all(path in caplog.text for path in paths)
 
 
 @pytest.mark.usefixtures("spark")
@@ -177,6 +185,14 @@ def test_command_line(csv_dir, tmp_path, capsys):
     assert run("load", "--csv", csv_dir, "--output", data).startswith("Loaded 14 lines, 0 of them")
     assert "whole milk" in run("run", "top_items", "--data", data, "--output", tmp_path)
     assert (tmp_path / "top_items" / "_SUCCESS").exists()
+    run("run", "visit_association_rules", "--data", data, "--work-dir", tmp_path / "usual")
+    run("run", "visit_association_rules", "--data", data, "--work-dir", tmp_path / "strict", "--min-support", 0.2)
+    counts = [pq.read_table(tmp_path / folder / "rule_count")["n_rules"].to_pylist() for folder in ("usual", "strict")]
+    assert counts == [[9], [4]]
+    leader = pq.read_table(tmp_path / "strict" / "top_basket_items").to_pylist()[0]
+    assert leader == {"rank": 1, "item": "whole milk", "n_baskets": 3}
+    with pytest.raises(SystemExit, match="top_items has no setting min_support"):
+        run("run", "top_items", "--data", data, "--min-support", 0.2)
     assert run("recommend", "--data", data, "--top-n", 1, "pip fruit") == "citrus fruit\n"
     run("promote", "--csv", csv_dir, "--output", tmp_path / "stream", "--once")
     assert list((tmp_path / "stream" / "promoted_lines").glob("*.parquet"))
