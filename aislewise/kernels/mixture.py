@@ -71,8 +71,8 @@ def best_unbought(batches: Batches, first: int, odds: np.ndarray, wanted: int) -
             scores[open_members] = np.take_along_axis(pool, order, axis=1)
             picks[open_members] = np.take_along_axis(pool_codes, order, axis=1)
         rows, ranks = np.nonzero(scores >= 0)
-        member_ids = block["member_id"].to_numpy()[rows]
-        yield pa.record_batch({"member_id": member_ids, "code": first + picks[rows, ranks], "score": scores[rows, ranks]})
+        members = block["member_id"].to_numpy()[rows]
+        yield pa.record_batch({"member_id": members, "code": first + picks[rows, ranks], "score": scores[rows, ranks]})
 
 
 def _on_page(members: pa.RecordBatch | pa.Table, first: int, n_codes: int) -> tuple[np.ndarray, np.ndarray]:

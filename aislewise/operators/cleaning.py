@@ -71,4 +71,5 @@ def _spellings(lines: DataFrame) -> DataFrame:
 
     names = checkpoint(sold_items(lines).withColumn("tidy", tidy_name(composed(F.make_valid_utf8("item")))))
     commonest = F.min_by("item", F.struct(-F.col("n_lines"), "item")).alias("spelling")
-    return names.join(names.groupBy("tidy").agg(commonest), "tidy").where(F.col("tidy") != "").select("item", "spelling")
+    chosen = names.where(F.col("tidy") != "").groupBy("tidy").agg(commonest)
+    return names.join(chosen, "tidy").select("item", "spelling")

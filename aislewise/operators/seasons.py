@@ -115,8 +115,8 @@ def season_item_matrices(lines: DataFrame) -> Iterator[DataFrame]:
         if first == 0:
             schema.add(NULL_ITEM_COLUMN, T.LongType())
             columns.append([totals[f"{name}_unnamed"] for name in found])
-        table = pa.table([pa.array(found, pa.string()), *(pa.array(cells, pa.int64()) for cells in columns)], schema.names)
-        yield lines.sparkSession.createDataFrame(table, schema).coalesce(1)
+        arrays = [pa.array(found, pa.string()), *(pa.array(cells, pa.int64()) for cells in columns)]
+        yield lines.sparkSession.createDataFrame(pa.table(arrays, schema.names), schema).coalesce(1)
 
 
 def item_reach(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:

@@ -84,7 +84,8 @@ def rule_support_search(
 
     The support at which they are reached is that of the last rule. It is also logged.
     """
-    found = best_supported_rules(read_table(spark, data_dir, "web_purchase_lines"), n_rules, min_confidence, min_support)
+    lines = read_table(spark, data_dir, "web_purchase_lines")
+    found = best_supported_rules(lines, n_rules, min_confidence, min_support)
     log.info("%d of the %d rules wanted are reached at a support of %s.", found.n_rules, n_rules, found.least_support)
     return found.rules
 

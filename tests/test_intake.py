@@ -69,7 +69,8 @@ def test_cleaning_by_hand_and_on_a_rerun(spark, tmp_path):
 
     history = [*map(line, ["Oat Milk", "oat\xa0 milk", "ｏat milk ", "\xa0", "b", "B"]), line("ｏat milk ", None)]
     feed = [(file, datetime(2026, 1, day), *line("oat\xa0 milk")) for file, day in ((5, 1), (2, 2))]
-    data_dir, work_dir = write_tables(tmp_path, {"purchase_lines": history, "purchase_feed": feed}), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path, {"purchase_lines": history, "purchase_feed": feed})
+    work_dir = str(tmp_path / "out")
 
     for _ in range(2):
         clean = preparation.clean_purchase_history(spark, data_dir, work_dir)

@@ -195,9 +195,10 @@ def test_forecast_beats_the_yearly_average(spark, scale, bound):
 
 @pytest.mark.parametrize("case", ["800 stray days", "sudden growth", "a stray line in an unseen month"])
 def test_forecast_keeps_its_lead_on_a_distorted_history(spark, case):
-    lines, start = read_lines(spark, data_folder("sf0.1")).select("member_id", "purchase_date", "item"), date(2025, 12, 1)
+    lines = read_lines(spark, data_folder("sf0.1")).select("member_id", "purchase_date", "item")
+    start, strays = date(2025, 12, 1), [(1, DAY - timedelta(367 + n), "a") for n in range(800)]
     lines, bound = {
-        "800 stray days": (lines.union(lines_frame(spark, [(1, DAY - timedelta(367 + n), "a") for n in range(800)])), 0.5),
+        "800 stray days": (lines.union(lines_frame(spark, strays)), 0.5),
         "sudden growth": (lines.where("purchase_date >= '2025-03-01' OR xxhash64(member_id) % 20 = 0"), 0.9),
         # With no earlier December there is no season to learn, but the level must survive.
         "a stray line in an unseen month": (

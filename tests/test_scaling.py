@@ -101,7 +101,8 @@ def test_rare_items_are_never_paired(spark, monkeypatch):
 
     monkeypatch.setattr(cooccurrence, "pair_sums", watched)
     common = [(member, None, item) for member in range(10) for item in "ab"]
-    lines, model = lines_frame(spark, common + [(0, None, str(n)) for n in range(500)]), BasketModel("visit", VISIT, 0.5, 0)
+    lines = lines_frame(spark, common + [(0, None, str(n)) for n in range(500)])
+    model = BasketModel("visit", VISIT, 0.5, 0)
     assert frequent_pairs(lines, model).frame.count() == 3 and assign_sections(lines, model=model).count() == 2
     # Two items, and the code that counts the baskets.
     assert longest == [3, 3]

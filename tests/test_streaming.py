@@ -142,10 +142,11 @@ def test_a_batch_of_one_day_reads_no_file_of_another_day(spark, tmp_path, mining
         return [(rng.randrange(400), rng.choice(dates), rng.choice("aabbcde"), 1, 1, 1, 1) for _ in range(n_lines)]
 
     def deliver(name, rows):
-        write_table(tmp_path / "purchase_feed.parquet" / f"{name}.parquet", "purchase_feed", [(1, None, *r) for r in rows])
+        write_table(feed / f"{name}.parquet", "purchase_feed", [(1, None, *r) for r in rows])
         return job.catch_up(stream_table(spark, str(tmp_path), "purchase_feed"))
 
-    (tmp_path / "purchase_feed.parquet").mkdir()
+    feed = tmp_path / "purchase_feed.parquet"
+    feed.mkdir()
     write_table(tmp_path / "purchase_lines.parquet", "purchase_lines", lines(6000, days))
     own_history = Path(shutil.copy(tmp_path / "purchase_lines.parquet", tmp_path / "history"))
     job, sql = {
