@@ -42,10 +42,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. All rows stay, and a null text stays null."""
+    """Replace personal data by tags, and move ``n_chars`` by as much. All rows stay, and nulls stay null."""
     limit_batches(spark)
-    redacted = PersonalDataFinder.fit(starter_spans(spark)).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    finder, length = PersonalDataFinder.fit(starter_spans(spark)), F.length(whole_text())
+    redacted = finder.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
