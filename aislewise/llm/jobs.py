@@ -129,9 +129,9 @@ def _span_list(spans: Column) -> Column:
     """``kind:start:end`` joined by commas: first the kinds that have a pattern, in their order, then by start."""
 
     def entry(span: Column) -> Column:
-        place = F.nullif(F.array_position(F.lit(list(PATTERN_KINDS)), span["kind"]), F.lit(0))
+        place = F.array_position(F.lit(list(PATTERN_KINDS)), span["kind"])
         text = F.concat_ws(":", span["kind"], span["start"], span["end"])
-        return F.struct(F.coalesce(place, F.lit(len(PATTERN_KINDS) + 1)), span["kind"], span["start"], text.alias("text"))
+        return F.struct(place == 0, place, span["kind"], span["start"], text.alias("text"))
 
     return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint
+from aislewise.execution import checkpoint, checkpoint_with
 
-# A key is crowded if a sample of one row in SAMPLE_STEP holds it CROWDED_FROM times.
+# A key is crowded if a sample of one row in SAMPLE_STEP holds it CROWDED_FROM times, and so often that no more
+# than MAX_CROWDED_KEYS keys can.
 SAMPLE_STEP, CROWDED_FROM = 64, 4
 MAX_CROWDED_KEYS = 1 << 16
 BITMAP_WORDS = 1 << 20
@@ -22,9 +23,10 @@ def with_group_facts(rows: DataFrame, key: Sequence[str], **facts: Column) -> Da
     are broadcast, so their rows never move. The sample only chooses between these two exact ways.
     """
     key = list(key)
-    sampled = rows.where(F.xxhash64(*rows.columns) % SAMPLE_STEP == 0).groupBy(*key).count()
-    crowded = sampled.where(F.col("count") >= CROWDED_FROM).orderBy(F.desc("count"), *key).limit(MAX_CROWDED_KEYS)
-    grouped = rows.join(F.broadcast(checkpoint(crowded)), key, "left_semi").groupBy(*key)
+    counts = rows.sample(1 / SAMPLE_STEP, seed=0).groupBy(*key).count()
+    frequent, total = checkpoint_with(counts.where(F.col("count") >= CROWDED_FROM), n=F.sum("count"))
+    crowded = frequent.where(F.col("count") * MAX_CROWDED_KEYS >= (total["n"] or 0))
+    grouped = rows.join(F.broadcast(crowded), key, "left_semi").groupBy(*key)
     known = F.broadcast(checkpoint(grouped.agg(*(fact.alias(name) for name, fact in facts.items()))))
     gathered = {name: fact.over(Window.partitionBy(*key)) for name, fact in facts.items()}
     return rows.join(known, key, "left_anti").withColumns(gathered).unionByName(rows.join(known, key))

@@ -15,6 +15,7 @@ from aislewise.llm.kernels.word_shapes import plain, shape_features
 from aislewise.llm.kernels.words import Words
 
 Span = tuple[str, int, int]
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _SEPARATORS = b'="<>'
 _REACH = 2
@@ -132,7 +133,7 @@ class Tagger:
         return loss, np.concatenate([by_feature.ravel(), flows.ravel()])
 
 
-def _minimum(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, n_steps: int) -> np.ndarray:
+def _minimum(objective: Objective, point: np.ndarray, n_steps: int) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     value, slopes = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=10)

@@ -98,7 +98,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
     abusive = np.unique(np.concatenate(hits))
     # Spacing the texts apart keeps a pronoun from being near a word of the next text.
     pronouns, targets = (at + _NEARBY_WORDS * terms.rows[at] for at in (addressed, abusive))
-    is_near = np.searchsorted(pronouns, targets - _NEARBY_WORDS) < np.searchsorted(pronouns, targets + _NEARBY_WORDS + 1)
+    is_near = pronouns.searchsorted(targets - _NEARBY_WORDS) < pronouns.searchsorted(targets + _NEARBY_WORDS + 1)
     data = terms.words.data
     found |= {
         "best_evidence": np.maximum(found["word_evidence"], found["stem_evidence"]),

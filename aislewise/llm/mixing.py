@@ -8,6 +8,7 @@ any number of slots each source is less than one block away from its share (Baru
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -143,7 +144,7 @@ def _numbered(docs: DataFrame, sources: Sequence[str | None], seed: int) -> tupl
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("part")) - F.col("count")
     parts = measure(rows.groupBy("stream", "part").count().withColumn("earlier", earlier))
     # Rows with the same id are ordered by their content, so that a retried task numbers them alike.
-    hashable = [F.col("doc").getField(name) for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [F.col("doc").getField(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)]
     within = F.row_number().over(Window.partitionBy("stream", "part").orderBy("draw", F.xxhash64(*hashable))) - 1
     numbered = rows.join(parts.lookup, ["stream", "part"]).withColumn("position", F.col("earlier") + within)
     empty = spark.range(len(sources) + 1, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))

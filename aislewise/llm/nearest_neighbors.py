@@ -25,6 +25,7 @@ AUDITED_QUERIES = 256
 LEAVES_PER_CELL = 64
 TILE_ROWS = 8192
 
+_LEAST_LEAF_SAMPLE = 4
 _log = logging.getLogger(__name__)
 
 
@@ -49,12 +50,16 @@ class ProjectionIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, n_trees: int = 8, leaf_size: int = 64, sample_size: int = 16_384, seed: int = 0
+        cls, embeddings: DataFrame, n_trees: int = 8, leaf_rows: int = 128, sample_size: int = 16_384, seed: int = 0
     ) -> ProjectionIndex:
-        """Grow the trees on at most ``sample_size`` vectors, down to ``leaf_size`` of them, and index every row."""
+        """Grow the trees on at most ``sample_size`` vectors, and index every row.
+
+        Leaves are meant to hold up to ``leaf_rows`` rows, but none is cut finer than a few vectors of the sample.
+        """
         vectors = scratch_table(usable_vectors(embeddings))
         n_rows, width = shape_of(vectors)
         sample = bounded_sample(vectors, "id", sample_size, n_rows).toArrow()
+        leaf_size = max(_LEAST_LEAF_SAMPLE, leaf_rows * len(sample) // max(n_rows, 1))
         forest = Forest(matrix(sample["vector"], width), n_trees, leaf_size, seed)
         leaves = apply_kernel(forest.leaves, "vector", "array<int>")
         return cls(forest, scratch_table(vectors.withColumn("leaves", leaves)))

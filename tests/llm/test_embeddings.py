@@ -36,7 +36,7 @@ def test_clustered_vectors_need_few_leaves_and_a_crowd_of_copies_is_ranked_by_id
     points[3000:] = 50.0
     table = embeddings(spark, enumerate(points.tolist()))
 
-    index = ProjectionIndex.build(table, leaf_size=16, sample_size=1000)
+    index = ProjectionIndex.build(table, leaf_rows=72, sample_size=1000)
     search = index.search(table.where("vec_id % 10 = 0"))
 
     found = {(query, other) for query, _, other, _ in rows_of(search.neighbors)}
@@ -49,7 +49,7 @@ def test_clustered_vectors_need_few_leaves_and_a_crowd_of_copies_is_ranked_by_id
 def test_search_with_ties_unusable_rows_and_too_few_candidates(spark):
     rows = [(1, [1.0, 0.0]), (3, [1.0, 3.0]), (2, [1.0, -3.0]), (2, [1.0, -3.0]), (4, [5.0]), (None, [1.0, 0.1])]
     table = embeddings(spark, rows + list(enumerate(UNUSABLE, 10)))
-    search = ProjectionIndex.build(table, leaf_size=1).search(table.where("vec_id NOT IN (2, 3, 4)"))
+    search = ProjectionIndex.build(table).search(table.where("vec_id NOT IN (2, 3, 4)"))
     assert sorted(rows_of(search.neighbors)) == [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, 4.0)]
 
 
@@ -87,7 +87,8 @@ def test_the_range_join_finds_every_link_once_across_boundaries_and_tiles(spark,
 
 
 def test_the_sample_join(spark, sample_dir):
-    assert_matches_sql(jobs.near_duplicate_embeddings(spark, sample_dir), sample_dir, jobs_sql.NEAR_DUPLICATE_EMBEDDINGS)
+    result = jobs.near_duplicate_embeddings(spark, sample_dir)
+    assert_matches_sql(result, sample_dir, jobs_sql.NEAR_DUPLICATE_EMBEDDINGS)
 
 
 def test_a_cell_with_a_third_of_the_rows_is_cut_into_bounded_tiles(spark):

@@ -24,10 +24,9 @@ def model():
 
 
 def paths(model, symbols):
-    return {
-        path: model.start[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[symbols, path].prod()
-        for path in product(range(3), repeat=len(symbols))
-    }
+    start, moves, emissions = model.start, model.transitions, model.emissions
+    every = product(range(3), repeat=len(symbols))
+    return {p: start[p[0]] * moves[p[:-1], p[1:]].prod() * emissions[symbols, p].prod() for p in every}
 
 
 def test_the_forward_recursion_sums_over_all_paths(model):
@@ -73,5 +72,6 @@ def test_odd_rows_score_alike_whether_counts_are_shipped_or_joined(spark, monkey
 
 def test_a_model_of_no_documents_knows_no_token(spark):
     empty = HiddenMarkovModel.fit(documents(spark, []), n_passes=1)
-    assert_same_rows(rows_of(empty.score(documents(spark, [(1, "a")]))), [(1, 2, 0, 0.0, -2 * math.log10(hmm.N_ENDINGS))])
+    scores = rows_of(empty.score(documents(spark, [(1, "a")])))
+    assert_same_rows(scores, [(1, 2, 0, 0.0, -2 * math.log10(hmm.N_ENDINGS))])
     assert empty.score(documents(spark, [])).collect() == []

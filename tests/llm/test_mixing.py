@@ -48,7 +48,8 @@ def test_slots_are_those_of_earliest_deadline_first(spark, weights):
 
 
 def test_the_mixture_is_ordered_and_does_not_depend_on_partitions(spark):
-    docs = corpus(spark, {"a": 200, "b": 90, "c": 5, "d": 5}).withColumn("doc_id", F.nullif(F.expr("doc_id div 3"), F.lit(1)))
+    docs = corpus(spark, {"a": 200, "b": 90, "c": 5, "d": 5})
+    docs = docs.withColumn("doc_id", F.nullif(F.expr("doc_id div 3"), F.lit(1)))
     targets = Targets({"a": 0.6, "b": 0.3}, others=0.1)
     first = mixture(docs, targets, block_size=1).collect()
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):

@@ -42,7 +42,7 @@ def by_plain_search(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(digits(value))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (find, valid) in searches.items() for m in re.finditer(find, text) if valid(m[0])]
+    return [(kind, *m.span()) for kind, (find, ok) in searches.items() for m in re.finditer(find, text) if ok(m[0])]
 
 
 PARTS = ["a@b.c", "@", ".", "_", "x" * 17, "1.2", "256", "0007", "4111111111111111", "+1", " ", "-", "(555)", "é", "\n"]

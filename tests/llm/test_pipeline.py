@@ -32,7 +32,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     polite, unique, redacted, mixed, encoded = ({row.doc_id: row for row in result} for result in results)
     assert polite.keys() == {doc_id for doc_id, _ in rows} - toxic
     assert unique.keys() == polite.keys() - {701} and len(results[1]) == len(unique)
-    assert {n: (row.text, row.n_chars) for n, row in redacted.items() if row != unique[n]} == {50: ("write to [EMAIL]", 16)}
+    changed = {n: (row.text, row.n_chars) for n, row in redacted.items() if row != unique[n]}
+    assert changed == {50: ("write to [EMAIL]", 16)}
     assert {redacted[n].source for n in redacted.keys() - mixed.keys()} == {"hot"}
     assert encoded.keys() == mixed.keys() and keeps_clashes(results[-1])
     assert all(row.round_trip and bool(row.token_ids) == bool(mixed[n].text) for n, row in encoded.items())

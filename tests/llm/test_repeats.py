@@ -62,7 +62,7 @@ def test_passages_copies_and_odd_rows(spark):
 
 
 def test_short_windows_over_few_words_with_every_bound_exhausted(spark, monkeypatch):
-    for name, value in {"SAMPLE_STEP": 2, "MAX_CROWDED_KEYS": 3, "BITMAP_WORDS": 1}.items():
+    for name, value in {"SAMPLE_STEP": 2, "MAX_CROWDED_KEYS": 8, "BITMAP_WORDS": 1}.items():
         monkeypatch.setattr(joins, name, value)
     check(spark, [(n, prose(n % 40, n, vocabulary=3)) for n in range(200)], 8)
 

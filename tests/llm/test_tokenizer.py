@@ -41,7 +41,7 @@ def assert_same_ids(pair, texts):
         assert np.frombuffer(ids, "<u4").tolist() == expected(text), text[:200]
 
 
-PARTS = st.sampled_from([" ", "  ", "\n", "\t", "'s", "'ll", "'", "the", "aaa", "1", "é", "\xa0", "\u2003", "\x1c", "!"])
+PARTS = st.sampled_from([*" \n\t!", "  ", "'s", "'ll", "'", "the", "aaa", "1", "é", "\xa0", "\u2003", "\x1c"])
 
 
 @settings(max_examples=200, deadline=None)
@@ -58,7 +58,8 @@ def test_every_assigned_character_is_split_alike(pair):
 def test_pieces_of_every_bucket_and_beyond(pair):
     rng = random.Random(0)
     lengths = [width + step for width in bpe.BUCKET_WIDTHS for step in (0, 1)] + [5000]
-    assert_same_ids(pair, ["".join(rng.choices(letters, k=n)) for n in lengths for letters in ("a", "etain", "=-", " ")])
+    alphabets = ["a", "etain", "=-", " "]
+    assert_same_ids(pair, ["".join(rng.choices(letters, k=n)) for n in lengths for letters in alphabets])
 
 
 def test_another_vocabulary():
