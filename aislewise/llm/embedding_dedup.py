@@ -15,7 +15,8 @@ from aislewise.llm.rows import bounded_sample
 from aislewise.llm.tiles import compare_in_tiles, with_classes
 
 MIN_COSINE = 0.95
-TILE_ROWS = 2048
+TILE_ROWS = 8192
+ROWS_PER_PIVOT = 4096
 MIN_PIVOTS, MAX_PIVOTS = 8, 4096
 
 
@@ -28,14 +29,14 @@ def similar_embeddings(embeddings: DataFrame, min_cosine: float = MIN_COSINE, n_
 
     Equal vectors are joined as one. Each belongs to the cell of its nearest pivot and also visits the cells whose
     boundary is close. Cells are then joined on their own, in tiles. ``n_pivots`` changes only the cost; by default
-    there is one for every two tiles of vectors.
+    it grows with the number of vectors.
     """
     if not -1 <= min_cosine < 1:
         raise ValueError("The least cosine must be in [-1, 1)")
     vectors = scratch_table(usable_vectors(embeddings))
     distinct = scratch_table(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     n_rows, width = shape_of(distinct)
-    n_pivots = n_pivots or min(max(n_rows // (2 * TILE_ROWS), MIN_PIVOTS), MAX_PIVOTS)
+    n_pivots = n_pivots or min(max(n_rows // ROWS_PER_PIVOT, MIN_PIVOTS), MAX_PIVOTS)
     sample = bounded_sample(distinct, "id", 2 * n_pivots, n_rows).toArrow()
     classes = with_classes(distinct, _findings(distinct, Pivots(sample["vector"], width, n_pivots, min_cosine)))
 

@@ -19,6 +19,7 @@ from aislewise.llm.kernels.vectors import matrix
 # Dot products of unit vectors on this grid are exact in double precision, in any order of summation. So every
 # task, and every retry of one, draws the same boundaries. The links themselves use the unrounded vectors.
 _GRID = 2.0**24
+_PROBES_PER_STEP = 256
 
 
 class Pivots:
@@ -53,9 +54,16 @@ class Pivots:
 
     def link(self, residents: pa.Table, probes: pa.Table) -> pa.Table:
         """Link a cell's residents with its probes: its guests, and its residents outside the core."""
-        here, there = self._directions(residents["vector"]), self._directions(probes["vector"])
+        here = self._directions(residents["vector"])
+        firsts = range(0, max(len(probes), 1), _PROBES_PER_STEP)
+        return pa.concat_tables(self._link(residents, here, probes.slice(first, _PROBES_PER_STEP)) for first in firsts)
+
+    def _link(self, residents: pa.Table, here: np.ndarray, probes: pa.Table) -> pa.Table:
+        there = self._directions(probes["vector"])
         linked = here @ there.T >= self.min_cosine
-        if not linked.any():
+        involved = np.flatnonzero(linked.any(axis=1))
+        residents, here, linked = residents.take(involved), here[involved], linked[involved]
+        if not len(involved):
             return findings(linked, residents, probes)
         cell, homes = residents["cell"][0].as_py(), probes["home"].to_numpy()
         is_core, ids = residents["is_core"].to_numpy()[:, None], residents["id"].to_numpy()[:, None]
