@@ -19,7 +19,9 @@ from aislewise.kernels import bitmaps
 from aislewise.operators.leading_items import LeadingItems, SearchTooLarge
 from aislewise.sources.tables import local_table
 
+# So many candidates are broadcast and counted in one pass, and so many frequent sets are kept in memory.
 MAX_CANDIDATES = 1_000_000
+MAX_SETS = 1_000_000
 
 # Starting a pass costs about as much as testing this many candidates on this many baskets, so on small
 # inputs several sizes of candidates are counted at once.
@@ -65,20 +67,19 @@ class BasketBitmaps:
     def search(self, threshold: int, pairs_only: bool = False, max_sets: float = math.inf) -> dict[Candidate, int]:
         """The sets in at least ``threshold`` baskets, with their counts; ``pairs_only`` stops at two items."""
         lookahead = _LOOKAHEAD_CANDIDATES * _LOOKAHEAD_BASKETS // max(self.n_baskets, _LOOKAHEAD_BASKETS)
-        levels = [list(combinations(range(len(self.items.names)), size)) for size in (1, 2)]
-        found: dict[Candidate, int] = {}
-        while levels[0]:
-            candidates = list(chain(*levels))
-            if len(found) + len(candidates) > MAX_CANDIDATES:
-                raise SearchTooLarge(f"more than {MAX_CANDIDATES} candidate sets")
-            totals = self._count(levels).groupBy("candidate").agg(F.sum("freq").alias("freq"))
-            frequent = totals.where(F.col("freq") >= threshold).toArrow().to_pydict()
-            found.update((candidates[number], n) for number, n in zip(frequent["candidate"], frequent["freq"]))
-            if len(found) > max_sets:
-                raise SearchTooLarge(f"more than {max_sets} frequent sets")
-            if pairs_only:
+        codes, size, found = range(len(self.items.names)), 2, {}
+        # The leading items are so few that they and all their pairs fit one pass.
+        passes = [[list(combinations(codes, n_items)) for n_items in (1, 2) if n_items <= len(codes)]]
+        while codes:
+            for levels in passes:
+                found |= self._frequent(levels, threshold)
+                size = max(size, len(levels[-1][0]))
+                if len(found) > min(max_sets, MAX_SETS):
+                    raise SearchTooLarge(f"more than {min(max_sets, MAX_SETS)} frequent sets")
+            frontier = [candidate for candidate in found if len(candidate) == size]
+            if pairs_only or not frontier:
                 break
-            levels = _next_levels([candidate for candidate in levels[-1] if candidate in found], lookahead)
+            passes, size = _passes(_supersets(frontier), lookahead), size + 1
         return found
 
     def count_per_segment(self, sets: Iterable[Candidate]) -> DataFrame:
@@ -91,6 +92,12 @@ class BasketBitmaps:
         totals = self.blocks.groupBy("segment").agg(F.array(), F.sum("n_baskets"))
         return counts.join(names, "candidate").select("segment", "items", "freq").union(totals)
 
+    def _frequent(self, levels: list[list[Candidate]], threshold: int) -> dict[Candidate, int]:
+        candidates = list(chain(*levels))
+        totals = self._count(levels).groupBy("candidate").agg(F.sum("freq").alias("freq"))
+        frequent = totals.where(F.col("freq") >= threshold).toArrow().to_pydict()
+        return {candidates[number]: n for number, n in zip(frequent["candidate"], frequent["freq"])}
+
     def _count(self, levels: list[list[Candidate]]) -> DataFrame:
         shipped = self.blocks.sparkSession.sparkContext.broadcast([np.array(level, np.int32) for level in levels])
         return self.blocks.mapInArrow(
@@ -98,15 +105,17 @@ class BasketBitmaps:
         )
 
 
-def _next_levels(frontier: list[Candidate], lookahead: int) -> list[list[Candidate]]:
-    """The candidates one item larger than ``frontier``, and further sizes while all fit in ``lookahead``."""
-    levels = [list(islice(_supersets(frontier), MAX_CANDIDATES + 1))]
-    while (room := lookahead - sum(map(len, levels))) > 0:
+def _passes(candidates: Iterator[Candidate], lookahead: int) -> Iterator[list[list[Candidate]]]:
+    """What to count in each pass: slices of the candidates or, if they are few, further sizes along with them."""
+    levels = [list(islice(candidates, MAX_CANDIDATES))]
+    while (room := min(lookahead, MAX_CANDIDATES) - sum(map(len, levels))) > 0:
         larger = list(islice(_supersets(levels[-1]), room + 1))
         if not 0 < len(larger) <= room:
             break
         levels.append(larger)
-    return levels
+    while levels[0]:
+        yield levels
+        levels = [list(islice(candidates, MAX_CANDIDATES))]
 
 
 def _supersets(level: list[Candidate]) -> Iterator[Candidate]:

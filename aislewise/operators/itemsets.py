@@ -4,10 +4,10 @@
 2. The one large shuffle builds the baskets as bit masks over the leading items. A basket takes a few words
    however many lines it has, so house cards and trade accounts cost no more than anyone else.
 3. Each task turns its baskets into blocks of per-item bitmaps, which are checkpointed.
-4. Candidates of growing size are broadcast, every task counts them on its own blocks, and Spark adds up
-   the counts. No basket is shuffled again.
+4. Candidates of growing size are broadcast a slice at a time, every task counts them on its own blocks, and
+   Spark adds up the counts. No basket is shuffled again.
 
-Leading items and candidates depend on the support threshold, not on the number of baskets, and both are
+Leading items and frequent sets depend on the support threshold, not on the number of baskets, and both are
 checked against a limit. Beyond it the same result comes from MLlib's FP-Growth, which spreads the search
 space instead, at the price of copying every basket to many tasks.
 """
@@ -131,7 +131,7 @@ def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:
 
 
 def _fp_growth(lines: DataFrame, model: BasketModel) -> Itemsets:
-    log.info("The %s model has too many candidates to broadcast; using FP-Growth.", model.name)
+    log.info("The %s model has too many items or sets to broadcast; using FP-Growth.", model.name)
     stored, size = checkpoint_with(baskets(lines, model.keys).select("items"), n=F.count("*"))
     miner = FPGrowth(minSupport=model.min_support, numPartitions=shuffle_partitions(lines.sparkSession))
     return Itemsets(checkpoint(miner.fit(stored).freqItemsets.withColumn("items", F.sort_array("items"))), size["n"])

@@ -58,8 +58,15 @@ def test_inexact_jobs_do_not_depend_on_the_route_either(spark, awkward_dir, requ
     check_each(spark, names, lambda name: assert_same_rows(rows_of(JOBS[name](spark, awkward_dir)), usual[name]))
 
 
-def test_too_many_candidates_hand_over_to_mllib(spark, awkward_dir, monkeypatch, caplog):
-    monkeypatch.setattr(basket_bitmaps, "MAX_CANDIDATES", 100)
+def test_too_many_candidates_for_one_pass_are_counted_in_slices(spark, awkward_dir, monkeypatch, caplog):
+    monkeypatch.setattr(basket_bitmaps, "MAX_CANDIDATES", 7)
+    with caplog.at_level(logging.INFO, "aislewise"):
+        check_jobs(spark, ["member_frequent_itemsets", "visit_frequent_itemsets"], awkward_dir)
+    assert "FP-Growth" not in caplog.text
+
+
+def test_too_many_results_hand_over_to_mllib(spark, awkward_dir, monkeypatch, caplog):
+    monkeypatch.setattr(basket_bitmaps, "MAX_SETS", 10)
     monkeypatch.setattr(sequences, "MAX_CANDIDATES", 100)
     with caplog.at_level(logging.INFO, "aislewise"):
         check_jobs(spark, ["member_frequent_itemsets", "purchase_sequences"], awkward_dir)
