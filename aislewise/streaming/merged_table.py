@@ -26,8 +26,8 @@ class MergedTable:
 
     ``merge`` must combine rows of the same key associatively, like a sum or a union of sets. A small table is
     rewritten by every batch. A large one collects changes, which readers merge, until they are worth a
-    rewrite; a batch so costs in proportion to its own size. A folder counts only once it is complete, and a
-    batch that has one is not applied again, which makes replays harmless.
+    rewrite; many small changes are ``gathered`` into one folder meanwhile. A folder counts only once it is
+    complete, and a batch that has one is not applied again, which makes replays harmless.
     """
 
     location: Location
@@ -51,8 +51,10 @@ class MergedTable:
             return
         versions = self._live_versions()
         whole, *pending = [version.n_bytes() for version in versions] or [0]
-        if whole <= max(ALWAYS_REWRITE_BYTES, sum(pending) / MAX_PENDING_SHARE) or len(pending) >= MAX_PENDING_BATCHES:
+        if whole <= max(ALWAYS_REWRITE_BYTES, sum(pending) / MAX_PENDING_SHARE):
             self._write(self.merge(changes.unionByName(self._rows(versions))), batch_id, "whole")
+        elif len(pending) >= MAX_PENDING_BATCHES:
+            self._write(self.merge(changes.unionByName(self._rows(versions[1:]))), batch_id, "gathered")
         else:
             self._write(self.merge(changes), batch_id, "changes")
 
@@ -75,16 +77,19 @@ class MergedTable:
 
     def superseded(self) -> list[Location]:
         """Folders that neither readers nor a replay of the last batch need, for a retention job to remove."""
-        needed = self._live_versions(before=self.last_batch())
-        return [child for child in self.location.children() if needed and _batch_of(child) < _batch_of(needed[0])]
+        last = self.last_batch()
+        needed = self._live_versions(before=last)
+        return [child for child in self.location.children() if _batch_of(child) < last and child not in needed]
 
     def _live_versions(self, before: float = math.inf) -> list[Location]:
-        """The latest complete ``whole`` folder, followed by the complete ``changes`` since."""
-        versions = []
+        """The latest complete ``whole`` folder, followed by complete folders with each change since, once."""
+        versions, is_gathered = [], False
         for child in reversed(self.location.children()):
-            if _batch_of(child) < before and child.is_complete():
+            is_whole = "-whole-" in child.name
+            if _batch_of(child) < before and (is_whole or not is_gathered) and child.is_complete():
                 versions.insert(0, child)
-                if "-whole-" in child.name:
+                is_gathered = "-gathered-" in child.name
+                if is_whole:
                     break
         return versions
 

@@ -220,7 +220,10 @@ def test_a_large_table_collects_changes_and_folds_them_in_later(spark, tmp_path,
     assert sorted(rows_of(table.read().where("id IN (-1, 7, 8)"))) == [(-1, 4), (7, 407), (8, 8)]
     assert rows_of(table.read(before=2).where("id = 7")) == [(7, 207)]
     kinds = [version.name.split("-")[1] for version in table.location.children() if version.is_complete()]
-    assert kinds == ["whole", "changes", "changes", "whole", "changes"]
-    assert table.superseded() == table.location.children()[:-2]
+    assert kinds == ["whole", "changes", "changes", "gathered", "changes"]
+    assert table.superseded() == table.location.children()[1:-2]
+    monkeypatch.setattr(merged_table, "MAX_PENDING_SHARE", 1e-6)
+    table.add(local_table(spark, [(7, 100)], schema), 4)
+    assert "-whole-" in table.location.children()[-1].name and rows_of(table.read().where("id = 7")) == [(7, 507)]
     with pytest.raises(RuntimeError, match="checkpoint lost"):
         table.add(local_table(spark, [], schema), 0)
