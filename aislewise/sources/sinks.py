@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.sources.folders import Location
 
@@ -19,7 +19,7 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     root = Location(spark, folder)
-    run = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run = _stamped(name)
     draft, table = root / "_drafts" / run, root / name
     draft.write(rows)
     if table.exists():
@@ -29,12 +29,19 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def publish_numbered(tables: Iterable[DataFrame], folder: str, name: str) -> list[str]:
-    """Publish tables as ``<name>``, ``<name>_2``, ``<name>_3`` and so on, and return their paths."""
+    """Publish tables as ``<name>``, ``<name>_2``, ``<name>_3`` and so on, and return their paths.
+
+    Tables with higher numbers, from an earlier run, move to ``<folder>/_earlier``.
+    """
     paths = []
     for number, rows in enumerate(tables, 1):
         own_name = name if number == 1 else f"{name}_{number}"
         publish_table(rows, folder, own_name)
         paths.append(f"{folder}/{own_name}")
+    root, number = Location(SparkSession.active(), folder), len(paths) + 1
+    while (surplus := root / f"{name}_{number}").exists():
+        surplus.move_to(root / "_earlier" / _stamped(surplus.name))
+        number += 1
     return paths
 
 
@@ -53,3 +60,7 @@ def append_once(rows: DataFrame, table: str, token: str) -> None:
         written.write(rows)
     for part in written.children():
         part.move_to(target / part.name)
+
+
+def _stamped(name: str) -> str:
+    return f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

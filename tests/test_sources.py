@@ -8,7 +8,7 @@ import pytest
 from aislewise.plans.loading import load_purchases
 from aislewise.sources.csv_files import read_purchase_csv, read_raw_lines, stream_purchase_csv
 from aislewise.sources.folders import Location
-from aislewise.sources.sinks import append_once, publish_table
+from aislewise.sources.sinks import append_once, publish_numbered, publish_table
 from aislewise.sources.tables import read_lines, read_table, taxonomy_table
 from aislewise.streaming.labelling import PromotionStream
 from tests.support import assert_same_rows, rows_of, settings
@@ -81,6 +81,12 @@ def test_publishing_replaces_a_table_but_destroys_nothing(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_a_shorter_series_of_tables_leaves_no_stale_part_in_place(spark, tmp_path):
+    for n_tables in (3, 2):
+        paths = publish_numbered([spark.range(1)] * n_tables, str(tmp_path), "part")
+    assert paths == sorted(map(str, tmp_path.glob("part*"))) == [f"{tmp_path}/part", f"{tmp_path}/part_2"]
+
+
 def test_an_append_that_was_cut_short_is_completed_not_repeated(spark, tmp_path, monkeypatch):
     rows, move, moved = spark.range(0, 40, 1, 4), Location.move_to, []
 
