@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.execution import scratch_table, spread
@@ -14,10 +14,13 @@ from aislewise.llm.kernels.links import FINDING_SCHEMA
 from aislewise.llm.kernels.lsh_forest import DIGIT_BYTES, LshForest
 from aislewise.llm.rows import packed, text_key, unpacked
 from aislewise.llm.tiles import with_classes
+from aislewise.operators.ranking import top_k_per_group
 
 # A block holds about so many texts, or fewer if they have more shingles than this together.
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1 << 18
+# So many texts of a large family vote on the shingles of its centre.
+VOTERS = 9
 
 
 def near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFrame:
@@ -29,7 +32,8 @@ def near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> DataFra
     document with one of their texts; a null id gets no row. Other columns are ignored.
 
     Copies are joined as one text. Texts that share a node of the forest meet in tiles, where the tries are
-    searched and every match is verified exactly. No pair is ever written out.
+    searched and every match is verified exactly. No pair is ever written out, and a crowd of close copies is linked
+    through its centre without being compared at all.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_key(), whole_text().alias("text"))
     texts = texts.dropna(subset="id")
@@ -67,49 +71,89 @@ def _first_per(rows: DataFrame, key: str, count: str) -> DataFrame:
 
 
 def _findings(texts: DataFrame, distinct: DataFrame, forest: LshForest) -> DataFrame:
-    """Send each text to one tile for every block with which it shares a node. Two texts meet at most once."""
-    routes = scratch_table(distinct.select("id", "text_key", "copies", "labels").join(_routes(distinct, forest), "id"))
-    dealt = (
-        split_by_ids(texts, routes, "id")[0]
-        .dropDuplicates(["id", "text_key"])
-        .join(routes, ["id", "text_key"])
-        .select("id", "copies", "labels", "text", "block", F.explode("partners").alias("partner"))
-        .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
-    )
+    """The links of all texts. Those within the core of a large family are only counted.
+
+    Each family's core and its other texts are two *groups*, cut into blocks. A tile is a pair of blocks, so two
+    texts meet at most once, and a text travels once per tile rather than once per tree.
+    """
+    families = _families(distinct, forest)
+    listed = split_by_ids(texts, families, "id")[0].dropDuplicates(["id", "text_key"])
+    candidates = scratch_table(listed.join(families.drop("nodes"), ["id", "text_key"]))
+    marked = families.select("id", "copies", "load", "nodes", "group").join(_cores(candidates, forest), "id", "left")
+    placed = scratch_table(_in_blocks(marked.fillna(False).withColumn("group", F.xxhash64("group", "is_core"))))
 
     def link(tile: pa.Table) -> pa.Table:
         return forest.link(tile)
 
-    tile = ["left_block", "right_block"]
-    return spread(dealt, *tile).groupBy(*tile).applyInArrow(link, FINDING_SCHEMA)
+    sides = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
+    dealt = (
+        candidates.select("id", "copies", "labels", "text")
+        .join(_routes(placed), "id")
+        .withColumn("other", _every_block("partner", "partner_blocks"))
+        .withColumns(sides)
+    )
+    compared = spread(dealt, *sides).groupBy(*sides).applyInArrow(link, FINDING_SCHEMA)
+    cores = placed.where("is_core")
+    sizes = cores.groupBy("group").agg(F.sum("copies").alias("core_size"), F.min("id").alias("root"))
+    return compared.union(cores.join(sizes, "group").select("id", F.col("core_size") - F.col("copies"), "root"))
 
 
-def _routes(distinct: DataFrame, forest: LshForest) -> DataFrame:
-    """``(id, block, partners)`` for the texts that share a node with another.
+def _families(distinct: DataFrame, forest: LshForest) -> DataFrame:
+    """The texts that share ``nodes`` with others, each in a ``group`` that its near copies are likely in too.
 
-    A text follows the smallest id in any of its nodes, and the followers of an id are cut into bounded blocks.
-    So a family of near copies lands in few blocks, and travels once rather than once for each tree.
+    A text's leader is the smallest id in any of its nodes, and its family is the commonest leader in its fullest
+    node. Families change only the cost of the join, never its result.
     """
     label_bytes, prefix_bytes = DIGIT_BYTES * forest.depth, DIGIT_BYTES * forest.meeting_prefix
     nodes = [
         F.xxhash64(F.lit(tree), F.substring("labels", 1 + tree * label_bytes, prefix_bytes))
         for tree in range(forest.n_trees)
     ]
-    entries = distinct.select("id", "n_shingles", F.explode(F.array(*nodes)).alias("node"))
-    entries = with_group_facts(entries, ["node"], leader=F.min("id"), n_texts=F.count("*"))
-    entries = scratch_table(entries.where(F.col("n_texts") > 1))
-
-    load = F.greatest(F.max("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS))
-    followers = entries.groupBy("id").agg(
-        F.min("leader").alias("leader"), load.alias("load"), F.collect_list("node").alias("nodes")
+    entries = distinct.select("id", F.explode(F.array(*nodes)).alias("node"))
+    followers = scratch_table(
+        with_group_facts(entries, ["node"], leader=F.min("id"), n_texts=F.count("*"))
+        .where(F.col("n_texts") > 1)
+        .groupBy("id")
+        .agg(
+            F.min("leader").alias("leader"),
+            F.collect_list("node").alias("nodes"),
+            F.max_by("node", F.struct("n_texts", "node")).alias("fullest"),
+        )
     )
-    families = followers.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("n_blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "n_blocks")).alias("block")
-    placed = scratch_table(followers.join(families, "leader").select("id", block, F.explode("nodes").alias("node")))
-    present = placed.groupBy("node", F.col("block").alias("partner")).agg(F.count("*").alias("n_present"))
-    return (
-        placed.join(present, "node")
-        .where((F.col("partner") != F.col("block")) | (F.col("n_present") > 1))
-        .groupBy("id", "block")
-        .agg(F.collect_set("partner").alias("partners"))
+    votes = followers.select("leader", F.explode("nodes").alias("fullest")).groupBy("fullest", "leader").count()
+    winners = votes.groupBy("fullest").agg(F.max_by("leader", F.struct("count", "leader")).alias("group"))
+    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
+    joined = followers.join(winners, "fullest").join(distinct, "id")
+    return scratch_table(_in_blocks(joined.select("id", "text_key", "copies", "labels", "nodes", "group", load)))
+
+
+def _cores(candidates: DataFrame, forest: LshForest) -> DataFrame:
+    """``(id, is_core)`` for the families of several blocks. The same few voters go to each block of a family."""
+    crowded = candidates.where(F.col("n_blocks") > 1)
+    voters = top_k_per_group(crowded, ["group"], [F.xxhash64("id"), "id"], VOTERS)
+    rows = crowded.select("block", "id", "text", F.lit(False).alias("votes")).union(
+        voters.select(_every_block("group", "n_blocks"), "id", "text", F.lit(True))
     )
+
+    def core(block: pa.Table) -> pa.Table:
+        return forest.core(block)
+
+    return rows.groupBy("block").applyInArrow(core, "id bigint, is_core boolean")
+
+
+def _routes(placed: DataFrame) -> DataFrame:
+    """``(id, block, partner, partner_blocks)`` for each group that a text shares a node with, but for its own core."""
+    entries = placed.withColumn("node", F.explode("nodes"))
+    present = entries.groupBy("node", "group", "n_blocks").count().toDF("node", "partner", "partner_blocks", "n_texts")
+    is_needed = (F.col("partner") != F.col("group")) | (F.col("n_texts") > 1) & ~F.col("is_core")
+    return entries.join(present, "node").where(is_needed).select("id", "block", "partner", "partner_blocks").distinct()
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Add the ``n_blocks`` that the load of each ``group`` needs, and each row's ``block``."""
+    sizes = rows.groupBy("group").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("n_blocks"))
+    return rows.join(sizes, "group").withColumn("block", F.xxhash64("group", F.pmod(F.xxhash64("id"), "n_blocks")))
+
+
+def _every_block(group: str, n_blocks: str) -> Column:
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col(n_blocks) - 1), lambda number: F.xxhash64(group, number)))

@@ -11,7 +11,7 @@ import xxhash
 
 from aislewise.kernels.batches import owners
 from aislewise.llm.kernels.links import findings
-from aislewise.llm.kernels.ragged import as_struct, from_bytes, offsets_of, ranges, run_starts
+from aislewise.llm.kernels.ragged import as_struct, from_bytes, offsets_of, ranges, run_starts, sums
 from aislewise.llm.kernels.words import GOLDEN, Words, mix
 
 DIGIT_BYTES = 2
@@ -73,6 +73,18 @@ class LshForest:
         slim = tile.select(["id", "copies"])
         return findings(linked, slim.take(left), slim.take(right))
 
+    def core(self, block: pa.Table) -> pa.Table:
+        """Which texts lie within half the linking distance of the shingles that most of the voting texts have.
+
+        Jaccard distance obeys the triangle inequality, so any two such texts are linked.
+        """
+        shingles, rows = self._sets(block["text"].combine_chunks())
+        votes, holders = block["votes"].to_numpy(), np.diff(run_starts(shingles), append=len(shingles))
+        is_central = 2 * sums(votes[rows], holders) > votes.sum()
+        shared = np.bincount(rows, np.repeat(is_central, holders))
+        jaccard = shared / (np.bincount(rows) + is_central.sum() - shared)
+        return pa.table({"id": block["id"], "is_core": jaccard > (1 + self.min_jaccard) / 2 + 1e-12}).filter(~votes)
+
     def _candidates(self, labels: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Climb all tries from the leaves, and match the texts under one node.
 
@@ -104,11 +116,7 @@ class LshForest:
 
     def _jaccard(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Exact similarities, from the text-by-shingle matrix of the shingles that several texts have."""
-        shingles, counts = self._shingles(texts)
-        order = np.argsort(shingles, kind="stable")
-        shingles, rows = shingles[order], owners(counts)[order]
-        distinct = run_starts(shingles, rows)
-        shingles, rows = shingles[distinct], rows[distinct]
+        shingles, rows = self._sets(texts)
         sizes = np.bincount(rows, minlength=len(texts))
         holders = np.diff(run_starts(shingles), append=len(shingles))
         rows, holders = rows[np.repeat(holders > 1, holders)], holders[holders > 1]
@@ -122,6 +130,14 @@ class LshForest:
             overlaps += held[left] @ held[right].T
         return overlaps / (sizes[left, None] + sizes[right] - overlaps)
 
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The different shingles of each text, all sorted together, and the text of each."""
+        shingles, counts = self._shingles(texts)
+        order = np.argsort(shingles, kind="stable")
+        shingles, rows = shingles[order], owners(counts)[order]
+        distinct = run_starts(shingles, rows)
+        return shingles[distinct], rows[distinct]
+
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """64-bit hashes of all shingles in text order, and how many each text has. A short text is one shingle."""
         words, extra = Words(pc.ascii_lower(texts)), self.shingle_words - 1

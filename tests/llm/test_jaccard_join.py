@@ -47,6 +47,17 @@ def test_crowds_chains_borderline_pairs_and_odd_rows(spark, monkeypatch):
     assert found == [(n, root, links, n == root, 1 + (n == 3)) for n, (root, links) in expected.items()]
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 32)
+    routed, routes = [], jaccard_join._routes
+    monkeypatch.setattr(jaccard_join, "_routes", lambda placed: routed.append(routes(placed)) or routed[-1])
+    rows = [(n, f"{prose(60, 'head')} own{n} {prose(60, 'tail')}") for n in range(3000)]
+
+    found = near_duplicates(documents(spark, rows)).groupBy("class_id", "n_links").count()
+
+    assert rows_of(found) == [(0, 2999, 3000)] and routed[0].isEmpty()
+
+
 def test_labels_agree_as_often_as_the_texts_are_similar():
     forest = LshForest()
     sketches = forest.sketch(pa.array([prose(n_words, pair) for pair in range(500) for n_words in (54, 44)]))
