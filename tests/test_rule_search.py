@@ -4,8 +4,10 @@ import pytest
 
 from aislewise.operators import rule_search
 from aislewise.plans import mining
+from aislewise.plans.shared_sql import VISIT_KEYS
+from aislewise.plans.shared_sql import mining as mining_tables
 from tests.brute_force import all_subset_counts, baskets_of
-from tests.support import assert_same_rows, check_each, lines_frame, rows_of
+from tests.support import assert_same_rows, check_each, fetch, lines_frame, rows_of
 
 
 def test_the_first_rules_are_those_of_a_full_count(spark, awkward_dir, monkeypatch):
@@ -32,6 +34,14 @@ def test_the_first_rules_are_those_of_a_full_count(spark, awkward_dir, monkeypat
     check_each(spark, [(30, 0.05, None), (300, 0.05, None), (10**5, 0.3, None), (1000, 0.05, 0.01)], check)
 
 
+def test_the_web_shop_rules_are_the_first_of_all_rules_at_their_support(spark, larger_dir):
+    found = sorted(rows_of(mining.rule_support_search(spark, larger_dir).drop("n_visits")))
+    tables = mining_tables("web", "web_purchase_lines", VISIT_KEYS, 0.999 * found[-1][-1], 0.05)
+    first = f"WITH RECURSIVE {tables} FROM web_rules ORDER BY support DESC, len(antecedent), 1, 2 LIMIT 1000"
+    assert_same_rows(found, [(rank, *rule) for rank, rule in enumerate(fetch(larger_dir, first), 1)])
+    assert len(found) == 1000
+
+
 def test_a_repeated_bulk_order_does_not_lead_to_all_its_subsets(spark):
     lines = lines_frame(spark, [(member, None, f"{n:03}") for member in (1, 2) for n in range(200)] + [(3, None, None)])
     found = rule_search.best_supported_rules(lines)
