@@ -32,6 +32,8 @@ def apply_kernel(kernel: Kernel, values: Column | str, result_type: str, block_s
 
     def in_slices(batch: pa.Array) -> pa.Array:
         results = [kernel(block).cast(arrow_type) for block in slices_by_size(batch, block_size)]
+        # Workers outlive their tasks, and would hold on to the most memory that any kernel ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Kernels are pure. The mark only keeps the optimiser from running one again for each use of its result.

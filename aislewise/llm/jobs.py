@@ -69,9 +69,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of both results."""
-    tokenizer = BytePairTokenizer.from_file()
-    encoded = tokenizer.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), packed=True)
-    return tokenizer.decode(encoded.drop("text")).select(
+    return BytePairTokenizer.from_file().round_trip(_table(spark, data_dir, "documents"), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -9,12 +9,12 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batching import BATCH_BYTES, apply_kernel, whole_text
+from aislewise.llm.batching import apply_kernel, whole_text
 from aislewise.llm.kernels import bpe
-from aislewise.llm.kernels.ragged import as_lists
+from aislewise.llm.kernels.ragged import as_lists, as_struct
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -50,14 +50,34 @@ class BytePairTokenizer:
         """
         encoder = self._encoder
 
-        def listed(texts: pa.Array) -> pa.Array:
-            return as_lists(*bpe.unpack(encoder.encode(texts)))
+        def ids_of(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            return ids if packed else as_lists(*bpe.unpack(ids))
 
-        kernel, kind = (encoder.encode, "binary") if packed else (listed, "array<int>")
-        count = F.length("token_ids") / 4 if packed else F.size("token_ids")
-        ids = apply_kernel(kernel, whole_text(), kind, BATCH_BYTES)
-        return docs.withColumn("token_ids", ids).withColumn("n_tokens", count.cast("long"))
+        ids = apply_kernel(ids_of, whole_text(), _ids_type(packed))
+        return docs.withColumn("token_ids", ids).withColumn("n_tokens", _n_tokens(packed))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the bytes of ``token_ids`` in either form. Null is empty; an unknown id gives U+FFFD."""
         return encoded.withColumn("decoded", apply_kernel(partial(bpe.decode, self._tokens), "token_ids", "binary"))
+
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """``encode`` and then ``decode`` the ids, with one Python worker per task instead of two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            ids = ids if packed else as_lists(*bpe.unpack(ids))
+            return as_struct(ids=ids, decoded=bpe.decode(tokens, ids))
+
+        both = apply_kernel(there_and_back, whole_text(), f"struct<ids: {_ids_type(packed)}, decoded: binary>")
+        parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")}
+        return docs.withColumn("token_ids", both).withColumns(parts).withColumn("n_tokens", _n_tokens(packed))
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _n_tokens(packed: bool) -> Column:
+    return (F.length("token_ids") / 4 if packed else F.size("token_ids")).cast("long")

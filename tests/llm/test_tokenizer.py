@@ -72,6 +72,8 @@ def test_odd_rows_come_back_exactly(spark, packed):
     decoded = tokenizer.decode(tokenizer.encode(documents(spark, rows), packed)).collect()
     assert [(row.doc_id, bytes(row.decoded).decode()) for row in decoded] == [(n, text or "") for n, text in rows]
     assert all(row.n_tokens * (4 if packed else 1) == len(row.token_ids) for row in decoded) and keeps_clashes(decoded)
+    at_once = tokenizer.round_trip(documents(spark, rows), packed).collect()
+    assert [row.asDict() for row in at_once] == [row.asDict() for row in decoded]
     assert tokenizer.decode(tokenizer.encode(documents(spark, []), packed)).collect() == []
 
 
