@@ -57,8 +57,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether the ids decode to it again. Null has no ids."""
     limit_batches(spark)
-    tokenizer = BytePairTokenizer.from_file()
-    decoded = tokenizer.decode(tokenizer.encode(docs))
+    decoded = BytePairTokenizer.from_file().round_trip(docs)
     return decoded.withColumn("round_trip", F.col("decoded") == whole_text().cast("binary")).drop("text", "decoded")
 
 
