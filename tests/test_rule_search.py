@@ -1,7 +1,5 @@
 """The search for the best-supported rules against a count of all subsets."""
 
-import pytest
-
 from aislewise.operators import rule_search
 from aislewise.plans import mining
 from aislewise.plans.shared_sql import VISIT_KEYS
