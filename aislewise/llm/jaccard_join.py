@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.execution import scratch_table, spread
 from aislewise.functions.nulls import or_zero
 from aislewise.llm.batching import apply_kernel, whole_text
-from aislewise.llm.joins import split_by_ids, with_group_facts
+from aislewise.llm.joins import join_aggregate, split_by_ids, with_group_facts
 from aislewise.llm.kernels.links import FINDING_SCHEMA
 from aislewise.llm.kernels.lsh_forest import DIGIT_BYTES, LshForest
 from aislewise.llm.rows import packed, text_key, unpacked
@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, forest: LshForest = LshForest()) -> Da
     suspects, others = split_by_ids(packed(docs, F.col("doc_id").cast("long"), text_key()), affected, "doc_id")
     staying = others.select("doc").union(suspects.join(affected, "doc_id", "left_anti").select("doc"))
     if not (repeated := affected.where("kept")).isEmpty():
-        once = suspects.join(repeated, "doc_id").groupBy("doc_id").agg(F.min_by("doc", "text_key").alias("doc"))
+        once = suspects.groupBy("doc_id").agg(F.min_by("doc", "text_key").alias("doc")).join(repeated, "doc_id")
         staying = staying.union(once.select("doc"))
     return unpacked(staying)
 
@@ -79,7 +79,11 @@ def _findings(texts: DataFrame, distinct: DataFrame, forest: LshForest) -> DataF
     families = _families(distinct, forest)
     listed = split_by_ids(texts, families, "id")[0].dropDuplicates(["id", "text_key"])
     candidates = scratch_table(listed.join(families.drop("nodes"), ["id", "text_key"]))
-    marked = families.select("id", "copies", "load", "nodes", "group").join(_cores(candidates, forest), "id", "left")
+    marked = scratch_table(
+        families.select("id", "copies", "load", "nodes", "group")
+        .join(_unlinkable(families, candidates, forest), "id", "left_anti")
+        .join(_cores(candidates, forest), "id", "left")
+    )
     placed = scratch_table(_in_blocks(marked.fillna(False).withColumn("group", F.xxhash64("group", "is_core"))))
 
     def link(tile: pa.Table) -> pa.Table:
@@ -95,7 +99,8 @@ def _findings(texts: DataFrame, distinct: DataFrame, forest: LshForest) -> DataF
     compared = spread(dealt, *sides).groupBy(*sides).applyInArrow(link, FINDING_SCHEMA)
     cores = placed.where("is_core")
     sizes = cores.groupBy("group").agg(F.sum("copies").alias("core_size"), F.min("id").alias("root"))
-    return compared.union(cores.join(sizes, "group").select("id", F.col("core_size") - F.col("copies"), "root"))
+    counted = join_aggregate(cores, sizes, "group").select("id", F.col("core_size") - F.col("copies"), "root")
+    return compared.union(counted)
 
 
 def _families(distinct: DataFrame, forest: LshForest) -> DataFrame:
@@ -109,7 +114,7 @@ def _families(distinct: DataFrame, forest: LshForest) -> DataFrame:
         F.xxhash64(F.lit(tree), F.substring("labels", 1 + tree * label_bytes, prefix_bytes))
         for tree in range(forest.n_trees)
     ]
-    entries = distinct.select("id", F.explode(F.array(*nodes)).alias("node"))
+    entries = distinct.select("id", "n_shingles", F.explode(F.array(*nodes)).alias("node"))
     followers = scratch_table(
         with_group_facts(entries, ["node"], leader=F.min("id"), n_texts=F.count("*"))
         .where(F.col("n_texts") > 1)
@@ -118,13 +123,34 @@ def _families(distinct: DataFrame, forest: LshForest) -> DataFrame:
             F.min("leader").alias("leader"),
             F.collect_list("node").alias("nodes"),
             F.max_by("node", F.struct("n_texts", "node")).alias("fullest"),
+            F.greatest(F.max("n_shingles"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load"),
         )
     )
     votes = followers.select("leader", F.explode("nodes").alias("fullest")).groupBy("fullest", "leader").count()
     winners = votes.groupBy("fullest").agg(F.max_by("leader", F.struct("count", "leader")).alias("group"))
-    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)).alias("load")
-    joined = followers.join(winners, "fullest").join(distinct, "id")
-    return scratch_table(_in_blocks(joined.select("id", "text_key", "copies", "labels", "nodes", "group", load)))
+    placed = _in_blocks(join_aggregate(followers, winners, "fullest").select("id", "nodes", "group", "load"))
+    return scratch_table(placed.join(distinct.select("id", "text_key", "copies", "labels"), "id"))
+
+
+def _unlinkable(families: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
+    """The ids in large families that have too many shingles which no text near the family has.
+
+    Such texts can have no link. They are what fills a node when many documents merely quote the same passage.
+    """
+    entries = families.select("id", "n_blocks", F.explode("nodes").alias("node"))
+    crowded = entries.where(F.col("n_blocks") > 1).select("node").distinct()
+    near = join_aggregate(entries, crowded, "node").select("id").distinct()
+    sets = candidates.join(near, "id").withColumn("own", apply_kernel(forest.shingle_sets, "text", "array<bigint>"))
+    size = F.when(F.col("n_blocks") > 1, F.size("own")).alias("size")
+    unique = (
+        sets.select("id", size, "own")
+        .select("id", "size", F.explode("own").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") == 1)
+    )
+    shared = (F.col("size") - F.col("count")) / F.col("size")
+    return unique.groupBy("id", "size").count().where(shared < forest.min_jaccard).select("id")
 
 
 def _cores(candidates: DataFrame, forest: LshForest) -> DataFrame:
@@ -152,7 +178,8 @@ def _routes(placed: DataFrame) -> DataFrame:
 def _in_blocks(rows: DataFrame) -> DataFrame:
     """Add the ``n_blocks`` that the load of each ``group`` needs, and each row's ``block``."""
     sizes = rows.groupBy("group").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("n_blocks"))
-    return rows.join(sizes, "group").withColumn("block", F.xxhash64("group", F.pmod(F.xxhash64("id"), "n_blocks")))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("id"), "n_blocks"))
+    return join_aggregate(rows, sizes, "group").withColumn("block", block)
 
 
 def _every_block(group: str, n_blocks: str) -> Column:

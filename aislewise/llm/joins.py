@@ -1,4 +1,4 @@
-"""Two ways to bring facts to the rows of a large table. Their plans are the same at every size."""
+"""Ways to bring facts to the rows of a large table. Their plans are the same at every size."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint, checkpoint_with
+from aislewise.execution import checkpoint, checkpoint_with, scratch_table
 
 # A key is crowded if a sample of one row in SAMPLE_STEP holds it CROWDED_FROM times, and so often that no more
 # than MAX_CROWDED_KEYS keys can.
@@ -32,6 +32,11 @@ def with_group_facts(rows: DataFrame, key: Sequence[str], **facts: Column) -> Da
     return rows.join(known, key, "left_anti").withColumns(gathered).unionByName(rows.join(known, key))
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFrame:
+    """Join rows with one row per ``key``. Spark would not split a hot key if that side came straight from grouping."""
+    return rows.join(scratch_table(aggregate), key)
+
+
 def split_by_ids(rows: DataFrame, listed: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``column`` may be among that of ``listed``, and the rows where it surely is not.
 

@@ -11,7 +11,7 @@ import xxhash
 
 from aislewise.kernels.batches import owners
 from aislewise.llm.kernels.links import findings
-from aislewise.llm.kernels.ragged import as_struct, from_bytes, offsets_of, ranges, run_starts, sums
+from aislewise.llm.kernels.ragged import as_lists, as_struct, from_bytes, offsets_of, ranges, run_starts, sums
 from aislewise.llm.kernels.words import GOLDEN, Words, mix
 
 DIGIT_BYTES = 2
@@ -61,6 +61,11 @@ class LshForest:
         packed = from_bytes(labels.ravel(), DIGIT_BYTES * len(factors) * np.arange(len(texts) + 1))
         return as_struct(digest=pa.array(digests, pa.binary()), n_shingles=counts, labels=packed)
 
+    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
+        """The different shingles of each text."""
+        shingles, rows = self._sets(texts)
+        return as_lists(shingles[np.argsort(rows)].view(np.int64), np.bincount(rows, minlength=len(texts)))
+
     def link(self, tile: pa.Table) -> pa.Table:
         """The links between the texts of the tile's two blocks, or within its only block."""
         blocks = tile["block"].to_numpy()

@@ -47,15 +47,16 @@ def test_crowds_chains_borderline_pairs_and_odd_rows(spark, monkeypatch):
     assert found == [(n, root, links, n == root, 1 + (n == 3)) for n, (root, links) in expected.items()]
 
 
-def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+def test_neither_close_copies_nor_texts_around_one_passage_are_compared_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 32)
     routed, routes = [], jaccard_join._routes
     monkeypatch.setattr(jaccard_join, "_routes", lambda placed: routed.append(routes(placed)) or routed[-1])
     rows = [(n, f"{prose(60, 'head')} own{n} {prose(60, 'tail')}") for n in range(3000)]
+    rows += [(n, f"{prose(80, 'passage')} {prose(30, n)}") for n in range(3000, 6000)]
 
-    found = near_duplicates(documents(spark, rows)).groupBy("class_id", "n_links").count()
+    found = near_duplicates(documents(spark, rows)).groupBy("n_links", "kept").count()
 
-    assert rows_of(found) == [(0, 2999, 3000)] and routed[0].isEmpty()
+    assert sorted(rows_of(found)) == [(0, True, 3000), (2999, False, 2999), (2999, True, 1)] and routed[0].isEmpty()
 
 
 def test_labels_agree_as_often_as_the_texts_are_similar():
