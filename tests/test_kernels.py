@@ -131,6 +131,7 @@ def test_merged_shortlists_equal_scoring_every_item(carts, wanted, seed):
 @given(some_baskets(range(200), min_size=1), st.integers(0, 1000))
 def test_stopping_early_does_not_change_the_taste_picks(baskets, seed):
     mass = np.random.default_rng(seed).lognormal(sigma=2, size=(200, 1)) / np.arange(1, 201)[:, None]
-    picks = rows(mixture.best_unbought(batches(member_id=range(len(baskets)), codes=lists(baskets)), mass, 200, 2))
+    members = batches(member_id=range(len(baskets)), codes=lists(baskets), taste_0=[0.0] * len(baskets))
+    picks = rows(mixture.best_unbought(members, 0, mass / mass.sum(), 2))
     ranked = [[code for code in np.argsort(-mass[:, 0]) if code not in basket][:2] for basket in baskets]
-    assert [(member, code) for member, _, code, _ in picks] == [(n, c) for n, own in enumerate(ranked) for c in own]
+    assert [(member, code) for member, code, _ in picks] == [(n, c) for n, own in enumerate(ranked) for c in own]
