@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import checkpoint_with
+from aislewise.execution import Measured, checkpoint_with
 from aislewise.functions.dates import SEASONS
 from aislewise.functions.nulls import or_zero
 from aislewise.functions.tallies import line_count
-from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.enrich import with_season
-from aislewise.operators.ranking import top_k_per_group
+from aislewise.operators.ranking import top_k_per_group, with_position
 from aislewise.operators.taxonomy import with_category
 
 ALL_SEASONS = "All"
@@ -56,10 +56,16 @@ def season_category_top_items(lines: DataFrame, taxonomy: DataFrame, k: int = 10
     )
 
 
+def seasons_side_by_side(lines: DataFrame) -> DataFrame:
+    """One row per ``item``, the null item included, with one count column per season."""
+    counts = (line_count(lines, F.col("season") == name).alias(name) for name in SEASONS)
+    return with_season(lines).groupBy("item").agg(*counts)
+
+
 def item_seasonality(lines: DataFrame) -> DataFrame:
     """Each item's lines per season, and the season in which its share most exceeds its overall share."""
     counts, totals = checkpoint_with(
-        _seasons_side_by_side(lines.where(F.isnotnull("item"))),
+        seasons_side_by_side(lines.where(F.isnotnull("item"))),
         **{name: or_zero(F.sum(name)) for name in SEASONS},
     )
     # An item's index is its share of the season times a factor that is the same in all four.
@@ -74,9 +80,9 @@ def item_seasonality(lines: DataFrame) -> DataFrame:
     )
 
 
-def season_item_lists(lines: DataFrame) -> DataFrame:
-    """The season-by-item matrix under a fixed schema: per season, all ``item_names`` and their ``counts``."""
-    matrix = _seasons_side_by_side(lines).agg(
+def season_item_lists(counts: DataFrame) -> DataFrame:
+    """``seasons_side_by_side`` transposed, under a fixed schema: per season, all ``item_names`` and ``counts``."""
+    matrix = counts.agg(
         F.sort_array(F.collect_list(F.when(F.isnotnull("item"), F.struct("item", *SEASONS)))).alias("cells"),
         F.struct(*(F.sum(F.when(F.isnull("item"), F.col(s))).alias(s) for s in SEASONS)).alias("unnamed"),
     )
@@ -92,22 +98,19 @@ def season_item_lists(lines: DataFrame) -> DataFrame:
     return matrix.select(F.inline(F.array(*rows))).where(F.greatest(F.array_max("counts"), "n_null_item") > 0)
 
 
-def season_item_matrices(lines: DataFrame) -> Iterator[DataFrame]:
-    """The matrix with one row per season and one count column per item, as tables of ``ITEMS_PER_TABLE`` items.
+def season_item_matrices(counts: Measured) -> Iterator[DataFrame]:
+    """``seasons_side_by_side`` with one row per season and one column per item, in tables of ``ITEMS_PER_TABLE`` items.
 
     Items are in name order, and the first table ends with a column for the lines without an item. Spark ignores
     case in column names, so a name that is empty or already taken gets a numbered suffix; the exact name is in
     the column's ``item`` metadata. Names must become a schema, so each table is fetched when its turn comes.
     """
-    counts, totals = checkpoint_with(
-        _seasons_side_by_side(lines),
-        **{name: F.sum(name) for name in SEASONS},
-        **{f"{name}_unnamed": or_zero(F.sum(F.when(F.isnull("item"), F.col(name)))) for name in SEASONS},
-    )
+    unnamed = (or_zero(F.sum(F.when(F.isnull("item"), F.col(name)))).alias(f"{name}_unnamed") for name in SEASONS)
+    totals = counts.frame.agg(F.count("item").alias("n_items"), *(F.sum(s).alias(s) for s in SEASONS), *unnamed).first()
     found = [name for name in SEASONS if totals[name]]
-    catalogue = Catalogue.of_items(counts.where(F.isnotnull("item")))
-    for first in range(0, max(catalogue.size, 1), ITEMS_PER_TABLE):
-        items = catalogue.frame.where(F.col("code").between(first, first + ITEMS_PER_TABLE - 1)).collect()
+    numbered = with_position(replace(counts, frame=counts.frame.where(F.isnotnull("item"))), "code", ["item"])
+    for first in range(0, max(totals.n_items, 1), ITEMS_PER_TABLE):
+        items = numbered.where(F.col("code").between(first, first + ITEMS_PER_TABLE - 1)).collect()
         items.sort(key=lambda row: row.code)
         schema, columns = T.StructType().add("season", T.StringType()), [[row[name] for name in found] for row in items]
         for row, label in zip(items, _column_labels([row.item for row in items])):
@@ -116,7 +119,7 @@ def season_item_matrices(lines: DataFrame) -> Iterator[DataFrame]:
             schema.add(NULL_ITEM_COLUMN, T.LongType())
             columns.append([totals[f"{name}_unnamed"] for name in found])
         arrays = [pa.array(found, pa.string()), *(pa.array(cells, pa.int64()) for cells in columns)]
-        yield lines.sparkSession.createDataFrame(pa.table(arrays, schema.names), schema).coalesce(1)
+        yield numbered.sparkSession.createDataFrame(pa.table(arrays, schema.names), schema).coalesce(1)
 
 
 def item_reach(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:
@@ -135,11 +138,6 @@ def item_reach(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:
     )
 
 
-def _seasons_side_by_side(lines: DataFrame) -> DataFrame:
-    counts = with_season(lines).groupBy("item").pivot("season", list(SEASONS)).agg(line_count(lines))
-    return counts.fillna(0, list(SEASONS))
-
-
 def _column_labels(names: Sequence[str]) -> list[str]:
     taken = {"", "season", NULL_ITEM_COLUMN}
     labels = []

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL, BasketModel
-from aislewise.execution import checkpoint, concurrently, scratch_table
+from aislewise.execution import checkpoint, concurrently, measure, scratch_table
 from aislewise.operators import cooccurrence, floor_plans, layout, quality, rules, sales, seasons
 from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.content import NameRecommender
@@ -41,7 +41,8 @@ def run_full_analysis(
     lines = scratch_table(read_purchase_csv(spark, csv_path, csv_layout))
     tally = checkpoint(sales.monthly_tally(lines))
     if wide_matrix:
-        publish_numbered(seasons.season_item_matrices(tally), output_dir, "season_item_matrix")
+        matrices = seasons.season_item_matrices(measure(seasons.seasons_side_by_side(tally)))
+        publish_numbered(matrices, output_dir, "season_item_matrix")
     steps = [
         lambda: {"recommend_items": NameRecommender.fit(tally).for_requests(requests)},
         partial(_member_model_tables, lines, member_model),
@@ -87,7 +88,7 @@ def _sales_tables(tally: DataFrame, taxonomy: DataFrame) -> Tables:
 def _season_tables(tally: DataFrame, taxonomy: DataFrame) -> Tables:
     return {
         "monthly_counts": sales.monthly_counts(tally),
-        "season_item_pivot": seasons.season_item_lists(tally),
+        "season_item_pivot": seasons.season_item_lists(seasons.seasons_side_by_side(tally)),
         "season_share": seasons.season_share(tally),
         "season_category_counts": seasons.season_category_counts(tally, taxonomy),
     }

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.execution import checkpoint, scratch_folder
+from aislewise.execution import checkpoint, concurrently, measure, scratch_folder
 from aislewise.operators import promotions, sales, seasons
 from aislewise.sources.sinks import publish_numbered
 from aislewise.sources.tables import read_lines, read_taxonomy
@@ -64,11 +64,15 @@ def season_item_pivot(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     The paths of the wide tables are logged, and listed under ``wide_tables`` in the metadata of column ``counts``.
     """
-    tally = checkpoint(sales.monthly_tally(read_lines(spark, data_dir)))
+    counts = measure(seasons.seasons_side_by_side(read_lines(spark, data_dir)))
     folder = work_dir or scratch_folder(spark, "pivot")
-    paths = publish_numbered(seasons.season_item_matrices(tally), folder, "season_item_matrix")
+    lists, paths = concurrently(
+        spark,
+        lambda: checkpoint(seasons.season_item_lists(counts.frame)),
+        lambda: publish_numbered(seasons.season_item_matrices(counts), folder, "season_item_matrix"),
+    )
     log.log(logging.INFO if work_dir else logging.WARNING, "The wide matrix is in %s.", ", ".join(paths))
-    return seasons.season_item_lists(tally).withMetadata("counts", {"wide_tables": paths})
+    return lists.withMetadata("counts", {"wide_tables": paths})
 
 
 def season_share(spark: SparkSession, data_dir: str) -> DataFrame:
