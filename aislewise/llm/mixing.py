@@ -1,27 +1,20 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling, in Spark expressions alone.
-
-Block ``j`` (from 0) of a source with weight ``w`` is released at slot ``floor(j / w)`` and is due before slot
-``ceil((j + 1) / w)``. Each slot goes to the released block that is due first. All deadlines are then met, so after
-any number of slots each source is less than one block away from its share (Baruah and others, 1996).
-"""
+"""Interleaving sources to target weights by proportionate-fair scheduling, in Spark expressions alone."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint, checkpoint_with, measure, shuffle_partitions
+from aislewise.execution import checkpoint_with, measure, shuffle_partitions
+from aislewise.llm.pfair import Pfair
 from aislewise.llm.rows import packed, unpacked
 
 BLOCK_SIZE = 4
-# The schedule repeats. Weights that would need a longer period are rounded down to multiples of its inverse.
-MAX_PERIOD = 4096
 
 
 class Targets(NamedTuple):
@@ -51,9 +44,10 @@ def mix_sources(docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE,
     """Add or replace ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix`` for every row.
 
     Each source is shuffled by a hash of ``doc_id`` and cut into blocks of ``block_size`` rows; its last block may
-    be shorter. Reading the blocks by ``slot`` gives the mixture. It lasts until a source has no block left for its
-    turn; later rows, and those of a source without weight, which get no slot, are not ``in_mix``. Equal deadlines go
-    to the source listed first. Null and repeated ids count like any other rows.
+    be shorter. Reading the blocks by ``slot`` gives the mixture, in which no source is ever a whole block away from
+    its target share. It lasts until a source has no block left for its turn; later rows, and those of a source
+    without weight, get no slot and are not ``in_mix``. Equal deadlines go to the source listed first. Null and
+    repeated ids count like any other rows, and an empty table gives an empty one.
     """
     names = ["weight", "block", "release", "deadline", "slot", "in_mix"]
     return unpacked(_scheduled(docs, targets, block_size, seed), **{name: F.col(name) for name in names})
@@ -67,68 +61,29 @@ def mixture(docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE, see
 def _scheduled(docs: DataFrame, targets: Targets, block_size: int, seed: int) -> DataFrame:
     if block_size < 1:
         raise ValueError("A block has at least one row")
-    quotas = _quotas([*targets.weights.values(), targets.others])
-    period = sum(quotas)
+    pfair = Pfair.of_weights([*targets.weights.values(), targets.others])
     rows, sizes = _numbered(docs, list(targets.weights), seed)
-    # One row for each weight, with at most MAX_PERIOD turns in all.
-    turns = F.broadcast(checkpoint(_turns(docs.sparkSession, quotas)))
-    quota = F.nullif(F.size("turns"), F.lit(0))
-
-    def slot(block: Column) -> Column:
-        return _div(block, quota) * period + F.get("turns", (block % quota).cast("int"))
-
-    n_blocks = _div(F.col("size") + block_size - 1, F.lit(block_size))
-    end = sizes.join(turns, "stream").agg(F.min(slot(n_blocks))).first()[0]
-    block = _div(F.col("position"), F.lit(block_size))
-    return rows.join(turns, "stream").withColumns(
-        {
-            "weight": F.size("turns") / max(period, 1),
-            "block": block,
-            "release": _release(block, quota, period),
-            "deadline": _deadline(block, quota, period),
-            "slot": slot(block),
-            "in_mix": F.coalesce(slot(block) < (end or 0), F.lit(False)),
-        }
+    n_blocks = [math.ceil(size / block_size) for size in sizes]
+    stream, block = F.col("stream"), F.col("block")
+    schedule = measure(pfair.schedule(docs.sparkSession, pfair.horizon(n_blocks)))
+    end = schedule.frame.where(block >= F.get(F.lit(n_blocks), stream)).agg(F.min("slot")).first()[0]
+    filled = schedule.as_lookup(schedule.frame.where(F.col("slot") < (end or 0)))
+    return (
+        rows.withColumn("block", F.call_function("div", F.col("position"), F.lit(block_size)))
+        .join(filled, ["stream", "block"], "left")
+        .withColumns(
+            {
+                "weight": pfair.weight(stream),
+                "release": pfair.release(stream, block),
+                "deadline": pfair.deadline(stream, block),
+                "in_mix": F.col("slot").isNotNull(),
+            }
+        )
     )
 
 
-def _quotas(weights: Sequence[float]) -> list[int]:
-    """The number of slots that each weight gets in one period."""
-    if not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("Weights must be finite and not negative")
-    exact = [Fraction(weight).limit_denominator(10**9) for weight in weights]
-    shares = [weight / (sum(exact) or 1) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [math.floor(share * period) for share in shares]
-
-
-def _turns(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """``(stream, turns)``: the slots of one period that earliest-deadline-first gives to each weight."""
-    period, listed = sum(quotas), F.lit(list(quotas))
-
-    def serve(state: Column, now: Column) -> Column:
-        def claim(block: Column, stream: Column) -> Column:
-            quota = F.nullif(listed[stream], F.lit(0))
-            due = F.struct(_deadline(block, quota, period).alias("deadline"), stream.alias("stream"))
-            return F.when(_release(block, quota, period) <= now, due)
-
-        def granted(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, stream: count + (stream == winner).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], winner).alias("order"))
-
-        return F.transform(F.array(F.array_min(F.transform(state["served"], claim))["stream"]), granted)[0]
-
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    start = F.struct(F.array_repeat(F.lit(0), len(quotas)), F.array())
-    order = F.aggregate(slots, start.cast("struct<served: array<int>, order: array<int>>"), serve)["order"]
-    taken = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("turn", "stream"))
-    streams = spark.range(len(quotas), numPartitions=1).select(F.col("id").cast("int").alias("stream"))
-    everyone = taken.unionByName(streams, allowMissingColumns=True)
-    return everyone.groupBy("stream").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-
-
-def _numbered(docs: DataFrame, sources: Sequence[str | None], seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``stream`` and ``position`` in it, and the ``size`` of each stream.
+def _numbered(docs: DataFrame, sources: Sequence[str | None], seed: int) -> tuple[DataFrame, list[int]]:
+    """Each row's ``stream`` and ``position`` in it, and the size of each stream.
 
     A stream is numbered in ranges of the hash, in parallel, and each range is shifted by the sizes of those before
     it. So no task sorts a whole source, and the result does not depend on the number of ranges.
@@ -147,18 +102,5 @@ def _numbered(docs: DataFrame, sources: Sequence[str | None], seed: int) -> tupl
     hashable = [F.col("doc").getField(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)]
     within = F.row_number().over(Window.partitionBy("stream", "part").orderBy("draw", F.xxhash64(*hashable))) - 1
     numbered = rows.join(parts.lookup, ["stream", "part"]).withColumn("position", F.col("earlier") + within)
-    empty = spark.range(len(sources) + 1, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
-    sizes = parts.frame.select("stream", "count").union(empty).groupBy("stream").agg(F.sum("count").alias("size"))
-    return numbered.select("doc", "stream", "position"), sizes
-
-
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return _div(block * period, quota)
-
-
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return _div((block + 1) * period + quota - 1, quota)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    sizes = dict(parts.frame.groupBy("stream").sum("count").collect())
+    return numbered.select("doc", "stream", "position"), [sizes.get(number, 0) for number in range(len(sources) + 1)]

@@ -1,6 +1,7 @@
 """Source mixing against a slot-by-slot simulation."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.llm import jobs
-from aislewise.llm.mixing import MAX_PERIOD, Targets, mix_sources, mixture, tempered_targets
+from aislewise.llm.mixing import Targets, mix_sources, mixture, tempered_targets
+from aislewise.llm.pfair import Pfair
 from aislewise.sources.tables import local_table
 from tests.llm.support import keeps_clashes, with_clashes
-from tests.support import rows_of, settings
+from tests.support import check_each, rows_of, settings
 
 
 def corpus(spark, sizes):
@@ -41,8 +43,10 @@ def test_slots_are_those_of_earliest_deadline_first(spark, weights):
 
     order = simulated(weights, {source: math.ceil(size / 2) for source, size in sizes.items()})
     assert sorted({(row.slot, row.source) for row in rows if row.in_mix}) == list(enumerate(order))
-    assert all(row.release <= row.slot < row.deadline for row in rows if row.source in weights)
-    assert max(Counter(row.slot for row in rows if row.source in weights).values()) == 2
+    assert all(row.release <= row.slot < row.deadline for row in rows if row.in_mix)
+    assert max(Counter(row.slot for row in rows if row.in_mix).values()) == 2
+    left_over = [row for row in rows if row.source in weights and not row.in_mix]
+    assert all(row.slot is None and row.deadline > len(order) for row in left_over)
     assert {(row.slot, row.in_mix) for row in rows if row.source == "unlisted"} == {(None, False)}
     assert len(rows) == sum(sizes.values()) + 5 and keeps_clashes(rows)
 
@@ -57,10 +61,34 @@ def test_the_mixture_is_ordered_and_does_not_depend_on_partitions(spark):
     assert Counter(row.source for row in first[:100]) == {"a": 60, "b": 30, "c": 5, "d": 5}
 
 
-def test_weights_without_a_short_period_are_rounded(spark):
-    rows = mix_sources(corpus(spark, {"a": 9, "b": 9}), Targets({"a": math.pi, "b": 1})).collect()
-    weights = {row.source: row.weight for row in rows}
-    assert weights == pytest.approx({"a": math.pi / (1 + math.pi), "b": 1 / (1 + math.pi)}, abs=1 / MAX_PERIOD)
+def test_segments_of_any_length_join_up_to_the_sequential_schedule(spark):
+    def check(seed):
+        rng = random.Random(seed)
+        quotas = [math.ceil(2 ** rng.uniform(0, 9)) for _ in range(rng.randint(2, 24))]
+        order = simulated(dict(enumerate(quotas)), dict(enumerate(quotas)))
+        schedule = Pfair(tuple(quotas)).schedule(spark, len(order), segment_slots=[1, 2, 7, 64][int(seed) % 4])
+        assert sorted(rows_of(schedule.select("slot", "stream"))) == list(enumerate(order))
+
+    check_each(spark, map(str, range(12)), check)
+
+
+def test_irrational_and_tiny_weights_stay_within_one_block_of_their_targets(spark):
+    weights = {"a": math.pi, "b": 1, "rare": 0.0005}
+    mixed = mixture(corpus(spark, {"a": 20_000, "b": 6000, "rare": 9}), Targets(weights), block_size=1)
+    shares, served = {name: weight / sum(weights.values()) for name, weight in weights.items()}, Counter()
+    for n_slots, (source,) in enumerate(rows_of(mixed.select("source")), 1):
+        served[source] += 1
+        assert all(abs(served[name] - share * n_slots) < 1 for name, share in shares.items())
+    assert served["b"] == 6000 and served["rare"] >= 3
+
+
+def test_windows_are_exact_for_billions_of_blocks_and_defined_for_any_weight(spark):
+    pfair, block = Pfair.of_weights([7_000_000_001, 9_000_000_002, 0]), 6_999_999_999
+    windows = [edge(F.lit(stream), F.lit(block)) for stream in (0, 2) for edge in (pfair.release, pfair.deadline)]
+    gap = Fraction(16_000_000_003, 7_000_000_001)
+    assert spark.range(1).select(*windows).first() == (int(block * gap), math.ceil((block + 1) * gap), None, None)
+    remote = Pfair.of_weights([1, 1e-300]).deadline(F.lit(1), F.lit(block))
+    assert spark.range(1).select(remote).first()[0] > 10**17
 
 
 def test_tempered_targets_hold_back_a_large_source_and_pool_tiny_ones(spark):
