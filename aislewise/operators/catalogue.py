@@ -79,3 +79,9 @@ class Catalogue:
         """Add catalogue columns for the item whose code is in column ``code``, as ``new_name="column"``."""
         wanted = [F.col(source).alias(name) for name, source in fields.items()]
         return frame.join(self.table.lookup.select(F.col("code").alias(code), *wanted), code)
+
+    def decode_lists(self, frame: DataFrame) -> DataFrame:
+        """Add ``items``, the names of each row's non-empty list of ``codes`` in the same order. Equal rows merge."""
+        entries = self.decode(frame.select("*", F.posexplode("codes").alias("place", "code")), item="item")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "item")))
+        return entries.groupBy(*frame.columns).agg(in_order["item"].alias("items"))

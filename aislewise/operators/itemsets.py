@@ -8,8 +8,8 @@
    Spark adds up the counts. No basket is shuffled again.
 
 Leading items and frequent sets depend on the support threshold, not on the number of baskets, and both are
-checked against a limit. Beyond it the same result comes from MLlib's FP-Growth, which spreads the search
-space instead, at the price of copying every basket to many tasks.
+checked against a limit. Beyond it the same result comes from ``pattern_growth``, which keeps the sets in tables
+too, at the price of one more shuffle for each size of set.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from aislewise.operators.baskets import baskets
 from aislewise.operators.containment import contained_sets
 from aislewise.operators.cooccurrence import Cooccurrence
 from aislewise.operators.leading_items import WHOLE, LeadingItems, SearchTooLarge
+from aislewise.operators.pattern_growth import grow_itemsets
 from aislewise.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -54,17 +54,23 @@ def min_count(min_support: float, n_baskets: int) -> int:
     return max(1, math.ceil(min_support * n_baskets))
 
 
-def frequent_itemsets(lines: DataFrame, model: BasketModel) -> Itemsets:
-    """Every set of items, of any size, that at least ``model.min_support`` of the baskets hold."""
+def frequent_itemsets(lines: DataFrame, model: BasketModel, outline: DataFrame | None = None) -> Itemsets:
+    """Every set of items, of any size, that at least ``model.min_support`` of the baskets hold.
+
+    Lines that are costly to compute are read only once if there is an ``outline`` to choose the leading items from:
+    rows in which each item is at least as common as in ``lines``, and which have about as many basket keys.
+    """
     try:
-        return bounded_itemsets(lines, model)
+        return bounded_itemsets(lines, model, outline=outline)
     except SearchTooLarge:
-        return _fp_growth(lines, model)
+        return _grown(lines, model)
 
 
-def bounded_itemsets(lines: DataFrame, model: BasketModel, max_sets: float = math.inf) -> Itemsets:
+def bounded_itemsets(
+    lines: DataFrame, model: BasketModel, max_sets: float = math.inf, outline: DataFrame | None = None
+) -> Itemsets:
     """Like ``frequent_itemsets``, but raises ``SearchTooLarge`` beyond the limits or beyond ``max_sets`` sets."""
-    encoded = _encode(lines, model, F.lit(WHOLE))
+    encoded = _encode(lines, model, F.lit(WHOLE), outline)
     return _named(encoded.search(_threshold(encoded, model), max_sets=max_sets), encoded)
 
 
@@ -106,15 +112,16 @@ def itemsets_with_breakdown(lines: DataFrame, model: BasketModel, segment: Colum
         found = encoded.search(_threshold(encoded, model))
         return _named(found, encoded), encoded.count_per_segment(found)
     except SearchTooLarge:
-        itemsets = _fp_growth(lines, model)
+        itemsets = _grown(lines, model)
         labelled = checkpoint(baskets(lines, model.keys).select(segment.alias("segment"), "items"))
         matches = contained_sets(labelled, itemsets.frame.select(F.col("items").alias("subset")), "subset")
         held = matches.select("segment", F.col("subset").alias("items")).union(labelled.select("segment", F.array()))
         return itemsets, held.groupBy("segment", "items").agg(F.count("*").alias("freq"))
 
 
-def _encode(lines: DataFrame, model: BasketModel, segment: Column) -> BasketBitmaps:
-    return BasketBitmaps.build(lines, model.keys, LeadingItems.find(lines, model.keys, model.min_support), segment)
+def _encode(lines: DataFrame, model: BasketModel, segment: Column, outline: DataFrame | None = None) -> BasketBitmaps:
+    items = LeadingItems.find(lines if outline is None else outline, model.keys, model.min_support)
+    return BasketBitmaps.build(lines, model.keys, items, segment)
 
 
 def _threshold(encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE) -> int:
@@ -130,8 +137,7 @@ def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:
     return Itemsets(frame if len(found) <= _MAX_BROADCAST_SETS else frame.hint("merge"), encoded.n_baskets)
 
 
-def _fp_growth(lines: DataFrame, model: BasketModel) -> Itemsets:
-    log.info("The %s model has too many items or sets to broadcast; using FP-Growth.", model.name)
-    stored, size = checkpoint_with(baskets(lines, model.keys).select("items"), n=F.count("*"))
-    miner = FPGrowth(minSupport=model.min_support, numPartitions=shuffle_partitions(lines.sparkSession))
-    return Itemsets(checkpoint(miner.fit(stored).freqItemsets.withColumn("items", F.sort_array("items"))), size["n"])
+def _grown(lines: DataFrame, model: BasketModel) -> Itemsets:
+    log.info("The %s model has too many items or sets to broadcast; growing sets by joins.", model.name)
+    stored, size = checkpoint_with(baskets(lines, model.keys), n=F.count("*"))
+    return Itemsets(checkpoint(grow_itemsets(stored, min_count(model.min_support, size["n"]))), size["n"])

@@ -2,7 +2,7 @@
 
 Members stay where one shuffle put them. Each pass broadcasts the frequent lists of one length, and every task
 counts what its own members bought next. If items or lists outgrow their limits, the same result comes from
-MLlib's PrefixSpan, which is slower because it also explores combinations within a day.
+``pattern_growth``, which is slower because it shuffles the members again for each length.
 """
 
 from __future__ import annotations
@@ -10,16 +10,16 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import MEMBER, MEMBER_MODEL, VISIT
-from aislewise.execution import checkpoint_with
+from aislewise.defaults import MEMBER, MEMBER_MODEL
+from aislewise.execution import checkpoint_with, scratch_table
+from aislewise.functions.arrays import sorted_set
 from aislewise.kernels import timelines
-from aislewise.operators.baskets import baskets
 from aislewise.operators.itemsets import min_count
 from aislewise.operators.leading_items import LeadingItems, SearchTooLarge
+from aislewise.operators.pattern_growth import grow_sequences
 from aislewise.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def frequent_sequences(lines: DataFrame, min_support: float = MEMBER_MODEL.min_s
     try:
         sequences, n_members = _count_by_length(known, min_support)
     except SearchTooLarge:
-        sequences, n_members = _prefix_span(known, min_support)
+        sequences, n_members = _grown(known, min_support)
     return sequences.withColumn("support", F.col("n_members") / n_members)
 
 
@@ -71,19 +71,8 @@ def _frequent_extensions(
     return {(*prefixes[row.prefix], row.code): row.n for row in totals.where(F.col("n") >= threshold).collect()}
 
 
-def _prefix_span(lines: DataFrame, min_support: float) -> tuple[DataFrame, int]:
-    log.info("Too many candidate sequences to broadcast; using PrefixSpan.")
-    visits = F.sort_array(F.collect_list(F.struct("purchase_date", "items")))
-    histories, size = checkpoint_with(
-        baskets(lines, VISIT).groupBy("member_id").agg(visits["items"].alias("sequence")),
-        n=F.count("*"),
-        longest=F.max(F.size("sequence")),
-    )
-    search = PrefixSpan(minSupport=min_support, maxPatternLength=size["longest"])
-    sequences = (
-        search.findFrequentSequentialPatterns(histories)
-        .withColumn("items", F.flatten("sequence"))
-        .where((F.size("items") > 1) & (F.size("items") == F.size("sequence")))
-        .select("items", F.col("freq").alias("n_members"))
-    )
-    return sequences, size["n"]
+def _grown(lines: DataFrame, min_support: float) -> tuple[DataFrame, int]:
+    log.info("Too many candidate sequences to broadcast; growing lists by joins.")
+    bought = scratch_table(lines.groupBy(*MEMBER, "item").agg(sorted_set("purchase_date").alias("days")))
+    n_members = bought.select(*MEMBER).distinct().count()
+    return grow_sequences(bought, min_count(min_support, n_members)), n_members

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER_MODEL, VISIT_MODEL, BasketModel
-from aislewise.execution import concurrently, scratch_table
+from aislewise.execution import concurrently
 from aislewise.operators import rules
 from aislewise.operators.itemset_samples import sampled_itemsets
 from aislewise.operators.itemsets import frequent_itemsets
 from aislewise.operators.rule_search import best_supported_rules
 from aislewise.operators.sequences import frequent_sequences
 from aislewise.operators.taxonomy import as_category_lines
-from aislewise.sources.orders import lines_from_orders
+from aislewise.sources.orders import lines_from_orders, outline_of_orders
 from aislewise.sources.sinks import publish_table
 from aislewise.sources.tables import read_lines, read_table, read_taxonomy
 
@@ -110,7 +110,8 @@ def significant_visit_rules(spark: SparkSession, data_dir: str, model: BasketMod
 def order_association_rules(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Find what a customer orders on the same day, straight from order, order line and product tables."""
     tables = [read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part")]
-    return rules.mine_rules(scratch_table(lines_from_orders(*tables)), model)
+    itemsets = frequent_itemsets(lines_from_orders(*tables), model, outline_of_orders(*tables))
+    return rules.association_rules(itemsets, model.min_confidence)
 
 
 def rule_monthly_tracking(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,12 +12,22 @@ def lines_from_orders(order_lines: DataFrame, orders: DataFrame, products: DataF
     All three tables grow, so nothing is hinted: Spark picks each join by size and splits hot keys. Names are
     attached last, so that the larger join moves only numbers.
     """
-    return (
-        order_lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(products, F.col("l_partkey") == F.col("p_partkey"))
-        .select(
-            F.col("o_custkey").alias("member_id"),
-            F.col("o_orderdate").cast("date").alias("purchase_date"),
-            F.col("p_name").alias("item"),
-        )
-    )
+    ordered = order_lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    return _with_products(ordered, products).select(*_visit(), "item")
+
+
+def outline_of_orders(order_lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The items and the visits of ``lines_from_orders`` on separate rows, to count both without the large join.
+
+    Lines without an order and orders without a line are included, so both counts can be too high.
+    """
+    items = _with_products(order_lines, products).select("item")
+    return orders.select(*_visit()).unionByName(items, allowMissingColumns=True)
+
+
+def _with_products(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    return order_lines.join(products, F.col("l_partkey") == F.col("p_partkey")).withColumn("item", F.col("p_name"))
+
+
+def _visit() -> list[Column]:
+    return [F.col("o_custkey").alias("member_id"), F.col("o_orderdate").cast("date").alias("purchase_date")]

@@ -62,15 +62,15 @@ def test_too_many_candidates_for_one_pass_are_counted_in_slices(spark, awkward_d
     monkeypatch.setattr(basket_bitmaps, "MAX_CANDIDATES", 7)
     with caplog.at_level(logging.INFO, "aislewise"):
         check_jobs(spark, ["member_frequent_itemsets", "visit_frequent_itemsets"], awkward_dir)
-    assert "FP-Growth" not in caplog.text
+    assert "growing sets" not in caplog.text
 
 
-def test_too_many_results_hand_over_to_mllib(spark, awkward_dir, monkeypatch, caplog):
+def test_too_many_results_are_grown_by_joins(spark, awkward_dir, monkeypatch, caplog):
     monkeypatch.setattr(basket_bitmaps, "MAX_SETS", 10)
     monkeypatch.setattr(sequences, "MAX_CANDIDATES", 100)
     with caplog.at_level(logging.INFO, "aislewise"):
         check_jobs(spark, ["member_frequent_itemsets", "purchase_sequences"], awkward_dir)
-    assert "FP-Growth" in caplog.text and "PrefixSpan" in caplog.text
+    assert "growing sets" in caplog.text and "growing lists" in caplog.text
 
 
 def test_a_wrong_estimate_of_the_baskets_loses_no_item(spark, awkward_dir, monkeypatch):
