@@ -7,15 +7,17 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint_with, measure, shuffle_partitions
+from aislewise.execution import checkpoint, checkpoint_with, shuffle_partitions, spread
 from aislewise.llm.pfair import Pfair
 from aislewise.llm.rows import packed, unpacked
 
 BLOCK_SIZE = 4
 
+_RANGE = ["stream", "part"]
+
 
 class Targets(NamedTuple):
     """Relative weights by ``source``, where null is a source too. All unlisted sources share the weight ``others``."""
@@ -59,48 +61,62 @@ def mixture(docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE, see
 
 
 def _scheduled(docs: DataFrame, targets: Targets, block_size: int, seed: int) -> DataFrame:
+    """Number each stream in ranges of a hash, each shifted by the sizes of those before it, and add the slots.
+
+    No task sorts a whole source, and the result does not depend on the number of ranges. A range's shift and slots
+    travel to it as rows of their own, so the documents cross one shuffle and nothing is broadcast.
+    """
     if block_size < 1:
         raise ValueError("A block has at least one row")
     pfair = Pfair.of_weights([*targets.weights.values(), targets.others])
-    rows, sizes = _numbered(docs, list(targets.weights), seed)
-    n_blocks = [math.ceil(size / block_size) for size in sizes]
+    rows = _drawn(docs, list(targets.weights), seed)
+    # Rows with the same id are ordered by their content, so that a retried task numbers them alike.
+    hashable = [F.col("doc").getField(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)]
+    so_far = Window.partitionBy(*_RANGE).orderBy("draw", F.xxhash64(*hashable))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stream, block = F.col("stream"), F.col("block")
-    schedule = measure(pfair.schedule(docs.sparkSession, pfair.horizon(n_blocks)))
-    end = schedule.frame.where(block >= F.get(F.lit(n_blocks), stream)).agg(F.min("slot")).first()[0]
-    filled = schedule.as_lookup(schedule.frame.where(F.col("slot") < (end or 0)))
     return (
-        rows.withColumn("block", F.call_function("div", F.col("position"), F.lit(block_size)))
-        .join(filled, ["stream", "block"], "left")
+        rows.unionByName(_slots_by_range(rows, pfair, block_size), allowMissingColumns=True)
+        .withColumn("position", F.max("earlier").over(so_far) + F.count("draw").over(so_far) - 1)
+        .withColumn("block", F.coalesce(block, _block_of(F.col("position"), block_size)))
+        .withColumn("slot", F.max("slot").over(Window.partitionBy(*_RANGE, "block")))
+        .where(F.isnotnull("draw"))
         .withColumns(
             {
                 "weight": pfair.weight(stream),
                 "release": pfair.release(stream, block),
                 "deadline": pfair.deadline(stream, block),
-                "in_mix": F.col("slot").isNotNull(),
+                "in_mix": F.isnotnull("slot"),
             }
         )
     )
 
 
-def _numbered(docs: DataFrame, sources: Sequence[str | None], seed: int) -> tuple[DataFrame, list[int]]:
-    """Each row's ``stream`` and ``position`` in it, and the size of each stream.
-
-    A stream is numbered in ranges of the hash, in parallel, and each range is shifted by the sizes of those before
-    it. So no task sorts a whole source, and the result does not depend on the number of ranges.
-    """
-    spark, source = docs.sparkSession, F.col("source").cast("string")
+def _drawn(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
+    """Each row with its ``stream``, a ``draw`` that shuffles the stream, and the ``part`` that the draw lies in."""
+    source = F.col("source").cast("string")
     named = F.nullif(F.array_position(F.lit(list(sources)).cast("array<string>"), source), F.lit(0)) - 1
     unnamed = F.when(source.isNull(), sources.index(None) if None in sources else None)
     stream = F.coalesce(named, unnamed, F.lit(len(sources))).cast("int").alias("stream")
     draw = F.xxhash64("doc_id", F.lit(seed))
-    part = F.shiftright(draw, 64 - (16 * shuffle_partitions(spark)).bit_length()).alias("part")
-    rows = packed(docs, stream, part, draw.alias("draw"))
+    part = F.shiftright(draw, 64 - (16 * shuffle_partitions(docs.sparkSession)).bit_length()).alias("part")
+    return packed(docs, stream, part, draw.alias("draw"))
 
+
+def _slots_by_range(rows: DataFrame, pfair: Pfair, block_size: int) -> DataFrame:
+    """Each ``block`` that a range has rows of, its ``slot`` if it is in the mix, and the stream's ``earlier`` rows."""
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("part")) - F.col("count")
-    parts = measure(rows.groupBy("stream", "part").count().withColumn("earlier", earlier))
-    # Rows with the same id are ordered by their content, so that a retried task numbers them alike.
-    hashable = [F.col("doc").getField(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)]
-    within = F.row_number().over(Window.partitionBy("stream", "part").orderBy("draw", F.xxhash64(*hashable))) - 1
-    numbered = rows.join(parts.lookup, ["stream", "part"]).withColumn("position", F.col("earlier") + within)
-    sizes = dict(parts.frame.groupBy("stream").sum("count").collect())
-    return numbered.select("doc", "stream", "position"), [sizes.get(number, 0) for number in range(len(sources) + 1)]
+    ranges = checkpoint(rows.groupBy(*_RANGE).count().withColumn("earlier", earlier))
+    sizes = dict(ranges.groupBy("stream").sum("count").collect())
+    n_blocks = [math.ceil(sizes.get(stream, 0) / block_size) for stream in range(len(pfair.quotas))]
+    is_missing = F.col("block") >= F.get(F.lit(n_blocks), F.col("stream"))
+    schedule, first = checkpoint_with(
+        pfair.schedule(rows.sparkSession, pfair.horizon(n_blocks)), gap=F.min(F.when(is_missing, F.col("slot")))
+    )
+    ends = (_block_of(F.col("earlier") + offset, block_size) for offset in (0, F.col("count") - 1))
+    blocks = spread(ranges, *_RANGE).select(*_RANGE, "earlier", F.explode(F.sequence(*ends)).alias("block"))
+    return blocks.join(schedule.where(F.col("slot") < (first["gap"] or 0)).hint("merge"), ["stream", "block"], "left")
+
+
+def _block_of(position: Column, block_size: int) -> Column:
+    return F.call_function("div", position, F.lit(block_size))

@@ -109,10 +109,10 @@ def test_one_huge_source_is_numbered_by_many_tasks(spark):
     assert max(size for _, size in per_task) < 10_000
 
 
-def test_the_sample_corpus_is_mixed_without_python(spark, larger_dir):
+def test_the_sample_corpus_is_mixed_without_python_or_broadcasts(spark, larger_dir):
     schedule = jobs.source_schedule(spark, larger_dir)
     plan = schedule._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+    assert "Python" not in plan and "Arrow" not in plan and "Broadcast" not in plan
     rows, served = schedule.collect(), Counter()
     weights = {row.source: row.weight for row in rows}
     for slot, (own_slot, source) in enumerate(sorted({(row.slot, row.source) for row in rows if row.in_mix})):
