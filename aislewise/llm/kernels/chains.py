@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import numpy as np
 
+from aislewise.kernels.batches import positions
 from aislewise.llm.kernels.ragged import Lockstep
 
+# Far more than single-precision scores are ever off by.
+_ROUNDING = 0.01
+
 
 def forward(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
     """The scaled forward recursion. Returns the scale factors, whose product is a chain's likelihood.
@@ -42,7 +46,38 @@ def forward_backward(
 
 
 def viterbi(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The state of each element on its chain's best path. All arguments are additive scores."""
+    """The state of each element on its chain's best path. All arguments are additive scores.
+
+    State 0 should be the usual one: a chain on which no path can beat staying there needs no further search.
+    """
+    owner = positions(np.array([step.stop - step.start for step in chains.steps], np.int64))
+    lengths = np.bincount(owner)
+    is_open = np.zeros(len(lengths), bool)
+    is_open[owner[_detour_gains(chains, start, transitions, scores) > -_ROUNDING]] = True
+    searched, states = np.flatnonzero(is_open[owner]), np.zeros(len(scores), np.intp)
+    states[searched] = _best_paths(Lockstep(lengths[is_open]), start, transitions, scores.take(searched, axis=0))
+    return states
+
+
+def _detour_gains(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each element, the most that a run of other states ending there can gain over state 0.
+
+    This is the Viterbi recursion with all other states merged into one, which takes the best move of any of them.
+    """
+    moves, by_state = transitions - transitions[0, 0], np.ascontiguousarray(scores.T)
+    leaving = np.maximum(moves[1:, 0], 0)
+    entering = np.maximum(moves[0, 1:], start[1:] - start[0])
+    going_on = (moves[1:, 1:] - leaving[:, None]).max(axis=0, initial=-np.inf)
+    gains, further = (
+        (by_state[1:] + (move + leaving)[:, None]).max(axis=0, initial=-np.inf) - by_state[0]
+        for move in (entering, going_on)
+    )
+    for before, now in chains.moves():
+        np.maximum(gains[now], gains[before] + further[now], out=gains[now])
+    return gains
+
+
+def _best_paths(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, scores: np.ndarray) -> np.ndarray:
     best = np.ascontiguousarray(scores.T)
     moves = chains.moves()
     for first in chains.steps[:1]:

@@ -127,9 +127,10 @@ class Tagger:
         np.subtract.at(flows, (earlier, labels), 1)
 
         by_feature, rows = np.zeros(self.weights.shape), self._feature_rows(lines)
-        for slopes, context in zip(by_feature, lines.contexts):
-            by_shape = np.column_stack([np.bincount(context, column, len(rows)) for column in errors.T])
-            np.add.at(slopes, rows, by_shape[:, None])
+        for label, by_word in enumerate(np.ascontiguousarray(errors.T)):
+            for slopes, context in zip(by_feature, lines.contexts):
+                by_shape = np.bincount(context, by_word, len(rows))
+                slopes[:, label] = np.bincount(rows.ravel(), by_shape.repeat(rows.shape[1]), len(slopes))
         return loss, np.concatenate([by_feature.ravel(), flows.ravel()])
 
 

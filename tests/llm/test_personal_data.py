@@ -55,9 +55,12 @@ def test_patterns_give_the_leftmost_matches_that_pass(text):
     assert sorted((span.kind, span.start, span.end) for span in found) == sorted(by_plain_search(text))
 
 
-def test_viterbi_finds_the_best_of_all_paths():
-    rng, lengths = np.random.default_rng(0), np.array([2, 5, 1, 4, 5])
+@settings(max_examples=150, deadline=None)
+@given(seed=st.integers(0, 10**6), lead_of_outside=st.sampled_from([0, 2, 4, 50]))
+def test_viterbi_finds_the_best_of_all_paths(seed, lead_of_outside):
+    rng, lengths = np.random.default_rng(seed), np.array([2, 5, 1, 4, 5])
     start, moves, scores = rng.normal(size=3), 2 * rng.normal(size=(3, 3)), rng.normal(size=(lengths.sum(), 3))
+    scores[:, 0] += lead_of_outside
 
     def best(own):
         paths = product(range(3), repeat=len(own))
