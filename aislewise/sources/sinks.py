@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.execution import concurrently
 from aislewise.sources.folders import Location
 
 
@@ -58,8 +60,8 @@ def append_once(rows: DataFrame, table: str, token: str) -> None:
     if written is None:
         written = attempts / uuid.uuid4().hex
         written.write(rows)
-    for part in written.children():
-        part.move_to(target / part.name)
+    # On an object store a move is a copy, so waiting for each in turn would take longer than the write.
+    concurrently(rows.sparkSession, *(partial(part.move_to, target / part.name) for part in written.children()))
 
 
 def _stamped(name: str) -> str:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Barrier, Semaphore
 
 import pytest
 
@@ -88,17 +89,30 @@ def test_a_shorter_series_of_tables_leaves_no_stale_part_in_place(spark, tmp_pat
 
 
 def test_an_append_that_was_cut_short_is_completed_not_repeated(spark, tmp_path, monkeypatch):
-    rows, move, moved = spark.range(0, 40, 1, 4), Location.move_to, []
+    rows, move, turns = spark.range(0, 40, 1, 4), Location.move_to, Semaphore(2)
 
     def move_two_files(source, target):
-        if len(moved) == 2:
+        if not turns.acquire(blocking=False):
             raise OSError("power cut, made up for the test")
-        moved.append(move(source, target))
+        move(source, target)
 
     with monkeypatch.context() as faulty, pytest.raises(OSError):
         faulty.setattr(Location, "move_to", move_two_files)
         append_once(rows, str(tmp_path), "first")
+    assert spark.read.parquet(str(tmp_path)).count() == 20
     for token in ("first", "first", "second"):
         append_once(rows, str(tmp_path), token)
 
     assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == sorted([*range(40)] * 2)
+
+
+def test_an_append_moves_its_files_side_by_side(spark, tmp_path, monkeypatch):
+    move, all_under_way = Location.move_to, Barrier(4, timeout=30)
+
+    def move_together(source, target):
+        all_under_way.wait()
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", move_together)
+    append_once(spark.range(0, 40, 1, 4), str(tmp_path), "only")
+    assert spark.read.parquet(str(tmp_path)).count() == 40
