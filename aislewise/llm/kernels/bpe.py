@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from aislewise.llm.kernels.ragged import bytes_of, from_bytes, joined, offsets_of, ranges
@@ -17,6 +18,7 @@ from aislewise.llm.kernels.words import GOLDEN, index_in
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 
+_ONE_WORD = r"^ ?\p{L}+$"
 _NO_MERGE = np.iinfo(np.int32).max
 _FREE = -1
 # The bytes with which a Unicode white-space character can begin in UTF-8.
@@ -74,10 +76,9 @@ class Encoder:
         """Each different chunk of the block is split once, and each different piece is merged once."""
         chunks, n_chunks = _chunks(texts)
         chunks = chunks.dictionary_encode()
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, chunks.dictionary.to_numpy(zero_copy_only=False)))
-        pieces = pa.array(list(chain.from_iterable(matches)), pa.large_string()).dictionary_encode()
-        piece_ids = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()))
-        chunk_ids = joined(piece_ids.take(pieces.indices), np.fromiter(map(len, matches), np.int64))
+        pieces, n_pieces = _pieces(chunks.dictionary)
+        pieces = pieces.dictionary_encode()
+        chunk_ids = joined(self._encode_pieces(pieces.dictionary).take(pieces.indices), n_pieces)
         return joined(chunk_ids.take(chunks.indices), n_chunks)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
@@ -110,8 +111,10 @@ class Encoder:
             at = ranks.argmin(axis=1)
             merged = ranks[np.arange(len(ids)), at]
             active = merged != _NO_MERGE
-            finished[origins[~active], : ids.shape[1]] = ids[~active]
-            ids, ranks, origins, at, merged = (values[active] for values in (ids, ranks, origins, at, merged))
+            if not active.all():
+                finished[origins[~active], : ids.shape[1]] = ids[~active]
+                kept = np.flatnonzero(active)
+                ids, ranks, origins, at, merged = (part.take(kept, 0) for part in (ids, ranks, origins, at, merged))
 
             moved = np.arange(ids.shape[1] - 1) > at[:, None]
             ids = np.where(moved, ids[:, 1:], ids[:, :-1])
@@ -164,11 +167,31 @@ def decode(tokens: pa.Array, ids: pa.Array) -> pa.Array:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that leads a word, where the split pattern always starts a new match."""
+    """Cut texts where ASCII alone shows that the split pattern starts a new match, so that most chunks are words.
+
+    That is before the last white space of a run, after it too unless it is a space, and at the end of letters.
+    White space that ends a text stays whole.
+    """
     data, offsets = bytes_of(texts)
     cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 32)
-    cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    is_letter = (data | 32 >= ord("a")) & (data | 32 <= ord("z"))
+    cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     cut[offsets] = True
+    spaces = np.flatnonzero(((data == 32) | (data >= 9) & (data <= 13)) & ~cut[1:])
+    last = spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+    cut[last] = cut[last[data[last] != 32] + 1] = True
     cuts = np.flatnonzero(cut)
     return from_bytes(data, cuts, True), np.diff(np.searchsorted(cuts, offsets))
+
+
+def _pieces(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The matches of the split pattern as bytes, and how many each chunk has. A plain word is its own match."""
+    is_mixed = ~pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False)
+    matches = list(map(regex.compile(SPLIT_PATTERN).findall, chunks.filter(is_mixed).to_numpy(zero_copy_only=False)))
+    counts = np.ones(len(chunks), np.int64)
+    counts[is_mixed] = np.fromiter(map(len, matches), np.int64)
+    # Every character is in a match, so the lengths of the matches are enough to cut the chunks.
+    data, offsets = bytes_of(chunks)
+    lengths = np.diff(offsets).repeat(counts)
+    lengths[is_mixed.repeat(counts)] = pc.binary_length(pa.array(list(chain.from_iterable(matches)), pa.large_string()))
+    return from_bytes(data, offsets_of(lengths)), counts

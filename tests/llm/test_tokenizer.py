@@ -5,11 +5,13 @@ import hashlib
 import os
 import random
 import unicodedata
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,11 +52,32 @@ def test_any_mix_of_spaces_and_signs(pair, texts):
     assert_same_ids(pair, texts)
 
 
+def test_all_short_texts_are_split_alike_whatever_text_follows():
+    texts = ["".join(signs) for length in range(6) for signs in product(" \n\xa0s'é1.", repeat=length)]
+    chunks, _ = bpe._chunks(pa.array(texts))
+    expected = [match.encode() for text in texts for match in regex.findall(bpe.SPLIT_PATTERN, text)]
+    assert bpe._pieces(chunks)[0].to_pylist() == expected
+
+
+def test_spaces_that_end_a_text_merge_although_another_text_follows():
+    encoder = bpe.Encoder({**{bytes([value]): value for value in range(256)}, b"  ": 256})
+    ids, counts = bpe.unpack(encoder.encode(pa.array(["a  ", "b"])))
+    assert (ids.tolist(), counts.tolist()) == ([97, 256, 98], [2, 1])
+
+
 def test_every_assigned_character_is_split_alike(pair):
     characters = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
     assert_same_ids(pair, [f"{character}'s {character}" for character in characters])
 
 
+def test_only_a_run_of_letters_is_taken_for_one_piece():
+    chunks = [f" a{chr(code)}" for code in range(0x32400) if not 0xD800 <= code < 0xE000] + ["a", " a", "  a", "'sa"]
+    expected = list(map(regex.compile(bpe.SPLIT_PATTERN).findall, chunks))
+    pieces, counts = bpe._pieces(pa.array(chunks, pa.large_string()))
+    assert counts.tolist() == [len(matches) for matches in expected]
+    assert pieces.to_pylist() == [match.encode() for matches in expected for match in matches]
+
+
 def test_pieces_of_every_bucket_and_beyond(pair):
     rng = random.Random(0)
     lengths = [width + step for width in bpe.BUCKET_WIDTHS for step in (0, 1)] + [5000]
