@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.execution import checkpoint, checkpoint_with, shuffle_partitions, spread
-from aislewise.llm.pfair import Pfair
+from aislewise.llm.pfair import Pfair, deadline_of, release_of, schedule_of
 from aislewise.llm.rows import packed, unpacked
 
 BLOCK_SIZE = 4
@@ -26,23 +25,22 @@ class Targets(NamedTuple):
     others: float = 0
 
 
-def tempered_targets(
-    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE, max_sources: int = 256
-) -> Targets:
+def tempered_targets(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Weights that take ordinary sources whole, and let a larger-than-average one grow only by ``exponent``.
 
-    Sources with less than one ``max_sources``-th of the documents are mixed as one.
+    The table has one row ``(source, quota)`` for every source, however small, with its weight in blocks.
     """
-    sizes, total = checkpoint_with(docs.groupBy(F.col("source").cast("string")).count(), n=F.sum("count"))
-    n_docs = total["n"] or 0
-    listed = dict(sizes.where(F.col("count") * max_sources >= n_docs).orderBy("source").collect())
-    blocks = [math.ceil(size / block_size) for size in [*listed.values(), n_docs - sum(listed.values())]]
-    mean = sum(blocks) / max(sum(size > 0 for size in blocks), 1)
-    *weights, others = [min(size, math.ceil(size**exponent * mean ** (1 - exponent))) for size in blocks]
-    return Targets(dict(zip(listed, weights)), others)
+    size = _n_blocks(F.col("count"), block_size)
+    sizes, total = checkpoint_with(
+        docs.groupBy(F.col("source").cast("string")).count(), n_blocks=F.sum(size), n_sources=F.count("*")
+    )
+    mean = total["n_blocks"] / total["n_sources"] if total["n_sources"] else 1
+    return sizes.select("source", F.least(size, F.ceil(size**exponent * mean ** (1 - exponent))).alias("quota"))
 
 
-def mix_sources(docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, targets: Targets | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0
+) -> DataFrame:
     """Add or replace ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix`` for every row.
 
     Each source is shuffled by a hash of ``doc_id`` and cut into blocks of ``block_size`` rows; its last block may
@@ -50,73 +48,98 @@ def mix_sources(docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE,
     its target share. It lasts until a source has no block left for its turn; later rows, and those of a source
     without weight, get no slot and are not ``in_mix``. Equal deadlines go to the source listed first. Null and
     repeated ids count like any other rows, and an empty table gives an empty one.
+
+    ``targets`` may also be a table ``(source, quota)`` of any length, with whole numbers as weights. Its sources
+    count as listed by name, null first, and a source that it lacks has no weight.
     """
     names = ["weight", "block", "release", "deadline", "slot", "in_mix"]
     return unpacked(_scheduled(docs, targets, block_size, seed), **{name: F.col(name) for name in names})
 
 
-def mixture(docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mixture(docs: DataFrame, targets: Targets | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
     """The rows that ``mix_sources`` takes into the mixture, unchanged and in its order."""
     return unpacked(_scheduled(docs, targets, block_size, seed).where("in_mix").orderBy("slot", "position"))
 
 
-def _scheduled(docs: DataFrame, targets: Targets, block_size: int, seed: int) -> DataFrame:
+def _scheduled(docs: DataFrame, targets: Targets | DataFrame, block_size: int, seed: int) -> DataFrame:
     """Number each stream in ranges of a hash, each shifted by the sizes of those before it, and add the slots.
 
-    No task sorts a whole source, and the result does not depend on the number of ranges. A range's shift and slots
-    travel to it as rows of their own, so the documents cross one shuffle and nothing is broadcast.
+    No task sorts a whole source, and the result does not depend on the number of ranges. A range's shift, quota
+    and slots travel to it as rows of their own, so the documents cross one shuffle and nothing is broadcast.
     """
     if block_size < 1:
         raise ValueError("A block has at least one row")
-    pfair = Pfair.of_weights([*targets.weights.values(), targets.others])
-    rows = _drawn(docs, list(targets.weights), seed)
+    stream, streams, period = _listed(docs, targets) if isinstance(targets, Targets) else _tabled(targets)
+    rows = _drawn(docs, stream, seed)
     # Rows with the same id are ordered by their content, so that a retried task numbers them alike.
     hashable = [F.col("doc").getField(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)]
     so_far = Window.partitionBy(*_RANGE).orderBy("draw", F.xxhash64(*hashable))
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stream, block = F.col("stream"), F.col("block")
+    position = F.max("earlier").over(so_far) + F.count("draw").over(so_far) - 1
+    quota, block = F.col("quota"), F.col("block")
     return (
-        rows.unionByName(_slots_by_range(rows, pfair, block_size), allowMissingColumns=True)
-        .withColumn("position", F.max("earlier").over(so_far) + F.count("draw").over(so_far) - 1)
+        rows.unionByName(_slots_by_range(rows, streams, period, block_size), allowMissingColumns=True)
+        .withColumns({"position": position, "quota": F.max(quota).over(so_far)})
         .withColumn("block", F.coalesce(block, _block_of(F.col("position"), block_size)))
         .withColumn("slot", F.max("slot").over(Window.partitionBy(*_RANGE, "block")))
         .where(F.isnotnull("draw"))
         .withColumns(
             {
-                "weight": pfair.weight(stream),
-                "release": pfair.release(stream, block),
-                "deadline": pfair.deadline(stream, block),
+                "weight": F.coalesce(quota / period, F.lit(0.0)),
+                "release": release_of(block, quota, period),
+                "deadline": deadline_of(block, quota, period),
                 "in_mix": F.isnotnull("slot"),
             }
         )
     )
 
 
-def _drawn(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
-    """Each row with its ``stream``, a ``draw`` that shuffles the stream, and the ``part`` that the draw lies in."""
+def _listed(docs: DataFrame, targets: Targets) -> tuple[Column, DataFrame, int]:
+    """A row's stream, the table ``(stream, quota)`` and its period. The last stream is that of unlisted sources."""
+    pfair, sources = Pfair.of_weights([*targets.weights.values(), targets.others]), list(targets.weights)
     source = F.col("source").cast("string")
-    named = F.nullif(F.array_position(F.lit(list(sources)).cast("array<string>"), source), F.lit(0)) - 1
+    named = F.nullif(F.array_position(F.lit(sources).cast("array<string>"), source), F.lit(0)) - 1
     unnamed = F.when(source.isNull(), sources.index(None) if None in sources else None)
-    stream = F.coalesce(named, unnamed, F.lit(len(sources))).cast("int").alias("stream")
+    return F.coalesce(named, unnamed, F.lit(len(sources))).cast("int"), pfair.streams(docs.sparkSession), pfair.period
+
+
+def _tabled(targets: DataFrame) -> tuple[Column, DataFrame, int]:
+    """Like ``_listed``. A stream is named after its source, in a way that keeps their order and is never null."""
+    stream, quota = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")), F.col("quota")
+    summed = targets.groupBy(stream.alias("stream")).agg(F.sum(quota).alias("quota"))
+    streams, total = checkpoint_with(summed, period=F.sum(quota), n_unfit=F.count_if((quota < 0) | (quota % 1 != 0)))
+    if total["n_unfit"]:
+        raise ValueError("Quotas must be whole numbers and not negative")
+    return stream, streams.withColumn("quota", quota.cast("long")), int(total["period"] or 1)
+
+
+def _drawn(docs: DataFrame, stream: Column, seed: int) -> DataFrame:
+    """Each row with its ``stream``, a ``draw`` that shuffles the stream, and the ``part`` that the draw lies in."""
     draw = F.xxhash64("doc_id", F.lit(seed))
     part = F.shiftright(draw, 64 - (16 * shuffle_partitions(docs.sparkSession)).bit_length()).alias("part")
-    return packed(docs, stream, part, draw.alias("draw"))
+    return packed(docs, stream.alias("stream"), part, draw.alias("draw"))
 
 
-def _slots_by_range(rows: DataFrame, pfair: Pfair, block_size: int) -> DataFrame:
+def _slots_by_range(rows: DataFrame, streams: DataFrame, period: int, block_size: int) -> DataFrame:
     """Each ``block`` that a range has rows of, its ``slot`` if it is in the mix, and the stream's ``earlier`` rows."""
     earlier = F.sum("count").over(Window.partitionBy("stream").orderBy("part")) - F.col("count")
     ranges = checkpoint(rows.groupBy(*_RANGE).count().withColumn("earlier", earlier))
-    sizes = dict(ranges.groupBy("stream").sum("count").collect())
-    n_blocks = [math.ceil(sizes.get(stream, 0) / block_size) for stream in range(len(pfair.quotas))]
-    is_missing = F.col("block") >= F.get(F.lit(n_blocks), F.col("stream"))
-    schedule, first = checkpoint_with(
-        pfair.schedule(rows.sparkSession, pfair.horizon(n_blocks)), gap=F.min(F.when(is_missing, F.col("slot")))
-    )
+    sizes = ranges.groupBy("stream").agg(_n_blocks(F.sum("count"), block_size).alias("n_blocks"))
+    stocks = checkpoint(streams.join(sizes.hint("merge"), "stream", "left").fillna({"n_blocks": 0}))
+    # Within so many slots, some stream is asked for a block that it does not have.
+    horizon = stocks.agg(F.min(deadline_of(F.col("n_blocks"), F.col("quota"), period))).first()[0] or 0
+    schedule = checkpoint(schedule_of(stocks, period, horizon))
+    missing = stocks.select("stream", F.col("n_blocks").alias("block"))
+    gap = schedule.join(missing.hint("merge"), ["stream", "block"]).agg(F.min("slot")).first()[0] or 0
     ends = (_block_of(F.col("earlier") + offset, block_size) for offset in (0, F.col("count") - 1))
-    blocks = spread(ranges, *_RANGE).select(*_RANGE, "earlier", F.explode(F.sequence(*ends)).alias("block"))
-    return blocks.join(schedule.where(F.col("slot") < (first["gap"] or 0)).hint("merge"), ["stream", "block"], "left")
+    weighted = spread(ranges.join(stocks.hint("merge"), "stream", "left"), *_RANGE)
+    blocks = weighted.select(*_RANGE, "earlier", "quota", F.explode(F.sequence(*ends)).alias("block"))
+    return blocks.join(schedule.where(F.col("slot") < gap).hint("merge"), ["stream", "block"], "left")
 
 
 def _block_of(position: Column, block_size: int) -> Column:
     return F.call_function("div", position, F.lit(block_size))
+
+
+def _n_blocks(n_rows: Column, block_size: int) -> Column:
+    return _block_of(n_rows + (block_size - 1), block_size)

@@ -4,9 +4,10 @@ Block ``j`` (from 0) of a stream with weight ``w`` is released at slot ``floor(j
 ``ceil((j + 1) / w)``. Each slot goes to the released block that is due first. All deadlines are then met, so after
 any number of slots each stream is less than one block away from its share (Baruah and others, 1996).
 
-That rule reads as one long loop, but segments of slots can be served side by side. The *backlog*, the number of
-released blocks that wait after a slot, follows from the weights alone. The blocks that wait at the start of a segment
-are the least urgent ones for which the backlog has had room ever since their release.
+That rule reads as one long loop, but no block is ever delayed by a less urgent one, and which slots the most urgent
+blocks fill between them follows from running counts of their releases. So the blocks are ranked by urgency, and the
+slots are dealt to ever narrower *bands* of ranks, which are then served side by side. Nothing holds all streams at
+once, so there may be as many streams as blocks.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislewise.execution import shuffle_partitions, spread
+from aislewise.execution import checkpoint, spread
+from aislewise.functions.nulls import or_zero
+from aislewise.sources.tables import local_table
 
 SEGMENT_SLOTS = 512
 
 # Shares are kept as finely as a double can state them.
 _RESOLUTION = 10**17
-_BLOCKS = "array<struct<deadline: bigint, stream: int, block: bigint, release: bigint>>"
+_BANDS_PER_SPLIT = 16
 
 
 @dataclass(frozen=True)
@@ -49,109 +53,147 @@ class Pfair:
     def period(self) -> int:
         return max(sum(self.quotas), 1)
 
-    def weight(self, stream: Column) -> Column:
-        """The stream's share of all slots."""
-        return F.coalesce(self._quota(stream) / self.period, F.lit(0.0))
+    def streams(self, spark: SparkSession) -> DataFrame:
+        """The quotas as a table ``(stream, quota)``."""
+        return local_table(spark, enumerate(self.quotas), "stream int, quota bigint")
 
     def release(self, stream: Column, block: Column) -> Column:
-        """The first slot that a block may take; null in a stream without weight."""
-        return _div(_times(block, F.lit(self.period)), self._quota(stream))
+        """``release_of`` a block of one of these streams."""
+        return release_of(block, self._quota(stream), self.period)
 
     def deadline(self, stream: Column, block: Column) -> Column:
-        """The first slot that is too late for a block; null in a stream without weight."""
-        return _div(_times(block + 1, F.lit(self.period)) - 1, self._quota(stream)) + 1
-
-    def horizon(self, n_blocks: Sequence[int]) -> int:
-        """A number of slots within which some stream is asked for more blocks than it has."""
-        deadlines = (math.ceil(Fraction((n + 1) * self.period, q)) for n, q in zip(n_blocks, self.quotas) if q)
-        return min(deadlines, default=0)
+        """``deadline_of`` a block of one of these streams."""
+        return deadline_of(block, self._quota(stream), self.period)
 
     def schedule(self, spark: SparkSession, n_slots: int, segment_slots: int = SEGMENT_SLOTS) -> DataFrame:
-        """``(slot, stream, block)`` for the first ``n_slots`` slots. Equal deadlines go to the smaller stream.
-
-        ``segment_slots`` is the size of a unit of work, and has no effect on the result.
-        """
-        starts = spark.range(0, n_slots, segment_slots, shuffle_partitions(spark)).toDF("start")
-        least_urgent_first = F.sort_array(F.collect_list(F.struct("head", "room")), asc=False)
-        slots = F.sequence("start", F.least(F.col("start") + segment_slots, F.lit(n_slots)) - 1)
-        return (
-            spread(self._open_blocks(starts, segment_slots), "start")
-            .groupBy("start")
-            .agg(least_urgent_first.alias("open"))
-            .select("start", F.posexplode(self._served(self._unserved(F.col("open")), slots)).alias("turn", "head"))
-            .select((F.col("start") + F.col("turn")).alias("slot"), "head.stream", "head.block")
-        )
-
-    def _open_blocks(self, starts: DataFrame, segment_slots: int) -> DataFrame:
-        """Each stream's first block that is not yet due at a ``start``, as ``head``.
-
-        Its ``room`` is the least backlog since its release, or null if that is still to come.
-        """
-        start, stream = F.col("start"), F.col("stream")
-        streams = F.lit([number for number, quota in enumerate(self.quotas) if quota]).cast("array<int>")
-        waited = F.least(start - F.col("head.release"), F.lit(segment_slots)).cast("int")
-        earlier_segments = Window.partitionBy("stream", "head.block").orderBy("start")
-        return (
-            starts.withColumn("backlogs", F.transform(F.sequence(start, start - segment_slots + 1), self._backlog))
-            .withColumn("stream", F.explode(streams))
-            .withColumn("head", self._head(stream, _div(_times(start, self._quota(stream)), F.lit(self.period))))
-            .withColumn("room", F.array_min(F.slice("backlogs", 1, waited)))
-            .select("start", "head", F.min("room").over(earlier_segments).alias("room"))
-        )
-
-    def _backlog(self, n_slots: Column) -> Column:
-        """How many blocks were released within so many slots and are still waiting."""
-
-        def add_released(total: Column, quota: Column) -> Column:
-            return total + _div(_times(n_slots, quota) + (self.period - 1), F.lit(self.period))
-
-        return F.aggregate(self._listed, -n_slots, add_released)
-
-    def _unserved(self, open_blocks: Column) -> Column:
-        """Each stream's next block. Open blocks take places in the backlog; one that finds none has been served."""
-
-        def seat(state: Column, entry: Column) -> Column:
-            place = F.array_max(F.filter(state["free"], lambda free: free <= entry["room"]))
-            was_served = entry["room"].isNotNull() & place.isNull()
-            head = F.when(was_served, self._after(entry["head"])).otherwise(entry["head"])
-            free = F.array_remove(state["free"], F.coalesce(place, F.lit(0)))
-            return F.struct(free.alias("free"), F.array_append(state["heads"], head).alias("heads"))
-
-        empty = F.struct(F.sequence(F.lit(1), F.lit(len(self.quotas))), F.array())
-        return F.aggregate(open_blocks, empty.cast(f"struct<free: array<int>, heads: {_BLOCKS}>"), seat)["heads"]
-
-    def _served(self, heads: Column, slots: Column) -> Column:
-        """The block that earliest-deadline-first gives to each of the slots."""
-
-        def serve(state: Column, now: Column) -> Column:
-            def grant(winner: Column) -> Column:
-                waiting = F.filter(state["heads"], lambda head: head["stream"] != winner["stream"])
-                following = F.array_append(waiting, self._after(winner))
-                return F.struct(following.alias("heads"), F.array_append(state["order"], winner).alias("order"))
-
-            most_urgent = F.array_min(F.filter(state["heads"], lambda head: head["release"] <= now))
-            # Passing the winner through a list of one has it evaluated once.
-            return F.transform(F.array(most_urgent), grant)[0]
-
-        empty = F.struct(heads, F.array()).cast(f"struct<heads: {_BLOCKS}, order: {_BLOCKS}>")
-        return F.aggregate(slots, empty, serve)["order"]
-
-    def _head(self, stream: Column, block: Column) -> Column:
-        """A block as a struct that sorts by urgency."""
-        deadline, release = self.deadline(stream, block), self.release(stream, block)
-        fields = {"deadline": deadline, "stream": stream, "block": block, "release": release}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def _after(self, head: Column) -> Column:
-        return self._head(head["stream"], head["block"] + 1)
+        """``schedule_of`` these streams."""
+        return schedule_of(self.streams(spark), self.period, n_slots, segment_slots)
 
     def _quota(self, stream: Column) -> Column:
-        quota = F.get(self._listed, stream)
-        return F.when(quota > 0, quota)
-
-    @property
-    def _listed(self) -> Column:
-        return F.lit(list(self.quotas)).cast("array<bigint>")
+        return F.get(F.lit(list(self.quotas)).cast("array<bigint>"), stream)
+
+
+def release_of(block: Column, quota: Column, period: int) -> Column:
+    """The first slot that a block may take; null in a stream without weight."""
+    return _div(_times(block, F.lit(period)), F.when(quota > 0, quota))
+
+
+def deadline_of(block: Column, quota: Column, period: int) -> Column:
+    """The first slot that is too late for a block; null in a stream without weight."""
+    return _div(_times(block + 1, F.lit(period)) - 1, F.when(quota > 0, quota)) + 1
+
+
+def schedule_of(streams: DataFrame, period: int, n_slots: int, segment_slots: int = SEGMENT_SLOTS) -> DataFrame:
+    """``(slot, stream, block)`` for the first ``n_slots`` slots. Equal deadlines go to the smaller stream.
+
+    ``streams`` has one row ``(stream, quota)`` for each stream, and the quotas add up to ``period``.
+    ``segment_slots`` is the size of a unit of work, and has no effect on the result.
+    """
+    stretch = max(math.isqrt(n_slots), segment_slots)
+    blocks, n_blocks = _ranked(_released(streams, period, n_slots, stretch))
+    slots = streams.sparkSession.range(n_slots).toDF("slot").withColumn("band", F.lit(0))
+    width = segment_slots
+    while width < n_blocks:
+        width *= _BANDS_PER_SPLIT
+    while width > segment_slots:
+        width //= _BANDS_PER_SPLIT
+        slots = checkpoint(_dealt(slots, blocks, width, stretch))
+    return _served(slots, blocks, width)
+
+
+def _released(streams: DataFrame, period: int, n_slots: int, stretch: int) -> DataFrame:
+    """The blocks released within ``n_slots`` slots, with their windows. A task lists ``stretch`` of them at a time."""
+    quota, first, block = F.col("quota"), F.col("first"), F.col("block")
+    runs = (
+        streams.where((quota > 0) & F.lit(n_slots > 0))
+        .withColumn("last", _div(_times(F.lit(n_slots), quota) - 1, F.lit(period)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(stretch))))
+    )
+    return (
+        spread(runs, "stream", "first")
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + stretch - 1, "last"))))
+        .withColumns({"release": release_of(block, quota, period), "deadline": deadline_of(block, quota, period)})
+        .select("stream", "block", "release", "deadline")
+    )
+
+
+def _ranked(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The blocks with their ``rank`` by urgency, from 0, and their number."""
+    ranges = checkpoint(blocks.orderBy("deadline", "stream").withColumn("rank", F.monotonically_increasing_id()))
+    # Such an id is the number of the partition, followed by 33 bits that count its rows.
+    part, within = F.shiftright("rank", 33).cast("int"), F.col("rank") % (1 << 33)
+    sizes = dict(ranges.groupBy(part).count().collect())
+    earlier = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    return ranges.withColumn("rank", F.get(F.lit(earlier), part) + within), earlier[-1]
+
+
+def _dealt(slots: DataFrame, blocks: DataFrame, width: int, stretch: int) -> DataFrame:
+    """Split every band into narrower ones of ``width`` ranks, and give each of its slots to one of them.
+
+    For each cut between them, a *balance* gains one when a block before the cut is released, and loses one at each
+    slot of the band. Where it falls to a new low below zero, no such block waits, and the slot passes that cut.
+    Balances are summed within stretches of slots, and each stretch learns the low so far as its ``floor``.
+    """
+    cuts, narrow, is_slot = range(1, _BANDS_PER_SPLIT), _quotient("rank", width), F.isnull("place")
+    releases = blocks.select(_quotient(narrow, _BANDS_PER_SPLIT), "release", narrow % _BANDS_PER_SPLIT)
+    steps = {f"step{c}": F.count_if(F.col("place") < c) - F.count_if(is_slot) for c in cuts}
+    in_stretch = Window.partitionBy("band", "stretch").orderBy("slot")
+    so_far, before = (in_stretch.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    balances = checkpoint(
+        slots.unionByName(releases.toDF("band", "slot", "place"), allowMissingColumns=True)
+        .groupBy("band", "slot")
+        .agg(F.max(is_slot).alias("is_slot"), *(step.alias(name) for name, step in steps.items()))
+        .withColumn("stretch", _quotient("slot", stretch))
+        .withColumns({f"balance{c}": F.sum(f"step{c}").over(so_far) for c in cuts})
+        .drop(*steps)
+    )
+    earlier = Window.partitionBy("band").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    lows = {c: F.least(F.min(F.col(f"opening{c}") + F.col(f"low{c}")).over(earlier), F.lit(0)) for c in cuts}
+    floors = (
+        balances.groupBy("band", "stretch")
+        .agg(
+            *(F.max_by(f"balance{c}", "slot").alias(f"change{c}") for c in cuts),
+            *(F.min(f"balance{c}").alias(f"low{c}") for c in cuts),
+        )
+        .withColumns({f"opening{c}": or_zero(F.sum(f"change{c}").over(earlier)) for c in cuts})
+        .select("band", "stretch", *((lows[c] - F.col(f"opening{c}")).alias(f"floor{c}") for c in cuts))
+    )
+    passes = (F.col(f"balance{c}") < F.least(F.min(f"balance{c}").over(before), f"floor{c}") for c in cuts)
+    return (
+        balances.join(floors.hint("merge"), ["band", "stretch"])
+        .withColumn("place", sum(passed.cast("long") for passed in passes))
+        .where("is_slot")
+        .select("slot", (F.col("band") * _BANDS_PER_SPLIT + F.col("place")).alias("band"))
+    )
+
+
+def _served(slots: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
+    """In order of urgency, each block takes the first slot of its band that is free from its release on."""
+
+    def seat(state: Column, release: Column) -> Column:
+        def take(slot: Column) -> Column:
+            free = F.array_remove(state["free"], F.coalesce(slot, F.lit(-1)))
+            return F.struct(free.alias("free"), F.array_append(state["taken"], slot).alias("taken"))
+
+        # Passing the slot through a list of one has it evaluated once.
+        return F.transform(F.array(F.array_min(F.filter(state["free"], lambda slot: slot >= release))), take)[0]
+
+    entry = F.struct("rank", "release", "stream", "block").alias("entry")
+    both = blocks.select(_quotient("rank", width).alias("band"), entry).unionByName(slots, allowMissingColumns=True)
+    empty = F.struct("free", F.array()).cast("struct<free: array<bigint>, taken: array<bigint>>")
+    return (
+        spread(both, "band")
+        .groupBy("band")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entry"), F.collect_list("slot").alias("free"))
+        .withColumn("slot", F.aggregate("entry.release", empty, seat)["taken"])
+        .select(F.inline(F.arrays_zip("slot", "entry")))
+        .where(F.isnotnull("slot"))
+        .select("slot", "entry.stream", "entry.block")
+    )
+
+
+def _quotient(value: Column | str, divisor: int) -> Column:
+    return F.call_function("div", value, F.lit(divisor))
 
 
 def _as_fraction(weight: float) -> Fraction:

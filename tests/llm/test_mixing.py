@@ -91,9 +91,42 @@ def test_windows_are_exact_for_billions_of_blocks_and_defined_for_any_weight(spa
     assert spark.range(1).select(remote).first()[0] > 10**17
 
 
-def test_tempered_targets_hold_back_a_large_source_and_pool_tiny_ones(spark):
-    docs = corpus(spark, {"hot": 900, "a": 200, None: 400, **{f"tiny{n}": 1 for n in range(100)}})
-    assert tempered_targets(docs, block_size=1) == Targets({None: 400, "a": 200, "hot": 600}, 100)
+def test_tempered_targets_hold_back_large_sources_and_give_each_tiny_one_a_quota(spark):
+    tiny = {f"tiny{n}": 1 for n in range(100)}
+    docs = corpus(spark, {"hot": 900, "a": 200, None: 400, **tiny})
+    assert dict(rows_of(tempered_targets(docs, block_size=1))) == {None: 79, "a": 56, "hot": 119, **tiny}
+
+
+def test_a_thousand_small_sources_beside_a_hot_one_are_kept_whole(spark):
+    sizes = {"hot": 6000, **{f"mid{n:02}": 150 for n in range(20)}, **{f"small{n:03}": 1 + n % 12 for n in range(1000)}}
+    docs = corpus(spark, sizes)
+    rows = mix_sources(docs, tempered_targets(docs)).collect()
+    assert len(rows) == sum(sizes.values()) and all(row.in_mix for row in rows if row.source.startswith("small"))
+
+    n_blocks = {source: math.ceil(size / 4) for source, size in sizes.items()}
+    mean = sum(n_blocks.values()) / len(n_blocks)
+    quotas = {source: min(n, math.ceil(math.sqrt(n * mean))) for source, n in n_blocks.items()}
+    period, order, served = sum(quotas.values()), [], Counter()
+
+    def window(source, block):
+        return block * period // quotas[source], -(-(block + 1) * period // quotas[source])
+
+    while True:
+        released = [source for source in sizes if window(source, served[source])[0] <= len(order)]
+        source = min(released, key=lambda name: window(name, served[name])[1])
+        if served[source] == n_blocks[source]:
+            break
+        order.append(source)
+        served[source] += 1
+    assert sorted({(row.slot, row.source) for row in rows if row.in_mix}) == list(enumerate(order))
+    assert all((row.release, row.deadline) == window(row.source, row.block) for row in rows)
+    assert all(row.weight == quotas[row.source] / period for row in rows)
+
+
+@pytest.mark.parametrize("quota", [-1.0, 0.5])
+def test_a_table_of_targets_takes_only_whole_quotas(spark, quota):
+    with pytest.raises(ValueError, match="whole numbers"):
+        mix_sources(corpus(spark, {"a": 1}), local_table(spark, [("a", quota)], "source string, quota double"))
 
 
 def test_no_documents_and_a_weighted_source_without_documents(spark):
