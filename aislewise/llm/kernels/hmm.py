@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aislewise.kernels.batches import Batches, positions
+from aislewise.kernels.batches import Batches
 from aislewise.llm.kernels.chains import forward, forward_backward
 from aislewise.llm.kernels.ragged import (
     Lockstep,
@@ -25,7 +25,6 @@ from aislewise.llm.kernels.words import Words, index_in, mix
 END = "\n"
 N_ENDINGS = 2048
 COUNT_SCHEMA = "token string, ending int, n bigint"
-TRAINING_SPAN = 512
 
 _BLOCK_BYTES = 1 << 20
 _PENDING_COUNTS = 1 << 19
@@ -124,17 +123,14 @@ def token_counts(batches: Batches) -> Batches:
 def expected_counts(batches: Batches, model: Parameters) -> Batches:
     """The expectation step: one column per state, in rows for the start, each earlier state and each symbol.
 
-    Texts are cut into spans of ``TRAINING_SPAN`` tokens, all of which count, so that long ones run in lockstep too.
+    Each text is one chain, however long.
     """
     counts, n_states = model.empty_counts(), len(model.start)
     start, transitions, emissions = (table.astype(np.float32) for table in vars(model).values())
     for batch in batches:
         for block in slices_by_size(batch["symbols"], _BLOCK_BYTES):
             data, offsets = bytes_of(block)
-            lengths = np.diff(offsets) // 2
-            n_spans = -(-lengths // TRAINING_SPAN)
-            remaining = np.repeat(lengths, n_spans) - TRAINING_SPAN * positions(n_spans)
-            chains = Lockstep(np.minimum(remaining, TRAINING_SPAN))
+            chains = Lockstep(np.diff(offsets) // 2)
             symbols = data.view("<u2")[chains.index].astype(np.intp)
             posteriors, flows, _ = forward_backward(chains, start, transitions, emissions.take(symbols, axis=0))
             counts[0] += posteriors[chains.steps[0]].sum(axis=0)

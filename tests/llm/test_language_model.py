@@ -46,6 +46,13 @@ def test_expected_counts_weigh_all_paths(model):
     assert np.column_stack(counts.columns[1:]) == pytest.approx(expected, rel=1e-4)
 
 
+def test_a_long_text_starts_once_and_keeps_every_transition(model):
+    symbols = np.random.default_rng(1).integers(4, size=3000)
+    [found] = hmm.expected_counts(iter([pa.record_batch({"symbols": [symbols.astype("<u2").tobytes()]})]), model)
+    counts = np.column_stack(found.columns[1:])
+    assert [part.sum() for part in np.split(counts, [1, 4])] == pytest.approx([1, 2999, 3000], rel=1e-4)
+
+
 def test_the_sample_corpus_has_exact_counts_and_gains_on_held_out_texts(spark, larger_dir):
     scores = jobs.language_model_scores(spark, larger_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 1) for row in scores)
