@@ -9,24 +9,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from aislewise.kernels.batches import Batches
+from aislewise.llm.kernels import shards
 from aislewise.llm.kernels.chains import forward, forward_backward
-from aislewise.llm.kernels.ragged import (
-    Lockstep,
-    as_lists,
-    as_struct,
-    bytes_of,
-    from_bytes,
-    offsets_of,
-    slices_by_size,
-    sums,
-)
-from aislewise.llm.kernels.words import Words, index_in, mix
+from aislewise.llm.kernels.ragged import Lockstep, as_lists, bytes_of, slices_by_size, sums
+from aislewise.llm.kernels.words import GOLDEN, Words, index_in, mix
 
 END = "\n"
 N_ENDINGS = 2048
 COUNT_SCHEMA = "token string, ending int, n bigint"
+BLOCK_SCHEMA = "lengths array<bigint>, codes binary, rare array<string>, endings array<int>"
+SCORE_SCHEMA = "n_tokens bigint, n_known bigint, log_counts double, score double"
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 4 << 20
 _PENDING_COUNTS = 1 << 19
 
 
@@ -49,21 +43,11 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The commonest tokens in order, with their counts. The first ``n_own`` are symbols; others are their ending."""
+    """The ``counts`` and ``symbols`` of the tokens that travel to every task, and the ``masses`` of these symbols."""
 
-    tokens: pa.Array
     counts: np.ndarray
-    n_own: int
-
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct token its place here, or -1, and its symbol."""
-        places = index_in(tokens.distinct, self.tokens)
-        return places, np.where((places >= 0) & (places < self.n_own), N_ENDINGS + places, tokens.endings())
-
-    def spell(self, texts: pa.Array) -> pa.Array:
-        """Each text's symbols as packed 16-bit integers."""
-        tokens = Tokens(texts)
-        return from_bytes(self.look_up(tokens)[1].astype("<u2")[tokens.codes], 2 * offsets_of(tokens.counts))
+    symbols: np.ndarray
+    masses: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -74,22 +58,6 @@ class Parameters:
     transitions: np.ndarray
     emissions: np.ndarray
 
-    @classmethod
-    def initial(cls, shares: np.ndarray, n_states: int, seed: int) -> Parameters:
-        """States that persist and differ at random; persistence lets them specialise within a few passes."""
-        emissions = shares[:, None] * np.random.default_rng(seed).gamma(2.0, size=(len(shares), n_states))
-        even = np.full(n_states, 1 / n_states)
-        return cls(even, 0.95 * np.eye(n_states) + 0.05 * even, emissions / emissions.sum(axis=0))
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, emission_prior: np.ndarray) -> Parameters:
-        """The maximisation step, from a table laid out as by ``expected_counts``."""
-        n_states = counts.shape[1]
-        moves = counts[: n_states + 1] + 1 / n_states
-        moves /= moves.sum(axis=1, keepdims=True)
-        emissions = counts[n_states + 1 :] + emission_prior[:, None]
-        return cls(moves[0], moves[1:], emissions / emissions.sum(axis=0))
-
     def empty_counts(self) -> np.ndarray:
         return np.zeros((1 + len(self.start) + len(self.emissions), len(self.start)))
 
@@ -99,6 +67,68 @@ class Parameters:
         scales = forward(chains, self.start, self.transitions, self.emissions.take(symbols[chains.index], axis=0))
         return sums(np.log10(chains.restore(scales)), lengths)
 
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The expectation step: one column per state, in rows for the start, each earlier state and each symbol.
+
+        Each sequence is one chain, however long.
+        """
+        counts, n_states, chains = self.empty_counts(), len(self.start), Lockstep(lengths)
+        start, transitions, emissions = (table.astype(np.float32) for table in vars(self).values())
+        symbols = symbols[chains.index]
+        posteriors, flows, _ = forward_backward(chains, start, transitions, emissions.take(symbols, axis=0))
+        counts[0] = posteriors[chains.steps[0]].sum(axis=0)
+        counts[1 : n_states + 1] = flows
+        for state in range(n_states):
+            counts[n_states + 1 :, state] = np.bincount(symbols, posteriors[:, state], len(emissions))
+        return counts
+
+
+@dataclass(frozen=True)
+class Estimate:
+    """What every task needs of a model: its moves, the ``counts`` of the alphabet's symbols, and those of all symbols
+    as ``totals``. Each count is smoothed by ``prior`` times its symbol's mass, which the totals include.
+    """
+
+    moves: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    prior: float
+
+    def parameters(self, block: Block) -> Parameters:
+        """The maximisation step, for the symbols of one block."""
+        moves = self.moves / self.moves.sum(axis=1, keepdims=True)
+        counts = np.concatenate([self.counts, shards.cells_of(block.cells, len(self.totals))])
+        emissions = counts + self.prior * block.masses[:, None]
+        emissions /= self.totals
+        return Parameters(moves[0], moves[1:], emissions)
+
+
+class Block:
+    """A row of ``spelt_blocks``, with what was ``found`` of its rare tokens and the ``replies`` of their shards.
+
+    Rare tokens with a symbol of their own are numbered on from the alphabet's symbols, in the order of their ``rows``.
+    """
+
+    def __init__(self, row: pa.StructScalar, alphabet: Alphabet) -> None:
+        planes = np.frombuffer(row["codes"].as_buffer(), np.uint8).reshape(4, -1)
+        endings, n_shipped = row["endings"].values.to_numpy(), len(alphabet.counts)
+        self.codes = np.stack(list(planes), axis=1).view("<u4")[:, 0]
+        self.lengths = row["lengths"].values.to_numpy()
+        self.counts = np.concatenate([alphabet.counts, np.zeros(len(endings), np.int64)])
+        own, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for found in row["found"].values or []:
+            codes = n_shipped + found["places"].values.to_numpy()
+            self.counts[codes] = found["counts"].values.to_numpy()
+            if found["shard"].is_valid:
+                own.append(codes)
+                rows.append(np.int64(found["shard"].as_py() << shards.SHARD_BITS) + found["offsets"].values.to_numpy())
+        own, self.rows = np.concatenate(own), np.concatenate(rows)
+        symbols = np.concatenate([alphabet.symbols, endings])
+        symbols[own] = len(alphabet.masses) + np.arange(len(own))
+        self.symbols = symbols[self.codes]
+        self.masses = np.concatenate([alphabet.masses, self.counts[own] + 0.5])
+        self.cells = b"".join(reply["cells"].as_py() for reply in row["replies"].values or [])
+
 
 def token_counts(batches: Batches) -> Batches:
     """How often each token occurs, summed over as much of the partition as fits a fixed buffer."""
@@ -109,7 +139,7 @@ def token_counts(batches: Batches) -> Batches:
 
     pending = []
     for batch in batches:
-        for texts in slices_by_size(batch["text"], 4 * _BLOCK_BYTES):
+        for texts in slices_by_size(batch["text"], _BLOCK_BYTES):
             tokens = Tokens(texts)
             columns = [tokens.distinct.cast(pa.string()), tokens.endings(), np.bincount(tokens.codes)]
             pending.append(pa.table(columns, ["token", "ending", "n"]))
@@ -120,39 +150,80 @@ def token_counts(batches: Batches) -> Batches:
         yield from summed(pending)
 
 
-def expected_counts(batches: Batches, model: Parameters) -> Batches:
-    """The expectation step: one column per state, in rows for the start, each earlier state and each symbol.
+def spelt_blocks(batches: Batches, shipped: pa.Array) -> Batches:
+    """One row for each few megabytes of whole texts, with any further columns as lists.
 
-    Each text is one chain, however long.
+    A token's code is its place among the ``shipped`` tokens, followed by the block's ``rare`` ones. The codes are
+    stored one byte plane after another, as the high planes compress to almost nothing.
     """
-    counts, n_states = model.empty_counts(), len(model.start)
-    start, transitions, emissions = (table.astype(np.float32) for table in vars(model).values())
     for batch in batches:
-        for block in slices_by_size(batch["symbols"], _BLOCK_BYTES):
-            data, offsets = bytes_of(block)
-            chains = Lockstep(np.diff(offsets) // 2)
-            symbols = data.view("<u2")[chains.index].astype(np.intp)
-            posteriors, flows, _ = forward_backward(chains, start, transitions, emissions.take(symbols, axis=0))
-            counts[0] += posteriors[chains.steps[0]].sum(axis=0)
-            counts[1 : n_states + 1] += flows
-            for state in range(n_states):
-                counts[n_states + 1 :, state] += np.bincount(symbols, posteriors[:, state], len(emissions))
-    rows = np.flatnonzero(counts.any(axis=1))
-    yield pa.record_batch([rows, *counts[rows].T], ["row", *(f"state_{state}" for state in range(n_states))])
-
-
-def partial_scores(texts: pa.Array, alphabet: Alphabet, model: Parameters, masses: np.ndarray) -> pa.StructArray:
-    """Everything about a text's scores but the counts of its ``rare`` tokens, which the alphabet lacks.
-
-    ``log_counts`` sums log10(count + 0.5) over the others. ``log_symbols`` is the likelihood of the symbols less
-    their ``masses``, so that adding the log counts of all tokens gives the likelihood of the text.
-    """
-    tokens = Tokens(texts)
-    places, symbols = (values[tokens.codes] for values in alphabet.look_up(tokens))
-    rare = places < 0
-    return as_struct(
-        n_tokens=tokens.counts,
-        log_counts=sums(np.append(np.log10(alphabet.counts + 0.5), 0)[places], tokens.counts),
-        log_symbols=model.log10_likelihoods(symbols, tokens.counts) - sums(np.log10(masses)[symbols], tokens.counts),
-        rare=as_lists(tokens.distinct.take(tokens.codes[rare]), sums(rare, tokens.counts)),
-    )
+        others = batch.drop_columns(["text"])
+        for texts in slices_by_size(batch["text"], _BLOCK_BYTES):
+            tokens = Tokens(texts)
+            places = index_in(tokens.distinct, shipped).astype("<i4")
+            rare = np.flatnonzero(places < 0)
+            places[rare] = len(shipped) + np.arange(len(rare))
+            yield pa.record_batch(
+                {
+                    "lengths": _one_list(tokens.counts),
+                    "codes": [places[tokens.codes].view(np.uint8).reshape(-1, 4).T.tobytes()],
+                    "rare": _one_list(tokens.distinct.take(rare).cast(pa.string())),
+                    "endings": _one_list(tokens.endings()[rare]),
+                    **{name: _one_list(others[name][: len(texts)]) for name in others.schema.names},
+                }
+            )
+            others = others.slice(len(texts))
+
+
+def initial_moves(n_states: int) -> np.ndarray:
+    """An even start, and states that persist, which lets them specialise within a few passes."""
+    even = np.full(n_states, 1 / n_states)
+    return np.vstack([even, 0.95 * np.eye(n_states) + 0.05 * even])
+
+
+def initial_counts(keys: np.ndarray, masses: np.ndarray, n_states: int) -> np.ndarray:
+    """Masses times gamma(2) draws, so that states differ. A symbol's draws follow from its key alone."""
+    bits = mix(mix(keys)[:, None] + np.arange(1, n_states + 1, dtype=np.uint64) * GOLDEN)
+    draws = -np.log(((bits >> 32) + 0.5) * ((bits & 0xFFFFFFFF) + 0.5) / 2.0**64)
+    return (masses[:, None] * draws).astype(np.float32)
+
+
+def initial_pieces(batches: Batches, n_states: int) -> Batches:
+    """``initial_counts`` for the tokens that have a ``row`` in the sharded counts."""
+    for batch in batches:
+        rows, keys, counts = (column.to_numpy() for column in batch.sort_by("row").select(["row", "key", "n"]).columns)
+        yield from shards.pieces(rows, initial_counts(keys, counts + 0.5, n_states))
+
+
+def expected_pieces(batches: Batches, alphabet: Alphabet, estimate: Estimate) -> Batches:
+    """The expected counts of blocks. Those of the moves and the alphabet are the first rows, and are summed here."""
+    shared = np.zeros((len(estimate.moves) + len(estimate.counts), len(estimate.totals)))
+    for row in shards.records(batches):
+        block = Block(row, alphabet)
+        counts = estimate.parameters(block).expected_counts(block.symbols, block.lengths)
+        shared += counts[: len(shared)]
+        yield from shards.pieces(block.rows, counts[len(shared) :])
+    rows = np.flatnonzero(shared.any(axis=1))
+    yield from shards.pieces(rows, shared[rows])
+
+
+def scores(batches: Batches, alphabet: Alphabet, estimate: Estimate) -> Batches:
+    """One row for each text of the blocks. ``log_counts`` sums log10(count + 0.5) over its tokens."""
+    for row in shards.records(batches):
+        block = Block(row, alphabet)
+        log_counts = sums(np.log10(block.counts + 0.5)[block.codes], block.lengths)
+        log_masses = sums(np.log10(block.masses)[block.symbols], block.lengths)
+        log_symbols = estimate.parameters(block).log10_likelihoods(block.symbols, block.lengths)
+        yield pa.record_batch(
+            {
+                "n_tokens": block.lengths,
+                "n_known": sums((block.counts > 0)[block.codes], block.lengths),
+                "log_counts": log_counts,
+                "score": log_symbols + log_counts - log_masses,
+                "doc_id": row["doc_id"].values,
+            }
+        )
+
+
+def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    return as_lists(values, np.array([len(values)]))

@@ -3,73 +3,91 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aislewise.execution import scratch_table
 from aislewise.functions.nulls import or_zero
-from aislewise.llm.batching import BATCH_BYTES, apply_kernel, whole_text
-from aislewise.llm.kernels import hmm
+from aislewise.llm.batching import whole_text
+from aislewise.llm.kernels import hmm, shards
 
-# So many of the commonest tokens, of at most so many bytes, travel to the tasks with their counts. The counts
-# of all others are joined; no frequent key is left among them. The limit does not change any score.
+# So many of the commonest tokens, of at most so many bytes, travel to the tasks with their counts and emissions.
+# Those of all others are joined; no frequent key is left among them. The limit does not change the model.
 SHIPPED_TOKENS = 1 << 18
 SHIPPED_TOKEN_BYTES = 48
 
 _PRIOR_TOKENS = 2000
+# In the sharded counts, the rows before this one are kept for the moves and the alphabet.
+_FIRST_JOINED_ROW = 1 << 33
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Tokens are the words with A-Z in lower case, and one end token per text.
 
-    States emit symbols. A common token is a symbol of its own; every other token shares one with the tokens that
-    end like it, and takes a part of it in proportion to its count plus one half. So each token of the corpus has
-    its own probability, held in the ``vocabulary`` table, and an unseen one counts as one half.
+    States emit symbols. Every token seen ``min_count`` times is a symbol of its own, however many there are. The
+    others, by default those seen once, teach the model about unseen words: each shares a symbol with those that end
+    like it, and takes a part of it in proportion to its count plus one half. An unseen token counts as one half.
+
+    The tokens that are not ``shipped`` are in the table ``joined``, and their counts by state in ``state_counts``.
     """
 
-    vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
+    shipped: pa.Array
     alphabet: hmm.Alphabet
-    masses: np.ndarray
-    parameters: hmm.Parameters
+    estimate: hmm.Estimate
+    joined: DataFrame
+    state_counts: DataFrame
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, n_states: int = 8, n_passes: int = 5, own_symbols: int = 1 << 14, seed: int = 0
+        cls, docs: DataFrame, n_states: int = 8, n_passes: int = 5, min_count: int = 2, seed: int = 0
     ) -> HiddenMarkovModel:
         """Learn from every token of every ``text``. Null is empty, and repeated rows count each time.
 
-        In each pass the partitions compute expected counts, and Spark adds them up. Without any documents all
-        symbols are equally likely.
+        In each pass, blocks of texts fetch the emissions of their tokens and compute expected counts, which are
+        added up shard by shard. Without any documents all symbols are equally likely.
         """
-        if not 0 <= own_symbols <= (1 << 16) - hmm.N_ENDINGS:
-            raise ValueError("All symbols must fit 16 bits")
         texts = docs.select(whole_text().alias("text"))
-        counted = texts.mapInArrow(hmm.token_counts, hmm.COUNT_SCHEMA)
-        vocabulary = scratch_table(counted.groupBy("token", "ending").agg(F.sum("n").alias("n")))
-        by_ending = vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
-        endings, totals, sizes = (column.to_numpy() for column in by_ending.columns)
-        common = _commonest(vocabulary, max(SHIPPED_TOKENS, own_symbols)).toArrow()
-        alphabet = hmm.Alphabet(common["token"].combine_chunks(), common["n"].to_numpy(), own_symbols)
-
-        own_masses = alphabet.counts[:own_symbols] + 0.5
-        shared_masses = 0.5 + np.bincount(endings, totals + 0.5 * sizes, hmm.N_ENDINGS)
-        shared_masses -= np.bincount(common["ending"].to_numpy()[:own_symbols], own_masses, hmm.N_ENDINGS)
-        masses = np.concatenate([shared_masses, own_masses])
-        shares = masses / masses.sum()
-
-        own = hmm.Alphabet(alphabet.tokens.take(np.arange(len(own_masses))), own_masses - 0.5, own_symbols)
-        spelt = scratch_table(texts.select(apply_kernel(own.spell, "text", "binary").alias("symbols")))
-        parameters = hmm.Parameters.initial(shares, n_states, seed)
-        for _ in range(n_passes):
-            parameters = hmm.Parameters.from_counts(_expected_counts(spelt, parameters), _PRIOR_TOKENS * shares)
-        return cls(vocabulary, int(totals.sum()), int(sizes.sum()), alphabet, masses, parameters)
+        with _dropping_shuffles(docs.sparkSession):
+            counted = texts.mapInArrow(hmm.token_counts, hmm.COUNT_SCHEMA)
+            vocabulary = scratch_table(counted.groupBy("token", "ending").agg(F.sum("n").alias("n")))
+            n_tokens, n_distinct = vocabulary.agg(or_zero(F.sum("n")), F.count("*")).first()
+            vocabulary = vocabulary.withColumn("key", F.xxhash64("token", F.lit(seed)))
+            common = _commonest(vocabulary, SHIPPED_TOKENS).toArrow()
+            shipped = common["token"].combine_chunks()
+            alphabet, keys = _alphabet(vocabulary, common, min_count, seed)
+
+            rest, is_own = vocabulary.where(~_is_among(common)), F.col("n") >= min_count
+            row = F.monotonically_increasing_id() + _FIRST_JOINED_ROW
+            own = scratch_table(rest.where(is_own).select("token", "n", "key", row.alias("row")))
+            blocks = _spelt(texts, shipped)
+            found = _found(blocks, own)
+
+            pieces = own.drop("token").mapInArrow(partial(hmm.initial_pieces, n_states=n_states), shards.PIECE_SCHEMA)
+            state_counts, totals = _summed(pieces, n_states)
+            counts = hmm.initial_counts(keys, alphabet.masses, n_states)
+            estimate = hmm.Estimate(hmm.initial_moves(n_states), counts, totals + counts.sum(0, np.float64), 0)
+            prior = _PRIOR_TOKENS / (n_tokens + 0.5 * (n_distinct + hmm.N_ENDINGS))
+            for _ in range(n_passes):
+                kernel = partial(hmm.expected_pieces, alphabet=alphabet, estimate=estimate)
+                pieces = _supplied(blocks, found, state_counts, n_states).mapInArrow(kernel, shards.PIECE_SCHEMA)
+                state_counts, totals = _summed(pieces, n_states)
+                moves, counts = np.split(_first_rows(state_counts, 1 + n_states + len(keys), n_states), [1 + n_states])
+                totals += counts.sum(0, np.float64) + _PRIOR_TOKENS
+                estimate = hmm.Estimate(moves.astype(np.float64) + 1 / n_states, counts, totals, prior)
+        joined = own.unionByName(rest.where(~is_own), allowMissingColumns=True).select("token", "n", "row")
+        return cls(n_tokens, n_distinct, shipped, alphabet, estimate, joined, state_counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base_score, score)`` for each row, also where ids are null or repeated.
@@ -78,32 +96,31 @@ class HiddenMarkovModel:
         add-one-half token counts alone, and ``n_known`` the number of its tokens that occurred in training.
         A null or empty text is just the end token. Other columns are ignored.
         """
-        kernel = partial(hmm.partial_scores, alphabet=self.alphabet, model=self.parameters, masses=self.masses)
-        kind = "struct<n_tokens: bigint, log_counts: double, log_symbols: double, rare: array<string>>"
-        scored = docs.select("doc_id", apply_kernel(kernel, whole_text(), kind, BATCH_BYTES).alias("part"))
-        parts = scratch_table(scored.select("doc_id", "part.*", F.monotonically_increasing_id().alias("row")))
-        known = (
-            parts.select("row", F.explode("rare").alias("token"))
-            .join(self.vocabulary, "token")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 0.5)).alias("log_found"))
-        )
-        n_unseen = F.col("n_rare") - or_zero("n_found")
-        log_counts = F.col("log_counts") + or_zero("log_found") + n_unseen * math.log10(0.5)
+        with _dropping_shuffles(docs.sparkSession):
+            blocks = _spelt(docs.select("doc_id", whole_text().alias("text")), self.shipped)
+            found = _found(blocks, self.joined)
+        kernel = partial(hmm.scores, alphabet=self.alphabet, estimate=self.estimate)
+        schema = T.StructType.fromDDL(hmm.SCORE_SCHEMA).add("doc_id", blocks.schema["doc_id"].dataType.elementType)
         log_total = math.log10(self.n_tokens + 0.5 * (self.n_distinct + 1))
+        base_score = (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score")
         return (
-            parts.withColumn("n_rare", F.size("rare"))
-            .join(known, "row", "left")
-            .select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_tokens") - n_unseen).alias("n_known"),
-                (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-                (log_counts + F.col("log_symbols")).alias("score"),
-            )
+            _supplied(blocks, found, self.state_counts, len(self.estimate.totals))
+            .mapInArrow(kernel, schema)
+            .select("doc_id", "n_tokens", "n_known", base_score, "score")
         )
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, so that those of the passes do not pile up."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _commonest(vocabulary: DataFrame, size: int) -> DataFrame:
     """The ``size`` commonest short tokens. A histogram finds the least count first, so that few rows are sorted."""
     short = vocabulary.where(F.octet_length("token") <= SHIPPED_TOKEN_BYTES)
@@ -115,11 +132,78 @@ def _commonest(vocabulary: DataFrame, size: int) -> DataFrame:
     return short.where(magnitude >= least).orderBy(F.desc("n"), "token").limit(size)
 
 
-def _expected_counts(spelt: DataFrame, parameters: hmm.Parameters) -> np.ndarray:
-    states = [f"state_{state}" for state in range(len(parameters.start))]
-    schema = ", ".join(["row bigint", *(f"{state} double" for state in states)])
-    parts = spelt.mapInArrow(partial(hmm.expected_counts, model=parameters), schema)
-    rows, *columns = (column.to_numpy() for column in parts.groupBy("row").sum(*states).toArrow().columns)
-    counts = parameters.empty_counts()
-    counts[rows] = np.column_stack(columns)
+def _is_among(common: pa.Table) -> Column:
+    """Whether a token is one of these ``_commonest``, told by comparing it with the last of them."""
+    if not len(common):
+        return F.lit(False)
+    n, token = common["n"][-1].as_py(), common["token"][-1].as_py()
+    is_ahead = (F.col("n") > n) | (F.col("n") == n) & (F.col("token") <= token)
+    return is_ahead & (F.octet_length("token") <= SHIPPED_TOKEN_BYTES)
+
+
+def _alphabet(vocabulary: DataFrame, common: pa.Table, min_count: int, seed: int) -> tuple[hmm.Alphabet, np.ndarray]:
+    """The endings and the common tokens as symbols, and a random key for each symbol."""
+    by_ending = vocabulary.where(F.col("n") < min_count).groupBy("ending").agg(F.sum(F.col("n") + 0.5)).toArrow()
+    shared_masses = 0.5 + np.bincount(*(column.to_numpy() for column in by_ending.columns), hmm.N_ENDINGS)
+    counts, endings, keys = (common[name].to_numpy() for name in ("n", "ending", "key"))
+    is_own = counts >= min_count
+    symbols = np.where(is_own, hmm.N_ENDINGS + np.arange(len(counts)), endings)
+    alphabet = hmm.Alphabet(counts, symbols, np.concatenate([shared_masses, counts[is_own] + 0.5]))
+    return alphabet, np.concatenate([np.random.default_rng(seed).integers(1 << 63, size=hmm.N_ENDINGS), keys[is_own]])
+
+
+def _spelt(texts: DataFrame, shipped: pa.Array) -> DataFrame:
+    """The texts as ``spelt_blocks``, each with a number ``block``."""
+    schema = T.StructType.fromDDL(hmm.BLOCK_SCHEMA)
+    for field in texts.drop("text").schema:
+        schema.add(field.name, T.ArrayType(field.dataType))
+    blocks = texts.mapInArrow(partial(hmm.spelt_blocks, shipped=shipped), schema)
+    return scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _found(blocks: DataFrame, known: DataFrame) -> DataFrame:
+    """Each block's rare tokens that are ``known``, listed by the ``shard`` of their row; null if they have none."""
+    entry = F.struct((F.col("row") % shards.SHARD_ROWS).cast("short").alias("offset"), "place", "n")
+    return scratch_table(
+        blocks.select("block", F.posexplode("rare").alias("place", "token"))
+        .join(known, "token")
+        .withColumn("shard", F.shiftright("row", shards.SHARD_BITS))
+        .repartition("block", "shard")
+        .groupBy("block", "shard")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("block", "shard", "entries.offset", "entries.place", "entries.n")
+        .toDF("block", "shard", "offsets", "places", "counts")
+    )
+
+
+def _supplied(blocks: DataFrame, found: DataFrame, state_counts: DataFrame, n_states: int) -> DataFrame:
+    """Each block with what was ``found`` of its rare tokens and their counts by state, both in order of shards."""
+    replies = (
+        state_counts.select("shard", "cells")
+        .unionByName(found.where(F.isnotnull("shard")).select("shard", "block", "offsets"), allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        .mapInArrow(partial(shards.replies, width=n_states), shards.REPLY_SCHEMA)
+    )
+    supplied = blocks.drop("rare")
+    for name, parts in {"found": found, "replies": replies}.items():
+        listed = F.sort_array(F.collect_list(F.struct(*parts.drop("block").columns))).alias(name)
+        supplied = supplied.join(parts.repartition("block").groupBy("block").agg(listed).hint("merge"), "block", "left")
+    return supplied
+
+
+def _summed(pieces: DataFrame, n_states: int) -> tuple[DataFrame, np.ndarray]:
+    """The sharded counts that the pieces add up to, and each state's total over the joined tokens."""
+    in_order = pieces.repartition("shard").sortWithinPartitions("shard")
+    table = scratch_table(in_order.mapInArrow(partial(shards.summed, width=n_states), shards.SHARD_SCHEMA))
+    joined = table.where(F.col("shard") >= _FIRST_JOINED_ROW >> shards.SHARD_BITS)
+    totals = joined.agg(*(F.sum(F.col("totals")[state]) for state in range(n_states))).first()
+    return table, np.array([total or 0.0 for total in totals])
+
+
+def _first_rows(state_counts: DataFrame, n_rows: int, n_states: int) -> np.ndarray:
+    counts = np.zeros((n_rows, n_states), np.float32)
+    for shard, packed, _ in state_counts.where(F.col("shard") <= n_rows >> shards.SHARD_BITS).collect():
+        cells = shards.cells_of(packed, n_states)
+        counts[shard * shards.SHARD_ROWS :][: len(cells)] = cells
     return counts

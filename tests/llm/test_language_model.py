@@ -41,15 +41,13 @@ def test_expected_counts_weigh_all_paths(model):
         for path, chance in chances.items():
             rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in symbols)]
             np.add.at(expected, (rows, path * 2), chance / sum(chances.values()))
-    batch = pa.record_batch({"symbols": [np.array(symbols, "<u2").tobytes() for symbols in SEQUENCES]})
-    [counts] = hmm.expected_counts(iter([batch]), model)
-    assert np.column_stack(counts.columns[1:]) == pytest.approx(expected, rel=1e-4)
+    counts = model.expected_counts(np.concatenate(SEQUENCES), np.array([*map(len, SEQUENCES)]))
+    assert counts == pytest.approx(expected, rel=1e-4)
 
 
 def test_a_long_text_starts_once_and_keeps_every_transition(model):
     symbols = np.random.default_rng(1).integers(4, size=3000)
-    [found] = hmm.expected_counts(iter([pa.record_batch({"symbols": [symbols.astype("<u2").tobytes()]})]), model)
-    counts = np.column_stack(found.columns[1:])
+    counts = model.expected_counts(symbols, np.array([len(symbols)]))
     assert [part.sum() for part in np.split(counts, [1, 4])] == pytest.approx([1, 2999, 3000], rel=1e-4)
 
 
@@ -68,7 +66,7 @@ def test_odd_rows_score_alike_whether_counts_are_shipped_or_joined(spark, monkey
     rows = [*enumerate(ODD_TEXTS), (None, "ONE unseen"), (9, prose(40, 1)), (9, prose(40, 1)), (9, prose(30_000, 2))]
 
     def scores():
-        return rows_of(HiddenMarkovModel.fit(training, n_passes=1, own_symbols=20).score(documents(spark, rows)))
+        return rows_of(HiddenMarkovModel.fit(training, n_passes=1, min_count=15).score(documents(spark, rows)))
 
     shipped = scores()
     monkeypatch.setattr(language_model, "SHIPPED_TOKENS", 0)
@@ -77,6 +75,16 @@ def test_odd_rows_score_alike_whether_counts_are_shipped_or_joined(spark, monkey
     assert len(shipped) == len(rows) and all(-math.inf < row[4] < 0 for row in shipped)
 
 
+@pytest.mark.parametrize("n_shipped", [100, language_model.SHIPPED_TOKENS])
+def test_every_repeated_token_of_a_large_vocabulary_has_its_own_emissions(spark, monkeypatch, n_shipped):
+    monkeypatch.setattr(language_model, "SHIPPED_TOKENS", n_shipped)
+    # These words have the same count and ending, so any two that shared a symbol would score alike.
+    words = [f"{n:05}ing" for n in range(20_000)]
+    training = documents(spark, enumerate(2 * [" ".join(words[first::200]) for first in range(200)]))
+    scores = HiddenMarkovModel.fit(training, n_passes=1).score(documents(spark, enumerate(words))).collect()
+    assert len({row.base_score for row in scores}) == 1 and len({row.score for row in scores}) == len(words)
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     empty = HiddenMarkovModel.fit(documents(spark, []), n_passes=1)
     scores = rows_of(empty.score(documents(spark, [(1, "a")])))
