@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from aislewise.execution import Measured, checkpoint_with
+from aislewise.execution import Measured, checkpoint, checkpoint_with
 from aislewise.functions.dates import SEASONS
 from aislewise.functions.nulls import or_zero
 from aislewise.functions.tallies import line_count
@@ -103,23 +101,34 @@ def season_item_matrices(counts: Measured) -> Iterator[DataFrame]:
 
     Items are in name order, and the first table ends with a column for the lines without an item. Spark ignores
     case in column names, so a name that is empty or already taken gets a numbered suffix; the exact name is in
-    the column's ``item`` metadata. Names must become a schema, so each table is fetched when its turn comes.
+    the column's ``item`` metadata. Names must become a schema, so each table's are fetched when its turn comes.
+    The cells stay in Spark.
     """
-    unnamed = (or_zero(F.sum(F.when(F.isnull("item"), F.col(name)))).alias(f"{name}_unnamed") for name in SEASONS)
-    totals = counts.frame.agg(F.count("item").alias("n_items"), *(F.sum(s).alias(s) for s in SEASONS), *unnamed).first()
+    totals = counts.frame.agg(F.count("item").alias("n_items"), *(F.sum(s).alias(s) for s in SEASONS)).first()
     found = [name for name in SEASONS if totals[name]]
-    numbered = with_position(replace(counts, frame=counts.frame.where(F.isnotnull("item"))), "code", ["item"])
+    unnamed = counts.frame.where(F.isnull("item")).agg(*(or_zero(F.sum(name)).alias(name) for name in SEASONS))
+    named = replace(counts, frame=counts.frame.where(F.isnotnull("item")))
+    numbered = checkpoint(with_position(named, "code", ["item"]))
     for first in range(0, max(totals.n_items, 1), ITEMS_PER_TABLE):
-        items = numbered.where(F.col("code").between(first, first + ITEMS_PER_TABLE - 1)).collect()
-        items.sort(key=lambda row: row.code)
-        schema, columns = T.StructType().add("season", T.StringType()), [[row[name] for name in found] for row in items]
-        for row, label in zip(items, _column_labels([row.item for row in items])):
-            schema.add(label, T.LongType(), metadata={"item": row.item})
+        page = numbered.withColumn("code", F.col("code") - first).where(F.col("code").between(0, ITEMS_PER_TABLE - 1))
+        items = [item for _, item in sorted(page.select("code", "item").collect())]
+        columns = [
+            F.expr(f"cells[{code}]").alias(label, metadata={"item": item})
+            for code, (item, label) in enumerate(zip(items, _column_labels(items)))
+        ]
         if first == 0:
-            schema.add(NULL_ITEM_COLUMN, T.LongType())
-            columns.append([totals[f"{name}_unnamed"] for name in found])
-        arrays = [pa.array(found, pa.string()), *(pa.array(cells, pa.int64()) for cells in columns)]
-        yield numbered.sparkSession.createDataFrame(pa.table(arrays, schema.names), schema).coalesce(1)
+            columns.append(F.col("cells")[len(items)].alias(NULL_ITEM_COLUMN))
+            page = page.unionByName(unnamed.withColumn("code", F.lit(len(items))), allowMissingColumns=True)
+        # One sorted list per season is far quicker than a ``pivot`` to thousands of columns.
+        yield (
+            page.unpivot("code", list(SEASONS), "season", "n_lines")
+            .where(F.col("season").isin(found))
+            .repartition(1)
+            .groupBy("season")
+            .agg(F.sort_array(F.collect_list(F.struct("code", "n_lines")))["n_lines"].alias("cells"))
+            .sortWithinPartitions(F.array_position(F.lit(list(SEASONS)), F.col("season")))
+            .select("season", *columns)
+        )
 
 
 def item_reach(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aislewise import cli
 from aislewise.defaults import MEMBER_MODEL, SATURDAY, SUNDAY, VISIT_MODEL, Promotion
+from aislewise.execution import measure
 from aislewise.operators import cooccurrence, enrich, features, floor_plans, layout, rules, sales, seasons, similarity
 from aislewise.operators.content import NameRecommender
 from aislewise.operators.itemsets import frequent_itemsets
@@ -18,7 +19,7 @@ from aislewise.plans import mining, reports
 from aislewise.sources.csv_files import read_purchase_csv
 from aislewise.sources.tables import floor_plan_table, local_table, read_lines, request_table, taxonomy_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, lines_frame, rows_of
 
 EXPORT = """member,date,item,year,month,day,day_of_week
 1,2015-03-06,whole milk,2015,3,6,0
@@ -161,6 +162,22 @@ def test_the_wide_matrix_keeps_look_alike_names_apart(spark, awkward_dir, tmp_pa
     assert_same_rows(rows_of(wide), [(row.season, *row.counts, row.n_null_item) for row in lists])
 
 
+def test_the_wide_matrix_fetches_names_but_no_cells(spark, monkeypatch):
+    lines = lines_frame(spark, [(1, date(2025, 7, 1), item) for item in ["figs"] * 17 + ["tea"] * 23 + [None] * 29])
+    counts, fetched, collect = measure(seasons.seasons_side_by_side(lines)), set(), type(lines).collect
+
+    def recording(frame):
+        rows = collect(frame)
+        fetched.update(*rows)
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(lines), "collect", recording)
+        [matrix] = seasons.season_item_matrices(counts)
+    assert {"figs", "tea"} <= fetched and not {17, 23, 29} & fetched
+    assert rows_of(matrix) == [("Summer", 17, 23, 29)]
+
+
 def test_a_large_catalogue_gets_all_its_columns_in_numbered_tables(spark, tmp_path, caplog):
     names = [f"item {n:05}" for n in range(10_001)]
     data_dir = write_tables(tmp_path, {"purchase_lines": [(1, date(2025, 7, 1), name) for name in [*names, None]]})
