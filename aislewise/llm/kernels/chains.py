@@ -12,6 +12,7 @@ from aislewise.llm.kernels.ragged import Lockstep
 
 # Far more than single-precision scores are ever off by.
 _ROUNDING = 0.01
+_CACHED_ELEMENTS = 2048
 
 
 def forward(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
@@ -22,26 +23,45 @@ def forward(chains: Lockstep, start: np.ndarray, transitions: np.ndarray, belief
     """
     scales = np.empty((len(beliefs), 1), beliefs.dtype)
     ones = np.ones((len(start), 1), beliefs.dtype)
-    for before, now in [(None, first) for first in chains.steps[:1]] + chains.moves():
+    earlier = None
+    for now in chains.steps:
         belief = beliefs[now]
-        belief *= start if before is None else np.dot(beliefs[before], transitions)
-        belief /= np.dot(belief, ones, out=scales[now])
+        belief *= start if earlier is None else earlier[: len(belief)].dot(transitions)
+        belief /= belief.dot(ones, scales[now])
+        earlier = belief
     return scales[:, 0]
 
 
 def forward_backward(
     chains: Lockstep, start: np.ndarray, transitions: np.ndarray, likelihoods: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The probability of each state given the whole chain, the expected number of each transition, and the scales."""
+    """The probability of each state given the whole chain, the expected number of each transition, and the scales.
+
+    ``likelihoods`` is overwritten.
+    """
     posteriors = likelihoods.copy()
     scales = forward(chains, start, transitions, posteriors)
-    ahead = likelihoods / scales[:, None]
+    ahead = np.divide(likelihoods, scales[:, None], out=likelihoods)
+    reverse = transitions.T.copy()
+    later = ahead[:0]
+    for now in reversed(chains.steps):
+        current = ahead[now]
+        continued = current[: len(later)]
+        continued *= later.dot(reverse)
+        later = current
+    # Only the recursion has to go step by step, and most steps of a few long chains hold very few elements.
+    widths = np.array([step.stop - step.start for step in chains.steps], np.int64)
+    following = np.arange(len(ahead)) + np.repeat(widths, widths)
+    is_last = following >= np.repeat(np.cumsum(widths) + np.append(widths, 0)[1:], widths)
     flows = np.zeros(transitions.shape)
-    for before, now in reversed(chains.moves()):
-        flows += posteriors[before].T @ ahead[now]
-        backward = ahead[now] @ transitions.T
-        ahead[before] *= backward
-        posteriors[before] *= backward
+    for first in range(0, len(ahead), _CACHED_ELEMENTS):
+        part = slice(first, first + _CACHED_ELEMENTS)
+        later, ends = ahead.take(following[part], axis=0, mode="clip"), np.flatnonzero(is_last[part])
+        later[ends] = 0
+        flows += posteriors[part].T @ later
+        backward = later @ reverse
+        backward[ends] = 1
+        posteriors[part] *= backward
     return posteriors, flows * transitions, scales
 
 

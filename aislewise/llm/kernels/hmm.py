@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from aislewise.kernels.batches import Batches
 from aislewise.llm.kernels import shards
 from aislewise.llm.kernels.chains import forward, forward_backward
-from aislewise.llm.kernels.ragged import Lockstep, as_lists, bytes_of, slices_by_size, sums
+from aislewise.llm.kernels.ragged import Lockstep, as_lists, bytes_of, offsets_of, ranges, run_starts, slices_by_size, sums
 from aislewise.llm.kernels.words import GOLDEN, Words, index_in, mix
 
 END = "\n"
@@ -20,19 +21,27 @@ COUNT_SCHEMA = "token string, ending int, n bigint"
 BLOCK_SCHEMA = "lengths array<bigint>, codes binary, rare array<string>, endings array<int>"
 SCORE_SCHEMA = "n_tokens bigint, n_known bigint, log_counts double, score double"
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 12 << 20
+_SPLIT_BYTES = 1 << 19
 _PENDING_COUNTS = 1 << 19
+_GROUP_TOKENS = 3 << 17
+_CACHED_TOKENS = 2048
 
 
 class Tokens:
     """Lower-cased words and one ``END`` per text: the ``distinct`` ones, their ``codes`` in order, and ``counts``."""
 
     def __init__(self, texts: pa.Array) -> None:
-        words = Words(pc.ascii_lower(texts))
-        distinct, codes = words.distinct()
+        parts, lengths = [], []
+        for some in slices_by_size(texts, _SPLIT_BYTES):
+            words = Words(pc.ascii_lower(some))
+            parts.append(words.texts())
+            lengths.append(words.counts)
+        coded, lengths = pa.concat_arrays(parts).dictionary_encode(), np.concatenate(lengths)
+        distinct = coded.dictionary
         self.distinct = pa.concat_arrays([distinct, pa.array([END], distinct.type)])
-        self.codes = np.insert(codes, np.cumsum(words.counts), len(distinct))
-        self.counts = words.counts + 1
+        self.codes = np.insert(coded.indices.to_numpy(), np.cumsum(lengths), len(distinct))
+        self.counts = lengths + 1
 
     def endings(self) -> np.ndarray:
         """A class for each distinct token: a hash of its last three bytes."""
@@ -58,31 +67,58 @@ class Parameters:
     transitions: np.ndarray
     emissions: np.ndarray
 
+    def in_single_precision(self) -> Parameters:
+        return Parameters(*(table.astype(np.float32, copy=False) for table in vars(self).values()))
+
     def empty_counts(self) -> np.ndarray:
         return np.zeros((1 + len(self.start) + len(self.emissions), len(self.start)))
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact likelihood of each whole sequence, summed over all paths."""
-        chains = Lockstep(lengths)
-        scales = forward(chains, self.start, self.transitions, self.emissions.take(symbols[chains.index], axis=0))
-        return sums(np.log10(chains.restore(scales)), lengths)
+        likelihoods = np.empty(len(lengths))
+        for group, chains, laid_out in _by_length(symbols, lengths):
+            scales = forward(chains, self.start, self.transitions, self.emissions.take(laid_out, axis=0))
+            likelihoods[group] = sums(np.log10(chains.restore(scales)), lengths[group])
+        return likelihoods
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expectation step: one column per state, in rows for the start, each earlier state and each symbol.
 
         Each sequence is one chain, however long.
         """
-        counts, n_states, chains = self.empty_counts(), len(self.start), Lockstep(lengths)
-        start, transitions, emissions = (table.astype(np.float32) for table in vars(self).values())
-        symbols = symbols[chains.index]
-        posteriors, flows, _ = forward_backward(chains, start, transitions, emissions.take(symbols, axis=0))
-        counts[0] = posteriors[chains.steps[0]].sum(axis=0)
-        counts[1 : n_states + 1] = flows
-        for state in range(n_states):
-            counts[n_states + 1 :, state] = np.bincount(symbols, posteriors[:, state], len(emissions))
+        counts, n_states = self.empty_counts(), len(self.start)
+        start, transitions, emissions = vars(self.in_single_precision()).values()
+        for _, chains, laid_out in _by_length(symbols, lengths):
+            posteriors, flows, _ = forward_backward(chains, start, transitions, emissions.take(laid_out, axis=0))
+            counts[0] += posteriors[chains.steps[0]].sum(axis=0)
+            counts[1 : n_states + 1] += flows
+            _add_rows(counts[n_states + 1 :], laid_out, posteriors)
+            del posteriors
         return counts
 
 
+def _by_length(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, Lockstep, np.ndarray]]:
+    """Whole sequences in small groups of like length: their numbers, their layout, and their symbols in it.
+
+    A group bounds the memory of a recursion, and only that of the longest sequences takes many steps.
+    """
+    order, starts = np.argsort(-lengths, kind="stable"), offsets_of(lengths)
+    for group in np.split(order, run_starts(offsets_of(lengths[order])[:-1] // _GROUP_TOKENS)[1:]):
+        chains = Lockstep(lengths[group])
+        yield group, chains, symbols[ranges(starts[group], lengths[group])][chains.index]
+
+
+def _add_rows(totals: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> None:
+    """Add each row of ``cells`` to its row of ``totals``. Taken as complex numbers, two columns are added at once."""
+    kind = np.float64 if totals.shape[1] % 2 else np.complex128
+    flat, width = totals.view(kind).reshape(-1), totals.view(kind).shape[1]
+    columns = np.tile(np.arange(width), _CACHED_TOKENS)
+    for first in range(0, len(rows), _CACHED_TOKENS):
+        part = slice(first, first + _CACHED_TOKENS)
+        places = np.repeat(rows[part] * width, width)
+        np.add.at(flat, places + columns[: len(places)], cells[part].astype(np.float64).view(kind).ravel())
+
+
 @dataclass(frozen=True)
 class Estimate:
     """What every task needs of a model: its moves, the ``counts`` of the alphabet's symbols, and those of all symbols
@@ -110,10 +146,11 @@ class Block:
     """
 
     def __init__(self, row: pa.StructScalar, alphabet: Alphabet) -> None:
-        planes = np.frombuffer(row["codes"].as_buffer(), np.uint8).reshape(4, -1)
+        self.lengths = row["lengths"].values.to_numpy()
+        unpacked = pa.decompress(row["codes"].as_buffer(), 4 * self.lengths.sum(), "zstd")
+        planes = np.frombuffer(unpacked, np.uint8).reshape(4, -1)
         endings, n_shipped = row["endings"].values.to_numpy(), len(alphabet.counts)
         self.codes = np.stack(list(planes), axis=1).view("<u4")[:, 0]
-        self.lengths = row["lengths"].values.to_numpy()
         self.counts = np.concatenate([alphabet.counts, np.zeros(len(endings), np.int64)])
         own, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for found in row["found"].values or []:
@@ -148,6 +185,8 @@ def token_counts(batches: Batches) -> Batches:
                 pending = []
     if pending:
         yield from summed(pending)
+    # Workers outlive their tasks, and would hold on to this memory through all passes.
+    pa.default_memory_pool().release_unused()
 
 
 def spelt_blocks(batches: Batches, shipped: pa.Array) -> Batches:
@@ -156,23 +195,26 @@ def spelt_blocks(batches: Batches, shipped: pa.Array) -> Batches:
     A token's code is its place among the ``shipped`` tokens, followed by the block's ``rare`` ones. The codes are
     stored one byte plane after another, as the high planes compress to almost nothing.
     """
-    for batch in batches:
+    for batch in _gathered(batches, _BLOCK_BYTES // 2):
         others = batch.drop_columns(["text"])
         for texts in slices_by_size(batch["text"], _BLOCK_BYTES):
             tokens = Tokens(texts)
             places = index_in(tokens.distinct, shipped).astype("<i4")
             rare = np.flatnonzero(places < 0)
             places[rare] = len(shipped) + np.arange(len(rare))
+            planes = places[tokens.codes].view(np.uint8).reshape(-1, 4).T.copy()
             yield pa.record_batch(
                 {
                     "lengths": _one_list(tokens.counts),
-                    "codes": [places[tokens.codes].view(np.uint8).reshape(-1, 4).T.tobytes()],
+                    "codes": [pa.compress(planes.ravel(), "zstd", asbytes=True)],
                     "rare": _one_list(tokens.distinct.take(rare).cast(pa.string())),
                     "endings": _one_list(tokens.endings()[rare]),
                     **{name: _one_list(others[name][: len(texts)]) for name in others.schema.names},
                 }
             )
             others = others.slice(len(texts))
+            del tokens, planes
+            pa.default_memory_pool().release_unused()
 
 
 def initial_moves(n_states: int) -> np.ndarray:
@@ -200,9 +242,11 @@ def expected_pieces(batches: Batches, alphabet: Alphabet, estimate: Estimate) ->
     shared = np.zeros((len(estimate.moves) + len(estimate.counts), len(estimate.totals)))
     for row in shards.records(batches):
         block = Block(row, alphabet)
-        counts = estimate.parameters(block).expected_counts(block.symbols, block.lengths)
+        counts = estimate.parameters(block).in_single_precision().expected_counts(block.symbols, block.lengths)
         shared += counts[: len(shared)]
         yield from shards.pieces(block.rows, counts[len(shared) :])
+        del block, counts
+        pa.default_memory_pool().release_unused()
     rows = np.flatnonzero(shared.any(axis=1))
     yield from shards.pieces(rows, shared[rows])
 
@@ -210,6 +254,7 @@ def expected_pieces(batches: Batches, alphabet: Alphabet, estimate: Estimate) ->
 def scores(batches: Batches, alphabet: Alphabet, estimate: Estimate) -> Batches:
     """One row for each text of the blocks. ``log_counts`` sums log10(count + 0.5) over its tokens."""
     for row in shards.records(batches):
+        pa.default_memory_pool().release_unused()
         block = Block(row, alphabet)
         log_counts = sums(np.log10(block.counts + 0.5)[block.codes], block.lengths)
         log_masses = sums(np.log10(block.masses)[block.symbols], block.lengths)
@@ -225,5 +270,17 @@ def scores(batches: Batches, alphabet: Alphabet, estimate: Estimate) -> Batches:
         )
 
 
+def _gathered(batches: Batches, n_bytes: int) -> Batches:
+    """Batches joined until they hold ``n_bytes``, as each block costs one step per token of its longest text."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(part.nbytes for part in pending) >= n_bytes:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+            pending = []
+    if pending:
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+
+
 def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     return as_lists(values, np.array([len(values)]))

@@ -21,7 +21,7 @@ REPLY_SCHEMA = "block bigint, shard bigint, cells binary"
 
 
 def pieces(rows: np.ndarray, cells: np.ndarray) -> Batches:
-    """The ``cells`` to add to some distinct ``rows`` in rising order, as one piece for each shard."""
+    """The ``cells`` to add to some distinct ``rows`` in order of shards, as one piece for each shard."""
     if len(rows):
         firsts = run_starts(rows >> SHARD_BITS)
         bounds = np.append(firsts, len(rows))
@@ -39,7 +39,7 @@ def summed(batches: Batches, width: int) -> Batches:
         for part in parts:
             offsets = np.frombuffer(part["offsets"], "<u2")
             cells[offsets] += cells_of(part["cells"], width)
-            height = max(height, int(offsets[-1]) + 1)
+            height = max(height, int(offsets.max()) + 1)
         cells = cells[:height].astype("<f4")
         yield pa.record_batch({"shard": [shard], "cells": [cells.tobytes()], "totals": [cells.sum(0, np.float64)]})
 

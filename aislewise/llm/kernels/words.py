@@ -45,9 +45,13 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def texts(self) -> pa.Array:
+        """All words in order."""
+        return from_bytes(self.data[self._inside], offsets_of(self.ends - self.starts), True)
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and for each word its index among them."""
-        coded = from_bytes(self.data[self._inside], offsets_of(self.ends - self.starts), True).dictionary_encode()
+        coded = self.texts().dictionary_encode()
         return coded.dictionary, coded.indices.to_numpy()
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:

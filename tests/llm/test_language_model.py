@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from aislewise.execution import shared_folder
 from aislewise.llm import jobs, jobs_sql, language_model
 from aislewise.llm.kernels import hmm
 from aislewise.llm.language_model import HiddenMarkovModel
+from aislewise.sources.folders import Location
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, duckdb_over, rows_of
 
@@ -85,6 +87,21 @@ def test_every_repeated_token_of_a_large_vocabulary_has_its_own_emissions(spark,
     assert len({row.base_score for row in scores}) == 1 and len({row.score for row in scores}) == len(words)
 
 
+def test_training_keeps_only_the_model_on_disk_however_many_passes_it_makes(spark):
+    folder = Location(spark, shared_folder(spark))
+    before = set(folder.children())
+    fitted = HiddenMarkovModel.fit(documents(spark, [(n, prose(50, n)) for n in range(5)]), n_passes=2)
+    # The vocabulary, the tokens with a joined row, and the counts of the last pass.
+    assert len(set(folder.children()) - before) == 3 and before <= set(folder.children())
+    assert fitted.score(documents(spark, [(1, prose(50, 1))])).first().score < 0
+
+
+def test_small_batches_share_a_block_and_keep_their_ids():
+    batches = [pa.record_batch({"doc_id": [n], "text": ["a " * n]}) for n in range(3)]
+    blocks = [block.to_pylist()[0] for block in hmm.spelt_blocks(iter(batches), pa.array(["a"]))]
+    assert [(block["doc_id"], block["lengths"]) for block in blocks] == [([0, 1, 2], [1, 2, 3])]
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     empty = HiddenMarkovModel.fit(documents(spark, []), n_passes=1)
     scores = rows_of(empty.score(documents(spark, [(1, "a")])))
