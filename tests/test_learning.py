@@ -80,6 +80,33 @@ def test_the_audit_covers_baskets_of_any_size_slice_by_slice(spark, caplog):
     assert "3 of 3 audited" in caplog.text
 
 
+def test_baskets_reach_the_range_of_each_key_whole_and_in_few_bytes():
+    rng = random.Random(0)
+    codes = [sorted(rng.sample(range(700), 8)) for _ in range(5000)]
+    baskets = pa.record_batch({"member_id": range(-5, 4995), "codes": pa.array(codes, pa.list_(pa.int32()))})
+    keyed = next(overlap.add_sort_keys([baskets], (0, 0))).to_pylist()
+    expected = sorted((key, row["member_id"], row["codes"]) for row in keyed for key in row["sort_keys"])
+    bounds = np.array([key for key, _, _ in expected[7000::7000]])
+
+    sent = list(overlap.basket_parcels([baskets], (0, 0), bounds))
+
+    arrived = sorted(
+        (parcel["target"][0].as_py(), row["sort_key"], row["member_id"], row["codes"])
+        for parcel in sent
+        for row in pa.Table.from_batches(overlap.keyed_baskets([parcel], (0, 0))).to_pylist()
+    )
+    assert [row[1:] for row in arrived] == expected and {row[0] for row in arrived} == set(range(6))
+    assert sum(parcel.nbytes for parcel in sent) < 14 * len(expected)
+
+
+def test_a_crowded_key_is_shared_among_its_ranges():
+    baskets = pa.record_batch({"member_id": range(4000), "codes": pa.array(4000 * [[1, 2]], pa.list_(pa.int32()))})
+    keys = next(overlap.add_sort_keys([baskets], (0, 0)))["sort_keys"][0].as_py()
+    sent = overlap.basket_parcels([baskets], (0, 0), np.repeat(keys, 4))
+    sizes = [len(batch) for batch in overlap.keyed_baskets(sent, (0, 0))]
+    assert sum(sizes) == 4000 * len(keys) and max(sizes) < 1200
+
+
 def checked_taste_picks(spark, data_dir):
     bought = baskets_of(data_dir, "member_id", f"{KNOWN} AND purchase_date < '2025-07-01'")
     items = set().union(*bought.values())
