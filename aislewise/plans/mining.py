@@ -17,7 +17,7 @@ from aislewise.operators.sequences import frequent_sequences
 from aislewise.operators.taxonomy import as_category_lines
 from aislewise.sources.orders import lines_from_orders, outline_of_orders
 from aislewise.sources.sinks import publish_table
-from aislewise.sources.tables import read_lines, read_table, read_taxonomy
+from aislewise.sources.tables import read_line_table, read_lines, read_table, read_taxonomy
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def rule_support_search(
 
     The support at which they are reached is that of the last rule. It is also logged.
     """
-    lines = read_table(spark, data_dir, "web_purchase_lines")
+    lines = read_line_table(spark, data_dir, "web_purchase_lines")
     found = best_supported_rules(lines, n_rules, min_confidence, min_support)
     log.info("%d of the %d rules wanted are reached at a support of %s.", found.n_rules, n_rules, found.least_support)
     return found.rules
@@ -121,7 +121,7 @@ def rule_monthly_tracking(spark: SparkSession, data_dir: str, model: BasketModel
 
 def rule_drift(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:
     """Compare the visit rules of the feed with those of the history."""
-    periods = [read_table(spark, data_dir, name) for name in ("purchase_lines", "purchase_feed")]
+    periods = [read_line_table(spark, data_dir, name) for name in ("purchase_lines", "purchase_feed")]
     before, after = concurrently(spark, *(partial(rules.mine_rules, lines, model) for lines in periods))
     return rules.compare_rules(before, after)
 

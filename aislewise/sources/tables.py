@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,15 +27,40 @@ LINE_COLUMNS = tuple(LINE_SCHEMA.fieldNames())
 LINE_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in LINE_SCHEMA)
 FEED_DDL = f"file_id bigint, arrived_at timestamp_ntz, {LINE_DDL}"
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# A line takes about eight bytes of Parquet, so this is about two million lines.
+LINE_SPLIT_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of purchase lines, read in splits of at most ``LINE_SPLIT_BYTES``. A row group is never cut.
+
+    A task that groups lines holds an entry for each visit or distinct line of its split, which takes ten to twenty
+    times the split's bytes. The settings of ``spark`` stay as they are, and so do the splits of other tables.
+    """
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            reader.conf.set(key, value)
+    reader.conf.set(SPLIT_SETTING, min(_n_bytes(spark.conf.get(SPLIT_SETTING)), LINE_SPLIT_BYTES))
+    table = read_table(reader, data_dir, name)
+    # A scan is split by the session that opened it, and a union belongs to the session of its first part.
+    return spark.range(1).select(*(F.lit(None).alias(column) for column in table.columns)).limit(0).union(table)
+
+
+def _n_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase history."""
-    return read_table(spark, data_dir, "purchase_lines").select(*LINE_COLUMNS)
+    return read_line_table(spark, data_dir, "purchase_lines").select(*LINE_COLUMNS)
 
 
 def read_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from aislewise.operators.itemsets import frequent_pairs
 from aislewise.operators.ranking import with_position
 from aislewise.operators.section_search import assign_sections
 from aislewise.sources.folders import Location
+from aislewise.sources.tables import read_lines, read_table
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import check_each, lines_frame, rows_of, settings
 
 FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -47,6 +51,47 @@ def test_scans_get_columns_and_filters_pushed_down(spark, sample_dir):
     assert "PushedFilters: [Or(" in plan_of(JOBS["rows_with_nulls"](spark, sample_dir))
 
 
+@pytest.fixture(scope="module")
+def many_files_dir(tmp_path_factory):
+    folder = Path(write_tables(tmp_path_factory.mktemp("one_file"), awkward_tables()))
+    spread_out = tmp_path_factory.mktemp("many_files")
+    pq.write_table(pq.read_table(folder / "category_rules.parquet"), spread_out / "category_rules.parquet")
+    (spread_out / "purchase_lines.parquet").mkdir()
+    lines = pq.read_table(folder / "purchase_lines.parquet")
+    for number in range(12):
+        pq.write_table(lines, spread_out / "purchase_lines.parquet" / f"{number}.parquet")
+    return str(spread_out)
+
+
+GROUPING_JOBS = [
+    "promotion_season_category_totals",
+]
+
+
+@pytest.mark.parametrize("name", GROUPING_JOBS)
+def test_lines_are_grouped_in_small_splits_however_few_cores_there_are(spark, many_files_dir, name):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    # Each of the twelve files counts as four megabytes.
+    one_core = {"files.minPartitionNum": "1", "files.openCostInBytes": "4m", "shuffle.partitions": "1"}
+    with settings(spark, {f"spark.sql.{key}": value for key, value in one_core.items()}):
+        context.setLocalProperty("spark.jobGroup.id", name)
+        try:
+            JOBS[name](spark, many_files_dir).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds]
+    assert 3 in {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
+
+
+def test_reading_lines_respects_the_session_and_leaves_it_as_it_was(spark, many_files_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.files.openCostInBytes": "1m"}):
+        assert read_lines(spark, many_files_dir).rdd.getNumPartitions() == 12
+    before = spark.conf.getAll
+    lines = read_lines(spark, many_files_dir)
+    assert spark.conf.getAll == before and lines.sparkSession is spark
+    assert lines.schema == read_table(spark, many_files_dir, "purchase_lines").schema
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
     table = measure(spark.range(100).withColumn("texts", F.array(F.repeat(F.lit("x"), 1000))))
     assert table.n_rows == 100 and 100_000 < table.n_bytes < 110_000
