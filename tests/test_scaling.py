@@ -66,6 +66,7 @@ def many_files_dir(tmp_path_factory):
 GROUPING_JOBS = [
     "promotion_season_category_totals",
     "purchase_quality_profile",
+    "approx_basket_size_percentiles",
 ]
 
 
