@@ -67,6 +67,7 @@ GROUPING_JOBS = [
     "promotion_season_category_totals",
     "purchase_quality_profile",
     "approx_basket_size_percentiles",
+    "item_companions",
 ]
 
 
