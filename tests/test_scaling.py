@@ -68,6 +68,7 @@ GROUPING_JOBS = [
     "purchase_quality_profile",
     "approx_basket_size_percentiles",
     "item_companions",
+    "item_substitutes",
 ]
 
 
