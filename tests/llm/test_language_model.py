@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from aislewise.execution import shared_folder
+from aislewise import execution
 from aislewise.llm import jobs, jobs_sql, language_model
 from aislewise.llm.kernels import hmm
 from aislewise.llm.language_model import HiddenMarkovModel
@@ -87,8 +87,10 @@ def test_every_repeated_token_of_a_large_vocabulary_has_its_own_emissions(spark,
     assert len({row.base_score for row in scores}) == 1 and len({row.score for row in scores}) == len(words)
 
 
-def test_training_keeps_only_the_model_on_disk_however_many_passes_it_makes(spark):
-    folder = Location(spark, shared_folder(spark))
+def test_training_keeps_only_the_model_on_disk_however_many_passes_it_makes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(execution, "shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "table-of-another-job").mkdir()
+    folder = Location(spark, str(tmp_path))
     before = set(folder.children())
     fitted = HiddenMarkovModel.fit(documents(spark, [(n, prose(50, n)) for n in range(5)]), n_passes=2)
     # The vocabulary, the tokens with a joined row, and the counts of the last pass.
