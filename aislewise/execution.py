@@ -1,12 +1,13 @@
-"""Shared scratch space, reliable checkpoints, size-checked broadcasts and side-by-side actions."""
+"""Shared scratch space, reliable checkpoints, size-checked broadcasts and groupings, and side-by-side actions."""
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -19,6 +20,13 @@ from pyspark.sql import types as T
 BROADCAST_LIMIT_SETTING = "spark.aislewise.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 MAX_CONCURRENT_ACTIONS = 8
+GROUPING_TASK_ROWS = 1_000_000
+# Spark merges small shuffle partitions by their compressed size, and groups take several times that in memory.
+GROUPING_MERGE_BYTES = 16 << 20
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _folder_lock = threading.Lock()
 
@@ -132,7 +140,7 @@ def _byte_size(value: Column, kind: T.DataType) -> Column:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session is set up for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
@@ -140,6 +148,47 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``grouping(rows)``, with a shuffle partition for at least every ``GROUPING_TASK_ROWS`` rows.
+
+    A task holds an entry for each of its groups, so with a fixed number of partitions its memory grows with the
+    input. Repartitioning first would send all rows of a hot key to one task. A large input is therefore grouped in
+    a copy of the session that has enough partitions, where rows are still combined before the shuffle, and the
+    result comes back as a checkpoint.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / GROUPING_TASK_ROWS)
+    if n_tasks <= 1:
+        return grouping(rows)
+    n_tasks = max(n_tasks, shuffle_partitions(spark), int(spark.conf.get(_ADAPTIVE_PARTITIONS_SETTING, None) or 0))
+    merged = min(size_setting(spark, _MERGE_SETTING), GROUPING_MERGE_BYTES)
+    changes = {_PARTITIONS_SETTING: n_tasks, _ADAPTIVE_PARTITIONS_SETTING: n_tasks, _MERGE_SETTING: merged}
+    return in_session(spark, checkpoint(grouping(in_session(session_with(spark, changes), rows))))
+
+
+def session_with(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
+    """A new session with the settings of ``spark`` apart from ``changes``. ``spark`` itself stays as it is."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    for key, value in changes.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The rows of ``frame`` as a table of the session ``spark``."""
+    # A union belongs to the session of its first part.
+    return spark.range(1).select(*(F.lit(None).alias(column) for column in frame.columns)).limit(0).union(frame)
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes that a setting such as ``64m`` stands for."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", spark.conf.get(key).strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

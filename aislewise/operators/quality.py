@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.execution import checkpoint
+from aislewise.execution import checkpoint, in_bounded_tasks
 from aislewise.functions.dates import calendar_parts
 from aislewise.functions.nulls import any_null, or_zero
 from aislewise.functions.parsing import narrowest_type, non_empty, strict_date
@@ -35,12 +35,12 @@ def quality_profile(lines: DataFrame) -> DataFrame:
         "surplus_copies": F.sum(F.col("copies") - 1),
         **{f"wrong_{name}": rows_where(F.col(name) != derived) for name, derived in parts.items()},
     }
-    return (
-        lines.groupBy(*LINE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .agg(*(or_zero(count).alias(name) for name, count in checks.items()))
-        .unpivot([], list(checks), "check_name", "n_rows")
-    )
+
+    def totals(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+        return distinct.agg(*(or_zero(count).alias(name) for name, count in checks.items()))
+
+    return in_bounded_tasks(lines, totals).unpivot([], list(checks), "check_name", "n_rows")
 
 
 def resent_files(feed: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aislewise.defaults import FLOOR_PLAN, GROCERY_TAXONOMY
+from aislewise.execution import in_session, session_with, size_setting
 
 LINE_SCHEMA = (
     T.StructType()
@@ -43,19 +43,9 @@ def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A task that groups lines holds an entry for each visit or distinct line of its split, which takes ten to twenty
     times the split's bytes. The settings of ``spark`` stay as they are, and so do the splits of other tables.
     """
-    reader = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key) or not key.startswith("spark."):
-            reader.conf.set(key, value)
-    reader.conf.set(SPLIT_SETTING, min(_n_bytes(spark.conf.get(SPLIT_SETTING)), LINE_SPLIT_BYTES))
-    table = read_table(reader, data_dir, name)
-    # A scan is split by the session that opened it, and a union belongs to the session of its first part.
-    return spark.range(1).select(*(F.lit(None).alias(column) for column in table.columns)).limit(0).union(table)
-
-
-def _n_bytes(size: str) -> int:
-    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
-    return int(number) << 10 * "bkmgtp".index(unit or "b")
+    reader = session_with(spark, {SPLIT_SETTING: min(size_setting(spark, SPLIT_SETTING), LINE_SPLIT_BYTES)})
+    # A scan is split by the session that opened it.
+    return in_session(spark, read_table(reader, data_dir, name))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:

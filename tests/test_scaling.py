@@ -5,22 +5,26 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from aislewise import execution
 from aislewise.defaults import VISIT, BasketModel
 from aislewise.execution import BROADCAST_LIMIT_SETTING, checkpoint, measure, shared_folder
 from aislewise.jobs import JOBS
-from aislewise.operators import cooccurrence, leading_items, neighbors, sales
+from aislewise.operators import catalogue, cooccurrence, leading_items, neighbors, sales
 from aislewise.operators.features import ItemVectors
 from aislewise.operators.itemsets import frequent_pairs
 from aislewise.operators.ranking import with_position
 from aislewise.operators.section_search import assign_sections
 from aislewise.sources.folders import Location
-from aislewise.sources.tables import read_lines, read_table
+from aislewise.sources.tables import LINE_SCHEMA, read_lines, read_table
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import check_each, lines_frame, rows_of, settings
+from tests.support import assert_same_rows, check_each, lines_frame, rows_of, settings
 
 FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -96,6 +100,54 @@ def test_reading_lines_respects_the_session_and_leaves_it_as_it_was(spark, many_
     assert lines.schema == read_table(spark, many_files_dir, "purchase_lines").schema
 
 
+@pytest.fixture(scope="module")
+def many_visits_dir(tmp_path_factory):
+    """Just over two million visits of one line each, with member ids that do not compress."""
+    n_lines, schema = 2_100_000, to_arrow_schema(LINE_SCHEMA)
+    columns = {field.name: pa.nulls(n_lines, field.type) for field in schema}
+    columns.update(member_id=np.random.default_rng(0).integers(1 << 62, size=n_lines), item=pa.repeat("milk", n_lines))
+    folder = tmp_path_factory.mktemp("many_visits")
+    pq.write_table(pa.table(columns, schema), folder / "purchase_lines.parquet")
+    return str(folder)
+
+
+BOUNDED_JOBS = [
+    "purchase_quality_profile",
+]
+
+
+@pytest.mark.parametrize("name", BOUNDED_JOBS)
+def test_many_groups_are_shared_among_tasks_however_few_partitions_are_set(spark, many_visits_dir, name):
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), f"many groups of {name}"
+    one_task = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g",
+    }
+    with settings(spark, one_task):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            JOBS[name](spark, many_visits_dir).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [list(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+    after_a_shuffle = [tracker.getStageInfo(max(stages)) for stages in jobs if len(stages) > 1]
+    assert 3 in {info.numTasks for info in after_a_shuffle if info}
+
+
+@pytest.mark.parametrize("mask_bits", [2, catalogue.MAX_MASK_BITS])
+@pytest.mark.parametrize("name", BOUNDED_JOBS)
+def test_grouping_in_more_tasks_changes_neither_rows_nor_session(spark, awkward_dir, monkeypatch, name, mask_bits):
+    monkeypatch.setattr(catalogue, "MAX_MASK_BITS", mask_bits)
+    expected, before = rows_of(JOBS[name](spark, awkward_dir)), spark.conf.getAll
+    monkeypatch.setattr(execution, "GROUPING_TASK_ROWS", read_lines(spark, awkward_dir).count() // 11)
+    result = JOBS[name](spark, awkward_dir)
+    assert_same_rows(rows_of(result), expected)
+    assert expected and spark.conf.getAll == before and result.sparkSession is spark
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
     table = measure(spark.range(100).withColumn("texts", F.array(F.repeat(F.lit("x"), 1000))))
     assert table.n_rows == 100 and 100_000 < table.n_bytes < 110_000
