@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import MEMBER, RECOMMENDATIONS, VISIT
-from aislewise.execution import measure
+from aislewise.execution import in_bounded_tasks, measure
 from aislewise.functions.arrays import sorted_set
 from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.ranking import top_k
@@ -54,8 +54,6 @@ def top_basket_items(lines: DataFrame, keys: Sequence[str] = VISIT, k: int = 20)
 def size_percentiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Sketched percentiles, exact count and exact maximum of the sizes of visits, baskets and histories."""
     catalogue = Catalogue.of_lines(lines)
-    visits = catalogue.basket_sizes(lines, VISIT).select(F.col("n_items").alias("visit_basket"))
-    members = catalogue.basket_sizes(lines, MEMBER).select("n_items", "n_lines").toDF("member_basket", "member_history")
 
     def summarise(sizes: DataFrame) -> DataFrame:
         return (
@@ -68,7 +66,12 @@ def size_percentiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES)
             )
         )
 
-    summary = summarise(visits).union(summarise(members))
+    def summaries(rows: DataFrame) -> DataFrame:
+        visits = catalogue.basket_sizes(rows, VISIT).select("n_items")
+        members = catalogue.basket_sizes(rows, MEMBER).select("n_items", "n_lines")
+        return summarise(visits.toDF("visit_basket")).union(summarise(members.toDF("member_basket", "member_history")))
+
+    summary = in_bounded_tasks(lines, summaries)
     estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes"))
     return summary.select("*", estimates.alias("percentile", "approx_size")).select(
         "measure", "percentile", "n_groups", "max_size", "approx_size"
