@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import Measured, checkpoint, measure
+from aislewise.execution import Measured, checkpoint, in_bounded_tasks, measure
 from aislewise.functions.arrays import bit_masks, sorted_set
 from aislewise.functions.tallies import line_count
 from aislewise.kernels import bitmaps
@@ -58,10 +58,13 @@ class Catalogue:
 
         With a small catalogue the baskets cross the shuffle as bit masks, which is about twice as fast.
         """
-        groups = self.encode(lines, "left").groupBy(*keys)
+
+        def per_key(*aggregates: Column) -> DataFrame:
+            return in_bounded_tasks(lines, lambda rows: self.encode(rows, "left").groupBy(*keys).agg(*aggregates))
+
         if self.size > MAX_MASK_BITS:
-            return groups.agg(sorted_set("code").alias("codes"))
-        masks = groups.agg(*bit_masks("code", self.size).values())
+            return per_key(sorted_set("code").alias("codes"))
+        masks = per_key(*bit_masks("code", self.size).values())
         n_keys = len(keys)
         schema = T.StructType(masks.schema.fields[:n_keys]).add("codes", T.ArrayType(T.IntegerType()))
         return masks.mapInArrow(lambda batches: bitmaps.list_bits(batches, n_keys), schema)

@@ -114,6 +114,7 @@ def many_visits_dir(tmp_path_factory):
 BOUNDED_JOBS = [
     "purchase_quality_profile",
     "approx_basket_size_percentiles",
+    "item_companions",
 ]
 
 
