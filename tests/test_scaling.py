@@ -115,6 +115,7 @@ BOUNDED_JOBS = [
     "purchase_quality_profile",
     "approx_basket_size_percentiles",
     "item_companions",
+    "item_substitutes",
 ]
 
 
