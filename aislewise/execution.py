@@ -7,7 +7,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -23,6 +23,10 @@ MAX_CONCURRENT_ACTIONS = 8
 GROUPING_TASK_ROWS = 1_000_000
 # Spark merges small shuffle partitions by their compressed size, and groups take several times that in memory.
 GROUPING_MERGE_BYTES = 16 << 20
+# Hot keys are found by counting rows in hash buckets, so many that few other keys share a bucket with one.
+KEY_BUCKETS_PER_TASK = 64
+
+Step = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -148,22 +152,49 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
-def in_bounded_tasks(rows: DataFrame, grouping: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``grouping(rows)``, with a shuffle partition for at least every ``GROUPING_TASK_ROWS`` rows.
+def in_bounded_tasks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    prepare: Step = lambda rows: rows,
+    summarise: Step = lambda groups: groups,
+) -> DataFrame:
+    """The ``aggregates`` per key, in tasks that hold no more than about ``GROUPING_TASK_ROWS`` groups.
+
+    ``prepare`` may add columns to each row first, and ``summarise`` may reduce the groups before they are stored.
 
     A task holds an entry for each of its groups, so with a fixed number of partitions its memory grows with the
-    input. Repartitioning first would send all rows of a hot key to one task. A large input is therefore grouped in
-    a copy of the session that has enough partitions, where rows are still combined before the shuffle, and the
-    result comes back as a checkpoint.
+    input. A large input is therefore grouped in a copy of the session that has enough partitions, and the result
+    comes back as a checkpoint. Rows are combined before the shuffle if all input partitions are small enough for
+    that. A Parquet row group, which is never cut, may not be. Then the rows are shuffled first, except those of hot
+    keys: they would swamp one task, and take few entries to combine.
     """
+
+    def grouped(prepared: DataFrame) -> DataFrame:
+        return prepared.groupBy(*keys).agg(*aggregates)
+
     spark = rows.sparkSession
-    n_tasks = math.ceil(rows.count() / GROUPING_TASK_ROWS)
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
+    n_tasks = math.ceil(sum(sizes) / GROUPING_TASK_ROWS)
     if n_tasks <= 1:
-        return grouping(rows)
+        return summarise(grouped(prepare(rows)))
     n_tasks = max(n_tasks, shuffle_partitions(spark), int(spark.conf.get(_ADAPTIVE_PARTITIONS_SETTING, None) or 0))
     merged = min(size_setting(spark, _MERGE_SETTING), GROUPING_MERGE_BYTES)
     changes = {_PARTITIONS_SETTING: n_tasks, _ADAPTIVE_PARTITIONS_SETTING: n_tasks, _MERGE_SETTING: merged}
-    return in_session(spark, checkpoint(grouping(in_session(session_with(spark, changes), rows))))
+    rows = in_session(session_with(spark, changes), rows)
+    if max(sizes) <= GROUPING_TASK_ROWS:
+        groups = grouped(prepare(rows))
+    else:
+        is_hot = _has_hot_key(rows, keys, n_tasks * KEY_BUCKETS_PER_TASK)
+        groups = grouped(spread(prepare(rows.where(~is_hot)), *keys)).union(grouped(prepare(rows.where(is_hot))))
+    return in_session(spark, checkpoint(summarise(groups)))
+
+
+def _has_hot_key(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> Column:
+    """Whether a row's key falls in a hash bucket that would fill over half a task."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+    full = rows.groupBy(bucket).count().where(F.col("count") > GROUPING_TASK_ROWS // 2).collect()
+    return bucket.isin([number for number, _ in full]) if full else F.lit(False)
 
 
 def session_with(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:

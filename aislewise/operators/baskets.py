@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import MEMBER, RECOMMENDATIONS, VISIT
-from aislewise.execution import in_bounded_tasks, measure
+from aislewise.execution import measure
 from aislewise.functions.arrays import sorted_set
 from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.ranking import top_k
@@ -66,12 +66,13 @@ def size_percentiles(lines: DataFrame, percentiles: Sequence[int] = PERCENTILES)
             )
         )
 
-    def summaries(rows: DataFrame) -> DataFrame:
-        visits = catalogue.basket_sizes(rows, VISIT).select("n_items")
-        members = catalogue.basket_sizes(rows, MEMBER).select("n_items", "n_lines")
-        return summarise(visits.toDF("visit_basket")).union(summarise(members.toDF("member_basket", "member_history")))
+    def of_visits(sizes: DataFrame) -> DataFrame:
+        return summarise(sizes.select("n_items").toDF("visit_basket"))
 
-    summary = in_bounded_tasks(lines, summaries)
+    def of_members(sizes: DataFrame) -> DataFrame:
+        return summarise(sizes.select("n_items", "n_lines").toDF("member_basket", "member_history"))
+
+    summary = catalogue.basket_sizes(lines, VISIT, of_visits).union(catalogue.basket_sizes(lines, MEMBER, of_members))
     estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "sizes"))
     return summary.select("*", estimates.alias("percentile", "approx_size")).select(
         "measure", "percentile", "n_groups", "max_size", "approx_size"

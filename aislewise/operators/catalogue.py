@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.execution import Measured, checkpoint, in_bounded_tasks, measure
+from aislewise.execution import Measured, Step, checkpoint, in_bounded_tasks, measure
 from aislewise.functions.arrays import bit_masks, sorted_set
 from aislewise.functions.tallies import line_count
 from aislewise.kernels import bitmaps
@@ -60,7 +60,7 @@ class Catalogue:
         """
 
         def per_key(*aggregates: Column) -> DataFrame:
-            return in_bounded_tasks(lines, lambda rows: self.encode(rows, "left").groupBy(*keys).agg(*aggregates))
+            return in_bounded_tasks(lines, keys, aggregates, lambda rows: self.encode(rows, "left"))
 
         if self.size > MAX_MASK_BITS:
             return per_key(sorted_set("code").alias("codes"))
@@ -69,14 +69,17 @@ class Catalogue:
         schema = T.StructType(masks.schema.fields[:n_keys]).add("codes", T.ArrayType(T.IntegerType()))
         return masks.mapInArrow(lambda batches: bitmaps.list_bits(batches, n_keys), schema)
 
-    def basket_sizes(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key, the ``n_lines`` with a known item and the distinct ``n_items``; no basket is built."""
-        groups, n_lines = self.encode(lines, "left").groupBy(*keys), F.count("code").alias("n_lines")
+    def basket_sizes(self, lines: DataFrame, keys: Sequence[str], summarise: Step = lambda sizes: sizes) -> DataFrame:
+        """Per key, the ``n_lines`` with a known item and the distinct ``n_items``; no basket is built.
+
+        With ``summarise``, only what it makes of these sizes is stored and returned.
+        """
         if self.size > MAX_MASK_BITS:
-            return groups.agg(n_lines, F.count_distinct("code").alias("n_items"))
-        masks = bit_masks("code", self.size)
-        n_items = sum(map(F.bit_count, masks)).cast("long")
-        return groups.agg(n_lines, *masks.values()).select(*keys, "n_lines", n_items.alias("n_items"))
+            n_items = F.count_distinct("code")
+        else:
+            n_items = sum(map(F.bit_count, bit_masks("code", self.size).values())).cast("long")
+        sizes = [F.count("code").alias("n_lines"), n_items.alias("n_items")]
+        return in_bounded_tasks(lines, keys, sizes, lambda rows: self.encode(rows, "left"), summarise)
 
     def decode(self, frame: DataFrame, code: str = "code", **fields: str) -> DataFrame:
         """Add catalogue columns for the item whose code is in column ``code``, as ``new_name="column"``."""

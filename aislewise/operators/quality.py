@@ -36,11 +36,11 @@ def quality_profile(lines: DataFrame) -> DataFrame:
         **{f"wrong_{name}": rows_where(F.col(name) != derived) for name, derived in parts.items()},
     }
 
-    def totals(rows: DataFrame) -> DataFrame:
-        distinct = rows.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    def totals(distinct: DataFrame) -> DataFrame:
         return distinct.agg(*(or_zero(count).alias(name) for name, count in checks.items()))
 
-    return in_bounded_tasks(lines, totals).unpivot([], list(checks), "check_name", "n_rows")
+    profile = in_bounded_tasks(lines, LINE_COLUMNS, [F.count("*").alias("copies")], summarise=totals)
+    return profile.unpivot([], list(checks), "check_name", "n_rows")
 
 
 def resent_files(feed: DataFrame) -> DataFrame:

@@ -151,6 +151,57 @@ def test_grouping_in_more_tasks_changes_neither_rows_nor_session(spark, awkward_
     assert expected and spark.conf.getAll == before and result.sparkSession is spark
 
 
+def task_peaks(spark, group, action):
+    """The most bytes of memory, and the most shuffled rows, that one task of ``action`` took."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    largest = context._gateway.new_array(context._jvm.double, 1)
+    largest[0] = 1.0
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    summaries = [context._jsc.sc().statusStore().taskSummary(stage, 0, largest) for stage in stages]
+    peaks = [summary.get() for summary in summaries if summary.isDefined()]
+    return SimpleNamespace(
+        memory=max(peak.peakExecutionMemory().head() for peak in peaks),
+        shuffled_rows=max(peak.shuffleReadMetrics().readRecords().head() for peak in peaks),
+    )
+
+
+@pytest.mark.parametrize("name", BOUNDED_JOBS)
+def test_the_memory_of_a_task_does_not_follow_the_size_of_a_row_group(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(execution, "GROUPING_TASK_ROWS", 100_000)
+
+    def memory_for(n_visits):
+        schema, folder = to_arrow_schema(LINE_SCHEMA), tmp_path / str(n_visits)
+        columns = {field.name: pa.nulls(n_visits, field.type) for field in schema}
+        columns.update(member_id=np.arange(n_visits), item=pa.repeat("milk", n_visits))
+        folder.mkdir()
+        pq.write_table(pa.table(columns, schema), folder / "purchase_lines.parquet", row_group_size=n_visits)
+        return task_peaks(spark, str(folder), lambda: JOBS[name](spark, str(folder)).collect()).memory
+
+    assert memory_for(3_200_000) < 1.5 * memory_for(800_000)
+
+
+@pytest.mark.parametrize("mask_bits", [2, catalogue.MAX_MASK_BITS])
+def test_hot_keys_of_a_large_partition_are_combined_before_the_shuffle(spark, monkeypatch, mask_bits):
+    monkeypatch.setattr(execution, "GROUPING_TASK_ROWS", 1000)
+    monkeypatch.setattr(catalogue, "MAX_MASK_BITS", mask_bits)
+    # A third of the lines are on a house card, a third have no member, and each of the rest has its own.
+    member = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS member_id")
+    lines = spark.range(0, 30_000, 1, 1).select(member, (F.col("id") % 5).cast("string").alias("item"))
+    items, baskets = catalogue.Catalogue.of_lines(lines), []
+
+    peaks = task_peaks(spark, f"hot {mask_bits}", lambda: baskets.extend(rows_of(items.baskets(lines, ["member_id"]))))
+
+    hot = [(member, [0, 1, 2, 3, 4]) for member in (-1, None)]
+    assert_same_rows(baskets, hot + [(member, [member % 5]) for member in range(1, 30_000, 3)])
+    assert peaks.shuffled_rows < 2500
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark):
     table = measure(spark.range(100).withColumn("texts", F.array(F.repeat(F.lit("x"), 1000))))
     assert table.n_rows == 100 and 100_000 < table.n_bytes < 110_000
