recommender_backtest: shuffle member baskets once, as item codes

Symptom: The backtest wrote 372 MB of shuffle and read 404 MB for 0.07 GB of purchase lines.
Evidence: Grouping item names into baskets wrote 210 MB. The checkpoint then forgot its partitioning, so mining, ranking and the joins for hits shuffled the same members again, for another 160 MB.
Fix: Build the baskets from catalogue codes and store them partitioned by member, with more partitions as the lines grow; mining now accepts codes as items. The catalogue is broadcast only within the measured size limit, and beyond it the names stay. Codes alone raised the largest task to 84 MB, so they go in together with the partitioning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1050 -> 893 s, shuffle 4.10 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.63 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 537 -> 117 MB; at 6 GB of input CPU 4273 -> 3656 s, shuffle 25.05 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.79 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 772 -> 117 MB; with hot keys, at 1 GB of input CPU 890 -> 790 s, shuffle 2.90 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.59 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 105 MB.

@@ -29,6 +29,7 @@ KEY_BUCKETS_PER_TASK = 64
 Step = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _ADAPTIVE_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MERGE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -90,6 +91,23 @@ def checkpoint_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return stored, observation.get
 
 
+def checkpoint_by_key(groups: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[DataFrame, int]:
+    """Checkpoint and count the ``groups`` that ``n_rows`` rows form by ``keys``, and let Spark know how they lie.
+
+    Later groupings, windows and joins on the keys then need no shuffle. The checkpoint of an adaptive plan forgets its
+    partitioning, so this one is planned ahead in a copy of the session. Its partitions follow ``n_rows``, and are half
+    as large as a grouping task, because one task will run both halves of each later aggregation.
+    """
+    spark = groups.sparkSession
+    n_cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    n_tasks = max(n_cores, math.ceil(2 * n_rows / GROUPING_TASK_ROWS))
+    planned = in_session(session_with(spark, {_ADAPTIVE_SETTING: False, _PARTITIONS_SETTING: n_tasks}), groups)
+    # Spark optimises away the aliases of ``in_session`` unless they rename, and then loses track of the stored keys.
+    renamed = planned.sortWithinPartitions(*keys).toDF(*(f"_stored_{column}" for column in groups.columns))
+    stored, size = checkpoint_with(renamed, n=F.count("*"))
+    return in_session(spark, stored.toDF(*groups.columns)), size["n"]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor or handled by a single task."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

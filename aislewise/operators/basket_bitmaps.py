@@ -87,7 +87,7 @@ class BasketBitmaps:
         by_size = sorted(sets, key=len)
         levels = [list(level) for _, level in groupby(by_size, len)] or [[]]
         rows = enumerate(map(self.items.decode, by_size))
-        names = local_table(self.blocks.sparkSession, rows, "candidate bigint, items array<string>")
+        names = local_table(self.blocks.sparkSession, rows, f"candidate bigint, items array<{self.items.item_type}>")
         counts = self._count(levels).groupBy("segment", "candidate").agg(F.sum("freq").alias("freq"))
         totals = self.blocks.groupBy("segment").agg(F.array(), F.sum("n_baskets"))
         return counts.join(names, "candidate").select("segment", "items", "freq").union(totals)

@@ -49,10 +49,23 @@ class Catalogue:
     def size(self) -> int:
         return self.table.n_rows
 
+    def count_lines(self) -> int:
+        """The lines that sold any of the items, for a catalogue made by ``of_lines``."""
+        return self.frame.agg(F.sum("n_lines")).first()[0] or 0
+
     def encode(self, frame: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``code`` of each row's ``item``. An inner join drops unknown and null items."""
         return frame.join(self.table.lookup.select("item", "code"), "item", how)
 
+    def abbreviate(self, lines: DataFrame) -> DataFrame:
+        """Put the code of each ``item`` in place of its name, which is far less to shuffle and store. Null stays null.
+
+        Joining a catalogue that is too large to broadcast would shuffle more than it saves, so its names stay.
+        """
+        if not self.table.is_small:
+            return lines
+        return self.encode(lines.drop("code"), "left").withColumn("item", F.col("code")).drop("code")
+
     def baskets(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key with the sorted, distinct ``codes`` of its known items, possibly none.
 

@@ -133,7 +133,7 @@ def _threshold(encoded: BasketBitmaps, model: BasketModel, label: str = WHOLE) -
 
 def _named(found: dict[Candidate, int], encoded: BasketBitmaps) -> Itemsets:
     rows = ((encoded.items.decode(codes), freq) for codes, freq in found.items())
-    frame = local_table(encoded.blocks.sparkSession, rows, ITEMSET_DDL)
+    frame = local_table(encoded.blocks.sparkSession, rows, f"items array<{encoded.items.item_type}>, freq bigint")
     return Itemsets(frame if len(found) <= _MAX_BROADCAST_SETS else frame.hint("merge"), encoded.n_baskets)
 
 

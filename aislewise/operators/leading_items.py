@@ -28,10 +28,14 @@ class SearchTooLarge(Exception):
 
 @dataclass(frozen=True)
 class LeadingItems:
-    """At most ``MAX_LEADING_ITEMS`` sorted ``names``, and per segment a ceiling on the baskets of all others."""
+    """At most ``MAX_LEADING_ITEMS`` sorted ``names``, and per segment a ceiling on the baskets of all others.
 
-    names: list[str]
+    ``item_type`` is the SQL type of the names, which may also be the integer codes of a catalogue.
+    """
+
+    names: list[str] | list[int]
     ceilings: dict[str, int]
+    item_type: str
 
     @classmethod
     def find(
@@ -50,6 +54,7 @@ class LeadingItems:
             for number, label in enumerate(labels)
         ]
         limit = MAX_LEADING_ITEMS * len(labels) + 1
+        item_type = dict(labelled.dtypes)["item"]
 
         def commonest(rows: DataFrame) -> list[Row]:
             counts = rows.where(F.isnotnull("item")).groupBy("segment", "item").count()
@@ -58,23 +63,23 @@ class LeadingItems:
         sizes = Observation()
         by_lines = commonest(labelled.observe(sizes, *estimates))
         if not by_lines:
-            return cls([], {})
+            return cls([], {}, item_type)
         floors = {label: sizes.get[f"n{n}"] * min_support * _ESTIMATE_MARGIN for n, label in enumerate(labels)}
-        items = cls._above(floors, by_lines, limit)
+        items = cls._above(floors, by_lines, limit, item_type)
         if len(items.names) > MAX_LEADING_ITEMS:
-            items = cls._above(floors, commonest(labelled.distinct()), limit)
+            items = cls._above(floors, commonest(labelled.distinct()), limit, item_type)
         if len(items.names) > MAX_LEADING_ITEMS:
             raise SearchTooLarge(f"more than {MAX_LEADING_ITEMS} items may be frequent")
         return items
 
     @classmethod
-    def _above(cls, floors: dict[str, float], commonest: list[Row], limit: int) -> LeadingItems:
+    def _above(cls, floors: dict[str, float], commonest: list[Row], limit: int, item_type: str) -> LeadingItems:
         chosen = {item for label, item, count in commonest if count >= floors[label]}
         ceilings = dict.fromkeys(floors, commonest[-1]["count"] if len(commonest) == limit else 0)
         for label, item, count in commonest:
             if item not in chosen:
                 ceilings[label] = max(ceilings[label], count)
-        return cls(sorted(chosen), ceilings)
+        return cls(sorted(chosen), ceilings, item_type)
 
     def require_complete(self, threshold: int, label: str = WHOLE) -> None:
         """Make sure that no other item can reach the exact ``threshold``: results must not rest on an estimate."""
@@ -83,9 +88,9 @@ class LeadingItems:
 
     def encode(self, lines: DataFrame) -> DataFrame:
         """Add ``code``, the position of each line's item in ``names``, or null."""
-        codes = local_table(lines.sparkSession, enumerate(self.names), "code int, item string")
+        codes = local_table(lines.sparkSession, enumerate(self.names), f"code int, item {self.item_type}")
         return lines.drop("code").join(F.broadcast(codes), "item", "left")
 
-    def decode(self, codes: Sequence[int]) -> list[str]:
+    def decode(self, codes: Sequence[int]) -> list[str] | list[int]:
         """The names at the given positions."""
         return [self.names[code] for code in codes]

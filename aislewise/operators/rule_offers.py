@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.defaults import HOLDOUT_START, MEMBER_MODEL, RECOMMENDATIONS, BasketModel
-from aislewise.execution import checkpoint, concurrently
+from aislewise.defaults import HOLDOUT_START, MEMBER, MEMBER_MODEL, RECOMMENDATIONS, BasketModel
+from aislewise.execution import checkpoint, checkpoint_by_key, concurrently
 from aislewise.functions.arrays import first_absent, sorted_set
 from aislewise.operators.baskets import as_lines
 from aislewise.operators.catalogue import Catalogue, sold_items
@@ -53,8 +53,10 @@ def backtest(
 ) -> DataFrame:
     """Recommend from purchases before ``split``, by member rules and by best sellers, and count later hits."""
     is_early = F.col("purchase_date") < split
-    members = checkpoint(
-        lines.dropna(subset=["member_id", "purchase_date", "item"])
+    # Codes sort like the names, so ties fall the same way, and the counts need no name back.
+    catalogue = Catalogue.of_lines(lines)
+    histories = (
+        catalogue.abbreviate(lines.dropna(subset=["member_id", "purchase_date", "item"]))
         .groupBy("member_id")
         .agg(
             F.collect_set(F.when(is_early, F.col("item"))).alias("items"),
@@ -62,6 +64,7 @@ def backtest(
         )
         .where(F.size("items") > 0)
     )
+    members, _ = checkpoint_by_key(histories, MEMBER, catalogue.count_lines())
     carts = members.select("member_id", F.lit(wanted).alias("wanted"), "items")
     by_rules, by_sales = concurrently(
         lines.sparkSession,
