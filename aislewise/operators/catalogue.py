member_rule_predictions: shuffle member baskets once, as item codes

Symptom: The predictions wrote and read 263 MB of shuffle for 0.07 GB of purchase lines.
Evidence: Grouping item names into baskets wrote 173 MB. The stored baskets had lost their partitioning, so mining regrouped them for 14 MB and collecting each member's offers took 73 MB more.
Fix: Build the baskets from catalogue codes and store them partitioned by member. Offers are made distinct, named and collected in the task that holds the basket. The catalogue is broadcast only within the measured size limit, and beyond it the names stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 800 -> 759 s, shuffle 2.74 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.53 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 3103 -> 3046 s, shuffle 16.40 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 3.18 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 336 -> 117 MB; with hot keys, at 1 GB of input CPU 640 -> 794 s, shuffle 1.97 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.49 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 76 MB.

@@ -66,6 +66,12 @@ class Catalogue:
             return lines
         return self.encode(lines.drop("code"), "left").withColumn("item", F.col("code")).drop("code")
 
+    def spell_out(self, frame: DataFrame, column: str = "item") -> DataFrame:
+        """Undo ``abbreviate`` for a column of non-null items."""
+        if not self.table.is_small:
+            return frame
+        return self.decode(frame.withColumnRenamed(column, "code"), **{column: "item"}).select(*frame.columns)
+
     def baskets(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key with the sorted, distinct ``codes`` of its known items, possibly none.
 

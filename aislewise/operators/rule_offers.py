@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import HOLDOUT_START, MEMBER, MEMBER_MODEL, RECOMMENDATIONS, BasketModel
-from aislewise.execution import checkpoint, checkpoint_by_key, concurrently
+from aislewise.execution import Step, checkpoint, checkpoint_by_key, concurrently
 from aislewise.functions.arrays import first_absent, sorted_set
 from aislewise.operators.baskets import as_lines
 from aislewise.operators.catalogue import Catalogue, sold_items
@@ -17,9 +17,15 @@ from aislewise.operators.ranking import top_k_per_group
 from aislewise.operators.rules import RULE_KEY, mine_rules
 
 
-def predicted_items(baskets: DataFrame, rules: DataFrame, key: str = "member_id") -> DataFrame:
-    """For every basket, the sorted ``predicted_items`` that some rule points to and the basket lacks."""
-    offers = _offers(baskets, rules.withColumn("confidence", F.lit(1.0))).select(key, "item")
+def predicted_items(
+    baskets: DataFrame, rules: DataFrame, key: str = "member_id", spell_out: Step = lambda offers: offers
+) -> DataFrame:
+    """For every basket, the sorted ``predicted_items`` that some rule points to and the basket lacks.
+
+    If baskets and rules hold codes, ``spell_out`` gives each offered ``item`` its name back.
+    """
+    # Many rules offer the same item, and collecting a set would sort all those repeats in memory.
+    offers = spell_out(_offers(baskets, rules.withColumn("confidence", F.lit(1.0))).select(key, "item").distinct())
     everyone = offers.unionByName(baskets.select(key), allowMissingColumns=True)
     return everyone.groupBy(key).agg(sorted_set("item").alias("predicted_items"))
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.defaults import MEMBER, MEMBER_MODEL, VISIT_MODEL, BasketModel
-from aislewise.execution import checkpoint
+from aislewise.execution import checkpoint_by_key
 from aislewise.operators import rule_offers
 from aislewise.operators.baskets import as_lines, baskets, requested_carts
+from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.rules import mine_rules
 from aislewise.sources.tables import read_lines, read_table
 
 
 def member_rule_predictions(spark: SparkSession, data_dir: str, model: BasketModel = MEMBER_MODEL) -> DataFrame:
     """List for every member the unbought items that the member rules point to."""
-    members = checkpoint(baskets(read_lines(spark, data_dir), MEMBER))
-    return rule_offers.predicted_items(members, mine_rules(as_lines(members), model))
+    lines = read_lines(spark, data_dir)
+    catalogue = Catalogue.of_lines(lines)
+    members, _ = checkpoint_by_key(baskets(catalogue.abbreviate(lines), MEMBER), MEMBER, catalogue.count_lines())
+    return rule_offers.predicted_items(members, mine_rules(as_lines(members), model), spell_out=catalogue.spell_out)
 
 
 def cart_rule_recommendations(spark: SparkSession, data_dir: str, model: BasketModel = VISIT_MODEL) -> DataFrame:

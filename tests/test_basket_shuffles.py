@@ -12,10 +12,11 @@ from aislewise.execution import BROADCAST_LIMIT_SETTING
 from aislewise.jobs import JOBS
 from aislewise.operators import rule_offers
 from aislewise.operators.baskets import as_lines, baskets
+from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, lines_frame, rows_of, settings
 from tests.test_scaling import plan_of, task_peaks
 
-CODED_JOBS = ["recommender_backtest"]
+CODED_JOBS = ["recommender_backtest", "member_rule_predictions"]
 
 EARLY, LATE = date(2025, 6, 30), date(2025, 7, 1)
 # Made up for these tests: nulls in every column, repeated lines, an empty name and names that differ only in case.
@@ -105,3 +106,18 @@ def test_the_backtest_skips_incomplete_lines_and_breaks_ties_by_name(spark):
 def test_the_backtest_reports_both_methods_when_nothing_was_sold(spark, lines):
     found = rows_of(rule_offers.backtest(lines_frame(spark, lines)))
     assert_same_rows(found, [("rules", 0, 0, 0, None), ("popular", 0, 0, 0, None)])
+
+
+def predictions_for(spark, folder, lines):
+    data_dir = write_tables(folder, {"purchase_lines": [(*line, None, None, None, None) for line in lines]})
+    return rows_of(JOBS["member_rule_predictions"](spark, data_dir))
+
+
+@pytest.mark.usefixtures("either_route")
+def test_predictions_are_sorted_names_for_every_member_and_for_no_member(spark, tmp_path):
+    expected = [(1, []), (2, ["é"]), (3, []), (4, []), (None, ["", "B", "a"])]
+    assert_same_rows(predictions_for(spark, tmp_path, ODD_LINES), expected)
+
+
+def test_members_keep_their_row_of_predictions_when_nothing_was_sold(spark, tmp_path):
+    assert_same_rows(predictions_for(spark, tmp_path, [(1, EARLY, None), (None, None, None)]), [(1, []), (None, [])])
