rule_support_search: rank only the pairs that can make the list

Symptom: The search wrote and read 293 MB of shuffle for 0.03 GB of web shop lines.
Evidence: Each of its two rankings sort-merged all 408,000 counted sets with their 813,000 rules, 46 MB each time, to keep a thousand rules.
Fix: Read the last place among the confident pair rules straight from the pair counts with a top-k, and drop rarer sets before they are named, stored and joined. Ties at that place stay, so the rules are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 812 -> 747 s, shuffle 2.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.43 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 3313 -> 2366 s, shuffle 13.89 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.57 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB; with hot keys, at 1 GB of input CPU 1094 -> 810 s, shuffle 2.88 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -56,7 +56,8 @@ def best_supported_rules(
 
     def pairs_among(chosen: DataFrame, least: int) -> DataFrame:
         catalogue = Catalogue.of_items(chosen.where(freq >= least).select("item"))
-        return scratch_table(Cooccurrence.count(as_lines(visits), keys, catalogue).itemsets().where(freq >= least))
+        counts = Cooccurrence.count(as_lines(visits), keys, catalogue)
+        return scratch_table(counts.itemsets().where(freq >= max(least, _pair_bar(counts, min_confidence, n_rules))))
 
     sets = pairs_among(items.orderBy(freq.desc(), "item").limit(PROBED_ITEMS), floor)
     best = ranked(sets)
@@ -77,6 +78,17 @@ def best_supported_rules(
         best = ranked(sets)
 
 
+def _pair_bar(counts: Cooccurrence, min_confidence: float, n_rules: int) -> int:
+    """The baskets of the last of the first ``n_rules`` rules between two items, or 0 if there are fewer rules.
+
+    A set in fewer baskets can be neither one of the first rules nor a part of one.
+    """
+    links = counts.links().join(counts.catalogue.table.as_lookup(counts.items()), "code")
+    first = links.where(F.col("n") / F.col("freq") >= min_confidence).select("n").orderBy(F.desc("n")).limit(n_rules)
+    found, least = first.agg(F.count("*"), F.min("n")).first()
+    return least if found == n_rules else 0
+
+
 def _ranked(itemsets: Itemsets, min_confidence: float, n_rules: int) -> RankedRules:
     n_visits = F.round(F.col("support") * itemsets.n_baskets).cast("long").alias("n_visits")
     rules = association_rules(itemsets, min_confidence).select(*RULE_KEY, n_visits, "confidence", "lift", "support")

@@ -45,3 +45,19 @@ def test_a_repeated_bulk_order_does_not_lead_to_all_its_subsets(spark):
     found = rule_search.best_supported_rules(lines)
     assert (found.n_rules, found.least_support) == (1000, 2 / 3)
     assert rows_of(found.rules.where("rank = 1000")) == [(1000, ["005"], "004", 2, 1.0, 1.5, 2 / 3)]
+
+
+def test_only_pairs_that_can_reach_the_first_rules_are_ranked(spark, monkeypatch):
+    # The commonest pair is not confident enough to set the bar, two pairs tie at it, and one falls short.
+    carts = ["ab"] * 4 + ["a", "b"] * 5 + ["ef", "cd"] * 3 + ["gh"] * 2
+    lines = lines_frame(spark, [(member, None, item) for member, cart in enumerate(carts) for item in cart])
+    original, n_pairs = rule_search.association_rules, []
+
+    def counted(itemsets, min_confidence):
+        n_pairs.append(itemsets.frame.where("size(items) = 2").count())
+        return original(itemsets, min_confidence)
+
+    monkeypatch.setattr(rule_search, "association_rules", counted)
+    found = rule_search.best_supported_rules(lines, n_rules=3, min_confidence=0.5)
+    assert [row[:4] for row in rows_of(found.rules)] == [(1, ["c"], "d", 3), (2, ["d"], "c", 3), (3, ["e"], "f", 3)]
+    assert n_pairs == [3]
