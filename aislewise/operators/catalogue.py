rule_support_search: shuffle visit baskets once, as item codes

Symptom: The search still wrote and read 199 MB of shuffle for 0.03 GB of web shop lines.
Evidence: Grouping the long item names into visits wrote 147 MB. The stored visits had lost their partitioning, so counting pairs regrouped them for 29 MB more.
Fix: Build the visits from catalogue codes, store them partitioned by visit, search on the codes and name only the final rules. The catalogue is broadcast only within the measured size limit, and beyond it the names stay.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 812 -> 747 s, shuffle 2.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.43 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 3313 -> 2366 s, shuffle 13.89 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.57 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB; with hot keys, at 1 GB of input CPU 1094 -> 810 s, shuffle 2.88 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -72,6 +72,13 @@ class Catalogue:
             return frame
         return self.decode(frame.withColumnRenamed(column, "code"), **{column: "item"}).select(*frame.columns)
 
+    def spell_out_lists(self, frame: DataFrame, column: str) -> DataFrame:
+        """Undo ``abbreviate`` for a column of non-empty lists of items. Equal rows may merge."""
+        if not self.table.is_small:
+            return frame
+        named = self.decode_lists(frame.withColumnRenamed(column, "codes"))
+        return named.withColumnRenamed("items", column).select(*frame.columns)
+
     def baskets(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key with the sorted, distinct ``codes`` of its known items, possibly none.
 

@@ -8,13 +8,13 @@ catalogue nor a repeated bulk order leads to more sets than can still matter.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.defaults import VISIT, VISIT_MODEL
-from aislewise.execution import checkpoint, checkpoint_with, scratch_table
+from aislewise.execution import checkpoint, checkpoint_by_key, checkpoint_with, scratch_table
 from aislewise.operators.baskets import as_lines, baskets
 from aislewise.operators.catalogue import Catalogue
 from aislewise.operators.containment import contained_sets
@@ -47,12 +47,14 @@ def best_supported_rules(
     """The first ``n_rules`` rules by ``n_visits``, then by fewer items, then by their names; exact at any size."""
     if n_rules < 1 or not 0 <= min_confidence <= 1 or not 0 <= (min_support or 0) <= 1:
         raise ValueError("At least one rule must be wanted, and both thresholds must lie between 0 and 1")
-    visits, size = checkpoint_with(baskets(lines, keys), n=F.count("*"))
+    # Codes sort like the names, so the whole search runs on codes and only its result is named.
+    sold = Catalogue.of_lines(lines)
+    visits, n_baskets = checkpoint_by_key(baskets(sold.abbreviate(lines), keys), keys, sold.count_lines())
     items = checkpoint(visits.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")))
-    floor, freq = min_count(min_support or 0, size["n"]), F.col("freq")
+    floor, freq = min_count(min_support or 0, n_baskets), F.col("freq")
 
     def ranked(sets: DataFrame) -> RankedRules:
-        return _ranked(Itemsets(sets, size["n"]), min_confidence, n_rules)
+        return _ranked(Itemsets(sets, n_baskets), min_confidence, n_rules)
 
     def pairs_among(chosen: DataFrame, least: int) -> DataFrame:
         catalogue = Catalogue.of_items(chosen.where(freq >= least).select("item"))
@@ -73,7 +75,7 @@ def best_supported_rules(
         counted = held.groupBy(F.col("superset").alias("items")).agg(F.count("*").alias("freq"))
         level = scratch_table(counted.where(freq >= bar))
         if level.isEmpty():
-            return best
+            return replace(best, rules=_named(best.rules, sold))
         sets = sets.union(level)
         best = ranked(sets)
 
@@ -101,6 +103,11 @@ def _ranked(itemsets: Itemsets, min_confidence: float, n_rules: int) -> RankedRu
     return RankedRules(first, **last)
 
 
+def _named(rules: DataFrame, sold: Catalogue) -> DataFrame:
+    named = sold.spell_out_lists(sold.spell_out(rules, "consequent"), "antecedent")
+    return checkpoint(named.orderBy("rank"))
+
+
 def _supersets(level: DataFrame) -> DataFrame:
     """The sets with one more item whose subsets all lie in ``level``."""
     parts = level.select(F.slice("items", 1, F.size("items") - 1).alias("stem"), F.element_at("items", -1).alias("a"))

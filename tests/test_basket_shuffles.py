@@ -10,13 +10,13 @@ from aislewise import execution
 from aislewise.defaults import MEMBER
 from aislewise.execution import BROADCAST_LIMIT_SETTING
 from aislewise.jobs import JOBS
-from aislewise.operators import rule_offers
+from aislewise.operators import rule_offers, rule_search
 from aislewise.operators.baskets import as_lines, baskets
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_rows, lines_frame, rows_of, settings
 from tests.test_scaling import plan_of, task_peaks
 
-CODED_JOBS = ["recommender_backtest", "member_rule_predictions"]
+CODED_JOBS = ["recommender_backtest", "member_rule_predictions", "rule_support_search"]
 
 EARLY, LATE = date(2025, 6, 30), date(2025, 7, 1)
 # Made up for these tests: nulls in every column, repeated lines, an empty name and names that differ only in case.
@@ -121,3 +121,18 @@ def test_predictions_are_sorted_names_for_every_member_and_for_no_member(spark,
 
 def test_members_keep_their_row_of_predictions_when_nothing_was_sold(spark, tmp_path):
     assert_same_rows(predictions_for(spark, tmp_path, [(1, EARLY, None), (None, None, None)]), [(1, []), (None, [])])
+
+
+@pytest.mark.usefixtures("either_route")
+def test_the_rule_search_counts_null_keys_and_empty_visits_and_ranks_by_name(spark):
+    found = rows_of(rule_search.best_supported_rules(lines_frame(spark, ODD_LINES)).rules)
+    assert [rank for rank, *_ in found] == list(range(1, 29))
+    assert found[0] == (1, [""], "B", 1, 0.5, 2.0, 1 / 8)
+    assert found[-1] == (28, ["B", "a", "é"], "", 1, 1.0, 4.0, 1 / 8)
+
+
+@pytest.mark.parametrize("lines", [[], [(1, EARLY, None)]], ids=["no lines", "no items"])
+def test_the_rule_search_keeps_its_columns_when_nothing_was_sold(spark, lines):
+    found = rule_search.best_supported_rules(lines_frame(spark, lines))
+    assert (rows_of(found.rules), found.n_rules, found.least_support) == ([], 0, None)
+    assert found.rules.dtypes[:3] == [("rank", "bigint"), ("antecedent", "array<string>"), ("consequent", "string")]
